@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tallyline.functions.columns import ColumnOrName, column, first_that_holds
 from tallyline.settings import LINK_LABEL, TELESALES_LABEL, TRANSFER
 
-CHANNELS = ("link", "telesales", "transfer", "checkout")
 TAX_ID_LENGTH = 11
 
 # The provider's formats for an amount and a time, and the metadata key of the account holder.

@@ -4,7 +4,6 @@ import inspect
 import re
 from collections.abc import Callable
 from importlib.resources import files
-from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +20,7 @@ from tallyline.jobs import (
 )
 
 _AREAS = (loading, reconciliation, feed, audits, reports, repairs, streams, estimates, models)
+_SQL = files(__package__) / "sql"
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -34,15 +34,15 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def plain_sql() -> dict[str, str]:
-    """By job, a DuckDB query that states its result with no regard for scale.
+    """By job, a DuckDB query that states its result with no regard for scale."""
+    names = sorted(file.name for file in _SQL.iterdir() if file.name.endswith(".sql"))
+    return {name.removesuffix(".sql"): _read_sql(name) for name in names}
 
-    In the files, `{{name}}` stands for the subquery in `sql/shared/name.sql`.
-    """
-    folder = files(__package__) / "sql"
 
-    def expand(file: Traversable) -> str:
-        text = file.read_text(encoding="utf-8")
-        return re.sub(r"\{\{(\w+)}}", lambda m: f"({expand(folder / f'shared/{m[1]}.sql')})", text)
+def expand_sql(text: str) -> str:
+    """Replace each `{{name}}` by the subquery in `sql/shared/name.sql`."""
+    return re.sub(r"\{\{(\w+)}}", lambda name: f"({_read_sql(f'shared/{name[1]}.sql')})", text)
 
-    statements = (file for file in folder.iterdir() if file.name.endswith(".sql"))
-    return dict(sorted((file.name.removesuffix(".sql"), expand(file)) for file in statements))
+
+def _read_sql(file: str) -> str:
+    return expand_sql((_SQL / file).read_text(encoding="utf-8"))

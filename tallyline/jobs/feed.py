@@ -1,5 +1,7 @@
 """Jobs on the provider's raw responses and on the life of its payments."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators import drift, lifecycle, polls
@@ -60,6 +62,13 @@ def feed_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return polls.coverage_gaps(Tables(spark, data_dir).feed_pages)
 
 
+def plan_refetch(
+    spark: SparkSession, data_dir: str, width: timedelta = timedelta(minutes=10)
+) -> DataFrame:
+    """Cut the uncovered stretches of time into short polls that can be fetched side by side."""
+    return polls.refetch_polls(polls.coverage_gaps(Tables(spark, data_dir).feed_pages), width)
+
+
 def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every field path and value type in the provider's JSON, to notice when it drifts."""
     return drift.field_profile(Tables(spark, data_dir).feed_pages)

@@ -8,6 +8,8 @@ from tallyline.operators import ingest, load_audit, resume
 from tallyline.plans.scratch import new_folder
 from tallyline.service import layout, staging
 from tallyline.service.cycle import open_cycle
+from tallyline.service.outbox import write_alerts
+from tallyline.settings import Settings
 from tallyline.sources.landing import land_pages, read_pages
 from tallyline.sources.store import Store
 from tallyline.sources.tables import Tables
@@ -27,35 +29,65 @@ def preview_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.preview_payments(tables.payments, tables.accounts)
 
 
-def stage_payments(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def stage_payments(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    settings: Settings = Settings(),
+    batch_id: int | None = None,
+) -> DataFrame:
     """Load all delivered payments as one batch, and return the rows that were staged."""
-    staged = _load_payments(spark, data_dir, store_dir).read_latest(layout.STAGED)
-    return staged.select(*ingest.PAYMENT_COLUMNS, "batch_id")
+    tables, store = Tables(spark, data_dir), Store(spark, store_dir)
+    with open_cycle(store, tables.books(), settings=settings, batch_id=batch_id) as cycle:
+        cycle.load(tables.payments)
+    return store.read_latest(layout.STAGED).select(*ingest.PAYMENT_COLUMNS, "batch_id")
 
 
 def rejected_payments(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    settings: Settings = Settings(),
+    batch_id: int | None = None,
 ) -> DataFrame:
-    """Load all delivered payments, and return those that did not fit, with reason and original."""
-    rejected = _load_payments(spark, data_dir, store_dir).read_latest(layout.REJECTED)
+    """Quarantine eligible payments that do not fit staging, with the reason and the original."""
+    tables = Tables(spark, data_dir)
+    misfits = ingest.with_verdict(ingest.REJECTED, tables.payments, tables.accounts, settings.rules)
+    with Store(spark, store_dir).run(batch_id) as run:
+        rejected = run.append(layout.REJECTED, misfits)
     delivered = ("transaction_amount", "date_created", "fetched_at")
     return rejected.select("payment_id", "tax_id", *delivered, "reason", "payload")
 
 
-def transfer_alerts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load all delivered payments, and return the alerts on transfers that have no account."""
-    outbox = _load_payments(spark, data_dir, store_dir).read_latest(layout.OUTBOX)
+def transfer_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    settings: Settings = Settings(),
+    batch_id: int | None = None,
+) -> DataFrame:
+    """Put an alert into the outbox for every transfer that no customer account can take."""
+    tables, store = Tables(spark, data_dir), Store(spark, store_dir)
+    held = ingest.with_verdict(ingest.HELD, tables.payments, tables.accounts, settings.rules)
+    with store.run(batch_id) as run:
+        write_alerts(run, held, tables.recipients, settings.mail)
+    outbox = store.read_latest(layout.OUTBOX)
     return outbox.select("payment_id", "tax_id", "recipients", "subject", "body", "body_format")
 
 
 def ingest_feed_pages(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, now: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    settings: Settings = Settings(),
+    batch_id: int | None = None,
+    now: datetime = AS_OF,
 ) -> DataFrame:
     """Land the raw pages as JSON files, and stage all created since the newest staged payment."""
     tables, store = Tables(spark, data_dir), Store(spark, store_dir)
     landing = new_folder(spark, "landing")
     land_pages(tables.feed_pages, landing)
-    with open_cycle(store, tables.books(), now) as cycle:
+    with open_cycle(store, tables.books(), now, settings, batch_id) as cycle:
         deliveries = cycle.receive(read_pages(spark, landing))
         cycle.load(cycle.since_last_load(deliveries, lookback=timedelta(0)))
     return store.read_latest(layout.STAGED).select(*ingest.PAYMENT_COLUMNS, "batch_id")
@@ -91,10 +123,3 @@ def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each eligibility rule drops, and the money that it alone keeps out."""
     return load_audit.drop_rule_impact(Tables(spark, data_dir).payments)
-
-
-def _load_payments(spark: SparkSession, data_dir: str, store_dir: str | None) -> Store:
-    tables, store = Tables(spark, data_dir), Store(spark, store_dir)
-    with open_cycle(store, tables.books()) as cycle:
-        cycle.load(tables.payments)
-    return store

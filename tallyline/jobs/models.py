@@ -1,5 +1,6 @@
 """Jobs that train a model, store how well it did, and return what it predicts."""
 
+from dataclasses import asdict
 from datetime import date, datetime
 
 from pyspark.ml import PipelineModel
@@ -77,8 +78,8 @@ def learn_entry_matching(
     with Store(spark, store_dir).run() as run:
         matcher, results = entry_matching.learn_matcher(tables.ledger, staged, items.count())
         run.append(MATCHING_RESULTS, results)
-        run.notes["amount_factors"] = matcher.factors
-    return matcher.link(loose_entries(tables.ledger), items)
+        run.notes["matcher"] = asdict(matcher)
+    return entry_matching.link_entries(matcher, loose_entries(tables.ledger), items)
 
 
 def score_payment_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

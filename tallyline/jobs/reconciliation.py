@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.jobs.loading import AS_OF
-from tallyline.operators import report
+from tallyline.operators import preflight, report
 from tallyline.operators.notify import table_rows
 from tallyline.operators.report import LISTED_COLUMNS, REPORT_COLUMNS
 from tallyline.service import layout, postings, snapshot, staging
@@ -46,6 +46,26 @@ def missing_payments_mail(
     )
 
 
+def preview_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what the next report would list, without marking a row or writing a message."""
+    tables = Tables(spark, data_dir)
+    return report.preview_report(tables.staged, *tables.ledgers)
+
+
+def count_unreconciled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size up the work that waits for the next run, as one row for monitoring."""
+    tables = Tables(spark, data_dir)
+    return report.count_unreconciled(tables.staged, *tables.ledgers)
+
+
+def posting_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warn of postings that forcing would make although they look booked, reversed or unsound."""
+    tables = Tables(spark, data_dir)
+    return preflight.posting_warnings(
+        tables.staged, tables.payments, tables.accounts, *tables.ledgers
+    )
+
+
 def posting_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what forcing would look at, with account status and why the report would hide it."""
     tables = Tables(spark, data_dir)
@@ -163,9 +183,8 @@ def snapshot_source_tables(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Copy the source tables into one checked snapshot, and return its control figures."""
-    tables = Tables(spark, data_dir)
-    sources = {name: Folder(tables.path(name)) for name in snapshot.LOOKUP_KEYS}
-    return snapshot.describe_books(snapshot.take_snapshot(Store(spark, store_dir), sources))
+    books = snapshot.take_snapshot(Store(spark, store_dir), snapshot.folder_sources(data_dir))
+    return snapshot.describe_books(books)
 
 
 def _examine(spark: SparkSession, data_dir: str, store_dir: str | None, *, force: bool) -> Store:

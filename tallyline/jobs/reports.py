@@ -12,6 +12,12 @@ def daily_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return receivables.daily_control_totals(tables.staged, *tables.ledgers)
 
 
+def ledger_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain, month by month and to the cent, why the money booked differs from that staged."""
+    tables = Tables(spark, data_dir)
+    return receivables.ledger_bridge(tables.staged, *tables.ledgers)
+
+
 def missing_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise unrecorded payments by month and sales channel, with all subtotals."""
     tables = Tables(spark, data_dir)

@@ -1,5 +1,6 @@
 WITH opened AS (
-    SELECT amount, if(json_valid(metadata), metadata, NULL) AS fields, NOT {{is_recorded}} AS missing
+    SELECT
+        amount, if(json_valid(metadata), metadata, NULL) AS fields, NOT {{is_recorded}} AS missing
     FROM staged
 )
 SELECT

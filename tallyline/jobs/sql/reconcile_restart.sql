@@ -4,7 +4,8 @@ WITH numbered AS (
 ), taken AS (
     SELECT * FROM numbered
     WHERE verdict <> 'dropped'
-    QUALIFY payment_id IS NULL OR batch_id = min(batch_id) OVER (PARTITION BY rtrim(payment_id, ' '))
+    QUALIFY payment_id IS NULL
+        OR batch_id = min(batch_id) OVER (PARTITION BY rtrim(payment_id, ' '))
 ), candidates AS (
     SELECT *, row_number() OVER (ORDER BY created_at DESC, tax_id, amount, payment_id) AS turn
     FROM taken

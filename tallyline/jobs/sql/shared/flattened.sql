@@ -10,7 +10,9 @@ SELECT
     END AS amount,
     TRY_CAST(
         regexp_extract(
-            date_created, '^(\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?)(Z|[+-]\d\d:\d\d)?$', 1
+            date_created,
+            '^(\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?)(Z|[+-]\d\d:\d\d)?$',
+            1
         ) AS TIMESTAMP
     ) AS created_at,
     array_to_string(

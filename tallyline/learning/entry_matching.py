@@ -3,18 +3,18 @@
 Entries that do carry a payment id show what bookkeepers get wrong, such as amounts booked net of a
 fee or in thirds. With their id hidden and their time blurred, they are solved cases to learn from.
 
-A clue is a way in which an entry may agree with its payment. The model scores a candidate by the
-clue, the distance in time and how crowded that stretch of time is. Its score never rises with the
-distance, so the nearest item under each clue is the only one that can win, and one sorted sweep
-finds those without forming pairs.
+A clue is a way in which an entry may agree with its payment. The model scores a candidate by its
+best clue, the distance in time and how crowded that stretch of time is. The score never rises with
+the distance, so only the nearest item under each clue is in the running, and one sorted sweep finds
+those without forming pairs.
 """
 
 import math
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from tallyline.functions.columns import any_of, holds
 from tallyline.functions.text import key, keyed
 from tallyline.operators.loose_entries import TOLERANCE
 from tallyline.operators.matching import first_copies
+from tallyline.operators.pairing import pair_closest_first
 from tallyline.plans.lookups import lookup, stack
 from tallyline.plans.ordering import following, previous, scan
 from tallyline.plans.scratch import materialize
@@ -39,19 +40,28 @@ _SIZE_STEPS = 1000
 _HELD_OUT, _ORPHANED, _MISDATED = 0.2, 0.25, 0.02
 _MISDATED_BY = timedelta(days=30)
 
+_LARGEST_WEIGHT = 50.0
 _HOUR = in_micros(timedelta(hours=1))
 _FAR = in_micros(timedelta(days=730))
 
 
 @dataclass(frozen=True)
 class Matcher:
-    """The usual factors between booked and paid amounts, and the model that weighs the clues."""
+    """The usual factors between booked and paid amounts, and a logistic model of the clues."""
 
     factors: tuple[float, ...]
-    model: LogisticRegressionModel
+    weights: tuple[float, ...]
+    intercept: float
 
-    def link(self, entries: DataFrame, items: DataFrame) -> DataFrame:
-        """Per entry, its likeliest item. A link is `accepted` if likely and the item's best."""
+    def best_candidates(self, candidates: DataFrame) -> DataFrame:
+        """Each entry's candidate with the highest `probability`."""
+        terms = (weight * value for weight, value in zip(self.weights, _features(self.factors)))
+        chance = F.round(1 / (1 + F.exp(-sum(terms) - self.intercept)), 4).alias("probability")
+        best = F.max(F.struct(chance, (-F.col("gap")).alias("nearness"), "row_id")).alias("best")
+        return candidates.groupBy("ledger_id").agg(best).select("ledger_id", "best.*")
+
+    def propose(self, entries: DataFrame, items: DataFrame) -> DataFrame:
+        """Each entry's likeliest item; `accepted` if likely, and no other entry is more so."""
         pool = F.lit(0).alias("pool")
         found = _candidates(
             entries.select("ledger_id", *_compared("paid_at"), pool),
@@ -59,30 +69,42 @@ class Matcher:
             self.factors,
         )
         best = materialize(self.best_candidates(found))
-        strongest = F.max_by("ledger_id", F.struct("probability", -F.col("gap"), "ledger_id"))
+        strongest = F.max_by("ledger_id", F.struct("probability", "nearness", "ledger_id"))
         claims = best.groupBy("row_id").agg(strongest.alias("claimant"))
-        named = items.select("row_id", "payment_id").join(claims, "row_id")
         accepted = (F.col("probability") >= ACCEPT_FROM) & (F.col("claimant") == F.col("ledger_id"))
-        return (
-            entries.select("ledger_id")
-            .join(lookup(best, named, row_id="row_id"), "ledger_id", "left")
-            .select(
-                "ledger_id",
-                "row_id",
-                "payment_id",
-                F.get(F.lit(_clue_names(self.factors)), "clue").alias("clue"),
-                whole_millis("gap").alias("gap_ms"),
-                "probability",
-                holds(accepted).alias("accepted"),
-            )
+        return lookup(best, claims, row_id="row_id").select(
+            "ledger_id", "row_id", "probability", accepted.alias("accepted")
         )
 
-    def best_candidates(self, candidates: DataFrame) -> DataFrame:
-        """Each entry's candidate with the highest `probability`."""
-        scored = self.model.transform(_with_features(candidates, self.factors))
-        chance = F.round(vector_to_array("probability")[1], 6).alias("probability")
-        best = F.max(F.struct(chance, "row_id", "clue", "gap")).alias("best")
-        return scored.groupBy("ledger_id").agg(best).select("ledger_id", "best.*")
+
+def link_entries(matcher: Matcher, entries: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per entry with its item, if any, and how the two differ. No item is accepted twice.
+
+    Entries that agree with an item in everything are paired by rule, without a `probability`. The
+    model proposes a free item for the others.
+    """
+    exact = materialize(pair_closest_first(entries, items).drop("gap_ms"))
+    proposed = matcher.propose(
+        entries.join(exact, "ledger_id", "anti"), items.join(exact, "row_id", "anti")
+    )
+    links = stack(
+        exact.withColumns({"linked_by": F.lit("rule"), "accepted": F.lit(True)}),
+        proposed.withColumn("linked_by", F.lit("model")),
+    )
+    paid = items.select("row_id", "payment_id", F.struct(*_compared("created_at")).alias("paid"))
+    described = lookup(links, paid, row_id="row_id")
+    booked = entries.select("ledger_id", *_compared("paid_at"))
+    return booked.join(described, "ledger_id", "left").select(
+        "ledger_id",
+        "row_id",
+        "payment_id",
+        (F.col("tax_id") == F.col("paid.tax_id")).alias("same_payer"),
+        (F.col("amount") - F.col("paid.amount")).alias("amount_difference"),
+        whole_millis(F.abs(F.col("at") - F.col("paid.at"))).alias("gap_ms"),
+        "linked_by",
+        "probability",
+        holds("accepted").alias("accepted"),
+    )
 
 
 def learn_matcher(ledger: DataFrame, staged: DataFrame, n_items: int) -> tuple[Matcher, DataFrame]:
@@ -107,7 +129,7 @@ def learn_matcher(ledger: DataFrame, staged: DataFrame, n_items: int) -> tuple[M
     )
     right = F.col("row_id") == F.col("true_row_id")
     labelled = materialize(found.join(truth, "ledger_id").withColumn("label", right.cast("double")))
-    matcher = Matcher(factors, _fit(labelled.where(~F.col("held_out")), factors))
+    matcher = _fit(labelled.where(~F.col("held_out")), factors)
 
     linked = holds(F.col("probability") >= ACCEPT_FROM)
     results = (
@@ -123,7 +145,8 @@ def learn_matcher(ledger: DataFrame, staged: DataFrame, n_items: int) -> tuple[M
 
 
 def _compared(time: str) -> list[Column]:
-    return [keyed("tax_id"), F.col("amount").cast("double").alias("amount"), micros(time).alias("at")]
+    amount = F.col("amount").cast("decimal(19,4)").alias("amount")
+    return [keyed("tax_id"), amount, micros(time).alias("at")]
 
 
 def _draw(purpose: str, row: str) -> Column:
@@ -147,8 +170,8 @@ def _solved_cases(ledger: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def _usual_factors(solved: DataFrame) -> tuple[float, ...]:
-    factor = F.try_divide("amount", "paid.amount").alias("factor")
-    wrong = solved.select(factor).where("factor > 0 AND factor != 1")
+    factor = F.try_divide(F.col("amount").cast("double"), "paid.amount").alias("factor")
+    wrong = solved.where("amount != paid.amount").select(factor).where("factor > 0")
     kinds = wrong.groupBy(_size(F.col("factor"))).agg(
         F.count("*").alias("n"), F.round(F.percentile_approx("factor", 0.5), 5).alias("typical")
     )
@@ -158,35 +181,30 @@ def _usual_factors(solved: DataFrame) -> tuple[float, ...]:
 
 def _size(amount: Column) -> Column:
     """A positive amount to within a thousandth of itself."""
-    return F.round(F.log(amount) * _SIZE_STEPS).cast("long")
-
+    return F.rint(F.log(amount) * _SIZE_STEPS).cast("long")
 
-def _clue_names(factors: tuple[float, ...]) -> list[str]:
-    scaled = [f"payer, amount times {factor:.3f}" for factor in factors]
-    return ["payer and amount", "payer", "amount", *scaled]
 
-
-def _blocks(factors: tuple[float, ...]) -> Column:
-    """Per clue, a value that an entry shares with the items that fit the clue, or null."""
+def _clues(factors: tuple[float, ...]) -> list[Column]:
+    """Per clue, best first, a value that an entry shares with the items that fit it, or null."""
 
     def block(kind: str, *values: Column) -> Column:
         known = ~any_of(value.isNull() for value in values)
         return F.when(known, F.xxhash64(F.lit(kind), "pool", *values))
 
-    payer, amount = F.col("tax_id"), F.col("amount")
-    return F.array(
-        block("both", payer, amount),
+    payer, amount = F.col("tax_id"), F.col("amount").cast("double")
+    return [
+        block("payer and amount", payer, amount),
+        *(block("payer and size", payer, _size(amount / factor)) for factor in factors),
         block("payer", payer),
         block("amount", amount),
-        *(block("size", payer, _size(amount / factor)) for factor in factors),
-    )
+    ]
 
 
 def _candidates(entries: DataFrame, items: DataFrame, factors: tuple[float, ...]) -> DataFrame:
-    """Per entry and clue: the nearest item, its `gap`, and the `room` between the two neighbours."""
-    clues = F.posexplode(_blocks(factors)).alias("clue", "block")
-    probes = entries.select("ledger_id", "at", clues)
-    targets = items.select("row_id", "at", F.explode(_blocks((1.0,))).alias("block"))
+    """Each entry's nearest items with their best `clue`, `gap`, and `room` to the next one."""
+    each_clue = F.posexplode(F.array(*_clues(factors))).alias("clue", "block")
+    probes = entries.select("ledger_id", "at", each_clue)
+    targets = items.select("row_id", "at", F.explode(F.array(*_clues((1.0,)))).alias("block"))
     item = F.when(F.isnotnull("row_id"), F.struct("at", "row_id"))
     swept = scan(
         stack(probes, targets).dropna(subset=["at", "block"]),
@@ -201,37 +219,44 @@ def _candidates(entries: DataFrame, items: DataFrame, factors: tuple[float, ...]
         return F.when(F.isnotnull(side), F.struct(gap, f"{side}.row_id"))
 
     room = F.least(F.col("later.at") - F.col("earlier.at"), F.lit(_FAR))
-    return (
+    nearest = (
         swept.withColumns({"nearest": F.least(offer("earlier"), offer("later")), "room": room})
         .dropna(subset=["ledger_id", "nearest"])
         .select("ledger_id", "clue", "nearest.*", "room")
-        .withColumns({f"{span}_band": _band(span) for span in ("gap", "room")})
+    )
+    spans = ("gap", "room")
+    return (
+        nearest.groupBy("ledger_id", "row_id")
+        .agg(F.min("clue").alias("clue"), *(F.min_by(span, "clue").alias(span) for span in spans))
+        .withColumns({f"{span}_band": _band(span) for span in spans})
     )
 
 
 def _band(span: str) -> Column:
     """A span on a coarse logarithmic scale, so that alike candidates can be counted together."""
-    return F.round(F.log1p(F.col(span) / _HOUR) * 2) / 2
+    return F.rint(F.log1p(F.col(span) / _HOUR) * 2) / 2
 
 
-def _with_features(candidates: DataFrame, factors: tuple[float, ...]) -> DataFrame:
-    clues = F.transform(
-        F.sequence(F.lit(0), F.lit(len(_clue_names(factors)) - 1)),
-        lambda clue: (clue == F.col("clue")).cast("double"),
-    )
-    beyond = F.greatest(F.col("gap_band") - math.log1p(in_micros(TOLERANCE) / _HOUR), F.lit(0.0))
-    features = F.concat(F.array("gap_band", beyond, "room_band"), clues)
-    return candidates.withColumn("features", array_to_vector(features))
+def _features(factors: tuple[float, ...]) -> list[Column]:
+    """The model's inputs. The first two grow with the gap."""
+    gap = F.col("gap_band")
+    beyond_tolerance = F.greatest(gap - math.log1p(in_micros(TOLERANCE) / _HOUR), F.lit(0.0))
+    clues = ((F.col("clue") == clue).cast("double") for clue in range(len(factors) + 3))
+    return [gap, beyond_tolerance, F.col("room_band"), *clues]
 
 
-def _fit(labelled: DataFrame, factors: tuple[float, ...]) -> LogisticRegressionModel:
+def _fit(labelled: DataFrame, factors: tuple[float, ...]) -> Matcher:
     cases = labelled.groupBy("label", "clue", "gap_band", "room_band").agg(F.count("*").alias("n"))
     # A near exact match that is right and a far one that is wrong, so any ledger gives a model.
     prior = labelled.sparkSession.sql("VALUES (1d, 0, 0d, 9d, 1L), (0d, 0, 9d, 9d, 1L)")
-    rows = materialize(_with_features(cases.union(prior), factors))
-    width = 3 + len(_clue_names(factors))
-    never_rises_with_gap = Matrices.dense(1, width, [0.0, 0.0] + [math.inf] * (width - 2))
-    regression = LogisticRegression(
-        weightCol="n", regParam=1e-5, tol=1e-4, upperBoundsOnCoefficients=never_rises_with_gap
-    )
-    return regression.fit(rows)
+    features = _features(factors)
+    rows = cases.union(prior).withColumn("features", array_to_vector(F.array(*features)))
+    limits = [_LARGEST_WEIGHT] * len(features)
+    model = LogisticRegression(
+        weightCol="n",
+        regParam=1e-4,
+        tol=1e-4,
+        lowerBoundsOnCoefficients=Matrices.dense(1, len(limits), [-limit for limit in limits]),
+        upperBoundsOnCoefficients=Matrices.dense(1, len(limits), [0.0, 0.0, *limits[2:]]),
+    ).fit(materialize(rows.hint("rebalance")))
+    return Matcher(factors, tuple(map(float, model.coefficients.toArray())), model.intercept)

@@ -1,25 +1,26 @@
 """The number of payments to expect per day and channel.
 
-Fees fall due early in the month and few are paid at weekends, so a Poisson regression multiplies
-a level per channel by factors for the weekday, the day of the month and steady growth.
+Fees fall due early in the month and few are paid at weekends. The forecast is therefore each
+channel's recent level times a factor for the weekday and one for the day of the month. The factors
+are learned from all channels together, each month measured against its own mean, so growth does
+not distort them. Everything after `daily_counts` works on one row per day and channel.
 """
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.clock import day
 from tallyline.functions.columns import total
-from tallyline.functions.payment import CHANNELS, channel
-from tallyline.plans.scratch import materialize
+from tallyline.functions.payment import channel
 
 BASELINE_DAYS = 28
 
-_HALF_LIFE_DAYS = 90
-_LONGEST_TREND_DAYS = 730
+_HALF_LIFE_DAYS = 21
+_LONGEST_SILENCE_DAYS = 90
+# A factor is pulled toward 1 as if this many more payments had come exactly as expected.
+_PRIOR_ROWS = 20
 
 
 def daily_counts(staged: DataFrame) -> DataFrame:
@@ -32,21 +33,30 @@ def daily_counts(staged: DataFrame) -> DataFrame:
 
 def forecast_month(counts: DataFrame, first_day: date) -> DataFrame:
     """`expected_rows` per channel and day of the month that begins, from earlier counts alone."""
-    start = F.lit(first_day)
-    past = counts.where(F.col("created_on") < start)
-    coming = _days(past.select("channel").distinct(), start, F.last_day(start))
-    history = materialize(_with_features(_with_quiet_days(past, start), start))
-    if history.isEmpty():
-        forecast = coming.withColumn("prediction", F.lit(0.0))
-    else:
-        regression = GeneralizedLinearRegression(
-            family="poisson", labelCol="n_rows", weightCol="weight", regParam=0.001, tol=1e-3
-        )
-        forecast = regression.fit(history).transform(_with_features(coming, start))
-    return forecast.select(
-        F.col("created_on").alias("forecast_date"),
-        "channel",
-        F.col("prediction").alias("expected_rows"),
+    start, n_rows = F.lit(first_day), F.col("n_rows")
+    past = F.col("created_on") < start
+
+    def factor(days_alike: Column, expected: Column) -> Column:
+        alike = Window.partitionBy(days_alike)
+        seen, due = (F.sum(F.when(past, rows).otherwise(0)) for rows in (n_rows, expected))
+        return (seen.over(alike) + _PRIOR_ROWS) / (due.over(alike) + _PRIOR_ROWS)
+
+    month = Window.partitionBy("channel", F.trunc("created_on", "month"))
+    mean, weekly = F.col("month_mean"), F.col("weekly")
+    weight = F.when(past, F.pow(0.5, F.datediff(start, "created_on") / _HALF_LIFE_DAYS))
+    own, season = Window.partitionBy("channel"), F.col("season")
+    level = F.try_divide(F.sum(weight * n_rows).over(own), F.sum(weight * season).over(own))
+    return (
+        _calendar(counts.where(past), start)
+        .withColumn("month_mean", F.avg(n_rows).over(month))
+        .withColumn("weekly", factor(F.weekday("created_on"), mean))
+        # A month with five weekends is not a quieter month.
+        .withColumn("month_mean", mean / F.avg(weekly).over(month))
+        .withColumn("weekly", factor(F.weekday("created_on"), mean))
+        .withColumn("season", weekly * factor(F.dayofmonth("created_on"), mean * weekly))
+        .withColumn("expected_rows", F.coalesce(level, F.lit(0.0)) * season)
+        .where(~past)
+        .select(F.col("created_on").alias("forecast_date"), "channel", "expected_rows")
     )
 
 
@@ -67,40 +77,23 @@ def forecast_errors(forecast: DataFrame, counts: DataFrame, first_day: date) ->
     )
 
 
-def _with_quiet_days(past: DataFrame, start: Column) -> DataFrame:
-    """Add a zero for each quiet day of the months in which there were payments, and the last one.
+def _calendar(history: DataFrame, start: Column) -> DataFrame:
+    """Every channel on every day from the first payment to the end of the month; quiet is 0.
 
-    Other months are not filled, or one mistyped year would bring in years of zeros.
+    Only the beginning of a very long silence is kept, or one mistyped year would bring in years of
+    zeros.
     """
-    first_ever = past.agg(F.min("created_on")).scalar()
-    channels = past.agg(F.collect_set("channel")).scalar()
-    in_use = F.explode(F.array(F.trunc("created_on", "month"), F.trunc(start - 1, "month")))
-    months = (
-        past.select(in_use.alias("month"))
+    channels = history.agg(F.collect_set("channel")).scalar()
+    this_day = F.col("created_on")
+    next_day = F.coalesce(F.lead(this_day).over(Window.orderBy(this_day)), F.last_day(start) + 1)
+    n_days = F.least(F.datediff(next_day, this_day), F.lit(_LONGEST_SILENCE_DAYS))
+    return (
+        history.select(F.explode(F.array(this_day, start)).alias("created_on"))
         .distinct()
-        .withColumns({"begins": F.greatest("month", first_ever), "channels": channels})
+        .withColumns({"n_days": n_days, "channels": channels})
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("n_days") - 1)))
         .withColumn("channel", F.explode("channels"))
+        .select(F.date_add(this_day, "step").alias("created_on"), "channel")
+        .join(history, ["created_on", "channel"], "left")
+        .fillna(0, ["n_rows"])
     )
-    calendar = _days(months, F.col("begins"), F.least(F.last_day("month"), start - 1))
-    return calendar.join(past, ["channel", "created_on"], "left").fillna(0, ["n_rows"])
-
-
-def _days(channels: DataFrame, first: Column, last: Column) -> DataFrame:
-    steps = channels.withColumn("step", F.explode(F.sequence(F.lit(0), F.datediff(last, first))))
-    return steps.select("channel", F.date_add(first, F.col("step")).alias("created_on"))
-
-
-def _with_features(days: DataFrame, start: Column) -> DataFrame:
-    def one_hot(value: Column, choices: Column) -> Column:
-        return F.transform(choices, lambda choice: (choice == value).cast("double"))
-
-    age = F.least(F.datediff(start, "created_on"), F.lit(_LONGEST_TREND_DAYS))
-    features = F.concat(
-        one_hot(F.col("channel"), F.lit(list(CHANNELS))),
-        one_hot(F.weekday("created_on"), F.sequence(F.lit(0), F.lit(6))),
-        one_hot(F.dayofmonth("created_on"), F.sequence(F.lit(1), F.lit(31))),
-        # Growth is followed up to the start of the month, and not projected beyond it.
-        F.array(F.greatest(age, F.lit(0)) / 365),
-    )
-    weight = F.pow(0.5, age / _HALF_LIFE_DAYS)
-    return days.withColumns({"features": array_to_vector(features), "weight": weight})

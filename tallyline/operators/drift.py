@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.sources.pages import for_parsing
+
 # Objects are read as tuples of pairs, so that a key written twice counts twice.
 _JSON_TYPES = {
     tuple: "object",
@@ -26,7 +28,8 @@ def field_profile(pages: DataFrame) -> DataFrame:
     No schema can be declared for fields that nobody expects, so tasks walk each page in Python and
     hand Spark that page's counts.
     """
-    per_page = pages.select("body", "fetched_at").mapInArrow(_profile_pages, _PAGE_PROFILE)
+    bodies = for_parsing(pages).select("body", "fetched_at")
+    per_page = bodies.mapInArrow(_profile_pages, _PAGE_PROFILE)
     return per_page.groupBy("json_path", "json_type").agg(
         F.sum("n_values").alias("n_values"),
         F.min("fetched_at").alias("first_seen"),

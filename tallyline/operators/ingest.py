@@ -16,6 +16,7 @@ from tallyline.functions.json_text import spaced
 from tallyline.functions.payment import holder_tax_id, read_amount, read_time
 from tallyline.functions.text import contains_any, is_digits
 from tallyline.operators.matching import flag_known_accounts
+from tallyline.plans.sizing import spread
 from tallyline.settings import (
     APPROVED,
     LINK_LABEL,
@@ -42,6 +43,8 @@ PAYMENT_COLUMNS = (
     "status_detail",
 )
 
+_STORED_BYTES_PER_TASK = 2 << 20
+
 
 def flatten_payments(deliveries: DataFrame, *keep: ColumnOrName) -> DataFrame:
     """Nested provider records as flat, typed columns, after the columns to `keep`."""
@@ -136,7 +139,7 @@ def route_transfers(payments: DataFrame, accounts: DataFrame, rules: Rules) -> D
 
 
 def conform_to_staging(payments: DataFrame, limits: Limits) -> DataFrame:
-    """Add `reason`: the first way in which the payment does not fit staging, or null."""
+    """Give an eligible payment that does not fit staging a `reason`, and its original as JSON."""
     misfits = {
         "payment_id_too_long": F.length("payment_id") > limits.payment_id,
         "tax_id_too_long": F.length("tax_id") > limits.tax_id,
@@ -146,7 +149,12 @@ def conform_to_staging(payments: DataFrame, limits: Limits) -> DataFrame:
         "operation_type_too_long": F.length("operation_type") > limits.operation_type,
         "status_detail_too_long": F.length("status_detail") > limits.status_detail,
     }
-    return payments.withColumn("reason", first_that_holds(misfits))
+    original = F.to_json("original", {"ignoreNullFields": "false", **EXACT_TIMES})
+    return (
+        payments.withColumn("reason", F.when(F.col("eligible"), first_that_holds(misfits)))
+        .withColumn("payload", F.when(F.isnotnull("reason"), original))
+        .drop("original")
+    )
 
 
 def classify(deliveries: DataFrame) -> DataFrame:
@@ -159,11 +167,11 @@ def classify(deliveries: DataFrame) -> DataFrame:
 def apply_rules(deliveries: DataFrame, accounts: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Every delivery with its values after the rules, and its `verdict`."""
     ruled = (
-        classify(deliveries)
+        classify(spread(deliveries, _STORED_BYTES_PER_TASK))
         .transform(flag_eligible, rules)
         .transform(recover_tax_id)
-        .transform(route_transfers, accounts, rules)
         .transform(conform_to_staging, rules.limits)
+        .transform(route_transfers, accounts, rules)
     )
     tests = {DROPPED: ~F.col("eligible"), HELD: F.col("held"), REJECTED: F.isnotnull("reason")}
     # A filter on a plain column would be pushed to the scan with every rule pasted in, parsing
@@ -171,24 +179,28 @@ def apply_rules(deliveries: DataFrame, accounts: DataFrame, rules: Rules = Rules
     return ruled.withColumn("verdict", F.explode(F.array(first_that_holds(tests, ACCEPTED))))
 
 
-def with_verdict(ruled: DataFrame, *verdicts: str) -> DataFrame:
-    """The rows of `apply_rules` that got one of the verdicts."""
-    return ruled.where(F.col("verdict").isin(*verdicts))
+def with_verdict(
+    verdict: str, deliveries: DataFrame, accounts: DataFrame, rules: Rules = Rules()
+) -> DataFrame:
+    """The rows of `apply_rules` that get one verdict."""
+    ruled = apply_rules(deliveries.where(may_get(verdict)), accounts, rules)
+    return ruled.where(F.col("verdict") == verdict)
 
 
-def accepted_payments(
-    deliveries: DataFrame, accounts: DataFrame, rules: Rules = Rules()
-) -> DataFrame:
-    """The deliveries that the load would stage. The status test reaches the scan."""
-    approved = deliveries.where(F.col("status") == APPROVED)
-    return with_verdict(apply_rules(approved, accounts, rules), ACCEPTED)
+def may_get(verdict: str) -> Column:
+    """A test on delivered fields, fit for the scan, that all records with that verdict pass."""
+    approved = F.col("status") == APPROVED
+    if verdict == HELD:
+        return approved & (F.col("operation_type") == TRANSFER)
+    return F.lit(True) if verdict == DROPPED else approved
 
 
 def preview_payments(
     deliveries: DataFrame, accounts: DataFrame, rules: Rules = Rules()
 ) -> DataFrame:
     """A dry run: the values after the rules of every delivery that is not held."""
-    return with_verdict(apply_rules(deliveries, accounts, rules), ACCEPTED, REJECTED, DROPPED).select(
+    ruled = apply_rules(deliveries, accounts, rules)
+    return ruled.where(F.col("verdict") != HELD).select(
         "payment_id",
         "tax_id",
         "amount",
@@ -201,11 +213,6 @@ def preview_payments(
     )
 
 
-def payload() -> Column:
-    """The `original` record as JSON text."""
-    return F.to_json("original", {"ignoreNullFields": "false", **EXACT_TIMES})
-
-
 def stamp_batch(payments: DataFrame, batch_id: int, now: datetime) -> DataFrame:
     """Mark payments as loaded by one batch at `now`, and as not yet examined."""
     return payments.withColumns(

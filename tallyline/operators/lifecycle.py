@@ -62,8 +62,9 @@ def reversals(deliveries: DataFrame) -> DataFrame:
     status, fetched_at = F.col("status"), F.col("fetched_at")
     reversal = status.isin(*REVERSED)
     last_reversal = F.when(reversal, F.struct(-micros(fetched_at), status))
+    relevant = deliveries.where(reversal | (status == APPROVED))
     return (
-        by_payment(deliveries.where(reversal | (status == APPROVED)).withColumn("payment_id", F.col("id")))
+        by_payment(relevant.withColumnRenamed("id", "payment_id"))
         .agg(
             F.min(last_reversal)["status"].alias("status"),
             F.max(F.when(reversal, fetched_at)).alias("reversed_at"),

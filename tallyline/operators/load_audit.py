@@ -25,14 +25,14 @@ from tallyline.settings import Rules
 
 def ingest_funnel(deliveries: DataFrame, accounts: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Per day of delivery and sales channel, how many records got each verdict."""
-    verdict = F.col("verdict")
+    verdict, verdicts = F.col("verdict"), (DROPPED, HELD, REJECTED, ACCEPTED)
     accepted = verdict == ACCEPTED
     return (
         apply_rules(deliveries, accounts, rules)
         .groupBy(day("fetched_at").alias("fetched_on"), channel())
         .agg(
             F.count("*").alias("n_records"),
-            *(F.count_if(verdict == v).alias(f"n_{v}") for v in (DROPPED, HELD, REJECTED, ACCEPTED)),
+            *(F.count_if(verdict == name).alias(f"n_{name}") for name in verdicts),
             F.count_if(accepted & F.col("recovered")).alias("n_recovered"),
             total("amount", accepted).alias("staged_amount"),
         )

@@ -24,13 +24,14 @@ def loose_entries(ledger: DataFrame) -> DataFrame:
     return ledger.where(~holds(F.col("payment_id").rlike("[0-9]")))
 
 
-def on_timeline(rows: DataFrame, row: str, time: str) -> DataFrame:
+def on_timeline(rows: DataFrame, row: str, time: str, *more: Column) -> DataFrame:
     """`(tax_id, amount, at, id)` of the rows that have all four; `at` is in microseconds."""
     return rows.dropna(subset=[*SAME_PAYMENT, time]).select(
         keyed("tax_id"),
         F.col("amount").cast("decimal(19,4)"),
         micros(time).alias("at"),
         F.col(row).alias("id"),
+        *more,
     )
 
 
@@ -46,10 +47,10 @@ def nearest_items(
         return F.struct(time.alias("at"), F.lit(kind).alias("kind"))
 
     probes = F.array(probe(start, at - reach), probe(centre, at), probe(end, at + reach))
+    named = F.struct("row_id", "payment_id").alias("item")
     line = stack(
         on_timeline(entries, "ledger_id", "paid_at").select(*SAME_PAYMENT, "id", F.inline(probes)),
-        on_timeline(items.withColumn("item", F.struct("row_id", "payment_id")), "item", "created_at")
-        .withColumns({"kind": F.lit(item), "id": F.col("id.row_id"), "item": F.col("id")}),
+        on_timeline(items, "row_id", "created_at", named, F.lit(item).alias("kind")),
     )
     kind = F.col("kind")
     swept = scan(

@@ -4,7 +4,7 @@ Ids and account numbers match without trailing spaces and otherwise exactly. An
 an empty one and a null id matches nothing. Amounts and dates play no part.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyline.functions.text import is_filled, key, keyed
@@ -45,7 +45,7 @@ def find_unreconciled(rows: DataFrame, *ledgers: DataFrame) -> DataFrame:
     return only_absent(rows, payment_ids(*ledgers), payment_id=key("payment_id"))
 
 
-def by_payment(rows: DataFrame):
+def by_payment(rows: DataFrame) -> GroupedData:
     """The rows that have a payment id that is not blank, grouped by it."""
     return rows.where(is_filled("payment_id")).groupBy(keyed("payment_id"))
 

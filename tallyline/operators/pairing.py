@@ -44,6 +44,7 @@ def pair_closest_first(
         on_timeline(entries, "ledger_id", "paid_at").withColumn("is_entry", F.lit(True)),
         on_timeline(items, "row_id", "created_at").withColumn("is_entry", F.lit(False)),
     )
+    small = F.col("size") <= max_group
     pairs = []
     while True:
         free = materialize(free)
@@ -52,19 +53,23 @@ def pair_closest_first(
             .agg(F.count("*").alias("size"), F.count_if("is_entry").alias("n_entries"))
             .where("n_entries BETWEEN 1 AND size - 1")
         )
-        small, large = groups.where(F.col("size") <= max_group), groups.where(F.col("size") > max_group)
-        pairs.append(_pair_inside_tasks(lookup(free, small, "semi", **same(*SAME_PAYMENT)), reach))
-        if large.isEmpty():
+        pairs.append(_pair_inside_tasks(_members(free, groups.where(small)), reach))
+        if groups.where(~small).isEmpty():
             break
-        certain, free = _pair_mutual_piles(lookup(free, large, "semi", **same(*SAME_PAYMENT)), reach)
+        certain, free = _pair_mutual_piles(_members(free, groups.where(~small)), reach)
         pairs.append(certain)
     return stack(*pairs).select("ledger_id", "row_id", whole_millis("gap").alias("gap_ms"))
 
 
+def _members(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    return lookup(rows, groups, "semi", **same(*SAME_PAYMENT))
+
+
 def _pair_mutual_piles(free: DataFrame, reach: int) -> tuple[DataFrame, DataFrame]:
     """One pass across the cluster: the pairs that are certain, and the rows still in play."""
     ranked = scan(free, _PILE, ["id"], rank=sum_before(F.lit(1)))
-    in_play = lookup(ranked, _first_choices(ranked.where("rank = 0"), reach), "inner", **same(*_PILE))
+    choices = _first_choices(ranked.where("rank = 0"), reach)
+    in_play = lookup(ranked, choices, "inner", **same(*_PILE))
 
     def side(is_entry: bool, name: str, own_time: str, chosen_time: str) -> DataFrame:
         return in_play.where(F.col("is_entry") == is_entry).select(
@@ -81,7 +86,8 @@ def _pair_mutual_piles(free: DataFrame, reach: int) -> tuple[DataFrame, DataFram
     certain = materialize(
         side(True, "ledger_id", "paid", "created")
         .join(side(False, "row_id", "created", "paid"), [*SAME_PAYMENT, "rank", "paid", "created"])
-        .where("(row_id < ledger_id_rival) IS NOT FALSE AND (ledger_id < row_id_rival) IS NOT FALSE")
+        .where("ledger_id_rival IS NULL OR row_id < ledger_id_rival")
+        .where("row_id_rival IS NULL OR ledger_id < row_id_rival")
         .select("ledger_id", "row_id", F.abs(F.col("paid") - F.col("created")).alias("gap"))
     )
     taken = certain.selectExpr("stack(2, true, ledger_id, false, row_id) AS (is_entry, id)")
@@ -127,7 +133,8 @@ def _pair_inside_tasks(free: DataFrame, reach: int) -> DataFrame:
         if pairs:
             yield pd.DataFrame(pairs, columns=_PAIR_COLUMNS)
 
-    grouped = free.select(*_PILE, "id").repartition(*SAME_PAYMENT).sortWithinPartitions(*_PILE, "id")
+    order = [*_PILE, "id"]
+    grouped = free.select(order).repartition(*SAME_PAYMENT).sortWithinPartitions(order)
     return grouped.mapInPandas(pair_groups, "ledger_id long, row_id long, gap long")
 
 

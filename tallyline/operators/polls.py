@@ -1,6 +1,7 @@
 """Following each poll through its pages: what it read, where it broke off, what nobody covered."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 from tallyline.functions.clock import micros, whole_millis
 from tallyline.functions.columns import total
 from tallyline.operators.ingest import PAYMENT_COLUMNS, flatten_payments
-from tallyline.plans.lookups import flag_present, lookup, only_present, same, stack
+from tallyline.plans.lookups import flag_present, lookup, only_present, same
 from tallyline.plans.ordering import max_before, scan
 from tallyline.plans.scratch import materialize
 from tallyline.sources.pages import failure_reason, result_count, unnest_pages
-from tallyline.sources.provider import PAGE_SIZE, PageSource, recorded_polls
+from tallyline.sources.provider import PAGE_SIZE, PageSource, recorded_polls, time_slices
 
 REQUEST = ("poll_id", "page_offset")
 
@@ -100,8 +101,9 @@ def poll_ends(requests: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
 
 def poll_completeness(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Per poll: its responses, the records on its walk, and where it must resume if it broke off."""
+    """Per poll: its responses, the records on its walk, and where to resume if it broke off."""
     requests = answered_requests(pages)
+    broke_off_at = F.when(~F.col("complete"), F.col("end_offset").cast("int"))
     return (
         lookup(requests, poll_ends(requests, page_size), poll_id="poll_id")
         .groupBy("poll_id")
@@ -110,7 +112,7 @@ def poll_completeness(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame
             F.sum("n_failed").alias("n_failed"),
             total("n_results", _before_end(page_size)).alias("n_records"),
             F.bool_and("complete").alias("complete"),
-            F.min(F.when(~F.col("complete"), F.col("end_offset"))).cast("int").alias("resume_offset"),
+            F.min(broke_off_at).alias("resume_offset"),
         )
     )
 
@@ -133,6 +135,16 @@ def coverage_gaps(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     )
 
 
+def refetch_polls(gaps: DataFrame, width: timedelta) -> DataFrame:
+    """Polls of at most `width` that cover exactly what lies strictly inside the `coverage_gaps`."""
+    tick = F.lit(timedelta(microseconds=1))
+    inside = gaps.select(
+        (F.col("gap_begin") + tick).alias("window_begin"),
+        (F.col("gap_end") - tick).alias("window_end"),
+    )
+    return time_slices(inside, width)
+
+
 def scan_payment_feed(
     polls: DataFrame,
     source: PageSource,

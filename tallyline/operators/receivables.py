@@ -1,23 +1,24 @@
 """Totals of the money that was collected, by whether and where it was recorded."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.clock import day, month
-from tallyline.functions.columns import first_that_holds, total
+from tallyline.functions.columns import first_that_holds, holds, total
 from tallyline.functions.json_text import read_object
 from tallyline.functions.payment import channel
-from tallyline.functions.text import key, keyed
+from tallyline.functions.text import is_filled, key, keyed
 from tallyline.operators.matching import (
     CLINIC,
     MAIN,
     account_numbers,
+    by_payment,
     flag_known_accounts,
     flag_recorded,
     ledger_entries,
     open_items,
 )
-from tallyline.plans.lookups import lookup, only_present
+from tallyline.plans.lookups import lookup, stack
 from tallyline.plans.ordering import scan, sum_before
 
 ALL = "all"
@@ -45,6 +46,37 @@ def daily_control_totals(
     )
 
 
+def ledger_bridge(staged: DataFrame, ledger: DataFrame, clinic_ledger: DataFrame) -> DataFrame:
+    """Per month of creation, the steps that lead from the money staged to the money booked for it.
+
+    Staged, less rows without an id, further copies and unrecorded payments, plus the differences
+    in booked amounts, is booked. A copy counts in the month of its payment's first copy.
+    """
+    identified = holds(is_filled("payment_id"))
+    period = F.coalesce(month("created_at"), F.lit("unknown")).alias("created_month")
+    payments = by_payment(staged).agg(
+        total("amount").alias("all_copies"),
+        F.coalesce(F.min_by("amount", "row_id"), F.lit(0)).alias("first_copy"),
+        F.min_by("created_at", "row_id").alias("created_at"),
+    )
+    entries = by_payment(ledger_entries(ledger, clinic_ledger)).agg(total("amount").alias("booked"))
+    without_id = staged.where(~identified).select("created_at", F.col("amount").alias("all_copies"))
+    all_copies, first_copy, booked = map(F.col, ("all_copies", "first_copy", "booked"))
+    steps = {
+        "staged_amount": total(all_copies),
+        "without_id": total(all_copies, first_copy.isNull()),
+        "further_copies": total(all_copies - first_copy),
+        "unrecorded": total(first_copy, booked.isNull()),
+        "booking_differences": total(booked - first_copy),
+        "booked_amount": total(booked),
+    }
+    return (
+        stack(payments.join(entries, "payment_id", "left"), without_id)
+        .groupBy(period)
+        .agg(*(step.cast("decimal(29,4)").alias(name) for name, step in steps.items()))
+    )
+
+
 def missing_rate_summary(staged: DataFrame, *ledgers: DataFrame) -> DataFrame:
     """The share of unrecorded rows by month and channel, with every subtotal under 'all'."""
     created_month = F.coalesce(month("created_at"), F.lit("unknown")).alias("created_month")
@@ -76,11 +108,12 @@ def missing_rate_summary(staged: DataFrame, *ledgers: DataFrame) -> DataFrame:
 def collections_by_plan(staged: DataFrame, *ledgers: DataFrame) -> DataFrame:
     """Collected and unrecorded money per plan and billing period named in the metadata."""
 
-    def text_of(field: str):
+    def text_of(field: str) -> Column:
         value = F.col("fields")[field]
         return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
-    rows = staged.withColumn("fields", read_object("metadata", "plan variant, periodo variant")).select(
+    fields = read_object("metadata", "plan variant, periodo variant")
+    rows = staged.withColumn("fields", fields).select(
         "payment_id",
         "amount",
         text_of("plan").alias("plan_name"),
@@ -171,5 +204,5 @@ def account_statements(
         "tax_id",
         (F.col("n_before") + 1).alias("line_no"),
         *booked.columns[1:],
-        *((F.col(k) + amount).cast("decimal(29,4)").alias(f"{k}_total") for k, amount in own.items()),
+        *((F.col(kind) + own[kind]).cast("decimal(29,4)").alias(f"{kind}_total") for kind in own),
     )

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.columns import first_that_holds
+from tallyline.functions.columns import first_that_holds, total
 from tallyline.functions.payment import positional_tax_id
-from tallyline.functions.text import contains_any, folded
+from tallyline.functions.text import contains_any, folded, key
 from tallyline.operators.matching import find_unreconciled, flag_known_accounts
 from tallyline.plans.ordering import number_rows
 from tallyline.settings import APPROVED, NO_METADATA, Rules
@@ -50,9 +50,7 @@ def newest_first(rows: DataFrame, *tie_breakers: str) -> DataFrame:
     return number_rows(rows, order, "line_no")
 
 
-def missing_payments_report(
-    staged: DataFrame, *ledgers: DataFrame, rules: Rules = Rules()
-) -> DataFrame:
+def preview_report(staged: DataFrame, *ledgers: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """What a report run would list now, without marking anything."""
     listed = filter_reportable(filter_pending(staged), rules).select(
         *LISTED_COLUMNS, positional_tax_id().alias("metadata_tax_id")
@@ -60,6 +58,18 @@ def missing_payments_report(
     return newest_first(find_unreconciled(listed, *ledgers)).select(*REPORT_COLUMNS)
 
 
+def count_unreconciled(staged: DataFrame, *ledgers: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """One row on the pending rows that no ledger has: their number, payments, money and age."""
+    pending = filter_pending(staged).withColumn("reportable", hidden_by(rules).isNull())
+    return find_unreconciled(pending, *ledgers).agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct(key("payment_id")).alias("n_payments"),
+        F.count_if("reportable").alias("n_reportable"),
+        total("amount").alias("total_amount"),
+        F.min("created_at").alias("oldest_created_at"),
+    )
+
+
 def posting_candidates(
     staged: DataFrame, accounts: DataFrame, *ledgers: DataFrame, rules: Rules = Rules()
 ) -> DataFrame:

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.clock import iso_millis, wall_clock
 from tallyline.functions.columns import first_that_holds, nulls_last, total
 from tallyline.functions.text import key, keyed
-from tallyline.operators.ingest import accepted_payments
+from tallyline.operators.ingest import ACCEPTED, PAYMENT_COLUMNS, with_verdict
 from tallyline.operators.matching import payment_ids
 from tallyline.plans.lookups import lookup
 from tallyline.plans.ordering import max_before, scan
@@ -64,10 +64,10 @@ def missed_payments(
     Each comes once, as it was first delivered, with the `cause` for which it was missed.
     """
     mark = staged.agg(F.max("created_at")).scalar()
-    behind = accepted_payments(deliveries, accounts, rules).where(
+    behind = with_verdict(ACCEPTED, deliveries, accounts, rules).where(
         F.isnotnull("payment_id") & (F.col("created_at") < mark + F.lit(RESUME_STEP))
     )
-    values = [name for name in behind.columns if name not in ("payment_id", "original")]
+    values = ("fetched_at", *PAYMENT_COLUMNS[1:])
     earliest = F.struct("fetched_at", *nulls_last("tax_id", "amount", "created_at"))
     first = (
         behind.groupBy(keyed("payment_id"))
@@ -99,7 +99,7 @@ def lookback_losses(
 ) -> DataFrame:
     """For each lookback, the payments that had fallen behind the window when they first came."""
     taken = materialize(
-        accepted_payments(deliveries.where(F.isnotnull("id")), accounts, rules)
+        with_verdict(ACCEPTED, deliveries.where(F.isnotnull("id")), accounts, rules)
         .groupBy(key("payment_id"))
         .agg(F.min(F.struct("fetched_at", "created_at", "amount")).alias("first"))
         .select("first.*")
@@ -107,7 +107,7 @@ def lookback_losses(
     fetches = taken.groupBy("fetched_at").agg(F.max("created_at").alias("newest"))
     marks = scan(fetches, [], ["fetched_at"], mark=max_before("newest")).drop("newest")
 
-    def losses(lookback: int):
+    def losses(lookback: int) -> Column:
         begin = F.col("mark") + F.lit(RESUME_STEP - timedelta(minutes=lookback))
         lost = F.col("created_at") < begin
         return F.struct(

@@ -1,10 +1,9 @@
 """Estimates from summaries of bounded size, for checks that should not cost a full join."""
 
-import math
 from collections.abc import Mapping
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyline.functions.clock import day, month
@@ -18,9 +17,14 @@ from tallyline.plans.lookups import lookup, stack
 _PAYER_SKETCH_BITS = 14
 _ID_SKETCH_BITS = 16
 
-# Ranks are off by at most 1/10,000 of the rows, and counts by about twice that.
-_QUANTILE_ACCURACY = 10_000
-_PAYERS_TRACKED = 10_000
+# Ranks are off by at most a 2,000th of the rows.
+_QUANTILE_ACCURACY = 2_000
+
+_PAYERS_LISTED, _PAYERS_TRACKED = 2_500, 10_000
+
+# Sketches of a whole table are merged in this many groups first, so that no task receives one
+# from every input split.
+_MERGE_GROUPS = 512
 
 # With these, about one absent id in 700 looks present.
 _IDS_PER_WORD = 3
@@ -66,27 +70,35 @@ def amount_quantiles(staged: DataFrame, *ledgers: DataFrame) -> DataFrame:
 
 
 def frequent_payers(staged: DataFrame, share: float = 0.005) -> DataFrame:
-    """Every payer with at least `share` of the rows, and possibly some just short of it."""
-    error = 4 / _PAYERS_TRACKED
-    if share < 4 * error:
-        raise ValueError(f"shares below {4 * error} are lost in the sketch's error")
-    wanted = math.ceil(1 / (share - 2 * error))
-    top = F.call_function("approx_top_k", F.col("tax_id"), F.lit(wanted), F.lit(_PAYERS_TRACKED))
+    """Every payer with at least `share` of the rows, and possibly some just short of it.
+
+    Each merge group lists its commonest payers from a sketch. A payer that a list leaves out has
+    at most a 2,500th of that group's rows, so the sums are off by no more than that.
+    """
+    payers = staged.select(keyed("tax_id")).dropna()
+    commonest = F.expr(f"approx_top_k(tax_id, {_PAYERS_LISTED}, {_PAYERS_TRACKED})")
     return (
-        staged.select(keyed("tax_id"))
-        .dropna()
-        .agg(top.alias("top"), F.count("*").alias("n_total"))
-        .select(F.inline("top").alias("tax_id", "n_rows"), "n_total")
-        .where(F.col("n_rows") >= F.col("n_total") * (share - error))
+        _in_merge_groups(payers)
+        .agg(commonest.alias("listed"))
+        .select(F.inline("listed").alias("tax_id", "n_rows"))
+        .groupBy("tax_id")
+        .agg(F.sum("n_rows").alias("n_rows"))
+        .withColumn("n_total", payers.agg(F.count("*")).scalar())
+        .where(F.col("n_rows") >= F.col("n_total") * (share - 1 / _PAYERS_LISTED))
     )
 
 
 def source_overlap(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each pair of tables, estimates of their distinct payment ids and of the shared ones."""
-    ids = stack(
-        *(rows.where(is_filled("payment_id")).select(key("payment_id").alias(name)) for name, rows in tables.items())
+    ids = (
+        rows.where(is_filled("payment_id")).select(key("payment_id").alias(name))
+        for name, rows in tables.items()
+    )
+    sketches = (
+        _in_merge_groups(stack(*ids))
+        .agg(*(F.theta_sketch_agg(name, _ID_SKETCH_BITS).alias(name) for name in tables))
+        .agg(*(F.theta_union_agg(name, _ID_SKETCH_BITS).alias(name) for name in tables))
     )
-    sketches = ids.agg(*(F.theta_sketch_agg(name, _ID_SKETCH_BITS).alias(name) for name in tables))
 
     def overlap(a: str, b: str) -> Column:
         n_a, n_b = F.theta_sketch_estimate(a), F.theta_sketch_estimate(b)
@@ -123,7 +135,11 @@ def certainly_missing(rows: DataFrame, words: DataFrame, n_words: int) -> DataFr
     probes = rows.withColumn("_bits", _bits())
     all_set = F.col("bits").bitwiseAND(F.col("_bits")) == F.col("_bits")
     word = F.when(F.isnotnull("payment_id"), _word(n_words))
-    return lookup(probes, words.select("word", "bits"), "anti", where=all_set, word=word).drop("_bits")
+    return lookup(probes, words, "anti", where=all_set, word=word).drop("_bits")
+
+
+def _in_merge_groups(rows: DataFrame) -> GroupedData:
+    return rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")
 
 
 def _word(n_words: int) -> Column:

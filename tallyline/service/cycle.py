@@ -78,8 +78,8 @@ class Cycle:
             ruled = self._with_repeats_marked(ruled, deliveries, skip())
         tally = Observation()
         counts = (F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in _VERDICTS)
-        kept = ingest.with_verdict(ruled.observe(tally, *counts), *(table.name for table in _KEPT))
-        append_staged(self.run, kept, self.now)
+        kept = F.col("verdict").isin([table.name for table in _KEPT])
+        append_staged(self.run, ruled.observe(tally, *counts).where(kept), self.now)
 
         verdicts, n_records = tally.get, deliveries.count()
         if sum(verdicts.values()) != n_records:
@@ -180,15 +180,7 @@ class Cycle:
 
 def append_staged(run: Run, ruled: DataFrame, now: datetime) -> None:
     """Write each ruled payment to the table that its verdict names, with a key and load time."""
-    rows = ruled.select(
-        *ingest.PAYMENT_COLUMNS,
-        "transaction_amount",
-        "date_created",
-        "fetched_at",
-        "verdict",
-        "reason",
-        F.when(F.col("verdict") == ingest.REJECTED, ingest.payload()).alias("payload"),
-    )
+    rows = ruled.select(*layout.REJECTED.names, "verdict")
     run.route(ingest.assign_row_keys(ingest.stamp_batch(rows, run.batch_id, now)), F.col("verdict"))
 
 

@@ -14,7 +14,7 @@ from tallyline.plans.lookups import narrowing, stack
 from tallyline.plans.ordering import number_rows
 from tallyline.service.layout import LEDGER, POSTINGS
 from tallyline.settings import Feed
-from tallyline.sources.locations import Location, read_checked
+from tallyline.sources.locations import Location, scan_table
 from tallyline.sources.store import Run, Store
 
 EXISTING, FORCED, REQUESTED = "existing", "forced", "requested"
@@ -81,10 +81,10 @@ def export_postings(postings: DataFrame, target: Location) -> DataFrame:
     spark = postings.sparkSession
     schema = f"{POSTINGS.columns}, batch_id bigint"
     target.append(postings.limit(0))
-    fresh = postings.join(read_checked(spark, target, schema), _ORIGIN, "anti")
+    fresh = postings.join(scan_table(spark, target, schema), _ORIGIN, "anti")
     target.append(fresh.select(*postings.columns))
 
-    received = read_checked(spark, target, schema).join(postings, _ORIGIN, "semi")
+    received = scan_table(spark, target, schema).join(postings, _ORIGIN, "semi")
     sides = stack(postings.withColumn("sent", F.lit(True)), received)
     totals = control_totals(sides, "sent").drop("sent")
     if not totals.groupBy(*totals.columns).count().where("count != 2").isEmpty():

@@ -2,14 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.text import key
 from tallyline.plans.lookups import stack
-from tallyline.sources.locations import Location, read_checked
+from tallyline.sources.locations import Folder, Location, scan_table
 from tallyline.sources.store import Store, Table
-from tallyline.sources.tables import SCHEMAS, Books
+from tallyline.sources.tables import SCHEMAS, Books, table_path
 
 LOOKUP_KEYS = {
     "staged": "payment_id",
@@ -22,16 +22,25 @@ LOOKUP_KEYS = {
 _COPIES = {name: Table(f"source_{name}", SCHEMAS[name]) for name in LOOKUP_KEYS}
 
 
+def folder_sources(folder: str, with_staged: bool = True) -> dict[str, Location]:
+    """The sources, for books that lie side by side in a folder of tables."""
+    wanted = (name for name in LOOKUP_KEYS if with_staged or name != "staged")
+    return {name: Folder(table_path(folder, name)) for name in wanted}
+
+
+def checked_books(spark: SparkSession, sources: Mapping[str, Location]) -> Books:
+    """The books as their sources hold them. An unreadable or misshapen source is an error."""
+    return Books(**{name: scan_table(spark, at, SCHEMAS[name]) for name, at in sources.items()})
+
+
 def take_snapshot(store: Store, sources: Mapping[str, Location]) -> Books:
     """Copy all sources into the store as one run. Nothing is written unless all can be read."""
-    checked = {name: read_checked(store.spark, sources[name], SCHEMAS[name]) for name in _COPIES}
+    books = vars(checked_books(store.spark, sources))
     with store.run() as run:
-        for name, rows in checked.items():
-            run.replace(_COPIES[name], rows)
+        for name in sources:
+            run.replace(_COPIES[name], books[name])
     written = store.snapshot()
-    return Books(
-        **{name: written.read(_COPIES[name]).select(rows.columns) for name, rows in checked.items()}
-    )
+    return Books(**{n: written.read(_COPIES[n]).select(books[n].columns) for n in sources})
 
 
 def describe_books(books: Books) -> DataFrame:

@@ -14,6 +14,8 @@ RECOMMENDED = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A cycle has more generated classes than the default cache holds, and runs again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per expression takes longer than a small micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -1,7 +1,9 @@
 """The provider's vocabulary and everything that a deployment may want to change."""
 
-from dataclasses import dataclass
+import tomllib
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta, timezone
+from typing import Any
 
 # Values of the provider's status, operation_type and sub_unit fields.
 APPROVED = "approved"
@@ -60,9 +62,14 @@ class Mail:
 class Feed:
     """The provider's clock, and the time at which a load into empty staging begins."""
 
-    clock: timezone = timezone(timedelta(hours=-4))
+    utc_offset_hours: float = -4
     first_start: datetime = datetime(2023, 6, 1)
 
+    @property
+    def clock(self) -> timezone:
+        """The zone in which the provider states its times."""
+        return timezone(timedelta(hours=self.utc_offset_hours))
+
     def wall_time(self, moment: datetime | None = None) -> datetime:
         """`moment` (by default now) as the provider's clock shows it; a zoneless one is kept."""
         moment = moment or datetime.now(self.clock)
@@ -76,3 +83,17 @@ class Settings:
     rules: Rules = Rules()
     mail: Mail = Mail()
     feed: Feed = Feed()
+
+    @classmethod
+    def from_file(cls, path: str) -> "Settings":
+        """The defaults, changed by a TOML file with tables such as [mail] and [rules.limits]."""
+        with open(path, "rb") as file:
+            return _changed(cls(), tomllib.load(file))
+
+
+def _changed(default: Any, given: Any) -> Any:
+    if not isinstance(given, dict):
+        return tuple(given) if isinstance(given, list) else given
+    if unknown := given.keys() - vars(default).keys():
+        raise ValueError(f"unknown settings: {', '.join(sorted(unknown))}")
+    return replace(default, **{n: _changed(getattr(default, n), new) for n, new in given.items()})

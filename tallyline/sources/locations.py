@@ -71,10 +71,10 @@ class RelationalTable:
         rows.write.save(format="jdbc", mode="append", **self._all_options())
 
     def _all_options(self) -> dict[str, str]:
-        return {"url": self.url, "dbtable": self.table, "preferTimestampNTZ": "true", **self.options}
+        return dict(url=self.url, dbtable=self.table, preferTimestampNTZ="true", **self.options)
 
 
-def read_checked(spark: SparkSession, location: Location, schema: str) -> DataFrame:
+def scan_table(spark: SparkSession, location: Location, schema: str) -> DataFrame:
     """The declared columns of a source. Fails if one is absent or would lose values."""
     rows = location.read(spark)
     found = {column.name.lower(): column.dataType for column in rows.schema}

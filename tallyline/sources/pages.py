@@ -6,8 +6,16 @@ from pyspark.sql.types import DataType, StructType
 
 from tallyline.functions.columns import first_that_holds, holds
 from tallyline.functions.json_text import is_json, protect_numbers, read_object, restore_numbers
+from tallyline.plans.sizing import spread
 from tallyline.sources.tables import RECORD
 
+_STORED_BYTES_PER_TASK = 256 << 10
+
+
+def for_parsing(pages: DataFrame) -> DataFrame:
+    """The pages, in enough partitions to parse them on all cores."""
+    return spread(pages, _STORED_BYTES_PER_TASK)
+
 
 def result_count() -> Column:
     """The length of the `body`'s results array; null unless the body is a good response."""
@@ -54,7 +62,7 @@ def split_pages(pages: DataFrame) -> DataFrame:
     place in its page.
     """
     others = [name for name in pages.columns if name != "body"]
-    parsed = pages.withColumn("_texts", record_texts())
+    parsed = for_parsing(pages).withColumn("_texts", record_texts())
     unreadable = F.col("_texts").isNull()
     judged = parsed.select(
         *others,
@@ -71,7 +79,8 @@ def split_pages(pages: DataFrame) -> DataFrame:
 def unnest_pages(pages: DataFrame) -> DataFrame:
     """One row per record of the readable pages, in the shape of the `payments` table."""
     others = [name for name in pages.columns if name != "body"]
-    items = pages.select(*others, F.posexplode(record_texts()).alias("item_no", "record"))
+    each = F.posexplode(record_texts()).alias("item_no", "record")
+    items = for_parsing(pages).select(*others, each)
     return read_records(items.where(F.col("record").isNotNull()))
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.clock import floor_div, in_micros, micros
-from tallyline.plans.lookups import only_present
 from tallyline.plans.scratch import materialize
 from tallyline.settings import Feed
 from tallyline.sources.tables import SCHEMAS
@@ -37,8 +36,9 @@ def time_slices(windows: DataFrame, width: timedelta) -> DataFrame:
     )
     begin = F.col("window_begin") + F.lit(width) * F.col("_step")
     end = F.least(begin + F.lit(width - timedelta(microseconds=1)), "window_end")
-    polls = {"poll_id": micros(begin), "window_begin": begin, "window_end": end}
-    return steps.withColumns(polls).drop("_step")
+    return steps.select(
+        micros(begin).alias("poll_id"), begin.alias("window_begin"), end.alias("window_end")
+    )
 
 
 def recorded_polls(pages: DataFrame) -> DataFrame:
@@ -49,8 +49,8 @@ def recorded_polls(pages: DataFrame) -> DataFrame:
 
 
 def recorded_source(pages: DataFrame) -> PageSource:
-    """A source that answers from stored responses, failed and repeated ones included."""
-    return lambda polls, page_size: only_present(pages, polls, poll_id="poll_id")
+    """A source that offers all stored responses, from which a scan takes those of its polls."""
+    return lambda polls, page_size: pages
 
 
 def live_source(

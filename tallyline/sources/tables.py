@@ -61,27 +61,28 @@ class Books:
     staged: DataFrame | None = None
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a table lies in a folder of tables; it may be a Parquet file or a folder of them."""
+    return f"{str(folder).rstrip('/')}/{name}.parquet"
+
+
 class Tables:
-    """A folder with one `<name>.parquet` file or folder per table; `tables.ledger` reads one."""
+    """A folder of tables. An attribute such as `tables.ledger` reads one as it stands now."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.folder = folder
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self.folder, name))
 
     @property
     def ledgers(self) -> tuple[DataFrame, DataFrame]:
         """The main ledger and the clinics' ledger."""
         return self.ledger, self.clinic_ledger
 
-    def path(self, name: str) -> str:
-        """Where a table lies."""
-        return f"{self.folder}/{name}.parquet"
-
     def books(self, with_staged: bool = True) -> Books:
         """The books as they stand now."""
         staged = self.staged if with_staged else None

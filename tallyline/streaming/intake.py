@@ -13,7 +13,7 @@ from tallyline.plans.lookups import narrowing, only_absent, same, stack
 from tallyline.service.cycle import append_staged
 from tallyline.service.layout import HELD, OUTBOX, STAGED
 from tallyline.service.outbox import write_alerts
-from tallyline.settings import APPROVED, TRANSFER, Settings
+from tallyline.settings import Settings
 from tallyline.sources.store import Run, Store, Table
 from tallyline.streaming.runner import commit_batches, recall
 
@@ -58,7 +58,7 @@ def stage_once(
         )
         append_staged(run, stack(fresh, aside), settings.feed.wall_time())
 
-    approved = deliveries.where(F.col("status") == APPROVED)
+    approved = deliveries.where(ingest.may_get(ingest.ACCEPTED))
     return commit_batches(approved, store, handle, every, compact=[STAGED])
 
 
@@ -75,11 +75,11 @@ def alert_once(
 
     def handle(run: Run, batch: DataFrame) -> None:
         arrived = run.keep(batch)
-        ruled = ingest.apply_rules(arrived, accounts, settings.rules)
-        held = ingest.with_verdict(ruled, ingest.HELD).select("*", transfer)
+        held = ingest.with_verdict(ingest.HELD, arrived, accounts, settings.rules)
         sent = recall(run, OUTBOX, arrived.withColumnRenamed("id", "payment_id"), key("payment_id"))
-        fresh = held.dropDuplicates(["transfer"]).join(sent.select(transfer), "transfer", "anti")
+        distinct = held.select("*", transfer).dropDuplicates(["transfer"])
+        fresh = distinct.join(sent.select(transfer), "transfer", "anti")
         write_alerts(run, fresh, recipients, settings.mail)
 
-    may_be_held = (F.col("operation_type") == TRANSFER) & (F.col("status") == APPROVED)
-    return commit_batches(deliveries.where(may_be_held), store, handle, every, compact=[OUTBOX])
+    transfers = deliveries.where(ingest.may_get(ingest.HELD))
+    return commit_batches(transfers, store, handle, every, compact=[OUTBOX])
