@@ -14,9 +14,11 @@ from tallyline.service.cycle import LOOKBACK, reconcile_increment
 from tallyline.service.snapshot import checked_books, folder_sources
 from tallyline.session import build_session
 from tallyline.settings import Settings
+from tallyline.sources.files import Files
 from tallyline.sources.landing import read_pages, stream_pages
+from tallyline.sources.locations import Folder, scan_table
 from tallyline.sources.store import Store
-from tallyline.sources.tables import Books
+from tallyline.sources.tables import SCHEMAS, Books, table_path
 from tallyline.streaming.service import POLL_INTERVAL, reconcile_stream
 
 
@@ -35,6 +37,7 @@ def _run_job(args: argparse.Namespace) -> None:
     job, spark = all_jobs()[args.name], build_session()
     if args.store and "store_dir" not in inspect.signature(job).parameters:
         raise SystemExit(f"{args.name} keeps nothing in a store; use --output for its result")
+    _check_tables(spark, args.data)
     with scratch_scope(spark):
         result = job(spark, args.data, args.store) if args.store else job(spark, args.data)
         if args.output:
@@ -77,6 +80,19 @@ def _show_runs(args: argparse.Namespace) -> None:
         print(json.dumps(record))
 
 
+def _show_leftovers(args: argparse.Namespace) -> None:
+    for folder in Store(build_session(), args.store).leftovers():
+        print(folder)
+
+
+def _check_tables(spark: SparkSession, folder: str) -> None:
+    # Jobs read with declared schemas, under which a missing column would pass for nulls.
+    present = Files(spark, folder).names("")
+    for name, schema in SCHEMAS.items():
+        if f"{name}.parquet" in present:
+            scan_table(spark, Folder(table_path(folder, name)), schema)
+
+
 def _books(spark: SparkSession, args: argparse.Namespace) -> Books:
     return checked_books(spark, folder_sources(args.data, with_staged=args.staged))
 
@@ -119,5 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument("--batch-megabytes", type=int, default=100_000, help="most input per batch")
 
     runs = command("runs", _show_runs, "show the committed runs of a store, newest first")
-    runs.add_argument("--store", required=True)
+    leftovers = command("leftovers", _show_leftovers, "list the folders that a store has outgrown")
+    for reader in (runs, leftovers):
+        reader.add_argument("--store", required=True, help="folder that holds the runs")
     return parser

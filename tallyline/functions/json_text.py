@@ -17,6 +17,10 @@ _NUMBER_MARK = "\ufdd0"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _UP_TO_FRACTION = rf'\G((?:{_STRING}|[^"0-9-]++|-?[0-9]++(?![.eE]))*+)({_NUMBER})(?!\s*:)'
 
+# A double gives a number back as written unless it has an exponent or one of these fractions.
+_FRAGILE_FRACTIONS = (r"[0-9]++(?<=0)", r"000[0-9]*+", r"[0-9]{9,}+", r"(?<=[0-9]{8}\.)[0-9]++")
+_FRAGILE_NUMBER = rf"[0-9](?:[eE][+-]?[0-9]++|\.(?:{'|'.join(_FRAGILE_FRACTIONS)}))\s*+[,}}\]]"
+
 
 def spaced(text: ColumnOrName) -> Column:
     """JSON text with one space after each colon and comma and no other space between tokens."""
@@ -40,21 +44,20 @@ def read_object(text: ColumnOrName, fields: str) -> Column:
 
 
 def protect_numbers(text: ColumnOrName) -> Column:
-    """JSON text with every number that has a fraction or exponent turned into a marked string.
+    """JSON text whose numbers with a fraction or exponent are marked strings, if any needs it.
 
     `from_json` passes such numbers through a double even when it is asked for text, so that
     12345678.90 would come back as 1.23456789E7. `restore_numbers` takes the marks off again.
     """
-    return F.regexp_replace(text, _UP_TO_FRACTION, f'$1"{_NUMBER_MARK}$2"')
+    marked = F.regexp_replace(text, _UP_TO_FRACTION, f'$1"{_NUMBER_MARK}$2"')
+    return F.when(column(text).rlike(_FRAGILE_NUMBER), marked).otherwise(column(text))
 
 
 def restore_numbers(value: ColumnOrName) -> Column:
     """A value read as text from the output of `protect_numbers`, with its numbers as written."""
     marked = rf'\A{_NUMBER_MARK}(?={_NUMBER}\z)|"{_NUMBER_MARK}({_NUMBER})"'
-    value = column(value)
-    return F.when(value.contains(_NUMBER_MARK), F.regexp_replace(value, marked, "$1")).otherwise(
-        value
-    )
+    restored = F.regexp_replace(value, marked, "$1")
+    return F.when(column(value).contains(_NUMBER_MARK), restored).otherwise(column(value))
 
 
 def _followed_by_end(text: ColumnOrName) -> Column:

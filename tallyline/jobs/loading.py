@@ -5,12 +5,13 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators import ingest, load_audit, resume
-from tallyline.plans.scratch import new_folder
+from tallyline.plans.scratch import scratch_folder
 from tallyline.service import layout, staging
 from tallyline.service.cycle import open_cycle
 from tallyline.service.outbox import write_alerts
 from tallyline.settings import Settings
 from tallyline.sources.landing import land_pages, read_pages
+from tallyline.sources.pages import for_parsing
 from tallyline.sources.store import Store
 from tallyline.sources.tables import Tables
 
@@ -85,11 +86,11 @@ def ingest_feed_pages(
 ) -> DataFrame:
     """Land the raw pages as JSON files, and stage all created since the newest staged payment."""
     tables, store = Tables(spark, data_dir), Store(spark, store_dir)
-    landing = new_folder(spark, "landing")
-    land_pages(tables.feed_pages, landing)
     with open_cycle(store, tables.books(), now, settings, batch_id) as cycle:
+        landing = scratch_folder(spark)
+        land_pages(for_parsing(tables.feed_pages), landing)
         deliveries = cycle.receive(read_pages(spark, landing))
-        cycle.load(cycle.since_last_load(deliveries, lookback=timedelta(0)))
+        cycle.load(ingest.filter_window(deliveries, *cycle.window(lookback=timedelta(0))))
     return store.read_latest(layout.STAGED).select(*ingest.PAYMENT_COLUMNS, "batch_id")
 
 

@@ -25,7 +25,8 @@ def allocate_loose_credit(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_ledger_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find payments whose id a ledger holds with a prefix, a leading zero or a remark."""
     tables = Tables(spark, data_dir)
-    return ledger_audit.repairable_ids(*tables.ledgers, tables.staged)
+    staged, ledgers = tables.staged, tables.ledgers
+    return ledger_audit.repairable_ids(*ledgers, staged, open_items(staged, *ledgers))
 
 
 def suggest_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tallyline.streaming.replay import replay, replay_pages
 
 def reconcile_stream(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Run the continuous service over all raw pages, and return what became of each payment."""
-    tables, store = Tables(spark, data_dir), Store(spark, store_dir)
+    tables, store = Tables(spark, data_dir), _unused_store(spark, store_dir)
     replay_pages(
         lambda pages: service.reconcile_stream(
             pages, store, lambda: tables.books(with_staged=False), every=None, force=True
@@ -26,7 +26,7 @@ def stream_stage_once(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Stage payments continuously, suppressing repeated deliveries however late they come."""
-    tables, store = Tables(spark, data_dir), Store(spark, store_dir)
+    tables, store = Tables(spark, data_dir), _unused_store(spark, store_dir)
     accounts, staged = tables.accounts, tables.staged
     replay(lambda rows: intake.stage_once(rows, store, accounts, staged), tables.payments)
     return store.read(STAGED).select(*intake.SAME_DELIVERY)
@@ -36,7 +36,7 @@ def stream_transfer_alerts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Alert once, not on every poll, for each transfer that is held for lack of an account."""
-    tables, store = Tables(spark, data_dir), Store(spark, store_dir)
+    tables, store = Tables(spark, data_dir), _unused_store(spark, store_dir)
     accounts, recipients = tables.accounts, tables.recipients
     replay(lambda rows: intake.alert_once(rows, store, accounts, recipients), tables.payments)
     return store.read(OUTBOX).select(
@@ -48,7 +48,7 @@ def stream_ten_minute_totals(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Keep live totals of the feed per ten minutes of creation time and status."""
-    store = Store(spark, store_dir)
+    store = _unused_store(spark, store_dir)
     replay(lambda rows: monitors.ten_minute_totals(rows, store), Tables(spark, data_dir).payments)
     return store.read(monitors.FEED_TOTALS).drop("batch_id")
 
@@ -57,7 +57,7 @@ def stream_missing_rate_alarm(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Raise an alarm for any sliding hour in which most staged payments are in neither ledger."""
-    tables, store = Tables(spark, data_dir), Store(spark, store_dir)
+    tables, store = Tables(spark, data_dir), _unused_store(spark, store_dir)
     replay(lambda rows: monitors.missing_rate_alarm(rows, store, *tables.ledgers), tables.staged)
     return store.read(monitors.ALARMS).drop("batch_id")
 
@@ -66,7 +66,7 @@ def stream_pending_approvals(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Track payments first delivered as undecided until they are approved or refused."""
-    store = Store(spark, store_dir)
+    store = _unused_store(spark, store_dir)
     replay(lambda rows: approvals.pending_approvals(rows, store), Tables(spark, data_dir).payments)
     return store.read(approvals.APPROVALS).drop("batch_id")
 
@@ -75,7 +75,7 @@ def stream_payment_attempts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Group each payer's attempts into sessions, to tell retries from repeated charges."""
-    store = Store(spark, store_dir)
+    store = _unused_store(spark, store_dir)
     replay(lambda rows: attempts.payment_attempts(rows, store), Tables(spark, data_dir).payments)
     return store.read(attempts.SESSIONS).drop("batch_id")
 
@@ -84,7 +84,7 @@ def stream_overdue_payments(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Match staging against both ledger streams, and flag payments not booked within 24 hours."""
-    tables, store = Tables(spark, data_dir), Store(spark, store_dir)
+    tables, store = Tables(spark, data_dir), _unused_store(spark, store_dir)
     replay(
         lambda staged, *ledgers: unbooked.track_deadlines(staged, store, *ledgers),
         tables.staged,
@@ -97,10 +97,17 @@ def stream_open_balances(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Keep each payer's unrecorded total current as payments are staged and entries close them."""
-    tables, store = Tables(spark, data_dir), Store(spark, store_dir)
+    tables, store = Tables(spark, data_dir), _unused_store(spark, store_dir)
     replay(
         lambda staged, *ledgers: unbooked.open_balances(staged, store, *ledgers),
         tables.staged,
         *tables.ledgers,
     )
     return store.read(unbooked.BALANCES).drop("batch_id")
+
+
+def _unused_store(spark: SparkSession, store_dir: str | None) -> Store:
+    store = Store(spark, store_dir)
+    if store.files.names(""):
+        raise ValueError(f"a replay starts from nothing, but {store.root} is in use")
+    return store

@@ -61,7 +61,7 @@ def fit(training: DataFrame) -> PipelineModel:
     n_rows = rows.agg(F.sum("weight")).first()[0]
     hasher = FeatureHasher(inputCols=traits, outputCol="features", numFeatures=_HASHED_FEATURES)
     regression = LogisticRegression(
-        weightCol="weight", regParam=_PRIOR_ROWS / n_rows, standardization=False, tol=1e-4
+        weightCol="weight", regParam=_PRIOR_ROWS / n_rows, standardization=False, maxIter=30
     )
     return Pipeline(stages=[hasher, regression]).fit(rows)
 

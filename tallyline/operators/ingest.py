@@ -126,16 +126,17 @@ def recover_tax_id(payments: DataFrame) -> DataFrame:
 def route_transfers(payments: DataFrame, accounts: DataFrame, rules: Rules) -> DataFrame:
     """Add `held`: whether the payment is a transfer that no customer account can take.
 
-    Only the transfers go through the join, so the bulk of the feed is never shuffled.
+    Only what was delivered as a transfer goes through the join, so the bulk is never shuffled.
     """
-    transfer = F.col("operation_type").eqNullSafe(TRANSFER)
+    sent_as_transfer = F.col("delivered_type").eqNullSafe(TRANSFER)
     exempt = holds(F.col("description").isin(*rules.unchecked_transfers))
-    checked = (
-        flag_known_accounts(payments.where(transfer), accounts)
-        .withColumn("held", ~(F.col("has_account") | exempt))
-        .drop("has_account")
+    held = (F.col("operation_type") == TRANSFER) & ~F.col("has_account") & ~exempt
+    checked = flag_known_accounts(payments.where(sent_as_transfer), accounts)
+    return (
+        payments.where(~sent_as_transfer)
+        .withColumn("held", F.lit(False))
+        .unionByName(checked.withColumn("held", held).drop("has_account"))
     )
-    return payments.where(~transfer).withColumn("held", F.lit(False)).unionByName(checked)
 
 
 def conform_to_staging(payments: DataFrame, limits: Limits) -> DataFrame:
@@ -158,9 +159,14 @@ def conform_to_staging(payments: DataFrame, limits: Limits) -> DataFrame:
 
 
 def classify(deliveries: DataFrame) -> DataFrame:
-    """Flat, tagged payments. They keep the delivered amount and date, and the whole `original`."""
-    original = F.struct(*deliveries.columns).alias("original")
-    delivered = ("transaction_amount", "date_created", "fetched_at", original)
+    """Flat, tagged payments, with the delivered values that later rules ask for."""
+    delivered = (
+        "transaction_amount",
+        "date_created",
+        "fetched_at",
+        F.col("operation_type").alias("delivered_type"),
+        F.struct("*").alias("original"),
+    )
     return tag_telesales(tag_payment_links(flatten_payments(deliveries, *delivered)))
 
 

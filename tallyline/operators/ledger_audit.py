@@ -12,7 +12,6 @@ from tallyline.operators.matching import (
     by_payment,
     first_copies,
     ledger_entries,
-    open_items,
     payment_ids,
 )
 from tallyline.plans.lookups import lookup, only_absent, only_present, same
@@ -78,7 +77,9 @@ def misapplied_entries(ledger: DataFrame, staged: DataFrame, accounts: DataFrame
     )
 
 
-def repairable_ids(ledger: DataFrame, clinic_ledger: DataFrame, staged: DataFrame) -> DataFrame:
+def repairable_ids(
+    ledger: DataFrame, clinic_ledger: DataFrame, staged: DataFrame, items: DataFrame
+) -> DataFrame:
     """The entries whose id is an open item's once its prefix, zeros or remark are taken off."""
     entries = ledger_entries(ledger, clinic_ledger).select(
         "book",
@@ -90,7 +91,6 @@ def repairable_ids(ledger: DataFrame, clinic_ledger: DataFrame, staged: DataFram
     # An id that is clean already is in a ledger as it stands, so it is no open item's.
     untidy = entries.where(is_filled("payment_id") & (F.col("payment_id") != key("written_id")))
     unknown = only_absent(untidy, payment_ids(staged), payment_id=key("written_id"))
-    items = open_items(staged.select("payment_id", "row_id", "amount"), ledger, clinic_ledger)
     return lookup(unknown, items, "inner", payment_id="payment_id").select(
         "book",
         "ledger_id",

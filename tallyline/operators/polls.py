@@ -13,8 +13,9 @@ from tallyline.operators.ingest import PAYMENT_COLUMNS, flatten_payments
 from tallyline.plans.lookups import flag_present, lookup, only_present, same
 from tallyline.plans.ordering import max_before, scan
 from tallyline.plans.scratch import materialize
+from tallyline.settings import PAGE_SIZE
 from tallyline.sources.pages import failure_reason, result_count, unnest_pages
-from tallyline.sources.provider import PAGE_SIZE, PageSource, recorded_polls, time_slices
+from tallyline.sources.provider import PageSource, recorded_polls, time_slices
 
 REQUEST = ("poll_id", "page_offset")
 
@@ -100,6 +101,13 @@ def poll_ends(requests: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     )
 
 
+def failed_polls(polls: DataFrame, requests: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The polls that broke off or got no answer at all, with their `resume_offset`."""
+    resume_offset = F.coalesce("end_offset", F.lit(0)).cast("int").alias("resume_offset")
+    ends = polls.join(poll_ends(requests, page_size), "poll_id", "left")
+    return ends.where("complete IS NOT TRUE").select(*polls.columns, resume_offset)
+
+
 def poll_completeness(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Per poll: its responses, the records on its walk, and where to resume if it broke off."""
     requests = answered_requests(pages)
@@ -157,13 +165,9 @@ def scan_payment_feed(
     """
     pages = source(polls, page_size)
     requests = answered_requests(pages)
-    ends = polls.join(poll_ends(requests, page_size), "poll_id", "left")
-    failed = ends.where("complete IS NOT TRUE").select(
-        *polls.columns, F.coalesce("end_offset", F.lit(0)).cast("int").alias("resume_offset")
-    )
-
+    complete = polls.join(poll_ends(requests, page_size).where("complete"), "poll_id")
     read = (
-        lookup(requests, ends.where("complete"), "inner", poll_id="poll_id")
+        lookup(requests, complete, "inner", poll_id="poll_id")
         .where(_before_end(page_size))
         .select(*REQUEST, "fetched_at", "digest", "window_begin", "window_end")
     )
@@ -173,7 +177,8 @@ def scan_payment_feed(
     inside = lookup(records, read, "inner", **same(*response)).where(
         "created_at IS NULL OR created_at BETWEEN window_begin AND window_end"
     )
-    return FeedScan(inside.select(*REQUEST, "item_no", *columns).distinct(), failed)
+    payments = inside.select(*REQUEST, "item_no", *columns).distinct()
+    return FeedScan(payments, failed_polls(polls, requests, page_size))
 
 
 def _digest() -> Column:

@@ -31,7 +31,7 @@ def posting_warnings(
     ledgers = (ledger, clinic_ledger)
     items = materialize(open_items(staged.select(*LISTED_COLUMNS), *ledgers))
     evidence = {
-        "booked_under_mangled_id": repairable_ids(*ledgers, staged),
+        "booked_under_mangled_id": repairable_ids(*ledgers, staged, items),
         "booked_without_id": pair_closest_first(loose_entries(ledger), items).join(items, "row_id"),
         "reversed": reversals(deliveries),
     }

@@ -37,6 +37,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A `new_folder` that the surrounding `scratch_scope`, if there is one, deletes at its end."""
+    folder = new_folder(spark, "scratch")
+    if (written := _written_in_scope.get()) is not None:
+        written.append(folder)
+    return folder
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Write `rows` once and read them back, through `spark` if given.
 
@@ -44,16 +52,14 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     true size of the rows.
     """
     spark = spark or rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    if (written := _written_in_scope.get()) is not None:
-        written.append(folder)
+    folder = scratch_folder(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving, delete the tables that `materialize` wrote inside the block, and nothing else."""
+    """On leaving, delete the scratch folders that were made inside the block, and nothing else."""
     written: list[str] = []
     token = _written_in_scope.set(written)
     try:

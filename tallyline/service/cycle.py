@@ -8,10 +8,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallyline.functions.clock import wall_clock
 from tallyline.functions.payment import positional_tax_id
 from tallyline.functions.text import key
 from tallyline.operators import ingest
 from tallyline.operators.matching import find_unreconciled, flag_recorded, payment_ids
+from tallyline.operators.polls import answered_requests, failed_polls
 from tallyline.operators.posting import RECORDED, decide_postings, decide_requests, newest_wins
 from tallyline.operators.report import LISTED_COLUMNS, hidden_by, newest_first
 from tallyline.operators.resume import resume_point
@@ -22,6 +24,7 @@ from tallyline.service.postings import FORCED, REQUESTED, write_postings
 from tallyline.service.staging import loaded_rows, pending_rows, read_staging
 from tallyline.settings import Settings
 from tallyline.sources.pages import split_pages
+from tallyline.sources.provider import PageSource, time_slices
 from tallyline.sources.store import Run, Snapshot, Store
 from tallyline.sources.tables import Books
 
@@ -32,6 +35,10 @@ _KEPT = (layout.STAGED, layout.HELD, layout.REJECTED)
 _VERDICTS = (ingest.ACCEPTED, ingest.HELD, ingest.REJECTED, ingest.DROPPED, REPEATED)
 
 
+class IncompleteFetch(RuntimeError):
+    """The provider did not deliver every page of the run's window."""
+
+
 class UnbalancedLoad(RuntimeError):
     """The verdicts of a load do not add up to its input."""
 
@@ -55,6 +62,25 @@ class Cycle:
     now: datetime
     settings: Settings = Settings()
 
+    def window(self, lookback: timedelta) -> tuple[datetime, datetime]:
+        """The creation times to load: from the resume point, less the lookback, up to now."""
+        staged = loaded_rows(self.run.before, self.books.staged)
+        return resume_point(staged, lookback, self.settings.feed).first().begins, self.now
+
+    def fetch(self, source: PageSource, begin: datetime, end: datetime) -> DataFrame:
+        """The provider's pages for a window, fetched as many short polls side by side.
+
+        A poll that breaks off fails the run, or the resume point would move past its payments.
+        """
+        feed = self.settings.feed
+        ends = (wall_clock(begin).alias("window_begin"), wall_clock(end).alias("window_end"))
+        window = self.run.store.spark.range(1).select(*ends)
+        polls = time_slices(window, timedelta(minutes=feed.poll_minutes))
+        pages = source(polls, feed.page_size)
+        if n_failed := failed_polls(polls, answered_requests(pages), feed.page_size).count():
+            raise IncompleteFetch(f"{n_failed} polls from {begin} to {end} broke off")
+        return pages
+
     def receive(self, pages: DataFrame) -> DataFrame:
         """Parse raw pages once, quarantine the unreadable ones and return the records."""
         readable = F.when(F.isnull("reason"), layout.DELIVERIES.name)
@@ -62,12 +88,6 @@ class Cycle:
         self.run.route(parts, readable.otherwise(layout.BAD_PAGES.name))
         return self.run.added(layout.DELIVERIES).drop("batch_id")
 
-    def since_last_load(self, deliveries: DataFrame, lookback: timedelta) -> DataFrame:
-        """The deliveries created from the resume point, less the lookback, up to now."""
-        staged = loaded_rows(self.run.before, self.books.staged)
-        begins = resume_point(staged, lookback, self.settings.feed).first().begins
-        return ingest.filter_window(deliveries, begins, self.now)
-
     def load(self, deliveries: DataFrame, skip: Callable[[], Column] | None = None) -> None:
         """Stage, hold or reject the deliveries in one pass, and alert on those held.
 
@@ -196,13 +216,13 @@ def open_cycle(
     if batch_id is None and books.staged is not None:
         newest = (books.staged.agg(F.max("batch_id")).first()[0], store.snapshot().last_batch())
         batch_id = max((batch for batch in newest if batch is not None), default=0) + 1
-    with store.run(batch_id) as run:
+    with store.run(batch_id, compact=layout.READ_BY_EVERY_CYCLE) as run:
         yield Cycle(run, books, settings.feed.wall_time(now), settings)
 
 
 def reconcile_increment(
     store: Store,
-    pages: DataFrame,
+    feed: DataFrame | PageSource,
     books: Books,
     *,
     now: datetime | None = None,
@@ -211,14 +231,15 @@ def reconcile_increment(
     force: bool = False,
     settings: Settings = Settings(),
 ) -> int:
-    """Run one whole cycle on raw pages, and return its batch number.
+    """Run one whole cycle on raw pages, or on those that a source fetches; returns the batch.
 
     The lookback catches payments that were approved after newer ones had been staged. What it
     fetches again is recognised by its id, so nothing is staged, alerted on or posted twice.
     """
     with open_cycle(store, books, now, settings) as cycle:
-        deliveries = cycle.since_last_load(cycle.receive(pages), lookback)
-        cycle.load(deliveries, skip=same_payment)
+        window = cycle.window(lookback)
+        pages = feed if isinstance(feed, DataFrame) else cycle.fetch(feed, *window)
+        cycle.load(ingest.filter_window(cycle.receive(pages), *window), skip=same_payment)
         cycle.examine(report=report, force=force)
         return cycle.run.batch_id
 

@@ -60,6 +60,8 @@ OUTBOX = Table(
     """,
 )
 
+READ_BY_EVERY_CYCLE = (STAGED, HELD, REJECTED, EXAMINED, POSTINGS)
+
 # Upkeep.
 BACKFILLED = Table("backfilled", f"{_STAGED_ROW}, fetched_at timestamp_ntz, cause string")
 MERGED_COPIES = Table("merged_copies", "row_key string, n_copies bigint, conflicting boolean")

@@ -53,7 +53,7 @@ def pending_rows(snapshot: Snapshot, outside: DataFrame | None = None) -> DataFr
 
     A run that examines anything examines everything, so the store's older batches are not read.
     """
-    last_examined = snapshot.last_batch(EXAMINED)
+    last_examined = snapshot.last_batch(noting="examined")
     stored = filter_pending(snapshot.read(STAGED, after=last_examined))
     if outside is None:
         return stored
@@ -105,8 +105,7 @@ def backfill(
 def deduplicate(store: Store) -> DataFrame:
     """Rewrite the store's staging with each payment's first copy, and archive the other copies.
 
-    Returns the new table with `n_copies`, and `conflicting` where the copies disagreed. Only ids
-    and compared values are aggregated; the wide rows meet just the payments that have copies.
+    Returns the new table with `n_copies`, and `conflicting` where the copies disagreed.
     """
 
     def differs(name: str) -> Column:

@@ -20,6 +20,8 @@ LINK_LABEL = "link de pago"
 TELESALES_LABEL = "Pago Televentas"
 NO_METADATA = "{}"
 
+PAGE_SIZE = 1000
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -60,10 +62,12 @@ class Mail:
 
 @dataclass(frozen=True)
 class Feed:
-    """The provider's clock, and the time at which a load into empty staging begins."""
+    """The provider's clock, where a load into empty staging begins, and how polls are cut."""
 
     utc_offset_hours: float = -4
     first_start: datetime = datetime(2023, 6, 1)
+    poll_minutes: float = 60
+    page_size: int = PAGE_SIZE
 
     @property
     def clock(self) -> timezone:

@@ -10,7 +10,8 @@ class Files:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
         self._system = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self, folder: str) -> list[str]:
@@ -18,7 +19,11 @@ class Files:
         path = self._path(folder)
         if not self._system.exists(path):
             return []
-        found = (status.getPath().getName() for status in self._system.listStatus(path))
+        # Joined inside the JVM: fetching thousands of names one by one would take seconds.
+        statuses = self._system.listStatus(path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        found = (line.rpartition("/")[2] for line in listing.splitlines())
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
     def read_text(self, file: str) -> str:
@@ -52,5 +57,8 @@ class Files:
         """Delete a folder with its content. Only for folders that the caller has just made."""
         self._system.delete(self._path(folder), True)
 
+    def _java(self, class_name: str):
+        return getattr(self._jvm, class_name)
+
     def _path(self, relative: str):
         return self._hadoop_path(f"{self.root}/{relative}")

@@ -19,8 +19,6 @@ from tallyline.plans.scratch import materialize
 from tallyline.settings import Feed
 from tallyline.sources.tables import SCHEMAS
 
-PAGE_SIZE = 1000
-
 PageSource = Callable[[DataFrame, int], DataFrame]
 Fetch = Callable[[datetime, datetime, int, int], str]
 

@@ -5,8 +5,9 @@ only the folders of committed runs, so a run shows whole or not at all. Nothing
 deleted: a retry writes new folders, and its record takes the place of the earlier one.
 
     <root>/commits/<run>.json
-    <root>/table=<name>/run=<run>/     rows that the run added
-    <root>/table=<name>/base=<run>/    rows that stand in for everything before the run
+    <root>/table=<name>/run=<run>/       rows that the run added
+    <root>/table=<name>/packed=<run>/    the run folders before the run, rewritten as one
+    <root>/table=<name>/base=<run>/      rows that stand in for everything before the run
 
 A store has one writer at a time.
 """
@@ -27,6 +28,9 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 from tallyline.plans.scratch import materialize, new_folder, scratch_scope
 from tallyline.sources.files import Files
 
+# Once a day at a run every ten minutes.
+RUNS_BETWEEN_COMPACTIONS = 144
+
 
 class ConcurrentRun(RuntimeError):
     """Another run committed to the store while this one was working."""
@@ -83,10 +87,11 @@ class Store:
         return self.read(table).select(table.names)
 
     @contextmanager
-    def run(self, batch_id: int | None = None) -> Iterator["Run"]:
+    def run(self, batch_id: int | None = None, compact: Sequence[Table] = ()) -> Iterator["Run"]:
         """Open the next batch, or `batch_id`, and commit it if the block ends without an error.
 
-        Naming the newest committed batch is a retry, which replaces all that batch wrote.
+        Naming the newest committed batch is a retry, which replaces all that batch wrote. Now and
+        then a run first compacts the tables in `compact`.
         """
         commits = self._commits()
         newest = Snapshot(self, commits).last_batch()
@@ -96,6 +101,9 @@ class Store:
         earlier = [name for name in commits if _batch_of(name) < batch_id]
         name = f"{batch_id}_{len(commits) - len(earlier)}_{uuid4().hex[:12]}"
         run = Run(self, batch_id, name, Snapshot(self, earlier))
+        if batch_id % RUNS_BETWEEN_COMPACTIONS == 0:
+            for table in compact:
+                run.compact(table)
         with scratch_scope(self.spark):
             yield run
         if self._commits() != commits:
@@ -103,6 +111,18 @@ class Store:
         record = {"batch_id": batch_id, "committed_at": datetime.now(UTC).isoformat(), **run.notes}
         self.files.publish_text("commits", f"{name}.json", json.dumps(record))
 
+    def leftovers(self) -> list[str]:
+        """The folders that no new reader needs; safe to delete while nothing is running."""
+        snapshot = self.snapshot()
+        tables = (name for name in self.files.names("") if name.startswith("table="))
+        return [
+            f"{self.root}/{table}/{folder}"
+            for table in tables
+            for folder in sorted(
+                set(self.files.names(table)) - set(snapshot.folders(table.removeprefix("table=")))
+            )
+        ]
+
     def scan(self, table: Table, folders: list[str]) -> DataFrame:
         """The rows in some folders of a table, whether committed or not."""
         if not folders:
@@ -124,16 +144,15 @@ class Snapshot:
         self._store = store
         self._runs = {_batch_of(name): name for name in commits}
 
-    def last_batch(self, table: Table | None = None) -> int | None:
-        """The newest batch, or the newest that added to `table`."""
-        if table is None:
+    def last_batch(self, noting: str | None = None) -> int | None:
+        """The newest batch, or the newest whose record has a certain note."""
+        if noting is None:
             return max(self._runs, default=None)
-        added = (batch for batch, folder in self._folders(table) if folder.startswith("run="))
-        return max(added, default=None)
+        return next((record["batch_id"] for record in self.records() if noting in record), None)
 
     def has(self, table: Table) -> bool:
         """Whether any run has written the table."""
-        return bool(self._folders(table))
+        return bool(self.folders(table.name))
 
     def records(self) -> Iterator[dict[str, Any]]:
         """The commit records, newest first."""
@@ -146,7 +165,7 @@ class Snapshot:
 
     def read(self, table: Table, after: int | None = None) -> DataFrame:
         """The rows of a table, or only those written after a batch."""
-        folders = [name for batch, name in self._folders(table) if after is None or batch > after]
+        folders = self.folders(table.name, after)
         rows = self._store.scan(table, folders)
         if after is not None:
             rows = rows.where(F.col("batch_id") > after)
@@ -157,14 +176,17 @@ class Snapshot:
             rows = rows.groupBy(*table.key).agg(*(F.max_by(v, "batch_id").alias(v) for v in values))
         return rows.where(~F.col("deleted")).select(*table.names, "batch_id")
 
-    def _folders(self, table: Table) -> list[tuple[int, str]]:
-        written = set(self._store.files.names(f"table={table.name}")) if self._runs else set()
-        folders: list[tuple[int, str]] = []
-        for batch, name in self._runs.items():
+    def folders(self, table_name: str, after: int | None = None) -> list[str]:
+        """The folders that hold a table's rows, or those that may hold rows after a batch."""
+        written = set(self._store.files.names(f"table={table_name}")) if self._runs else set()
+        folders: list[str] = []
+        for name in (name for batch, name in self._runs.items() if after is None or batch > after):
             if f"base={name}" in written:
-                folders = [(batch, f"base={name}")]
+                folders = [f"base={name}"]
+            elif f"packed={name}" in written:
+                folders = [*(f for f in folders if not f.startswith("run=")), f"packed={name}"]
             if f"run={name}" in written:
-                folders.append((batch, f"run={name}"))
+                folders.append(f"run={name}")
         return folders
 
 
@@ -200,8 +222,12 @@ class Run:
         self._write(table, rows, "base", {"batch_id": batch_id, "deleted": "false"})
 
     def compact(self, table: Table) -> None:
-        """Rewrite the many small folders of earlier runs as one."""
-        self.replace(table, self.before.read(table))
+        """Rewrite a keyed table without its outdated rows, or pack another one's small folders."""
+        small = [folder for folder in self.before.folders(table.name) if folder.startswith("run=")]
+        if small and table.key:
+            self.replace(table, self.before.read(table))
+        elif small:
+            self._write(table, self.store.scan(table, small), "packed", {})
 
     def added(self, table: Table) -> DataFrame:
         """The rows that this run has added to a table so far."""

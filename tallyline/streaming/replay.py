@@ -1,12 +1,13 @@
 """Running a streaming job over stored tables, to rebuild its results or to rehearse a restart."""
 
 from collections.abc import Callable
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyline.plans.scratch import new_folder
+from tallyline.plans.scratch import scratch_folder, scratch_scope
 from tallyline.sources.files import Files
 from tallyline.sources.landing import EXACT_TIMES, stream_pages
 
@@ -44,23 +45,27 @@ def _replay(
     read: Callable[[DataFrame, str, int], DataFrame],
 ) -> None:
     spark = tables[0].sparkSession
-    files = Files(spark, new_folder(spark, "replay"))
-    streams = []
-    for number, table in enumerate(tables):
-        dealt = table.withColumn("part", F.monotonically_increasing_id() % _N_PARTS)
-        writer = dealt.write.format(file_format).options(**EXACT_TIMES).partitionBy("part")
-        writer.save(f"{files.root}/waiting/{number}")
-        files.make_folder(f"landed/{number}")
-        files_per_batch = max(len(files.names(f"waiting/{number}/part=0")), 1)
-        streams.append(read(table, f"{files.root}/landed/{number}", files_per_batch))
-
-    for parts in _PARTS_PER_START:
-        for number in range(len(tables)):
-            waiting = files.names(f"waiting/{number}")
-            for part in (part for part in parts if f"part={part}" in waiting):
-                files.move(f"waiting/{number}/part={part}", f"landed/{number}/{part}")
-        query = start(*streams)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+    with scratch_scope(spark):
+        inboxes = [_deal(table, file_format) for table in tables]
+        streams = [
+            read(table, f"{inbox.root}/landed", max(len(inbox.names("waiting/part=0")), 1))
+            for table, inbox in zip(tables, inboxes)
+        ]
+        for parts in _PARTS_PER_START:
+            for inbox, part in product(inboxes, parts):
+                if f"part={part}" in inbox.names("waiting"):
+                    inbox.move(f"waiting/part={part}", f"landed/{part}")
+            query = start(*streams)
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
+
+
+def _deal(table: DataFrame, file_format: str) -> Files:
+    """A scratch folder with the table's parts `waiting`, and nothing `landed` yet."""
+    inbox = Files(table.sparkSession, scratch_folder(table.sparkSession))
+    dealt = table.withColumn("part", F.monotonically_increasing_id() % _N_PARTS)
+    dealt.write.save(f"{inbox.root}/waiting", file_format, partitionBy="part", **EXACT_TIMES)
+    inbox.make_folder("landed")
+    return inbox

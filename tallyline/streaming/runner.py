@@ -16,9 +16,6 @@ from tallyline.functions.columns import ColumnOrName, total
 from tallyline.plans.lookups import narrowing, stack
 from tallyline.sources.store import Run, Store, Table
 
-# Once a day at a batch every ten minutes.
-BATCHES_BETWEEN_COMPACTIONS = 144
-
 
 def commit_batches(
     stream: DataFrame,
@@ -31,7 +28,7 @@ def commit_batches(
     """Start `handle` on a micro-batch `every` so often; None drains what is there and stops.
 
     The commit record names the micro-batch, so one that Spark replays after a stop adds nothing.
-    The tables in `compact`, which later batches read, are rewritten now and then as one folder.
+    `compact` names the tables that later batches read.
     """
 
     def commit(batch: DataFrame, number: int) -> None:
@@ -39,11 +36,8 @@ def commit_batches(
             # Stateful operators save their state only when their output is read to the end.
             batch.write.format("noop").mode("append").save()
             return
-        with store.run() as run:
+        with store.run(compact=compact) as run:
             run.notes["micro_batch"] = number
-            if run.batch_id % BATCHES_BETWEEN_COMPACTIONS == 0:
-                for table in compact:
-                    run.compact(table)
             handle(run, batch)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit)

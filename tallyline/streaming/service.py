@@ -12,7 +12,7 @@ from tallyline.functions.text import keyed
 from tallyline.operators.posting import NO_ACCOUNT, POST, RECORDED
 from tallyline.plans.lookups import stack
 from tallyline.service.cycle import Cycle, same_record
-from tallyline.service.layout import EXAMINED, HELD, POSTINGS, REJECTED, STAGED
+from tallyline.service.layout import EXAMINED, POSTINGS, READ_BY_EVERY_CYCLE
 from tallyline.settings import Settings
 from tallyline.sources.store import Run, Snapshot, Store
 from tallyline.sources.tables import Books
@@ -42,7 +42,7 @@ def reconcile_stream(
         cycle.load(cycle.receive(batch), skip=same_record)
         cycle.examine(report=report, force=force)
 
-    return commit_batches(pages, store, handle, every, compact=(STAGED, HELD, REJECTED, POSTINGS))
+    return commit_batches(pages, store, handle, every, compact=READ_BY_EVERY_CYCLE)
 
 
 def payment_outcomes(snapshot: Snapshot) -> DataFrame:

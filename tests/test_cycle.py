@@ -9,15 +9,23 @@ import pytest
 from tallyline.operators import ingest
 from tallyline.service import layout
 from tallyline.service.catch_up import catch_up
-from tallyline.service.cycle import UnbalancedLoad, open_cycle, read_outcomes, reconcile_increment
+from tallyline.service.cycle import (
+    IncompleteFetch,
+    UnbalancedLoad,
+    open_cycle,
+    read_outcomes,
+    reconcile_increment,
+)
 from tallyline.service.staging import read_staging
 from tallyline.settings import Mail, Settings
+from tallyline.sources.provider import live_source
 from tests.builders import (
     CREATED,
     CUSTOMER,
     NOW,
     STRANGER,
     bag,
+    body,
     books,
     delivery,
     entry,
@@ -88,6 +96,24 @@ def test_cycle_writes_every_table_and_the_next_one_repeats_nothing(spark, store,
         assert store.read_latest(table).isEmpty()
 
 
+def test_cycle_fetches_its_own_window_and_fails_whole_if_a_poll_breaks_off(spark, store):
+    history = books(spark, staged=[staged_row(1, "old", processed=True)])
+    created = CREATED + timedelta(minutes=90)
+    bodies = [body(delivery(n, date_created=created.isoformat())) for n in "12"] + [body()]
+
+    def fetch(begin, end, offset, limit):
+        return bodies[offset // limit if begin <= created <= end else -1]
+
+    def failing(begin, end, offset, limit):
+        return fetch(begin, end, offset, limit) if offset == 0 else "<html>"
+
+    now = CREATED + timedelta(hours=3)
+    with pytest.raises(IncompleteFetch, match="1 polls"):
+        reconcile_increment(store, live_source(failing, pause=0), history, now=now)
+    assert reconcile_increment(store, live_source(fetch), history, now=now) == 8
+    assert bag(store.read(layout.STAGED), "payment_id") == {"1": 1, "2": 1}
+
+
 def test_lookback_catches_a_late_approval(spark, store):
     history = books(spark, staged=[staged_row(1, "newer", created_at=CREATED + timedelta(hours=1))])
     late = frame(spark, "feed_pages", [page(delivery("late"))])

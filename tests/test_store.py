@@ -74,6 +74,19 @@ def test_upserts_deletes_and_compaction(store, rows):
     assert all(run.name in file for file in current.inputFiles())
 
 
+def test_packing_rewrites_each_row_once_and_names_the_leftovers(store, rows, monkeypatch):
+    monkeypatch.setattr("tallyline.sources.store.RUNS_BETWEEN_COMPACTIONS", 3)
+    for n in range(1, 8):
+        with store.run(compact=[NOTES]) as run:
+            run.append(NOTES, rows(("a", n)))
+    snapshot = store.snapshot()
+    kinds = [folder.split("=")[0] for folder in snapshot.folders(NOTES.name)]
+    assert kinds == ["packed", "packed", "run", "run"]
+    assert sorted(bag(snapshot.read(NOTES), "n").elements()) == [1, 2, 3, 4, 5, 6, 7]
+    assert set(bag(snapshot.read(NOTES, after=4), "n")) == {5, 6, 7}
+    assert [Path(folder).name[:5] for folder in store.leftovers()] == [f"run={n}" for n in "12345"]
+
+
 def test_scope_removes_its_own_scratch_tables_and_no_others(spark, rows):
     shared = Path(shared_folder(spark))
     kept = materialize(rows(("a", 1)))

@@ -14,7 +14,7 @@ from tallyline.jobs.catalog import plain_sql
 from tallyline.service import layout
 from tallyline.sources.files import Files
 from tallyline.sources.tables import SCHEMAS
-from tallyline.streaming import approvals, attempts, monitors, runner, service, unbooked
+from tallyline.streaming import approvals, attempts, monitors, service, unbooked
 from tests.builders import (
     CREATED,
     CUSTOMER,
@@ -47,7 +47,7 @@ class Inbox:
 
 @pytest.fixture
 def inbox(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(runner, "BATCHES_BETWEEN_COMPACTIONS", 2)
+    monkeypatch.setattr("tallyline.sources.store.RUNS_BETWEEN_COMPACTIONS", 2)
     return lambda table: Inbox(spark, tmp_path, table)
 
 
