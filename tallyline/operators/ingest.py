@@ -15,7 +15,7 @@ from tallyline.functions.columns import ColumnOrName, any_of, first_that_holds,
 from tallyline.functions.json_text import spaced
 from tallyline.functions.payment import holder_tax_id, read_amount, read_time
 from tallyline.functions.text import contains_any, is_digits
-from tallyline.operators.matching import flag_known_accounts
+from tallyline.operators.matching import accounts_near, flag_known_accounts
 from tallyline.plans.sizing import spread
 from tallyline.settings import (
     APPROVED,
@@ -131,7 +131,8 @@ def route_transfers(payments: DataFrame, accounts: DataFrame, rules: Rules) -> D
     sent_as_transfer = F.col("delivered_type").eqNullSafe(TRANSFER)
     exempt = holds(F.col("description").isin(*rules.unchecked_transfers))
     held = (F.col("operation_type") == TRANSFER) & ~F.col("has_account") & ~exempt
-    checked = flag_known_accounts(payments.where(sent_as_transfer), accounts)
+    transfers = payments.where(sent_as_transfer)
+    checked = flag_known_accounts(transfers, accounts_near(transfers, accounts))
     return (
         payments.where(~sent_as_transfer)
         .withColumn("held", F.lit(False))
@@ -170,19 +171,28 @@ def classify(deliveries: DataFrame) -> DataFrame:
     return tag_telesales(tag_payment_links(flatten_payments(deliveries, *delivered)))
 
 
-def apply_rules(deliveries: DataFrame, accounts: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Every delivery with its values after the rules, and its `verdict`."""
-    ruled = (
+def apply_row_rules(deliveries: DataFrame, rules: Rules) -> DataFrame:
+    """Apply the rules that need nothing but the record itself. This works on a stream too."""
+    return (
         classify(spread(deliveries, _STORED_BYTES_PER_TASK))
         .transform(flag_eligible, rules)
         .transform(recover_tax_id)
         .transform(conform_to_staging, rules.limits)
-        .transform(route_transfers, accounts, rules)
     )
+
+
+def give_verdicts(payments: DataFrame, accounts: DataFrame, rules: Rules) -> DataFrame:
+    """Check the transfers among the rows of `apply_row_rules`, and add every row's `verdict`."""
     tests = {DROPPED: ~F.col("eligible"), HELD: F.col("held"), REJECTED: F.isnotnull("reason")}
     # A filter on a plain column would be pushed to the scan with every rule pasted in, parsing
     # each field many times over. Filters stop at a generator.
-    return ruled.withColumn("verdict", F.explode(F.array(first_that_holds(tests, ACCEPTED))))
+    verdict = F.explode(F.array(first_that_holds(tests, ACCEPTED)))
+    return route_transfers(payments, accounts, rules).withColumn("verdict", verdict)
+
+
+def apply_rules(deliveries: DataFrame, accounts: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Every delivery with its values after all rules, and its `verdict`."""
+    return give_verdicts(apply_row_rules(deliveries, rules), accounts, rules)
 
 
 def with_verdict(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyline.functions.text import is_filled, key, keyed
-from tallyline.plans.lookups import flag_present, only_absent, stack
+from tallyline.plans.lookups import flag_present, narrowing, only_absent, stack
 
 MAIN, CLINIC = "main", "clinic"
 
@@ -30,6 +30,17 @@ def ledger_entries(ledger: DataFrame, clinic_ledger: DataFrame) -> DataFrame:
     )
 
 
+def accounts_near(batch: DataFrame, accounts: DataFrame) -> DataFrame:
+    """At least the accounts that the batch's tax ids name; see `narrowing`."""
+    wanted = batch.select(F.col("tax_id").alias("account_number"))
+    return narrowing(wanted, key("account_number"))(accounts)
+
+
+def ids_near(batch: DataFrame, *tables: DataFrame) -> DataFrame:
+    """At least those `payment_ids` of the tables that the batch has too; see `narrowing`."""
+    return narrowing(batch, key("payment_id"))(payment_ids(*tables))
+
+
 def flag_known_accounts(rows: DataFrame, accounts: DataFrame, tax_id: str = "tax_id") -> DataFrame:
     """Add `has_account`: whether the tax id is an account number."""
     return flag_present(rows, account_numbers(accounts), "has_account", account_number=key(tax_id))

@@ -10,7 +10,13 @@ from tallyline.functions.clock import iso_millis, wall_clock
 from tallyline.functions.columns import first_that_holds, nulls_last, total
 from tallyline.functions.text import key, keyed
 from tallyline.operators.ingest import ACCEPTED, PAYMENT_COLUMNS, with_verdict
-from tallyline.operators.matching import payment_ids
+from tallyline.operators.matching import (
+    accounts_near,
+    find_unreconciled,
+    flag_known_accounts,
+    ids_near,
+    payment_ids,
+)
 from tallyline.plans.lookups import lookup
 from tallyline.plans.ordering import max_before, scan
 from tallyline.plans.scratch import materialize
@@ -91,6 +97,22 @@ def missed_payments(
     )
 
 
+def releasable_transfers(held: DataFrame, staged: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The held transfers that now have an account, fit staging and are not in it, once each.
+
+    Those without an id stay held, since nobody could tell whether they were released before.
+    """
+    fitting = held.where(F.isnull("reason") & F.isnotnull("payment_id"))
+    known = flag_known_accounts(fitting, accounts_near(fitting, accounts)).where("has_account")
+    earliest = F.struct("fetched_at", "tax_id", "amount", "created_at")
+    return (
+        find_unreconciled(known, ids_near(fitting, staged))
+        .groupBy(key("payment_id"))
+        .agg(F.min_by(F.struct(*held.columns), earliest).alias("first"))
+        .select("first.*")
+    )
+
+
 def lookback_losses(
     deliveries: DataFrame,
     accounts: DataFrame,

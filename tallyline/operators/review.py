@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.clock import floor_div, in_micros, micros, whole_millis
 from tallyline.functions.text import is_filled, key, keyed
-from tallyline.operators.matching import first_copies, flag_recorded, payment_ids
+from tallyline.operators.matching import first_copies, flag_recorded, ids_near
 from tallyline.operators.report import filter_pending
-from tallyline.plans.lookups import lookup, narrowing
+from tallyline.plans.lookups import lookup
 from tallyline.plans.ordering import exact_percentiles, previous, scan, sum_after, sum_before
 from tallyline.plans.scratch import materialize
 
@@ -88,4 +88,4 @@ def audit_sample(staged: DataFrame, *ledgers: DataFrame, points: int = 500) -> D
         .select("row_id", "payment_id", "amount", owned.cast("int").alias("n_points"))
         .where("n_points > 0")
     )
-    return flag_recorded(drawn, narrowing(drawn, key("payment_id"))(payment_ids(*ledgers)))
+    return flag_recorded(drawn, ids_near(drawn, *ledgers))

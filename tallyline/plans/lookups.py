@@ -4,16 +4,18 @@ In each function, `keys` maps a column of `table` to the expression over `rows`
 """
 
 from collections.abc import Callable
-from functools import reduce
+from functools import cache, reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.columns import ColumnOrName, column, holds
+from tallyline.plans.sizing import estimated_bytes
 
 # Eight bytes each, so at most 16 MB of keys are ever broadcast by `narrowing`.
 MAX_BROADCAST_HASHES = 2_000_000
+SHORT_HISTORY_BYTES = 512 << 10
 
 
 def lookup(
@@ -77,9 +79,15 @@ def narrowing(batch: DataFrame, *keys: ColumnOrName) -> Callable[[DataFrame], Da
     """A filter that spares a long history the shuffle when only a small batch is joined to it.
 
     The filter keeps at least the rows whose `keys` occur in the batch, by broadcasting the hashes
-    of the batch's keys to the scan. For a batch that is too large for that, it keeps every row.
+    of the batch's keys to the scan. It keeps every row if the batch is too large for that, or the
+    history too short to be worth it. The batch is read twice more, so it should be a stored one.
     """
-    if batch.count() > MAX_BROADCAST_HASHES:
-        return lambda history: history
-    hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_wanted")))
-    return lambda history: history.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "semi")
+    batch_size = cache(batch.count)
+
+    def narrow(history: DataFrame) -> DataFrame:
+        if estimated_bytes(history) < SHORT_HISTORY_BYTES or batch_size() > MAX_BROADCAST_HASHES:
+            return history
+        hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_wanted")))
+        return history.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "semi")
+
+    return narrow

@@ -12,11 +12,11 @@ from tallyline.functions.clock import wall_clock
 from tallyline.functions.payment import positional_tax_id
 from tallyline.functions.text import key
 from tallyline.operators import ingest
-from tallyline.operators.matching import find_unreconciled, flag_recorded, payment_ids
+from tallyline.operators.matching import accounts_near, find_unreconciled, flag_recorded, ids_near
 from tallyline.operators.polls import answered_requests, failed_polls
 from tallyline.operators.posting import RECORDED, decide_postings, decide_requests, newest_wins
 from tallyline.operators.report import LISTED_COLUMNS, hidden_by, newest_first
-from tallyline.operators.resume import resume_point
+from tallyline.operators.resume import releasable_transfers, resume_point
 from tallyline.plans.lookups import flag_present, narrowing, stack
 from tallyline.service import layout
 from tallyline.service.outbox import write_alerts, write_report_mail
@@ -109,6 +109,13 @@ class Cycle:
             held = self.run.added(layout.HELD)
             write_alerts(self.run, held, self.books.recipients, self.settings.mail)
 
+    def release_held(self) -> None:
+        """Stage the transfers that earlier runs held and whose account has been opened since."""
+        before = self.run.before
+        staged = stack(loaded_rows(before, self.books.staged), self.run.added(layout.STAGED))
+        released = releasable_transfers(before.read(layout.HELD), staged, self.books.accounts)
+        append_staged(self.run, released.withColumn("verdict", F.lit(ingest.ACCEPTED)), self.now)
+
     def examine(self, *, report: bool, force: bool) -> None:
         """Mark every pending row, and report or post the missing ones from that one snapshot.
 
@@ -118,12 +125,11 @@ class Cycle:
             return
         earlier = pending_rows(self.run.before, self.books.staged)
         pending = self._for_review(stack(earlier, self.run.added(layout.STAGED)))
-        booked = narrowing(pending, key("payment_id"))(self._booked_ids())
         missing = ~F.col("recorded")
         in_report = missing & F.col("reportable")
         tally = Observation()
         marks = (
-            flag_recorded(pending, booked)
+            flag_recorded(pending, ids_near(pending, *self._ledgers()))
             .withColumn("reported", missing if force else in_report)
             .observe(
                 tally,
@@ -149,18 +155,16 @@ class Cycle:
         """
         staged = read_staging(self.run.before, self.books.staged)
         found_missing = staged.where("processed AND reported AND payment_id IS NOT NULL")
-        unbooked = find_unreconciled(self._for_review(found_missing), self._booked_ids())
+        unbooked = find_unreconciled(self._for_review(found_missing), *self._ledgers())
         self._post(self.run.keep(unbooked).withColumn("recorded", F.lit(False)))
 
     def post_requests(self, requests: DataFrame) -> None:
         """Answer the staff requests that have no answer yet. Only the main ledger guards them."""
         before = self.run.before
         fresh = requests.join(before.read(layout.ANSWERED_REQUESTS), "request_id", "anti")
-        booked = payment_ids(self.books.ledger, before.read(layout.POSTINGS))
-        guard = narrowing(requests, key("payment_id"))(booked)
-        answers = self.run.append(
-            layout.ANSWERED_REQUESTS, decide_requests(fresh, self.books.accounts, guard)
-        )
+        accounts = accounts_near(requests, self.books.accounts)
+        guard = ids_near(requests, self.books.ledger, before.read(layout.POSTINGS))
+        answers = self.run.append(layout.ANSWERED_REQUESTS, decide_requests(fresh, accounts, guard))
         dated = answers.withColumnRenamed("paid_at", "created_at")
         write_postings(self.run, dated, REQUESTED, "request_id")
 
@@ -190,12 +194,13 @@ class Cycle:
     def _post(self, candidates: DataFrame) -> None:
         # Rows of the store have no row_id, so their values break ties, whatever the partitioning.
         order = newest_wins("row_id", "tax_id", "amount", "reportable", "payment_id")
-        decided = decide_postings(candidates, self.books.accounts, "row_key", order)
+        accounts = accounts_near(candidates, self.books.accounts)
+        decided = decide_postings(candidates, accounts, "row_key", order)
         write_postings(self.run, self.run.append(layout.DECISIONS, decided), FORCED, "row_key")
 
-    def _booked_ids(self) -> DataFrame:
-        postings = self.run.before.read(layout.POSTINGS)
-        return payment_ids(self.books.ledger, self.books.clinic_ledger, postings)
+    def _ledgers(self) -> tuple[DataFrame, ...]:
+        # Accounting may not have booked the earlier postings yet.
+        return self.books.ledger, self.books.clinic_ledger, self.run.before.read(layout.POSTINGS)
 
 
 def append_staged(run: Run, ruled: DataFrame, now: datetime) -> None:

@@ -24,8 +24,8 @@ STAGED = Table(
     reported boolean
     """,
 )
-HELD = Table("held", f"{PAYMENT}, {_DELIVERED}")
 REJECTED = Table("rejected", f"{PAYMENT}, {_DELIVERED}, reason string, payload string")
+HELD = Table("held", REJECTED.columns)
 
 # What became of the staged rows. A row in EXAMINED is that row's processed mark.
 EXAMINED = Table(

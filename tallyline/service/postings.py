@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallyline.functions.clock import day, wall_clock
 from tallyline.functions.columns import total
 from tallyline.functions.text import key
-from tallyline.operators.matching import find_unreconciled
+from tallyline.operators.matching import find_unreconciled, ids_near
 from tallyline.operators.posting import posted
-from tallyline.plans.lookups import narrowing, stack
+from tallyline.plans.lookups import stack
 from tallyline.plans.ordering import number_rows
 from tallyline.service.layout import LEDGER, POSTINGS
 from tallyline.settings import Feed
@@ -49,7 +49,7 @@ def merge_into_ledger(
     """
     with store.run() as run:
         ledger = run.before.read(LEDGER)
-        booked = narrowing(postings, key("payment_id"))(ledger)
+        booked = ids_near(postings, ledger)
         merged_before = ledger.where(F.col("origin") != EXISTING)
         fresh = find_unreconciled(postings, booked).join(merged_before, _ORIGIN, "anti")
         last_id = ledger.agg(F.coalesce(F.max("ledger_id"), F.lit(0))).scalar()

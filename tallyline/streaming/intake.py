@@ -40,8 +40,8 @@ def stage_once(
 
     def handle(run: Run, batch: DataFrame) -> None:
         arrived = run.keep(batch)
-        near = narrowing(arrived.withColumnRenamed("id", "payment_id"), key("payment_id"))
-        ruled = ingest.apply_rules(arrived, accounts, settings.rules)
+        near = narrowing(arrived, key("payment_id"))
+        ruled = ingest.give_verdicts(arrived, accounts, settings.rules)
         versions = (
             ruled.where(wanted)
             .select(keyed("payment_id"), *ingest.PAYMENT_COLUMNS[1:], "verdict")
@@ -59,7 +59,8 @@ def stage_once(
         append_staged(run, stack(fresh, aside), settings.feed.wall_time())
 
     approved = deliveries.where(ingest.may_get(ingest.ACCEPTED))
-    return commit_batches(approved, store, handle, every, compact=[STAGED])
+    payments = ingest.apply_row_rules(approved, settings.rules)
+    return commit_batches(payments, store, handle, every, compact=[STAGED])
 
 
 def alert_once(

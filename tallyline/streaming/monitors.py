@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.functions.columns import total
-from tallyline.functions.text import key, keyed
+from tallyline.functions.text import keyed
 from tallyline.operators.ingest import flatten_payments
-from tallyline.operators.matching import flag_recorded, payment_ids
-from tallyline.plans.lookups import narrowing, stack
+from tallyline.operators.matching import flag_recorded, ids_near
+from tallyline.plans.lookups import stack
 from tallyline.sources.store import Run, Store, Table
 from tallyline.streaming.runner import accumulate, commit_batches
 
@@ -72,8 +72,7 @@ def missing_rate_alarm(
 
     def handle(run: Run, batch: DataFrame) -> None:
         rows = run.keep(batch)
-        booked = narrowing(rows, key("payment_id"))(payment_ids(*ledgers))
-        changes = flag_recorded(rows, booked).select(
+        changes = flag_recorded(rows, ids_near(rows, *ledgers)).select(
             F.window("created_at", "1 hour", "10 minutes")["start"].alias("period_start"),
             F.lit(1).alias("n_rows"),
             (~F.col("recorded")).cast("int").alias("n_missing"),

@@ -50,8 +50,7 @@ def commit_batches(
 
 def recall(run: Run, table: Table, batch: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """The earlier rows of a table, narrowed at the scan to at least those with a batch's keys."""
-    earlier = run.before.read(table)
-    return narrowing(batch, *keys)(earlier) if run.before.has(table) else earlier
+    return narrowing(batch, *keys)(run.before.read(table))
 
 
 def accumulate(

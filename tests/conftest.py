@@ -32,6 +32,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def every_history_is_long():
+    """Tiny tables take the paths that large ones take."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("tallyline.plans.lookups.SHORT_HISTORY_BYTES", 1)
+        yield
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

@@ -187,6 +187,17 @@ def test_refused_payment_posts_once_its_account_exists(spark, store):
     assert bag(store.read(layout.POSTINGS), "payment_id") == {"a": 1}
 
 
+def test_held_transfer_is_released_once_its_account_exists(spark, store):
+    transfer = delivery("held", STRANGER, operation_type="money_transfer")
+    others = [transfer | {"id": None}, transfer | {"id": "misfit", "transaction_amount": "N/D"}]
+    with open_cycle(store, books(spark)) as cycle:
+        cycle.load(frame(spark, "payments", [transfer, transfer, *others]))
+    for accounts, staged in (([], {}), ([(STRANGER,)], {"held": 1}), ([(STRANGER,)], {"held": 1})):
+        with open_cycle(store, books(spark, accounts=accounts)) as cycle:
+            cycle.release_held()
+        assert bag(store.read(layout.STAGED).where("NOT processed"), "payment_id") == staged
+
+
 def test_requests_are_answered_once_and_only_the_main_ledger_guards(spark, store):
     asked = [("main", STRANGER), ("main", CUSTOMER), ("clinic", CUSTOMER), (None, CUSTOMER)]
     requests = frame(spark, "force_requests", [(n, *ids) for n, ids in enumerate(asked)])

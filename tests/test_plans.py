@@ -91,7 +91,7 @@ def test_load_shuffles_only_transfers_and_pushes_its_filter_to_the_scan(spark, f
     tables = Tables(session, folders["small"])
     plan = final_plan(ingest.with_verdict(ingest.ACCEPTED, tables.payments, tables.accounts))
     assert "Exchange" not in plan[: plan.index("FileScan")]
-    assert plan.count("EqualTo(status,approved)") == 2
+    assert plan.count("EqualTo(status,approved)") == plan.count("payments.parquet") > 0
     assert "Python" not in plan
 
 
