@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.clock import in_micros, whole_millis
+from tallyline.functions.columns import holds
 from tallyline.operators.loose_entries import SAME_PAYMENT, TOLERANCE, on_timeline
 from tallyline.plans.lookups import lookup, same, stack
-from tallyline.plans.ordering import following, previous, scan, sum_before
+from tallyline.plans.ordering import following, max_before, previous, scan, sum_before
 from tallyline.plans.scratch import materialize
 
 MAX_ROWS_PER_TASK_GROUP = 200_000
@@ -56,7 +57,7 @@ def pair_closest_first(
         pairs.append(_pair_inside_tasks(_members(free, groups.where(small)), reach))
         if groups.where(~small).isEmpty():
             break
-        certain, free = _pair_mutual_piles(_members(free, groups.where(~small)), reach)
+        certain, free = _pair_across_tasks(_members(free, groups.where(~small)), reach)
         pairs.append(certain)
     return stack(*pairs).select("ledger_id", "row_id", whole_millis("gap").alias("gap_ms"))
 
@@ -65,37 +66,23 @@ def _members(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return lookup(rows, groups, "semi", **same(*SAME_PAYMENT))
 
 
-def _pair_mutual_piles(free: DataFrame, reach: int) -> tuple[DataFrame, DataFrame]:
+def _pair_across_tasks(free: DataFrame, reach: int) -> tuple[DataFrame, DataFrame]:
     """One pass across the cluster: the pairs that are certain, and the rows still in play."""
     ranked = scan(free, _PILE, ["id"], rank=sum_before(F.lit(1)))
-    choices = _first_choices(ranked.where("rank = 0"), reach)
-    in_play = lookup(ranked, choices, "inner", **same(*_PILE))
-
-    def side(is_entry: bool, name: str, own_time: str, chosen_time: str) -> DataFrame:
-        return in_play.where(F.col("is_entry") == is_entry).select(
-            *SAME_PAYMENT,
-            "rank",
-            F.col("at").alias(own_time),
-            F.col("chosen_at").alias(chosen_time),
-            F.col("id").alias(name),
-            F.col("rival_id").alias(f"{name}_rival"),
-        )
-
-    # Piles that choose each other pair off rank by rank, for as long as neither side would
-    # rather take the top of an equally near rival pile.
-    certain = materialize(
-        side(True, "ledger_id", "paid", "created")
-        .join(side(False, "row_id", "created", "paid"), [*SAME_PAYMENT, "rank", "paid", "created"])
-        .where("ledger_id_rival IS NULL OR row_id < ledger_id_rival")
-        .where("row_id_rival IS NULL OR ledger_id < row_id_rival")
-        .select("ledger_id", "row_id", F.abs(F.col("paid") - F.col("created")).alias("gap"))
-    )
+    outlook = _outlook(ranked.where("rank = 0")).where(F.col("gap") <= reach)
+    queued = materialize(_in_queues(lookup(ranked, outlook, "inner", **same(*_PILE))))
+    certain = materialize(stack(_around_piles(queued), _across_fronts(queued, reach)).distinct())
     taken = certain.selectExpr("stack(2, true, ledger_id, false, row_id) AS (is_entry, id)")
-    return certain, in_play.join(taken, ["is_entry", "id"], "anti").select(*free.columns)
+    return certain, queued.join(taken, ["is_entry", "id"], "anti").select(*free.columns)
+
 
+def _outlook(tops: DataFrame) -> DataFrame:
+    """What each pile sees when it looks both ways.
 
-def _first_choices(tops: DataFrame, reach: int) -> DataFrame:
-    """For each pile within reach of the other side, the pile it prefers and any equal rival."""
+    Its target is the nearest pile of the other side: `target_at`, `gap`, and whether it lies
+    `forward`. `behind` is the best offer in the other direction, and `spacing` is the distance to
+    the nearest pile of its own side.
+    """
     is_entry, top = F.col("is_entry"), F.struct("id", "at")
     sides = {"entry": F.when(is_entry, top), "item": F.when(~is_entry, top)}
     swept = scan(
@@ -106,19 +93,84 @@ def _first_choices(tops: DataFrame, reach: int) -> DataFrame:
         **{f"later_{side}": following(value) for side, value in sides.items()},
     )
 
-    def offer(direction: str) -> Column:
-        other = F.when(is_entry, F.col(f"{direction}_item")).otherwise(F.col(f"{direction}_entry"))
-        gap = F.abs(other["at"] - F.col("at"))
-        fields = (gap.alias("gap"), other["id"].alias("id"), other["at"].alias("at"))
-        return F.when(gap <= reach, F.struct(*fields))
+    def nearest(direction: str, of_entries: Column) -> Column:
+        pile = F.when(of_entries, F.col(f"{direction}_entry")).otherwise(F.col(f"{direction}_item"))
+        return F.when(pile.isNotNull(), _offer(F.abs(pile["at"] - F.col("at")), pile["id"]))
 
-    offers = swept.select(*_PILE, offer("earlier").alias("earlier"), offer("later").alias("later"))
-    equally_near = F.col("earlier.gap") == F.col("later.gap")
-    return offers.select(
+    earlier, later = nearest("earlier", ~is_entry), nearest("later", ~is_entry)
+    gap, forward = F.least(earlier, later)["gap"], earlier.isNull() | holds(later < earlier)
+    return swept.select(
         *_PILE,
-        F.least("earlier", "later")["at"].alias("chosen_at"),
-        F.when(equally_near, F.greatest("earlier.id", "later.id")).alias("rival_id"),
-    ).where(F.isnotnull("chosen_at"))
+        gap.alias("gap"),
+        forward.alias("forward"),
+        (F.col("at") + F.when(forward, gap).otherwise(-gap)).alias("target_at"),
+        F.when(forward, earlier).otherwise(later).alias("behind"),
+        F.least(nearest("earlier", is_entry), nearest("later", is_entry))["gap"].alias("spacing"),
+    )
+
+
+def _in_queues(rows: DataFrame) -> DataFrame:
+    """Line up the rows that share a target, nearest first.
+
+    `turn` counts all rows ahead in the line. `depth` counts those that come from the row's own
+    direction, and `front_at` is the time of the first of these.
+    """
+    at, forward, turn = F.col("at"), F.col("forward"), F.col("turn")
+    queued = scan(
+        rows,
+        [*SAME_PAYMENT, "is_entry", "target_at"],
+        ["gap", "id"],
+        turn=sum_before(F.lit(1)),
+        n_forward=sum_before(forward.cast("int")),
+        latest=max_before(F.when(forward, at)),
+        minus_earliest=max_before(F.when(~forward, -at)),
+    )
+    depth = F.when(forward, F.col("n_forward")).otherwise(turn - F.col("n_forward"))
+    front = F.when(forward, F.greatest(at, "latest")).otherwise(-F.greatest(-at, "minus_earliest"))
+    return queued.select(*rows.columns, turn, depth.alias("depth"), front.alias("front_at"))
+
+
+def _around_piles(queued: DataFrame) -> DataFrame:
+    """A pile takes its line in turn, as far as halfway to the next pile of its own side."""
+    hosts = queued.select(*_PILE, "rank", "spacing", F.col("id").alias("host"))
+    guests = queued.selectExpr(
+        *SAME_PAYMENT, "NOT is_entry AS is_entry", "target_at AS at", "turn AS rank", "gap", "id"
+    )
+    return (
+        hosts.join(guests, [*_PILE, "rank"])
+        .where("spacing IS NULL OR 2 * gap < spacing")
+        .selectExpr("if(is_entry, host, id)", "if(is_entry, id, host)", "gap")
+        .toDF(*_PAIR_COLUMNS)
+    )
+
+
+def _across_fronts(queued: DataFrame, reach: int) -> DataFrame:
+    """Two lines that face each other pair off outward, until a row has a better offer behind it."""
+
+    def side(is_entry: bool, name: str, own_front: str, other_front: str) -> DataFrame:
+        return queued.where(F.col("is_entry") == is_entry).select(
+            *SAME_PAYMENT,
+            "depth",
+            F.col("front_at").alias(own_front),
+            F.col("target_at").alias(other_front),
+            F.struct("id", "at", "behind").alias(name),
+        )
+
+    gap = F.abs(F.col("entry.at") - F.col("item.at"))
+    return (
+        side(True, "entry", "paid", "created")
+        .join(side(False, "item", "created", "paid"), [*SAME_PAYMENT, "depth", "paid", "created"])
+        .where(gap <= reach)
+        .where(~holds(F.col("entry.behind") < _offer(gap, F.col("item.id"))))
+        .where(~holds(F.col("item.behind") < _offer(gap, F.col("entry.id"))))
+        .select("entry.id", "item.id", gap)
+        .toDF(*_PAIR_COLUMNS)
+    )
+
+
+def _offer(gap: Column, partner: Column) -> Column:
+    """A possible partner as a row ranks it: by distance, then by id."""
+    return F.struct(gap.alias("gap"), partner.alias("id"))
 
 
 def _pair_inside_tasks(free: DataFrame, reach: int) -> DataFrame:

@@ -80,33 +80,12 @@ def scan(
     rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], **columns: Running
 ) -> DataFrame:
     """Add running `columns` to each group `by`. `order` must leave no ties within a group."""
-    sliced = _sorted_slices(rows, [*by, *order])
-    group = F.struct(*by) if by else F.lit(0)
-
-    # A group that spans slices begins at least one of them, so these tables have at most two
-    # rows per slice, and there are no more slices than shuffle partitions.
-    spanning = sliced
-    if by:
-        leading = sliced.where(F.col("_place") == 0).select(group.alias("_group"))
-        spanning = sliced.join(F.broadcast(leading), group == F.col("_group"), "semi")
-    per_slice = spanning.groupBy("_slice", *by).agg(
-        *(running.of_slice().alias(f"_whole_{name}") for name, running in columns.items())
-    )
-    across = Window.partitionBy(*by)
-    carried = per_slice.select(
-        F.struct("_slice", *by).alias("_part"),
-        *(
-            running.over(F.col(f"_whole_{name}"), across, "_slice").alias(f"_carried_{name}")
-            for name, running in columns.items()
-        ),
-    )
-
+    sliced, n_slices = _sorted_slices(rows, [*by, *order])
     within = Window.partitionBy("_slice", *by)
-    inside = sliced.withColumns(
+    inside = sliced.repartitionById(n_slices, "_slice").withColumns(
         {f"_inside_{name}": r.over(r.value, within, "_place") for name, r in columns.items()}
     )
-    joined = inside.join(F.broadcast(carried), F.struct("_slice", *by) == F.col("_part"), "left")
-    return joined.select(
+    return _with_carried(inside, _spanning(sliced, n_slices, by), by, columns).select(
         *rows.columns,
         *(
             running.combine(F.col(f"_inside_{name}"), F.col(f"_carried_{name}")).alias(name)
@@ -117,13 +96,11 @@ def scan(
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number all rows from 1. `order` must leave no ties."""
-    sliced = _sorted_slices(rows, order)
-    sizes = sliced.groupBy("_slice").count()
-    passed = F.sum("count").over(Window.orderBy("_slice")) - F.col("count")
-    offsets = sizes.select("_slice", passed.alias("_offset"))
-    return sliced.join(F.broadcast(offsets), "_slice").select(
-        *rows.columns, (F.col("_offset") + F.col("_place") + 1).alias(name)
-    )
+    sliced, n_slices = _sorted_slices(rows, order)
+    spanning = _spanning(sliced, n_slices, [])
+    counted = _with_carried(sliced, spanning, [], {"n": sum_before(F.lit(1))})
+    number = F.coalesce("_carried_n", F.lit(0)) + F.col("_place") + 1
+    return counted.select(*rows.columns, number.alias(name))
 
 
 def exact_percentiles(
@@ -143,8 +120,41 @@ def exact_percentiles(
     )
 
 
-def _sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    # Range bounds come from a sample, so the slices are written down before they are read twice.
+def _sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> tuple[DataFrame, int]:
+    """The rows with their `_slice` and their `_place` in it, and the number of slices."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-    return materialize(ranged.withColumns({"_slice": F.spark_partition_id(), "_place": place}))
+    # Range bounds come from a sample, so the slices are written down before they are read twice.
+    sliced = materialize(ranged.withColumns({"_slice": F.spark_partition_id(), "_place": place}))
+    return sliced, max(len(sliced.inputFiles()), 1)
+
+
+def _spanning(sliced: DataFrame, n_slices: int, by: Sequence[str]) -> DataFrame:
+    """The rows of the groups that may span slices: those with which some slice begins."""
+    if n_slices == 1:
+        return sliced.limit(0)
+    if not by:
+        return sliced
+    one_per_slice = sliced.where(F.col("_place") == 0).select(F.struct(*by).alias("_group"))
+    return sliced.join(F.broadcast(one_per_slice), F.struct(*by) == F.col("_group"), "semi")
+
+
+def _with_carried(
+    sliced: DataFrame, spanning: DataFrame, by: Sequence[str], columns: Mapping[str, Running]
+) -> DataFrame:
+    """Add each column's fold over the slices of the row's group that the scan has passed.
+
+    The table of these has at most two rows per slice, and slices are shuffle partitions.
+    """
+    parts = spanning.groupBy("_slice", *by).agg(
+        *(running.of_slice().alias(f"_whole_{name}") for name, running in columns.items())
+    )
+    part, across = F.struct("_slice", *by), Window.partitionBy(*by)
+    carried = parts.select(
+        part.alias("_part"),
+        *(
+            running.over(F.col(f"_whole_{name}"), across, "_slice").alias(f"_carried_{name}")
+            for name, running in columns.items()
+        ),
+    )
+    return sliced.join(F.broadcast(carried), part == F.col("_part"), "left")

@@ -25,7 +25,9 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.leafNodeDefaultParallelism": "2",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
         }
     )
     yield session

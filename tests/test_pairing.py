@@ -2,16 +2,16 @@
 
 import random
 from collections import Counter
+from datetime import timedelta
+from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 
 from tallyline.jobs.reconciliation import posting_warnings
 from tallyline.jobs.repairs import pair_loose_entries
-from tallyline.operators.loose_entries import loose_entries
-from tallyline.operators.matching import open_items
-from tallyline.operators.pairing import pair_closest_first, pair_sorted
-from tallyline.sources.tables import Tables
-from tests.builders import bag, plain
+from tallyline.operators import pairing
+from tests.builders import CREATED, bag, frame, plain
 
 
 def greedy(possible) -> list[tuple[int, int, int]]:
@@ -30,19 +30,63 @@ def expected_pairs(folder: str) -> Counter:
     return Counter((entry, item, gap // 1000) for entry, item, gap in greedy(possible))
 
 
+def all_pairs(rows, reach: int) -> list[tuple[int, int, int]]:
+    """Every `(gap, entry, item)` among one group's `(at, is_entry, id)` rows."""
+    return [
+        (abs(paid - created), entry, item)
+        for paid, is_entry, entry in rows
+        for created, other_side, item in rows
+        if is_entry and not other_side and abs(paid - created) <= reach
+    ]
+
+
+def check_across_tasks(spark, groups, reach: int, max_group: int):
+    """Pair groups of `(second, is_entry, id)` rows on Spark, and compare with brute force."""
+
+    def side(entries: bool, row: str, time: str):
+        values = [
+            (id, str(payer), Decimal(1), CREATED + timedelta(seconds=second))
+            for payer, rows in enumerate(groups)
+            for second, is_entry, id in rows
+            if is_entry == entries
+        ]
+        schema = f"{row} long, tax_id string, amount decimal(10,2), {time} timestamp_ntz"
+        return frame(spark, schema, values)
+
+    sides = side(True, "ledger_id", "paid_at"), side(False, "row_id", "created_at")
+    pairs = pairing.pair_closest_first(*sides, timedelta(seconds=reach), max_group)
+    kept = (pair for rows in groups for pair in greedy(all_pairs(rows, reach)))
+    assert bag(pairs) == Counter((entry, item, gap * 1000) for entry, item, gap in kept)
+
+
+def tied_group(rng: random.Random, first_id: int) -> list[tuple[int, bool, int]]:
+    ids = rng.sample(range(first_id, first_id + 100), rng.randrange(20))
+    span = rng.choice([4, 8, 20])
+    return sorted((rng.randrange(span), rng.random() < 0.5, row) for row in ids)
+
+
 def test_one_group_full_of_ties():
     rng = random.Random(11)
     for _ in range(2000):
-        ids = rng.sample(range(100), rng.randrange(20))
-        rows = sorted((rng.randrange(8), rng.random() < 0.5, row) for row in ids)
-        reach = rng.randrange(8)
-        possible = [
-            (abs(paid - created), entry, item)
-            for paid, is_entry, entry in rows
-            for created, other_side, item in rows
-            if is_entry and not other_side and abs(paid - created) <= reach
-        ]
-        assert pair_sorted(rows, reach) == greedy(possible)
+        rows, reach = tied_group(rng, 0), rng.randrange(8)
+        assert pairing.pair_sorted(rows, reach) == greedy(all_pairs(rows, reach))
+
+
+@pytest.mark.parametrize("max_group", [0, 12])
+def test_groups_too_large_for_a_task_are_paired_alike(spark, max_group):
+    rng = random.Random(12)
+    check_across_tasks(spark, [tied_group(rng, 100 * n) for n in range(1000)], 6, max_group)
+
+
+def test_piles_on_the_hour_and_facing_crowds_take_few_passes(spark, monkeypatch):
+    rng = random.Random(13)
+    on_the_hour = [(3600 * rng.randrange(6), True, n) for n in range(900)]
+    on_the_hour += [(rng.randrange(6 * 3600), False, n) for n in range(900)]
+    crowds = [(n + 5000 * side, bool(side), 1000 + n) for n in range(500) for side in (0, 1)]
+    passes = Mock(wraps=pairing._pair_across_tasks)
+    monkeypatch.setattr(pairing, "_pair_across_tasks", passes)
+    check_across_tasks(spark, [on_the_hour, crowds], 48 * 3600, max_group=100)
+    assert 1 <= passes.call_count <= 4
 
 
 @pytest.mark.parametrize("data", ["medium", "odd"])
@@ -50,14 +94,6 @@ def test_job_equals_brute_force(spark, folders, data):
     assert bag(pair_loose_entries(spark, folders[data])) == expected_pairs(folders[data])
 
 
-@pytest.mark.parametrize("max_group", [0, 20])
-def test_groups_too_large_for_a_task_are_paired_alike(spark, folders, max_group):
-    tables = Tables(spark, folders["odd"])
-    entries, items = loose_entries(tables.ledger), open_items(tables.staged, *tables.ledgers)
-    pairs = pair_closest_first(entries, items, max_group=max_group)
-    assert bag(pairs) == expected_pairs(folders["odd"])
-
-
 def test_posting_warnings_equal_brute_force(spark, folders):
     def ids(sql: str) -> set:
         return {row[0] for row in plain(folders["odd"], sql).fetchall()}
