@@ -240,8 +240,6 @@ def stamp_batch(payments: DataFrame, batch_id: int, now: datetime) -> DataFrame:
     )
 
 
-def assign_row_keys(payments: DataFrame) -> DataFrame:
-    """Add a `row_key` that is unique across batches. It is fixed once the rows are written."""
-    return payments.withColumn(
-        "row_key", F.concat_ws("-", "batch_id", F.monotonically_increasing_id())
-    )
+def assign_row_keys(payments: DataFrame, prefix: str) -> DataFrame:
+    """Add a unique `row_key` without a shuffle. It is fixed once the rows are written."""
+    return payments.withColumn("row_key", F.concat(F.lit(prefix), F.monotonically_increasing_id()))

@@ -1,5 +1,6 @@
 """One run of the service: load new payments, then report and post those that no ledger has."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,7 +26,7 @@ from tallyline.service.staging import loaded_rows, pending_rows, read_staging
 from tallyline.settings import Settings
 from tallyline.sources.pages import split_pages
 from tallyline.sources.provider import PageSource, time_slices
-from tallyline.sources.store import Run, Snapshot, Store
+from tallyline.sources.store import Run, Snapshot, Store, Table
 from tallyline.sources.tables import Books
 
 LOOKBACK = timedelta(days=1)
@@ -55,7 +56,10 @@ def same_record() -> Column:
 
 @dataclass(frozen=True)
 class Cycle:
-    """The steps of a run. Whatever they write becomes visible together, when the run commits."""
+    """The steps of a run. Whatever they write becomes visible together, when the run commits.
+
+    They can be combined freely, except that `examine` comes once and after all staging.
+    """
 
     run: Run
     books: Books
@@ -85,8 +89,8 @@ class Cycle:
         """Parse raw pages once, quarantine the unreadable ones and return the records."""
         readable = F.when(F.isnull("reason"), layout.DELIVERIES.name)
         parts = split_pages(pages.select("poll_id", "page_offset", "fetched_at", "body"))
-        self.run.route(parts, readable.otherwise(layout.BAD_PAGES.name))
-        return self.run.added(layout.DELIVERIES).drop("batch_id")
+        written = self.run.route(parts, readable.otherwise(layout.BAD_PAGES.name))
+        return written(layout.DELIVERIES).drop("batch_id")
 
     def load(self, deliveries: DataFrame, skip: Callable[[], Column] | None = None) -> None:
         """Stage, hold or reject the deliveries in one pass, and alert on those held.
@@ -99,15 +103,14 @@ class Cycle:
         tally = Observation()
         counts = (F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in _VERDICTS)
         kept = F.col("verdict").isin([table.name for table in _KEPT])
-        append_staged(self.run, ruled.observe(tally, *counts).where(kept), self.now)
+        written = append_staged(self.run, ruled.observe(tally, *counts).where(kept), self.now)
 
         verdicts, n_records = tally.get, deliveries.count()
         if sum(verdicts.values()) != n_records:
             raise UnbalancedLoad(f"{n_records} records came in, but the verdicts are {verdicts}")
-        self.run.notes["loaded"] = verdicts
+        self.run.notes.setdefault("loaded", Counter()).update(verdicts)
         if verdicts.get(ingest.HELD):
-            held = self.run.added(layout.HELD)
-            write_alerts(self.run, held, self.books.recipients, self.settings.mail)
+            write_alerts(self.run, written(layout.HELD), self.books.recipients, self.settings.mail)
 
     def release_held(self) -> None:
         """Stage the transfers that earlier runs held and whose account has been opened since."""
@@ -123,6 +126,7 @@ class Cycle:
         """
         if not (report or force):
             return
+        _require_unexamined(self.run)
         earlier = pending_rows(self.run.before, self.books.staged)
         pending = self._for_review(stack(earlier, self.run.added(layout.STAGED)))
         missing = ~F.col("recorded")
@@ -139,7 +143,7 @@ class Cycle:
             )
         )
         examined = self.run.append(layout.EXAMINED, marks)
-        found = self.run.notes["examined"] = tally.get
+        found = self.run.notes[layout.EXAMINED.name] = tally.get
 
         if report and found.get("in_report"):
             lines = newest_first(examined.where(in_report), "row_key")
@@ -160,10 +164,9 @@ class Cycle:
 
     def post_requests(self, requests: DataFrame) -> None:
         """Answer the staff requests that have no answer yet. Only the main ledger guards them."""
-        before = self.run.before
-        fresh = requests.join(before.read(layout.ANSWERED_REQUESTS), "request_id", "anti")
+        fresh = requests.join(self.run.read(layout.ANSWERED_REQUESTS), "request_id", "anti")
         accounts = accounts_near(requests, self.books.accounts)
-        guard = ids_near(requests, self.books.ledger, before.read(layout.POSTINGS))
+        guard = ids_near(requests, self.books.ledger, self.run.read(layout.POSTINGS))
         answers = self.run.append(layout.ANSWERED_REQUESTS, decide_requests(fresh, accounts, guard))
         dated = answers.withColumnRenamed("paid_at", "created_at")
         write_postings(self.run, dated, REQUESTED, "request_id")
@@ -200,13 +203,14 @@ class Cycle:
 
     def _ledgers(self) -> tuple[DataFrame, ...]:
         # Accounting may not have booked the earlier postings yet.
-        return self.books.ledger, self.books.clinic_ledger, self.run.before.read(layout.POSTINGS)
+        return self.books.ledger, self.books.clinic_ledger, self.run.read(layout.POSTINGS)
 
 
-def append_staged(run: Run, ruled: DataFrame, now: datetime) -> None:
+def append_staged(run: Run, ruled: DataFrame, now: datetime) -> Callable[[Table], DataFrame]:
     """Write each ruled payment to the table that its verdict names, with a key and load time."""
-    rows = ruled.select(*layout.REJECTED.names, "verdict")
-    run.route(ingest.assign_row_keys(ingest.stamp_batch(rows, run.batch_id, now)), F.col("verdict"))
+    _require_unexamined(run)
+    stamped = ingest.stamp_batch(ruled.select(*layout.REJECTED.names, "verdict"), run.batch_id, now)
+    return run.route(ingest.assign_row_keys(stamped, run.key_prefix()), F.col("verdict"))
 
 
 @contextmanager
@@ -257,3 +261,9 @@ def read_outcomes(snapshot: Snapshot, after: int | None = None) -> DataFrame:
     return stack(recorded.withColumn("outcome", F.lit(RECORDED)), decided).select(
         "row_key", *LISTED_COLUMNS, in_report.alias("in_report"), "outcome", "batch_id"
     )
+
+
+def _require_unexamined(run: Run) -> None:
+    # Later runs take it that an examining run has marked each row of its own batch exactly once.
+    if layout.EXAMINED.name in run.notes:
+        raise RuntimeError(f"batch {run.batch_id} has been examined already")

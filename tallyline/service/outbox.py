@@ -24,6 +24,6 @@ def write_report_mail(run: Run, report: DataFrame, recipients: DataFrame, mail:
 
 
 def write_outbox(run: Run, kind: str, messages: DataFrame, blank: tuple[str, ...] = ()) -> None:
-    """Store numbered messages under keys that no other kind or batch uses."""
-    message_key = F.concat(F.lit(f"{kind}-{run.batch_id}-"), "message_no")
+    """Store numbered messages under unique keys."""
+    message_key = F.concat(F.lit(f"{kind}-{run.key_prefix()}"), "message_no")
     run.append(OUTBOX, messages.withColumn("message_key", message_key), blank)

@@ -53,7 +53,7 @@ def pending_rows(snapshot: Snapshot, outside: DataFrame | None = None) -> DataFr
 
     A run that examines anything examines everything, so the store's older batches are not read.
     """
-    last_examined = snapshot.last_batch(noting="examined")
+    last_examined = snapshot.last_batch(noting=EXAMINED.name)
     stored = filter_pending(snapshot.read(STAGED, after=last_examined))
     if outside is None:
         return stored
@@ -97,7 +97,7 @@ def backfill(
     with store.run() as run:
         missed = missed_payments(deliveries, run.before.read(STAGED), accounts, settings.rules)
         stamped = stamp_batch(missed, run.batch_id, settings.feed.wall_time(now))
-        rows = run.keep(assign_row_keys(stamped))
+        rows = run.keep(assign_row_keys(stamped, run.key_prefix()))
         run.append(STAGED, rows, blank=["row_id", "reported"])
         return run.append(BACKFILLED, rows, blank=["row_id"])
 

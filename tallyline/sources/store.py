@@ -13,11 +13,12 @@ A store has one writer at a time.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property
+from itertools import count
 from typing import Any
 from uuid import uuid4
 
@@ -199,18 +200,29 @@ class Run:
         self.name = name
         self.before = before
         self.notes: dict[str, Any] = {}
+        self._steps = count(1)
 
-    def append(self, table: Table, rows: DataFrame, blank: Sequence[str] = ()) -> DataFrame:
-        """Add rows to a table, leaving the `blank` columns null; returns all this run has added."""
-        self._write(table, rows, "run", {"batch_id": self.batch_id} | dict.fromkeys(blank, "NULL"))
-        return self.store.scan(table, [f"run={self.name}"])
+    def read(self, table: Table) -> DataFrame:
+        """The earlier rows of a table without a key, and those that this run has added so far."""
+        return self.before.read(table).unionByName(self.added(table))
+
+    def added(self, table: Table) -> DataFrame:
+        """The rows that this run has added to a table so far."""
+        return self._rows_in(table, f"run={self.name}")
 
-    def route(self, rows: DataFrame, table_name: Column) -> None:
-        """Add each row to the table that `table_name` gives it, in a single pass."""
-        batch_id = F.lit(self.batch_id).cast("long")
-        rows.withColumns(
-            {"batch_id": batch_id, "table": table_name, "run": F.lit(self.name)}
-        ).write.parquet(self.store.root, mode="append", partitionBy=["table", "run"])
+    def append(self, table: Table, rows: DataFrame, blank: Sequence[str] = ()) -> DataFrame:
+        """Add rows to a table, leaving the `blank` columns null, and read just those back."""
+        folder = f"run={self.name}/step={next(self._steps)}"
+        self._write(table, rows, folder, {"batch_id": self.batch_id} | dict.fromkeys(blank, "NULL"))
+        return self.store.scan(table, [folder])
+
+    def route(self, rows: DataFrame, table_name: Column) -> Callable[[Table], DataFrame]:
+        """Add each row to the table that it names, in one pass. The result reads them back."""
+        step = next(self._steps)
+        place = {"table": table_name, "run": F.lit(self.name), "step": F.lit(step)}
+        placed = rows.withColumns({"batch_id": F.lit(self.batch_id).cast("long"), **place})
+        placed.write.parquet(self.store.root, mode="append", partitionBy=list(place))
+        return lambda table: self._rows_in(table, f"run={self.name}/step={step}")
 
     def upsert(self, table: Table, rows: DataFrame, delete: Column | bool = False) -> DataFrame:
         """Insert or update one row per key, or remove the key where `delete` holds."""
@@ -219,7 +231,7 @@ class Run:
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Put `rows` in place of all earlier rows. They keep their `batch_id` if they have one."""
         batch_id = "batch_id" if "batch_id" in rows.columns else self.batch_id
-        self._write(table, rows, "base", {"batch_id": batch_id, "deleted": "false"})
+        self._write(table, rows, f"base={self.name}", {"batch_id": batch_id, "deleted": "false"})
 
     def compact(self, table: Table) -> None:
         """Rewrite a keyed table without its outdated rows, or pack another one's small folders."""
@@ -227,25 +239,26 @@ class Run:
         if small and table.key:
             self.replace(table, self.before.read(table))
         elif small:
-            self._write(table, self.store.scan(table, small), "packed", {})
-
-    def added(self, table: Table) -> DataFrame:
-        """The rows that this run has added to a table so far."""
-        folder = f"run={self.name}"
-        written = self.store.files.names(f"table={table.name}/{folder}")
-        return self.store.scan(table, [folder] if written else [])
+            self._write(table, self.store.scan(table, small), f"packed={self.name}", {})
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute rows once for use until the run ends."""
         return materialize(rows, self.store.spark)
 
-    def _write(self, table: Table, rows: DataFrame, kind: str, fixed: dict[str, Any]) -> None:
+    def key_prefix(self) -> str:
+        """A text that no other call, in this or any other batch, returns."""
+        return f"{self.batch_id}-{next(self._steps)}-"
+
+    def _rows_in(self, table: Table, folder: str) -> DataFrame:
+        written = self.store.files.names(f"table={table.name}/{folder}")
+        return self.store.scan(table, [folder] if written else [])
+
+    def _write(self, table: Table, rows: DataFrame, folder: str, fixed: dict[str, Any]) -> None:
         typed = (
             f"CAST({fixed.get(c.name, c.name)} AS {c.dataType.simpleString()}) AS {c.name}"
             for c in table.schema
         )
-        folder = f"{self.store.root}/table={table.name}/{kind}={self.name}"
-        rows.selectExpr(*typed).write.parquet(folder, mode="append")
+        rows.selectExpr(*typed).write.parquet(f"{self.store.root}/table={table.name}/{folder}")
 
 
 def _batch_of(run_name: str) -> int:

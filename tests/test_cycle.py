@@ -211,6 +211,24 @@ def test_requests_are_answered_once_and_only_the_main_ledger_guards(spark, store
     assert bag(store.read(layout.POSTINGS), "payment_id") == {"clinic": 1, None: 1}
 
 
+def test_steps_of_one_cycle_know_of_each_other(spark, store):
+    known = books(spark, staged=[staged_row(1, "a", processed=True, reported=True)])
+    requests = frame(spark, "force_requests", [(1, "a", CUSTOMER), (2, None, CUSTOMER)])
+    with open_cycle(store, known) as cycle:
+        for name in "ab":
+            held = delivery(f"held {name}", STRANGER, operation_type="money_transfer")
+            cycle.load(frame(spark, "payments", [delivery(name), held]))
+        cycle.examine(report=False, force=True)
+        cycle.retry_refused()
+        cycle.post_requests(requests)
+        cycle.post_requests(requests)
+        with pytest.raises(RuntimeError, match="examined already"):
+            cycle.release_held()
+    assert len(bag(store.read(layout.STAGED), "row_key")) == 2
+    assert list(bag(store.read(layout.OUTBOX), "message_key").values()) == [1, 1]
+    assert bag(store.read(layout.POSTINGS), "payment_id") == {"a": 1, "b": 1, None: 1}
+
+
 def test_load_that_loses_rows_is_not_committed(spark, store, monkeypatch):
     route = ingest.route_transfers
     monkeypatch.setattr(ingest, "route_transfers", lambda *given: route(*given).where("NOT held"))
