@@ -7,16 +7,17 @@ The estimates are smoothed, so that a short history proves little.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.payment import channel, holder_tax_id
+from tallyline.functions.columns import first_that_holds
+from tallyline.functions.payment import CHANNELS, channel, holder_tax_id
 from tallyline.functions.text import is_filled, key
 from tallyline.operators.matching import flag_known_accounts
 from tallyline.operators.report import LISTED_COLUMNS, filter_pending
-from tallyline.plans.lookups import lookup
+from tallyline.plans.lookups import lookup, same
 from tallyline.plans.ordering import number_rows
 from tallyline.plans.scratch import materialize
 
-HABITS = ("hour", "channel", "holder")
-ASPECTS = ("amount", *HABITS)
+_HOURS_PER_PART = 6
+_HABITS = {"hour": range(24 // _HOURS_PER_PART), "channel": CHANNELS}
 
 # Everybody's amounts weigh as much as this many payments of the payer's own.
 _PRIOR_ROWS = 3
@@ -33,46 +34,61 @@ def score_anomalies(staged: DataFrame, accounts: DataFrame) -> DataFrame:
         "processed",
         F.when(is_filled("tax_id"), key("tax_id")).alias("payer"),
         F.when(F.col("amount") > 0, F.log("amount")).alias("size"),
-        F.floor(F.hour("created_at") / 6).alias("hour"),
+        F.floor(F.hour("created_at") / _HOURS_PER_PART).alias("hour"),
         channel(),
         holder_tax_id().alias("holder"),
     )
-    history = materialize(
-        rows.where(F.col("processed") & F.isnotnull("payer"))
-        .groupBy("payer", *HABITS)
-        .agg(
-            F.count("*").alias("n"),
-            F.count("size").alias("n_sized"),
-            F.sum("size").alias("sizes"),
-            F.sum(F.pow("size", 2)).alias("squares"),
-        )
+    holders, payers = _histories(rows.where(F.col("processed") & F.isnotnull("payer")))
+    pending = lookup(filter_pending(rows), holders, **same("payer", "holder"))
+    compared = lookup(flag_known_accounts(pending, accounts), payers, payer="payer").fillna(
+        0, ["n_for_holder", *payers.columns[1:]]
     )
-    pending = _with_amount_surprise(filter_pending(rows), history)
-    for habit in HABITS:
-        pending = _with_habit_surprise(pending, history, habit)
-
+    aspects = {
+        "amount": _amount_surprise(payers),
+        **{habit: _habit_surprise(habit) for habit in _HABITS},
+        "holder": _rarity("holder", F.col("n_for_holder"), F.col("n_for_usual_holder")),
+    }
     # Four decimals, so that the ranking does not depend on the order in which floats were added.
-    surprises = {aspect: F.round(f"{aspect}_surprise", 4) for aspect in ASPECTS}
-    strongest = F.greatest(*surprises.values())
-    reasons = (F.when(value == strongest, aspect) for aspect, value in surprises.items())
-    scored = flag_known_accounts(pending, accounts).select(
+    surprised = compared.select(
         *LISTED_COLUMNS,
         "has_account",
         "n_history",
-        *(value.alias(f"{aspect}_surprise") for aspect, value in surprises.items()),
-        F.round(sum(surprises.values()), 4).alias("score"),
-        F.when(strongest > 0, F.coalesce(*reasons)).alias("main_reason"),
+        *(F.round(nats, 4).alias(f"{aspect}_surprise") for aspect, nats in aspects.items()),
     )
+    surprises = {aspect: F.col(f"{aspect}_surprise") for aspect in aspects}
+    strongest = F.nullif(F.greatest(*surprises.values()), F.lit(0.0))
+    reason = first_that_holds({aspect: nats == strongest for aspect, nats in surprises.items()})
+    score = F.round(sum(surprises.values()), 4)
+    scored = surprised.withColumns({"score": score, "main_reason": reason})
     return number_rows(scored, [F.desc("score"), "row_id"], "review_rank")
 
 
-def _with_amount_surprise(pending: DataFrame, history: DataFrame) -> DataFrame:
-    n, sizes, squares = F.col("n_sized"), F.col("sizes"), F.col("squares")
-    sums = ("n_sized", "sizes", "squares")
-    payers = history.groupBy("payer").agg(
-        F.sum("n").alias("n_history"), *(F.sum(name).alias(name) for name in sums)
+def _histories(examined: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """How often each payer paid for each holder, and one row of counts and sums per payer."""
+    tallies = {
+        "n_history": F.count("*"),
+        "n_sized": F.count("size"),
+        "sizes": F.sum("size"),
+        "squares": F.sum(F.pow("size", 2)),
+        **{
+            f"n_{habit}_{value}": F.count_if(F.col(habit) == value)
+            for habit, values in _HABITS.items()
+            for value in values
+        },
+    }
+    pairs = materialize(
+        examined.groupBy("payer", "holder").agg(*(t.alias(name) for name, t in tallies.items()))
+    )
+    payers = pairs.groupBy("payer").agg(
+        *(F.sum(name).alias(name) for name in tallies),
+        F.max(F.when(F.isnotnull("holder"), F.col("n_history"))).alias("n_for_usual_holder"),
     )
-    common_mean, common_square = history.agg(
+    return pairs.select("payer", "holder", F.col("n_history").alias("n_for_holder")), payers
+
+
+def _amount_surprise(payers: DataFrame) -> Column:
+    n, sizes, squares = F.col("n_sized"), F.col("sizes"), F.col("squares")
+    common_mean, common_square = payers.agg(
         F.coalesce(F.try_divide(F.sum(sizes), F.sum(n)), F.lit(0.0)),
         F.coalesce(F.try_divide(F.sum(squares), F.sum(n)), F.lit(1.0)),
     ).first()
@@ -84,19 +100,15 @@ def _with_amount_surprise(pending: DataFrame, history: DataFrame) -> DataFrame:
     variance = blended(squares, common_square) - mean**2
     distance = (F.col("size") - mean) ** 2 / F.greatest(variance, F.lit(_LEAST_VARIANCE))
     surprise = (_TAIL_WEIGHT + 1) / 2 * F.log1p(distance / _TAIL_WEIGHT)
-    return (
-        lookup(pending, payers, payer="payer")
-        .fillna(0, ["n_history", *sums])
-        .withColumn("amount_surprise", F.coalesce(surprise, F.lit(_UNUSABLE_AMOUNT)))
-        .drop(*sums)
-    )
+    return F.coalesce(surprise, F.lit(_UNUSABLE_AMOUNT))
+
+
+def _habit_surprise(habit: str) -> Column:
+    counts = {value: F.col(f"n_{habit}_{value}") for value in _HABITS[habit]}
+    own = F.coalesce(*(F.when(F.col(habit) == value, n) for value, n in counts.items()))
+    return _rarity(habit, own, F.greatest(*counts.values()))
 
 
-def _with_habit_surprise(pending: DataFrame, history: DataFrame, habit: str) -> DataFrame:
-    """Add the log of how much rarer the row's value is for its payer than their commonest one."""
-    seen = history.dropna(subset=habit).groupBy("payer", habit).agg(F.sum("n").alias("n_same"))
-    usual = seen.groupBy("payer").agg(F.max("n_same").alias("n_usual"))
-    counted = lookup(lookup(pending, seen, payer="payer", **{habit: habit}), usual, payer="payer")
-    rarity = F.log((F.col("n_usual") + 1) / (F.coalesce("n_same", F.lit(0)) + 1))
-    surprise = F.coalesce(F.when(F.isnotnull(habit), rarity), F.lit(0.0))
-    return counted.withColumn(f"{habit}_surprise", surprise).drop("n_same", "n_usual")
+def _rarity(aspect: str, n_same: Column, n_commonest: Column) -> Column:
+    """The log of how much rarer the row's value is for its payer than their commonest one."""
+    return F.when(F.isnotnull(aspect), F.log((n_commonest + 1) / (n_same + 1))).otherwise(0.0)

@@ -66,6 +66,6 @@ def upsert_payment_states(store: Store, deliveries: DataFrame) -> None:
     with store.run() as run:
         states = [observed_states(deliveries)]
         if run.before.has(PAYMENT_STATES):
-            stored = narrowing(states[0], "payment_id")(run.before.read(PAYMENT_STATES))
+            stored = run.before.read(PAYMENT_STATES, narrow=narrowing(states[0], "payment_id"))
             states.append(only_present(stored, states[0], payment_id="payment_id"))
         run.upsert(PAYMENT_STATES, merge_states(*states))

@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import count
 from typing import Any
 from uuid import uuid4
@@ -144,6 +144,7 @@ class Snapshot:
     def __init__(self, store: Store, commits: list[str]):
         self._store = store
         self._runs = {_batch_of(name): name for name in commits}
+        self._names_in = cache(store.files.names)
 
     def last_batch(self, noting: str | None = None) -> int | None:
         """The newest batch, or the newest whose record has a certain note."""
@@ -164,10 +165,18 @@ class Snapshot:
         """What the newest run that noted something under `name` noted; None if none did."""
         return next((record[name] for record in self.records() if name in record), None)
 
-    def read(self, table: Table, after: int | None = None) -> DataFrame:
-        """The rows of a table, or only those written after a batch."""
+    def read(
+        self,
+        table: Table,
+        after: int | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The rows of a table, or only those written after a batch.
+
+        `narrow` filters on key columns before the versions of a row are shuffled to be merged.
+        """
         folders = self.folders(table.name, after)
-        rows = self._store.scan(table, folders)
+        rows = narrow(self._store.scan(table, folders))
         if after is not None:
             rows = rows.where(F.col("batch_id") > after)
         if not table.key:
@@ -179,7 +188,7 @@ class Snapshot:
 
     def folders(self, table_name: str, after: int | None = None) -> list[str]:
         """The folders that hold a table's rows, or those that may hold rows after a batch."""
-        written = set(self._store.files.names(f"table={table_name}")) if self._runs else set()
+        written = set(self._names_in(f"table={table_name}")) if self._runs else set()
         folders: list[str] = []
         for name in (name for batch, name in self._runs.items() if after is None or batch > after):
             if f"base={name}" in written:

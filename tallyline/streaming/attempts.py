@@ -2,7 +2,11 @@
 
 Time is cut into slots as long as the gap that ends a session. All rows of a slot then belong to one
 session, and a session fills consecutive slots. So sessions are found on one row per payer and
-slot, which the calendar bounds even for an agency, and a batch redoes only those that it touches.
+slot, which the calendar bounds.
+
+An agency may never pause, and its one session must not be counted afresh in every batch. When
+sessions grow or fuse, the largest therefore `stays` as it was counted, and only the payments that
+move into it are checked against what it holds.
 """
 
 from datetime import timedelta
@@ -12,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.functions.clock import slot
-from tallyline.functions.columns import holds
+from tallyline.functions.columns import holds, total
 from tallyline.functions.text import is_filled, keyed
 from tallyline.operators.ingest import flatten_payments
 from tallyline.plans.lookups import lookup, only_present, same, stack
@@ -36,73 +40,90 @@ SESSIONS = Table(
 )
 
 _PAYER_SLOT = ("tax_id", "slot")
+_COUNTS = ("n_attempts", "n_approved", "n_rejected")
 
 
 def payment_attempts(
     deliveries: DataFrame, store: Store, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep `SESSIONS` current."""
-
-    def handle(run: Run, batch: DataFrame) -> None:
-        fresh = run.append(ATTEMPTS, batch)
-        if not run.before.has(SESSIONS):
-            run.upsert(SESSIONS, sessions(fresh))
-            return
-        reopened = run.keep(_slots_of(_touched(recall(run, SESSIONS, fresh, "tax_id"), fresh)))
-        earlier = recall(run, ATTEMPTS, reopened, *_PAYER_SLOT)
-        rebuilt = sessions(stack(fresh, lookup(earlier, reopened, "semi", **same(*_PAYER_SLOT))))
-        old_keys = reopened.where(F.col("slot") == _slot("first_at")).select(*SESSIONS.key)
-        changes = rebuilt.join(old_keys, list(SESSIONS.key), "full")
-        run.upsert(SESSIONS, changes, delete=F.isnull("last_at"))
-
     attempts = (
         flatten_payments(deliveries)
         .where(F.isnotnull("payment_id") & is_filled("tax_id") & F.isnotnull("created_at"))
         .select(keyed("tax_id"), "created_at", keyed("payment_id"), "status")
-        .withColumn("slot", _slot("created_at"))
+        .withColumn("slot", slot("created_at", SESSION_GAP))
     )
-    return commit_batches(attempts, store, handle, every, compact=(ATTEMPTS, SESSIONS))
+    return commit_batches(attempts, store, _update_sessions, every, compact=(ATTEMPTS, SESSIONS))
+
+
+def _update_sessions(run: Run, batch: DataFrame) -> None:
+    fresh = run.append(ATTEMPTS, batch)
+    pieces = run.keep(_joined_up(_touched(recall(run, SESSIONS, fresh, "tax_id"), fresh), fresh))
+    stored, stays = pieces.where(F.isnotnull("n_attempts")), F.col("stays")
+
+    absorbed = _slots_of(stored.where(~stays))
+    in_absorbed = recall(run, ATTEMPTS, absorbed, *_PAYER_SLOT)
+    moved = stack(fresh, run.keep(lookup(in_absorbed, absorbed, "semi", **same(*_PAYER_SLOT))))
+    gains = _gains(pieces, moved, recall(run, ATTEMPTS, moved, "tax_id", "payment_id"))
+
+    kept = (F.when(stays, F.col(name)).alias(name) for name in _COUNTS)
+    extents = pieces.select(*SESSIONS.key, F.col("ends").alias("last_at"), *kept)
+    former_keys = stored.select("tax_id", F.col("begins").alias("first_at"))
+    sessions = (
+        stack(extents, gains, former_keys)
+        .groupBy(*SESSIONS.key)
+        .agg(F.max("last_at").alias("last_at"), *(total(name).alias(name) for name in _COUNTS))
+    )
+    run.upsert(SESSIONS, sessions, delete=F.isnull("last_at"))
+
+
+def _touched(sessions: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The stored sessions that have a slot at or next to that of a fresh attempt."""
+    own = F.col("slot")
+    around = fresh.select("tax_id", F.explode(F.sequence(own - 1, own + 1)).alias("slot"))
+    spans = sessions.withColumnsRenamed({"first_at": "begins", "last_at": "ends"})
+    return only_present(_slots_of(spans), around, **same(*_PAYER_SLOT)).drop("slot").distinct()
 
 
-def sessions(attempts: DataFrame) -> DataFrame:
-    """The sessions of rows shaped like `ATTEMPTS`, with their numbers of distinct payments."""
-    slots = attempts.groupBy(*_PAYER_SLOT).agg(
+def _joined_up(touched: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The touched sessions and fresh slots, each with the `first_at` of its session from now on."""
+    slots = fresh.groupBy(*_PAYER_SLOT).agg(
         F.min("created_at").alias("begins"), F.max("created_at").alias("ends")
     )
-    timeline = Window.partitionBy("tax_id").orderBy("slot")
-    continues = holds(F.col("begins") < F.lag("ends").over(timeline) + F.lit(SESSION_GAP))
-    starts = slots.withColumn("start", F.when(~continues, F.col("begins"))).select(
-        *_PAYER_SLOT, F.max("start").over(timeline).alias("first_at")
-    )
-    status = F.col("status")
-    payments = (
-        lookup(attempts, starts, **same(*_PAYER_SLOT))
-        .groupBy(*SESSIONS.key, "payment_id")
-        .agg(
-            F.max("created_at").alias("last_at"),
-            F.bool_or(status == APPROVED).alias("approved"),
-            F.bool_or(status == DECLINED).alias("rejected"),
-        )
-    )
-    return payments.groupBy(*SESSIONS.key).agg(
-        F.max("last_at").alias("last_at"),
-        F.count("*").alias("n_attempts"),
-        F.count_if("approved").alias("n_approved"),
-        F.count_if("rejected").alias("n_rejected"),
+    timeline = Window.partitionBy("tax_id").orderBy("begins")
+    reached = F.max("ends").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    continues = holds(F.col("begins") < reached + F.lit(SESSION_GAP))
+    by_size = Window.partitionBy(*SESSIONS.key).orderBy(F.desc_nulls_last("n_attempts"), "begins")
+    return (
+        stack(touched, slots.drop("slot"))
+        .withColumn("first_at", F.when(~continues, F.col("begins")))
+        .withColumn("first_at", F.max("first_at").over(timeline))
+        .withColumn("stays", F.row_number().over(by_size) == 1)
     )
 
 
-def _touched(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The stored sessions that have a slot at or next to that of a fresh attempt."""
-    own = F.col("slot")
-    around = fresh.select("tax_id", F.explode(F.sequence(own - 1, own + 1)).alias("slot"))
-    hit = only_present(_slots_of(stored), around, **same(*_PAYER_SLOT))
-    return hit.select("tax_id", "first_at", "last_at").distinct()
+def _gains(pieces: DataFrame, moved: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per session and payment, the counts to which it newly adds one."""
+    homes = (
+        _slots_of(pieces)
+        .groupBy(*_PAYER_SLOT)
+        .agg(F.min("first_at").alias("first_at"), F.bool_or("stays").alias("stays"))
+    )
+    moves, status = F.isnotnull("moves"), F.col("status")
 
+    def gained(counts: Column) -> Column:
+        counted_before = holds(F.bool_or(counts & ~moves & F.col("stays")))
+        return (F.bool_or(counts & moves) & ~counted_before).cast("long")
 
-def _slots_of(stored: DataFrame) -> DataFrame:
-    return stored.withColumn("slot", F.explode(F.sequence(_slot("first_at"), _slot("last_at"))))
+    conditions = (F.lit(True), status == APPROVED, status == DECLINED)
+    attempts = stack(moved.withColumn("moves", F.lit(True)), earlier)
+    return (
+        lookup(attempts, homes, "inner", **same(*_PAYER_SLOT))
+        .groupBy(*SESSIONS.key, "payment_id")
+        .agg(*(gained(counts).alias(name) for name, counts in zip(_COUNTS, conditions)))
+    )
 
 
-def _slot(time: str) -> Column:
-    return slot(time, SESSION_GAP)
+def _slots_of(spans: DataFrame) -> DataFrame:
+    slots = F.sequence(slot("begins", SESSION_GAP), slot("ends", SESSION_GAP))
+    return spans.withColumn("slot", F.explode(slots))

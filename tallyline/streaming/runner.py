@@ -50,7 +50,7 @@ def commit_batches(
 
 def recall(run: Run, table: Table, batch: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """The earlier rows of a table, narrowed at the scan to at least those with a batch's keys."""
-    return narrowing(batch, *keys)(run.before.read(table))
+    return run.before.read(table, narrow=narrowing(batch, *keys))
 
 
 def accumulate(

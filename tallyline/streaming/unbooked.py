@@ -15,10 +15,9 @@ from tallyline.sources.store import Run, Store, Table
 from tallyline.streaming.runner import accumulate, commit_batches, recall
 
 BOOKING_DEADLINE = timedelta(hours=24)
+_WEEK = timedelta(weeks=1)
 
-BOOKINGS = Table(
-    "bookings", "payment string, slot bigint, earliest timestamp_ntz, latest timestamp_ntz"
-)
+BOOKINGS = Table("bookings", "payment string, earliest timestamp_ntz, latest timestamp_ntz")
 UNBOOKED = Table(
     "unbooked",
     """
@@ -40,34 +39,32 @@ def track_deadlines(
 ) -> StreamingQuery:
     """Keep `UNBOOKED` current: the staged rows with no entry within the deadline either way.
 
-    Entries are reduced to the earliest and latest of each id and day-long slot. Those two settle
-    every row of that slot and its neighbours, so a much repeated id is never joined to itself.
+    Entries are reduced to the earliest and latest of each id and day, which between them cover
+    all that the others cover. A row meets only those of its own week, so a much repeated id is
+    never joined to itself.
     """
     deadline = F.lit(BOOKING_DEADLINE)
 
-    def matched(rows: DataFrame, bookings: DataFrame, how: str) -> DataFrame:
-        covered = bookings.select(
-            "payment",
-            (F.col("earliest") - deadline).alias("covered_from"),
-            (F.col("latest") + deadline).alias("covered_to"),
-            F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot"),
+    def per_day(bookings: DataFrame) -> DataFrame:
+        return bookings.groupBy("payment", slot("earliest", BOOKING_DEADLINE).alias("day")).agg(
+            F.min("earliest").alias("earliest"), F.max("latest").alias("latest")
         )
-        in_time = F.expr("created_at BETWEEN covered_from AND covered_to")
-        own_slot = slot("created_at", BOOKING_DEADLINE)
-        return lookup(rows, covered, how, where=in_time, payment="payment", slot=own_slot)
+
+    def matched(rows: DataFrame, bookings: DataFrame, how: str) -> DataFrame:
+        first, last = F.col("earliest") - deadline, F.col("latest") + deadline
+        weeks = F.explode(F.sequence(slot(first, _WEEK), slot(last, _WEEK)))
+        in_time = F.col("created_at").between(first, last)
+        keys = {"payment": "payment", "week": slot("created_at", _WEEK)}
+        return lookup(rows, bookings.withColumn("week", weeks), how, where=in_time, **keys)
 
     def handle(run: Run, batch: DataFrame) -> None:
         arrived = run.keep(batch)
         near = narrowing(arrived, "payment")
-        booked = run.append(
-            BOOKINGS,
-            arrived.where(F.isnotnull("recorded_at"))
-            .groupBy("payment", slot("recorded_at", BOOKING_DEADLINE).alias("slot"))
-            .agg(F.min("recorded_at").alias("earliest"), F.max("recorded_at").alias("latest")),
-        )
-        ever_booked = stack(booked, near(run.before.read(BOOKINGS)))
+        recorded = arrived.selectExpr("payment", "recorded_at AS earliest", "recorded_at AS latest")
+        booked = run.append(BOOKINGS, per_day(recorded.dropna()))
+        ever_booked = per_day(stack(booked, run.before.read(BOOKINGS, narrow=near)))
         opened = matched(arrived.where(F.isnotnull("row_id")), ever_booked, "anti")
-        closed = matched(near(run.before.read(UNBOOKED)), booked, "semi")
+        closed = matched(run.before.read(UNBOOKED, narrow=near), booked, "semi")
         changes = stack(opened, closed.withColumn("closed", F.lit(True)))
         run.upsert(UNBOOKED, changes, delete=F.isnotnull("closed"))
 

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tallyline.jobs import loading, reports
 from tallyline.operators import ingest, matching
 from tallyline.plans import graph, lookups, ordering
+from tallyline.sources.store import Table
 from tallyline.sources.tables import Tables
+from tallyline.streaming.runner import recall
 from tests.builders import bag, frame
 
 
@@ -86,6 +88,18 @@ def test_narrowing_keeps_the_wanted_rows_and_gives_way_to_large_batches(spark, m
     assert lookups.narrowing(batch, "id")(history) is history
 
 
+def test_history_is_narrowed_before_it_is_shuffled(spark, store):
+    states = Table("states", "id bigint", key=("id",))
+    for _ in range(2):
+        with store.run() as run:
+            run.upsert(states, spark.range(100))
+    with store.run() as run:
+        recalled = recall(run, states, spark.range(3), "id")
+    plan = final_plan(recalled)
+    assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
+    assert bag(recalled, "id") == {0: 1, 1: 1, 2: 1}
+
+
 def test_load_shuffles_only_transfers_and_pushes_its_filter_to_the_scan(spark, folders):
     session = session_with(spark, autoBroadcastJoinThreshold=-1, maxMetadataStringLength=1000)
     tables = Tables(session, folders["small"])
