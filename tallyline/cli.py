@@ -97,6 +97,13 @@ def _books(spark: SparkSession, args: argparse.Namespace) -> Books:
     return checked_books(spark, folder_sources(args.data, with_staged=args.staged))
 
 
+def _settings(path: str) -> Settings:
+    try:
+        return Settings.from_file(path)
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -127,7 +134,7 @@ def _parser() -> argparse.ArgumentParser:
             "--staged", action=switch, default=True, help="carry on from the folder's staged table"
         )
         service.add_argument(
-            "--settings", type=Settings.from_file, default=Settings(), help="TOML file of settings"
+            "--settings", type=_settings, default=Settings(), help="TOML file of settings"
         )
     cycle.add_argument("--now", type=datetime.fromisoformat, help="end of the time window")
     cycle.add_argument("--lookback-hours", type=float, default=LOOKBACK / timedelta(hours=1))

@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyline.cli import main
@@ -9,7 +10,9 @@ from tallyline.jobs.catalog import all_jobs
 from tallyline.service import layout
 from tallyline.settings import Limits, Mail, Rules, Settings
 from tallyline.sources.landing import land_pages
-from tests.builders import bag, default_books, delivery, frame, page, write_tables
+from tallyline.sources.locations import SchemaMismatch
+from tallyline.sources.tables import table_path
+from tests.builders import arrow_table, bag, default_books, delivery, frame, page, write_tables
 
 
 @pytest.fixture
@@ -33,6 +36,19 @@ def test_job_writes_its_result(spark, folders, tmp_path):
     assert min(bag(spark.read.parquet(output), "line_no")) == 1
 
 
+def test_job_refuses_a_ledger_that_lacks_its_ids(spark, tmp_path):
+    folder = write_tables(tmp_path)
+    pq.write_table(arrow_table("ledger_id bigint", [(1,)]), table_path(folder, "ledger"))
+    with pytest.raises(SchemaMismatch, match="no column payment_id"):
+        main(["job", "force_post_missing", "--data", folder])
+
+
+def test_unreadable_settings_are_explained(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["cycle", "--settings", str(tmp_path / "absent.toml")])
+    assert "No such file" in capsys.readouterr().err
+
+
 def test_cycle_posts_only_when_forced(service_options, store, capsys):
     main(["cycle", *service_options, "--now", "2024-02-01T00:00:00Z"])
     assert json.loads(capsys.readouterr().out)["examined"]["in_report"] == 2
