@@ -85,6 +85,17 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     return reached
 
 
+def join_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inside a task: each number's smallest connected number, once `a` is linked to `b` too."""
+    root = root.copy()
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _shortcuts(edges: DataFrame, reached: DataFrame) -> DataFrame:
     """The edges that would still bring their far end nearer to a source."""
     onward = F.struct((F.col("hops") + 1).alias("hops"), "source")
@@ -117,11 +128,7 @@ def _components_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Dat
     vertices, ranks = vertices[by_rank], ranks[by_rank]
     a, b = np.split(np.argsort(by_rank)[numbers], 2)
 
-    root = np.arange(len(vertices))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
+    root = join_roots(np.arange(len(vertices)), a, b)
     yield pd.DataFrame({"vertex": vertices, "component": vertices[root], "rank": ranks[root]})
 
 
