@@ -59,7 +59,7 @@ class PieceVocabulary:
         }
         surfaces = {piece: surface for surface, piece in pieces.items()}
         surfaces |= {piece: bytes([byte]) for byte, piece in enumerate(self.byte_piece.tolist())}
-        surfaces[self.unknown] = "�".encode()
+        surfaces[self.unknown] = "\ufffd".encode()
         self.surfaces = pa.array([surfaces.get(piece, b"") for piece in ids], pa.large_binary())
         self.length = np.diff(byte_view(self.surfaces)[1])
 

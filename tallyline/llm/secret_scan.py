@@ -123,7 +123,7 @@ def redact_secrets(
     # At four bytes a character, a cut costs nothing however far into the text it lies.
     def cut(wide: Column, gap: Column) -> Column:
         part = F.substring(wide, 4 * gap["begin"] + 1, 4 * (gap["end"] - gap["begin"]))
-        return F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), part), "UTF-32")
+        return F.decode(F.concat(F.lit("\ufeff".encode("utf-32-be")), part), "UTF-32")
 
     wide_text = F.encode(F.make_valid_utf8(text), "UTF-32")
     parts = let(wide_text, lambda wide: F.transform(gaps, lambda gap: cut(wide, gap)))

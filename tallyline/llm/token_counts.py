@@ -28,7 +28,7 @@ from tallyline.llm.buffers import (
 
 _CALL_BYTES = 32 << 10
 # White space beyond ASCII, with the characters that some regex engines add to it.
-_WIDE_SPACES = [c for c in map(chr, range(0x80, 0x3001)) if c.isspace()] + ["᠎", "﻿"]
+_WIDE_SPACES = [c for c in map(chr, range(0x80, 0x3001)) if c.isspace()] + ["\u180e", "\ufeff"]
 
 Lengths = Callable[[list[str]], list[int]]
 
