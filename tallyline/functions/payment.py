@@ -10,7 +10,8 @@ CHANNELS = ("link", "telesales", "transfer", "checkout")
 TAX_ID_LENGTH = 11
 
 # The provider's formats for an amount and a time, and the metadata key of the account holder.
-_AMOUNT = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})? *\z"
+_DECIMAL = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_EXPONENT = r"[eE][+-]?[0-9]++"
 _TIME = r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?)(?:Z|[+-]\d\d:\d\d)?\z"
 _HOLDER = r'"cuit_rp":\s*"*([0-9]+)'
 _HOLDER_POSITION = len('{"cuit_rp": "') + 1
@@ -19,7 +20,12 @@ _HOLDER_POSITION = len('{"cuit_rp": "') + 1
 def read_amount(text: ColumnOrName) -> Column:
     """Decimal text rounded to cents, halves away from zero; null if unreadable or too large."""
     text = column(text)
-    return F.when(text.rlike(_AMOUNT), text.try_cast("decimal(10,2)"))
+    exact, size = text.try_cast("decimal(10,2)"), F.abs(text.try_cast("double"))
+    # A decimal would be written out in full, so a double first sorts out the extreme exponents.
+    scaled = F.when(size < 1e-3, F.lit(0).cast("decimal(10,2)")).when(size < 1e9, exact)
+    return F.when(text.rlike(rf"{_DECIMAL} *\z"), exact).when(
+        text.rlike(rf"{_DECIMAL}{_EXPONENT} *\z"), scaled
+    )
 
 
 def read_time(text: ColumnOrName) -> Column:

@@ -56,6 +56,11 @@ CASES = [
     ({"transaction_amount": "0"}, "staged", {"amount": 0}),
     ({"transaction_amount": " -0.005 "}, "staged", {"amount": Decimal("-0.01")}),
     ({"transaction_amount": "1.75E4"}, "staged", {"amount": 17500}),
+    ({"transaction_amount": f"5{'0' * 10_000}e-10003"}, "staged", {"amount": Decimal("0.01")}),
+    *(
+        ({"transaction_amount": text}, "staged", {"amount": 0})
+        for text in ("1e-10000", "0e50", " -0.0E99999999999 ", "4.9e-3", "1e-99999999999")
+    ),
     *(
         ({"transaction_amount": text}, "rejected", {"reason": "bad_amount"})
         for text in (None, "99999999.995", "1,5", "４", "NaN", "1e999999999")
