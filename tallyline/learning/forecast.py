@@ -18,7 +18,7 @@ from tallyline.functions.payment import channel
 BASELINE_DAYS = 28
 
 _HALF_LIFE_DAYS = 21
-_LONGEST_SILENCE_DAYS = 90
+_USUAL_PAUSE_DAYS = 7
 # A factor is pulled toward 1 as if this many more payments had come exactly as expected.
 _PRIOR_ROWS = 20
 
@@ -35,23 +35,27 @@ def forecast_month(counts: DataFrame, first_day: date) -> DataFrame:
     """`expected_rows` per channel and day of the month that begins, from earlier counts alone."""
     start, n_rows = F.lit(first_day), F.col("n_rows")
     past = F.col("created_on") < start
+    telling = F.col("telling")
+    month = Window.partitionBy("channel", F.trunc("created_on", "month"))
 
     def factor(days_alike: Column, expected: Column) -> Column:
         alike = Window.partitionBy(days_alike)
-        seen, due = (F.sum(F.when(past, rows).otherwise(0)) for rows in (n_rows, expected))
+        seen, due = (F.sum(F.when(past, telling * n).otherwise(0)) for n in (n_rows, expected))
         return (seen.over(alike) + _PRIOR_ROWS) / (due.over(alike) + _PRIOR_ROWS)
 
-    month = Window.partitionBy("channel", F.trunc("created_on", "month"))
+    def monthly(value: Column) -> Column:
+        return F.sum(telling * value).over(month) / F.sum(telling).over(month)
+
     mean, weekly = F.col("month_mean"), F.col("weekly")
     weight = F.when(past, F.pow(0.5, F.datediff(start, "created_on") / _HALF_LIFE_DAYS))
     own, season = Window.partitionBy("channel"), F.col("season")
     level = F.try_divide(F.sum(weight * n_rows).over(own), F.sum(weight * season).over(own))
     return (
         _calendar(counts.where(past), start)
-        .withColumn("month_mean", F.avg(n_rows).over(month))
+        .withColumn("month_mean", monthly(n_rows))
         .withColumn("weekly", factor(F.weekday("created_on"), mean))
         # A month with five weekends is not a quieter month.
-        .withColumn("month_mean", mean / F.avg(weekly).over(month))
+        .withColumn("month_mean", mean / monthly(weekly))
         .withColumn("weekly", factor(F.weekday("created_on"), mean))
         .withColumn("season", weekly * factor(F.dayofmonth("created_on"), mean * weekly))
         .withColumn("expected_rows", F.coalesce(level, F.lit(0.0)) * season)
@@ -80,20 +84,21 @@ def forecast_errors(forecast: DataFrame, counts: DataFrame, first_day: date) ->
 def _calendar(history: DataFrame, start: Column) -> DataFrame:
     """Every channel on every day from the first payment to the end of the month; quiet is 0.
 
-    Only the beginning of a very long silence is kept, or one mistyped year would bring in years of
-    zeros.
+    Every day counts in full toward the level. For the factors, a day is less `telling` the longer
+    the silence that it lies in: an outage says nothing about weekdays or due dates.
     """
     channels = history.agg(F.collect_set("channel")).scalar()
     this_day = F.col("created_on")
     next_day = F.coalesce(F.lead(this_day).over(Window.orderBy(this_day)), F.last_day(start) + 1)
-    n_days = F.least(F.datediff(next_day, this_day), F.lit(_LONGEST_SILENCE_DAYS))
+    silent = (F.col("step") > 0) & (this_day < start)
+    telling = F.least(F.when(silent, _USUAL_PAUSE_DAYS / F.col("n_days")), F.lit(1.0))
     return (
         history.select(F.explode(F.array(this_day, start)).alias("created_on"))
         .distinct()
-        .withColumns({"n_days": n_days, "channels": channels})
+        .withColumns({"n_days": F.datediff(next_day, this_day), "channels": channels})
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("n_days") - 1)))
         .withColumn("channel", F.explode("channels"))
-        .select(F.date_add(this_day, "step").alias("created_on"), "channel")
+        .select(F.date_add(this_day, "step").alias("created_on"), "channel", telling.alias("telling"))
         .join(history, ["created_on", "channel"], "left")
         .fillna(0, ["n_rows"])
     )
