@@ -1,5 +1,6 @@
 """The few file operations that Spark has no DataFrame call for, on any Hadoop file system."""
 
+import os
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,10 @@ class Files:
         found = (line.rpartition("/")[2] for line in listing.splitlines())
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def exists(self, name: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._system.exists(self._path(name))
+
     def read_text(self, file: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._path(file))
@@ -35,14 +40,17 @@ class Files:
             stream.close()
 
     def publish_text(self, folder: str, name: str, text: str) -> None:
-        """Create a small file that appears with all its content or not at all."""
+        """Create a small file that appears whole or not at all. A taken name is an error."""
         draft = f"{folder}/_{uuid4().hex}"
         stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, f"{folder}/{name}")
+        try:
+            self._take_name(draft, f"{folder}/{name}")
+        finally:
+            self.remove(draft)
 
     def make_folder(self, folder: str) -> None:
         """Create a folder unless it exists."""
@@ -54,9 +62,17 @@ class Files:
             raise OSError(f"could not move {source} to {target} in {self.root}")
 
     def remove(self, folder: str) -> None:
-        """Delete a folder with its content. Only for folders that the caller has just made."""
+        """Delete a file, or a folder with its content. Only for what the caller has just made."""
         self._system.delete(self._path(folder), True)
 
+    def _take_name(self, draft: str, target: str) -> None:
+        if self._system.getUri().getScheme() == "file":
+            # A local rename would replace the target, where a link refuses to.
+            local = (self._system.pathToFile(self._path(name)).getPath() for name in (draft, target))
+            os.link(*local)
+        elif self.exists(target) or not self._system.rename(self._path(draft), self._path(target)):
+            raise FileExistsError(f"{self.root}/{target}")
+
     def _java(self, class_name: str):
         return getattr(self._jvm, class_name)
 

@@ -1,20 +1,21 @@
 """Parquet tables that change one numbered run at a time.
 
 A run writes each table to a folder of its own, and then one small commit record. Readers list
-only the folders of committed runs, so a run shows whole or not at all. Nothing is overwritten or
-deleted: a retry writes new folders, and its record takes the place of the earlier one.
+only the folders of committed runs, so a run shows whole or not at all. Nothing committed is ever
+changed: a retry writes new folders, and its record takes the place of the earlier one.
 
-    <root>/commits/<run>.json
+    <root>/turns/<n>.json                the record of the n-th commit, which only one run can write
+    <root>/commits/<run>.json            the same record under the run's name
     <root>/table=<name>/run=<run>/       rows that the run added
     <root>/table=<name>/packed=<run>/    the run folders before the run, rewritten as one
     <root>/table=<name>/base=<run>/      rows that stand in for everything before the run
 
-A store has one writer at a time.
+A store has one writer at a time. Of two that overlap, the second to finish is refused.
 """
 
 import json
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cache, cached_property
@@ -107,10 +108,13 @@ class Store:
                 run.compact(table)
         with scratch_scope(self.spark):
             yield run
-        if self._commits() != commits:
-            raise ConcurrentRun(f"batch {batch_id} was not committed to {self.root}")
-        record = {"batch_id": batch_id, "committed_at": datetime.now(UTC).isoformat(), **run.notes}
-        self.files.publish_text("commits", f"{name}.json", json.dumps(record))
+        now = datetime.now(UTC).isoformat()
+        record = json.dumps({"batch_id": batch_id, "run": name, "committed_at": now, **run.notes})
+        try:
+            self.files.publish_text("turns", f"{len(commits)}.json", record)
+        except FileExistsError:
+            raise ConcurrentRun(f"batch {batch_id} was not committed to {self.root}") from None
+        self._list_commit(record)
 
     def leftovers(self) -> list[str]:
         """The folders that no new reader needs; safe to delete while nothing is running."""
@@ -134,9 +138,18 @@ class Store:
         return reader.parquet(*paths, recursiveFileLookup=True)
 
     def _commits(self) -> list[str]:
-        names = (name.removesuffix(".json") for name in self.files.names("commits"))
+        names = [name.removesuffix(".json") for name in self.files.names("commits")]
+        # A run that has taken its turn is committed, even if it stopped before it was listed.
+        if self.files.exists(unlisted := f"turns/{len(names)}.json"):
+            names.append(self._list_commit(self.files.read_text(unlisted)))
         return sorted(names, key=lambda name: tuple(map(int, name.split("_")[:2])))
 
+    def _list_commit(self, record: str) -> str:
+        name = json.loads(record)["run"]
+        with suppress(FileExistsError):
+            self.files.publish_text("commits", f"{name}.json", record)
+        return name
+
 
 class Snapshot:
     """A fixed set of committed runs."""
@@ -233,6 +246,10 @@ class Run:
         placed.write.parquet(self.store.root, mode="append", partitionBy=list(place))
         return lambda table: self._rows_in(table, f"run={self.name}/step={step}")
 
+    def discard(self, table: Table) -> None:
+        """Delete the rows that this very run has added to a table."""
+        self.store.files.remove(f"table={table.name}/run={self.name}")
+
     def upsert(self, table: Table, rows: DataFrame, delete: Column | bool = False) -> DataFrame:
         """Insert or update one row per key, or remove the key where `delete` holds."""
         return self.append(table, rows.withColumn("deleted", F.lit(delete)))

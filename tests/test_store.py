@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline.plans.scratch import materialize, scratch_scope, shared_folder
+from tallyline.sources.files import Files
 from tallyline.sources.store import ConcurrentRun, Store, Table
 from tests.builders import bag, frame
 
@@ -60,6 +61,21 @@ def test_second_writer_is_refused(store, rows):
     assert bag(store.read(NOTES), "name") == {"fast": 1}
 
 
+def test_writer_that_is_overtaken_at_the_last_moment_is_refused(store, rows, monkeypatch):
+    publish = Files.publish_text
+
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        with store.run() as fast:
+            fast.append(NOTES, rows(("fast", 1)))
+        publish(*arguments)
+
+    monkeypatch.setattr(Files, "publish_text", overtaken)
+    with pytest.raises(ConcurrentRun), store.run() as slow:
+        slow.append(NOTES, rows(("slow", 1)))
+    assert bag(store.read(NOTES), "name") == {"fast": 1}
+
+
 def test_upserts_deletes_and_compaction(store, rows):
     with store.run() as run:
         run.upsert(COUNTS, rows(("a", 1), ("b", 1), (None, 1), ("c", 1)))
