@@ -4,223 +4,187 @@ The result is that of sorting all possible pairs by distance, entry and item, an
 whose two sides are still free, but the possible pairs are never listed. Two facts make that work.
 Entries or items at the same instant form a pile that is used up in the order of its ids. And the
 closest free pair always comes from two piles that are neighbours in time.
+
+Every timeline is cut into slices of bounded length. A task pairs what its slice alone decides, and
+carries the rows that depend on a neighbouring slice into the next pass.
 """
 
 import heapq
+import math
 from collections import deque
 from collections.abc import Iterable, Iterator
 from datetime import timedelta
-from itertools import groupby
+from itertools import chain, groupby
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyline.functions.clock import in_micros, whole_millis
-from tallyline.functions.columns import holds
-from tallyline.operators.loose_entries import SAME_PAYMENT, TOLERANCE, on_timeline
-from tallyline.plans.lookups import lookup, same, stack
-from tallyline.plans.ordering import following, max_before, previous, scan, sum_before
+from tallyline.operators.loose_entries import TOLERANCE, on_timeline
+from tallyline.operators.pairing_crowds import PAIR_COLUMNS, pair_crowds
+from tallyline.plans.lookups import lookup, stack
+from tallyline.plans.ordering import following, previous, scan, sum_before
 from tallyline.plans.scratch import materialize
 
-MAX_ROWS_PER_TASK_GROUP = 200_000
+SLICE_ROWS = 100_000
+
+_ORDER = ["at", "is_entry", "id"]
+_NEIGHBOURS = ["item_before", "entry_before", "item_after", "entry_after"]
 
-_PILE = [*SAME_PAYMENT, "at", "is_entry"]
-_PAIR_COLUMNS = ["ledger_id", "row_id", "gap"]
+# The times of the nearest item and the nearest entry beyond one end of a slice, if any.
+Beyond = tuple[int | None, int | None]
 
 
 def pair_closest_first(
     entries: DataFrame,
     items: DataFrame,
     tolerance: timedelta = TOLERANCE,
-    max_group: int = MAX_ROWS_PER_TASK_GROUP,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
-    """`(ledger_id, row_id, gap_ms)` for entries and items of equal payer and amount.
-
-    A payer and amount with up to `max_group` rows is paired inside one task. A larger one is
-    paired across the cluster, pass by pass, until what is left of it is that small.
-    """
-    reach = in_micros(tolerance)
-    free = stack(
+    """`(ledger_id, row_id, gap_ms)` for entries and items of equal payer and amount."""
+    rows = stack(
         on_timeline(entries, "ledger_id", "paid_at").withColumn("is_entry", F.lit(True)),
         on_timeline(items, "row_id", "created_at").withColumn("is_entry", F.lit(False)),
     )
-    small = F.col("size") <= max_group
-    pairs = []
+    lined_up = rows.withColumn("line", F.concat_ws(" ", "amount", "tax_id"))
+    pairs = pair_on_lines(lined_up, in_micros(tolerance), slice_rows)
+    return pairs.select("ledger_id", "row_id", whole_millis("gap").alias("gap_ms"))
+
+
+def pair_on_lines(rows: DataFrame, reach: int, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """`(ledger_id, row_id, gap)` for `(line, at, is_entry, id)` rows, each line on its own.
+
+    Even a chain in which each pair depends on the one before takes only a pass per slice.
+    """
+    free, pairs = rows.select("line", *_ORDER), []
     while True:
         free = materialize(free)
-        groups = materialize(
-            free.groupBy(*SAME_PAYMENT)
+        lines = materialize(
+            free.groupBy("line")
             .agg(F.count("*").alias("size"), F.count_if("is_entry").alias("n_entries"))
             .where("n_entries BETWEEN 1 AND size - 1")
+            .select("line", "size", F.ceil(F.col("size") / slice_rows).alias("n_slices"))
         )
-        pairs.append(_pair_inside_tasks(_members(free, groups.where(small)), reach))
-        if groups.where(~small).isEmpty():
-            break
-        certain, free = _pair_across_tasks(_members(free, groups.where(~small)), reach)
-        pairs.append(certain)
-    return stack(*pairs).select("ledger_id", "row_id", whole_millis("gap").alias("gap_ms"))
-
-
-def _members(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    return lookup(rows, groups, "semi", **same(*SAME_PAYMENT))
-
-
-def _pair_across_tasks(free: DataFrame, reach: int) -> tuple[DataFrame, DataFrame]:
-    """One pass across the cluster: the pairs that are certain, and the rows still in play."""
-    ranked = scan(free, _PILE, ["id"], rank=sum_before(F.lit(1)))
-    outlook = _outlook(ranked.where("rank = 0")).where(F.col("gap") <= reach)
-    queued = materialize(_in_queues(lookup(ranked, outlook, "inner", **same(*_PILE))))
-    certain = materialize(stack(_around_piles(queued), _across_fronts(queued, reach)).distinct())
-    taken = certain.selectExpr("stack(2, true, ledger_id, false, row_id) AS (is_entry, id)")
-    return certain, queued.join(taken, ["is_entry", "id"], "anti").select(*free.columns)
-
-
-def _outlook(tops: DataFrame) -> DataFrame:
-    """What each pile sees when it looks both ways.
-
-    Its target is the nearest pile of the other side: `target_at`, `gap`, and whether it lies
-    `forward`. `behind` is the best offer in the other direction, and `spacing` is the distance to
-    the nearest pile of its own side.
-    """
-    is_entry, top = F.col("is_entry"), F.struct("id", "at")
-    sides = {"entry": F.when(is_entry, top), "item": F.when(~is_entry, top)}
-    swept = scan(
-        tops,
-        SAME_PAYMENT,
-        ["at", "is_entry"],
-        **{f"earlier_{side}": previous(value) for side, value in sides.items()},
-        **{f"later_{side}": following(value) for side, value in sides.items()},
-    )
-
-    def nearest(direction: str, of_entries: Column) -> Column:
-        pile = F.when(of_entries, F.col(f"{direction}_entry")).otherwise(F.col(f"{direction}_item"))
-        return F.when(pile.isNotNull(), _offer(F.abs(pile["at"] - F.col("at")), pile["id"]))
-
-    earlier, later = nearest("earlier", ~is_entry), nearest("later", ~is_entry)
-    gap, forward = F.least(earlier, later)["gap"], earlier.isNull() | holds(later < earlier)
-    return swept.select(
-        *_PILE,
-        gap.alias("gap"),
-        forward.alias("forward"),
-        (F.col("at") + F.when(forward, gap).otherwise(-gap)).alias("target_at"),
-        F.when(forward, earlier).otherwise(later).alias("behind"),
-        F.least(nearest("earlier", is_entry), nearest("later", is_entry))["gap"].alias("spacing"),
-    )
-
-
-def _in_queues(rows: DataFrame) -> DataFrame:
-    """Line up the rows that share a target, nearest first.
-
-    `turn` counts all rows ahead in the line. `depth` counts those that come from the row's own
-    direction, and `front_at` is the time of the first of these.
-    """
-    at, forward, turn = F.col("at"), F.col("forward"), F.col("turn")
-    queued = scan(
-        rows,
-        [*SAME_PAYMENT, "is_entry", "target_at"],
-        ["gap", "id"],
-        turn=sum_before(F.lit(1)),
-        n_forward=sum_before(forward.cast("int")),
-        latest=max_before(F.when(forward, at)),
-        minus_earliest=max_before(F.when(~forward, -at)),
-    )
-    depth = F.when(forward, F.col("n_forward")).otherwise(turn - F.col("n_forward"))
-    front = F.when(forward, F.greatest(at, "latest")).otherwise(-F.greatest(-at, "minus_earliest"))
-    return queued.select(*rows.columns, turn, depth.alias("depth"), front.alias("front_at"))
-
-
-def _around_piles(queued: DataFrame) -> DataFrame:
-    """A pile takes its line in turn, as far as halfway to the next pile of its own side."""
-    hosts = queued.select(*_PILE, "rank", "spacing", F.col("id").alias("host"))
-    guests = queued.selectExpr(
-        *SAME_PAYMENT, "NOT is_entry AS is_entry", "target_at AS at", "turn AS rank", "gap", "id"
-    )
-    return (
-        hosts.join(guests, [*_PILE, "rank"])
-        .where("spacing IS NULL OR 2 * gap < spacing")
-        .selectExpr("if(is_entry, host, id)", "if(is_entry, id, host)", "gap")
-        .toDF(*_PAIR_COLUMNS)
-    )
-
-
-def _across_fronts(queued: DataFrame, reach: int) -> DataFrame:
-    """Two lines that face each other pair off outward, until a row has a better offer behind it."""
-
-    def side(is_entry: bool, name: str, own_front: str, other_front: str) -> DataFrame:
-        return queued.where(F.col("is_entry") == is_entry).select(
-            *SAME_PAYMENT,
-            "depth",
-            F.col("front_at").alias(own_front),
-            F.col("target_at").alias(other_front),
-            F.struct("id", "at", "behind").alias(name),
+        # A line that is a single slice needs no numbering, and leaves nothing undecided.
+        whole = lookup(free, lines.where("n_slices = 1"), "semi", line="line")
+        alone = dict.fromkeys(["slice", *_NEIGHBOURS], F.lit(None).cast("long"))
+        pairs.append(_settle_slices(whole.withColumns(alone), reach))
+        if (longer := lines.where("n_slices > 1")).isEmpty():
+            return stack(*pairs).select(PAIR_COLUMNS)
+
+        settled = materialize(_settle_slices(_cut(lookup(free, longer, "inner", line="line")), reach))
+        pairs.append(settled.where("gap IS NOT NULL"))
+        undecided = settled.where("gap IS NULL").selectExpr(
+            "line", "row_id IS NULL AS is_entry", "coalesce(ledger_id, row_id) AS id"
         )
-
-    gap = F.abs(F.col("entry.at") - F.col("item.at"))
-    return (
-        side(True, "entry", "paid", "created")
-        .join(side(False, "item", "created", "paid"), [*SAME_PAYMENT, "depth", "paid", "created"])
-        .where(gap <= reach)
-        .where(~holds(F.col("entry.behind") < _offer(gap, F.col("item.id"))))
-        .where(~holds(F.col("item.behind") < _offer(gap, F.col("entry.id"))))
-        .select("entry.id", "item.id", gap)
-        .toDF(*_PAIR_COLUMNS)
-    )
-
-
-def _offer(gap: Column, partner: Column) -> Column:
-    """A possible partner as a row ranks it: by distance, then by id."""
-    return F.struct(gap.alias("gap"), partner.alias("id"))
-
-
-def _pair_inside_tasks(free: DataFrame, reach: int) -> DataFrame:
-    def pair_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
-        pairs: list[tuple[int, int, int]] = []
-        for _, group in groupby(rows, key=lambda row: row[:2]):
-            pairs += pair_sorted((row[2:] for row in group), reach)
-            if len(pairs) >= 10_000:
-                yield pd.DataFrame(pairs, columns=_PAIR_COLUMNS)
-                pairs = []
-        if pairs:
-            yield pd.DataFrame(pairs, columns=_PAIR_COLUMNS)
-
-    order = [*_PILE, "id"]
-    grouped = free.select(order).repartition(*SAME_PAYMENT).sortWithinPartitions(order)
-    return grouped.mapInPandas(pair_groups, "ledger_id long, row_id long, gap long")
-
-
-def pair_sorted(rows: Iterable[tuple[int, bool, int]], reach: int) -> list[tuple[int, int, int]]:
-    """Pair one group's sorted `(at, is_entry, id)` rows; gives `(ledger_id, row_id, gap)`."""
-    piles = [
-        (at, is_entry, deque(row[2] for row in pile))
-        for (at, is_entry), pile in groupby(rows, key=lambda row: row[:2])
-    ]
-    before = {number: number - 1 for number in range(len(piles))}
-    after = {number: number + 1 for number in range(len(piles))}
-
-    def offer(left: int) -> tuple[int, int, int, int] | None:
-        """The best pair between a pile and the next one that is not used up."""
-        if left < 0 or not piles[left][2] or after[left] == len(piles):
-            return None
-        (begin, is_entry, ours), (end, other_side, theirs) = piles[left], piles[after[left]]
-        if is_entry == other_side or end - begin > reach:
+        free = free.join(undecided, undecided.columns, "semi")
+        if pairs[-1].count() <= slice_rows // 8:
+            certain, free = pair_crowds(free, reach)
+            pairs.append(certain)
+
+
+def _cut(rows: DataFrame) -> DataFrame:
+    """Add each row's `slice`, and the times of its nearest items and entries on either side."""
+    item, entry = (F.when(F.col("is_entry") == side, F.col("at")) for side in (False, True))
+    folds = (previous(item), previous(entry), following(item), following(entry))
+    swept = scan(rows, ["line"], _ORDER, rank=sum_before(F.lit(1)), **dict(zip(_NEIGHBOURS, folds)))
+    return swept.withColumn("slice", F.floor(F.col("rank") / F.col("size") * F.col("n_slices")))
+
+
+def _settle_slices(rows: DataFrame, reach: int) -> DataFrame:
+    """The pairs of each slice, and its undecided rows as pairs that lack a side and the gap."""
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        found: list[tuple] = []
+        for (line, _), members in groupby(values, key=lambda row: row[:2]):
+            own = list(members)
+            pairs, undecided = pair_sorted((row[2:5] for row in own), reach, own[0][5:7], own[-1][7:])
+            halves = ((id, None, None) if is_entry else (None, id, None) for is_entry, id in undecided)
+            found += ((line, *pair) for pair in chain(pairs, halves))
+            if len(found) >= 10_000:
+                yield pa.record_batch(list(zip(*found)), schema=schema)
+                found = []
+        if found:
+            yield pa.record_batch(list(zip(*found)), schema=schema)
+
+    result = rows.select("line", *(F.lit(None).cast("long").alias(n) for n in PAIR_COLUMNS)).schema
+    schema = to_arrow_schema(result)
+    order = ["line", "slice", *_ORDER]
+    sliced = rows.select(*order, *_NEIGHBOURS).repartition("line", "slice")
+    return sliced.sortWithinPartitions(order).mapInArrow(settle, result)
+
+
+def pair_sorted(
+    rows: Iterable[tuple[int, bool, int]],
+    reach: int,
+    earlier: Beyond = (None, None),
+    later: Beyond = (None, None),
+) -> tuple[list[tuple[int, int, int]], list[tuple[bool, int]]]:
+    """Pair a slice's sorted `(at, is_entry, id)` rows, as far as nothing beyond it can interfere.
+
+    Gives the pairs as `(ledger_id, row_id, gap)` and the undecided rows as `(is_entry, id)`. A pile
+    whose best offer comes from beyond an end is undecided, and from then on lies beyond it too.
+    """
+    piles = {
+        number: (at, is_entry, deque(row[2] for row in pile))
+        for number, ((at, is_entry), pile) in enumerate(groupby(rows, key=lambda row: row[:2]))
+    }
+    ends = {
+        number: [None if at is None else (at, -math.inf) for at in times]
+        for number, times in ((-1, earlier), (len(piles), later))
+    }
+    after = {number: number + 1 for number in range(-1, len(piles))}
+    before = {number + 1: number for number in after}
+    pairs, undecided = [], []
+
+    def top(number: int, is_entry: bool) -> tuple | None:
+        if number in ends:
+            return ends[number][is_entry]
+        at, side, ids = piles[number]
+        return (at, ids[0]) if side == is_entry else None
+
+    def offer(left: int | None) -> tuple | None:
+        """The best pair between a pile or end and the next one that is still in play."""
+        if left not in after or (left in ends and after[left] in ends):
             return None
-        entry, item = (ours[0], theirs[0]) if is_entry else (theirs[0], ours[0])
-        return end - begin, entry, item, left
-
-    queue = sorted(filter(None, map(offer, range(len(piles)))))
-    pairs = []
+        for ours, theirs in (left, after[left]), (after[left], left):
+            entry, item = top(ours, True), top(theirs, False)
+            if entry and item and abs(entry[0] - item[0]) <= reach:
+                return abs(entry[0] - item[0]), entry[1], item[1], left
+        return None
+
+    def unlink(number: int) -> None:
+        left, right = before.pop(number), after.pop(number)
+        after[left], before[right] = right, left
+
+    def give_up(number: int, end: int) -> None:
+        at, is_entry, ids = piles[number]
+        ends[end][is_entry] = at, ids[0]
+        undecided.extend((is_entry, id) for id in ids)
+        unlink(number)
+
+    # The head of a pile that the cut went through, with its smaller ids, is in the slice before.
+    if piles and earlier[piles[0][1]] == piles[0][0]:
+        give_up(0, -1)
+        ends[-1][piles[0][1]] = piles[0][0], -math.inf
+
+    queue = sorted(filter(None, map(offer, after)))
     while queue:
         gap, entry, item, left = best = heapq.heappop(queue)
         if best != offer(left):
             continue
-        pairs.append((entry, item, gap))
-        changed = (before[left], left, after[left])
-        for number in changed[1:]:
-            piles[number][2].popleft()
-            if not piles[number][2]:
-                after[before[number]], before[after[number]] = after[number], before[number]
+        changed = (before.get(left), left, right := after[left])
+        if left in ends or right in ends:
+            give_up(*((right, left) if left in ends else (left, right)))
+        else:
+            pairs.append((entry, item, gap))
+            for number in (left, right):
+                piles[number][2].popleft()
+                if not piles[number][2]:
+                    unlink(number)
         for renewed in filter(None, map(offer, changed)):
             heapq.heappush(queue, renewed)
-    return pairs
+    return pairs, undecided

@@ -1,6 +1,7 @@
 """Closest-first pairing equals going through the list of all possible pairs."""
 
 import random
+from bisect import bisect
 from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
@@ -32,15 +33,16 @@ def expected_pairs(folder: str) -> Counter:
 
 def all_pairs(rows, reach: int) -> list[tuple[int, int, int]]:
     """Every `(gap, entry, item)` among one group's `(at, is_entry, id)` rows."""
+    items = sorted((created, item) for created, is_entry, item in rows if not is_entry)
     return [
         (abs(paid - created), entry, item)
         for paid, is_entry, entry in rows
-        for created, other_side, item in rows
-        if is_entry and not other_side and abs(paid - created) <= reach
+        if is_entry
+        for created, item in items[bisect(items, (paid - reach,)) : bisect(items, (paid + reach + 1,))]
     ]
 
 
-def check_across_tasks(spark, groups, reach: int, max_group: int):
+def check_across_tasks(spark, groups, reach: int, slice_rows: int):
     """Pair groups of `(second, is_entry, id)` rows on Spark, and compare with brute force."""
 
     def side(entries: bool, row: str, time: str):
@@ -54,7 +56,7 @@ def check_across_tasks(spark, groups, reach: int, max_group: int):
         return frame(spark, schema, values)
 
     sides = side(True, "ledger_id", "paid_at"), side(False, "row_id", "created_at")
-    pairs = pairing.pair_closest_first(*sides, timedelta(seconds=reach), max_group)
+    pairs = pairing.pair_closest_first(*sides, timedelta(seconds=reach), slice_rows)
     kept = (pair for rows in groups for pair in greedy(all_pairs(rows, reach)))
     assert bag(pairs) == Counter((entry, item, gap * 1000) for entry, item, gap in kept)
 
@@ -69,13 +71,36 @@ def test_one_group_full_of_ties():
     rng = random.Random(11)
     for _ in range(2000):
         rows, reach = tied_group(rng, 0), rng.randrange(8)
-        assert pairing.pair_sorted(rows, reach) == greedy(all_pairs(rows, reach))
+        assert pairing.pair_sorted(rows, reach) == (greedy(all_pairs(rows, reach)), [])
 
 
-@pytest.mark.parametrize("max_group", [0, 12])
-def test_groups_too_large_for_a_task_are_paired_alike(spark, max_group):
+def test_a_slice_decides_nothing_that_the_whole_line_decides_otherwise():
+    def nearest(rows) -> tuple:
+        return tuple(next((at for at, side, _ in rows if side == own), None) for own in (False, True))
+
+    rng = random.Random(10)
+    for _ in range(20_000):
+        rows, reach = tied_group(rng, 0), rng.randrange(12)
+        first, stop = sorted(rng.choices(range(len(rows) + 1), k=2))
+        beyond = nearest(rows[:first][::-1]), nearest(rows[stop:])
+        pairs, undecided = pairing.pair_sorted(rows[first:stop], reach, *beyond)
+        rest = [*rows[:first], *(row for row in rows if row[1:] in undecided), *rows[stop:]]
+        assert sorted(pairs + greedy(all_pairs(rest, reach))) == sorted(greedy(all_pairs(rows, reach)))
+
+
+@pytest.mark.parametrize("slice_rows", [1, 8])
+def test_lines_of_many_slices_are_paired_alike(spark, slice_rows):
     rng = random.Random(12)
-    check_across_tasks(spark, [tied_group(rng, 100 * n) for n in range(1000)], 6, max_group)
+    check_across_tasks(spark, [tied_group(rng, 100 * n) for n in range(1000)], 6, slice_rows)
+
+
+def test_evenly_alternating_chain_takes_a_pass_per_slice(spark, monkeypatch):
+    rising = [(n, n % 2 == 0, n) for n in range(10_000)]
+    falling = [(n, n % 2 == 0, -1 - n) for n in range(10_000)]
+    passes = Mock(wraps=pairing._cut)
+    monkeypatch.setattr(pairing, "_cut", passes)
+    check_across_tasks(spark, [rising, falling], 20, slice_rows=1250)
+    assert passes.call_count <= 10_000 / 1250
 
 
 def test_piles_on_the_hour_and_facing_crowds_take_few_passes(spark, monkeypatch):
@@ -83,9 +108,9 @@ def test_piles_on_the_hour_and_facing_crowds_take_few_passes(spark, monkeypatch)
     on_the_hour = [(3600 * rng.randrange(6), True, n) for n in range(900)]
     on_the_hour += [(rng.randrange(6 * 3600), False, n) for n in range(900)]
     crowds = [(n + 5000 * side, bool(side), 1000 + n) for n in range(500) for side in (0, 1)]
-    passes = Mock(wraps=pairing._pair_across_tasks)
-    monkeypatch.setattr(pairing, "_pair_across_tasks", passes)
-    check_across_tasks(spark, [on_the_hour, crowds], 48 * 3600, max_group=100)
+    passes = Mock(wraps=pairing._cut)
+    monkeypatch.setattr(pairing, "_cut", passes)
+    check_across_tasks(spark, [on_the_hour, crowds], 48 * 3600, slice_rows=100)
     assert 1 <= passes.call_count <= 4
 
 
