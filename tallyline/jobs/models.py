@@ -25,7 +25,13 @@ FORECAST_ERRORS = Table(
 SEGMENTS = Table(
     "segments", "segment int, n_payers bigint, frequency double, size double, trouble double"
 )
-MATCHING_RESULTS = Table("matching_results", "n_tested bigint, precision double, recall double")
+MATCHING_RESULTS = Table(
+    "matching_results",
+    """
+    n_tested bigint, precision double, recall double, baseline_precision double,
+    baseline_recall double
+    """,
+)
 
 
 def predict_missing_payments(

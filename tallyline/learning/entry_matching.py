@@ -6,7 +6,8 @@ fee or in thirds. With their id hidden and their time blurred, they are solved c
 A clue is a way in which an entry may agree with its payment. The model scores a candidate by its
 best clue, the distance in time and how crowded that stretch of time is. The score never rises with
 the distance, so only the nearest item under each clue is in the running, and one sorted sweep finds
-those without forming pairs.
+those without forming pairs. Where either side has no time, the number of items that fit the clue
+takes the place of the distance.
 """
 
 import math
@@ -24,9 +25,9 @@ from tallyline.functions.columns import any_of, holds
 from tallyline.functions.text import key, keyed
 from tallyline.operators.loose_entries import TOLERANCE
 from tallyline.operators.matching import first_copies
-from tallyline.operators.pairing import pair_closest_first
-from tallyline.plans.lookups import lookup, stack
-from tallyline.plans.ordering import following, previous, scan
+from tallyline.operators.pairing import pair_closest_first, pair_on_lines
+from tallyline.plans.lookups import lookup, only_present, stack
+from tallyline.plans.ordering import following, previous, scan, sum_after
 from tallyline.plans.scratch import materialize
 
 ACCEPT_FROM = 0.5
@@ -36,13 +37,16 @@ ACCEPT_FROM = 0.5
 _USUAL_ERROR_SHARE = 0.05
 _SIZE_STEPS = 1000
 
-# Shares of the solved cases: kept for testing, left without their payment, and far off in time.
-_HELD_OUT, _ORPHANED, _MISDATED = 0.2, 0.25, 0.02
+# Shares of the solved cases: kept for testing, left without their payment, far off in time, and
+# without a time on the entry or, as often again, on the payment.
+_HELD_OUT, _ORPHANED, _MISDATED, _UNDATED = 0.2, 0.25, 0.02, 0.02
 _MISDATED_BY = timedelta(days=30)
 
 _LARGEST_WEIGHT = 50.0
 _HOUR = in_micros(timedelta(hours=1))
 _FAR = in_micros(timedelta(days=730))
+_ANY_GAP = 1 << 62
+_EVIDENCE = ("clue", "timeless", "room_band", "crowd_band")
 
 
 @dataclass(frozen=True)
@@ -53,28 +57,57 @@ class Matcher:
     weights: tuple[float, ...]
     intercept: float
 
+    def probability(self) -> Column:
+        """The chance that a candidate is the entry's payment."""
+        terms = (weight * value for weight, value in zip(self.weights, _features(self.factors)))
+        return F.round(1 / (1 + F.exp(-sum(terms) - self.intercept)), 4).alias("probability")
+
     def best_candidates(self, candidates: DataFrame) -> DataFrame:
         """Each entry's candidate with the highest `probability`."""
-        terms = (weight * value for weight, value in zip(self.weights, _features(self.factors)))
-        chance = F.round(1 / (1 + F.exp(-sum(terms) - self.intercept)), 4).alias("probability")
-        best = F.max(F.struct(chance, (-F.col("gap")).alias("nearness"), "row_id")).alias("best")
-        return candidates.groupBy("ledger_id").agg(best).select("ledger_id", "best.*")
+        nearness = (-F.col("gap")).alias("nearness")
+        best = F.max(F.struct(self.probability(), nearness, "row_id", "line", "at", *_EVIDENCE))
+        return candidates.groupBy("ledger_id").agg(best.alias("best")).select("ledger_id", "best.*")
 
     def propose(self, entries: DataFrame, items: DataFrame) -> DataFrame:
-        """Each entry's likeliest item; `accepted` if likely, and no other entry is more so."""
+        """Each entry's `accepted` item, or else the likeliest free one, which is not likely enough.
+
+        Entries that lose their item to another are offered the remaining ones, until none is left
+        that has a likely candidate.
+        """
         pool = F.lit(0).alias("pool")
-        found = _candidates(
-            entries.select("ledger_id", *_compared("paid_at"), pool),
-            items.select("row_id", *_compared("created_at"), pool),
-            self.factors,
+        entries = materialize(entries.select("ledger_id", *_compared("paid_at"), pool))
+        items = materialize(items.select("row_id", *_compared("created_at"), pool))
+        links = []
+        while True:
+            best = materialize(self.best_candidates(_candidates(entries, items, self.factors)))
+            if (likely := best.where(F.col("probability") >= ACCEPT_FROM)).isEmpty():
+                return stack(*links, best.withColumn("accepted", F.lit(False))).select(
+                    "ledger_id", "row_id", "probability", "accepted"
+                )
+            links.append(materialize(self._share_out(likely, items)))
+            entries = materialize(entries.join(links[-1], "ledger_id", "anti"))
+            items = materialize(items.join(links[-1], "row_id", "anti"))
+
+    def _share_out(self, likely: DataFrame, items: DataFrame) -> DataFrame:
+        """Pair the entries one to one with the items that fit their best clue, closest first.
+
+        A crowd of alike entries is thus served in one pass. An item that is wanted under several
+        clues goes to the likeliest entry.
+        """
+        asking = likely.selectExpr("line", "at", "true AS is_entry", "ledger_id AS id")
+        offered = only_present(_targets(items), likely, line="line").selectExpr(
+            "line", "at", "false AS is_entry", "row_id AS id"
         )
-        best = materialize(self.best_candidates(found))
-        strongest = F.max_by("ledger_id", F.struct("probability", "nearness", "ledger_id"))
-        claims = best.groupBy("row_id").agg(strongest.alias("claimant"))
-        accepted = (F.col("probability") >= ACCEPT_FROM) & (F.col("claimant") == F.col("ledger_id"))
-        return lookup(best, claims, row_id="row_id").select(
-            "ledger_id", "row_id", "probability", accepted.alias("accepted")
+        scored = (
+            pair_on_lines(stack(asking, offered), _ANY_GAP)
+            .join(likely.select("ledger_id", *_EVIDENCE), "ledger_id")
+            .withColumn("gap_band", _band("gap"))
+            .withColumn("probability", self.probability())
+            .where(F.col("probability") >= ACCEPT_FROM)
         )
+        claim = F.max(F.struct("probability", -F.col("gap"), "ledger_id")).alias("claim")
+        claimed = scored.groupBy("row_id").agg(claim)
+        return claimed.selectExpr("claim.ledger_id", "row_id", "claim.probability", "true AS accepted")
 
 
 def link_entries(matcher: Matcher, entries: DataFrame, items: DataFrame) -> DataFrame:
@@ -111,7 +144,8 @@ def learn_matcher(ledger: DataFrame, staged: DataFrame, n_items: int) -> tuple[M
     """Train on the entries that name a staged payment; also gives one row of held-out results.
 
     The solved cases are dealt into pools of about `n_items` payments, so that they meet as many
-    wrong candidates as a hand-keyed entry does among the open items.
+    wrong candidates as a hand-keyed entry does among the open items. The baseline is the rule
+    alone: the nearest payment of the same payer and amount, if it is within the tolerance.
     """
     solved = materialize(_solved_cases(ledger, staged))
     factors = _usual_factors(solved)
@@ -131,14 +165,23 @@ def learn_matcher(ledger: DataFrame, staged: DataFrame, n_items: int) -> tuple[M
     labelled = materialize(found.join(truth, "ledger_id").withColumn("label", right.cast("double")))
     matcher = _fit(labelled.where(~F.col("held_out")), factors)
 
-    linked = holds(F.col("probability") >= ACCEPT_FROM)
+    def figures(prefix: str, chosen: Column) -> list[Column]:
+        n_right = F.count_if(chosen == F.col("true_row_id"))
+        return [
+            F.try_divide(n_right, F.count(chosen)).alias(f"{prefix}precision"),
+            F.try_divide(n_right, F.count_if("findable")).alias(f"{prefix}recall"),
+        ]
+
+    tested = labelled.where("held_out")
+    by_rule = tested.where("clue = 0 AND NOT timeless").where(F.col("gap") <= in_micros(TOLERANCE))
     results = (
         truth.where("held_out")
-        .join(matcher.best_candidates(labelled.where("held_out")), "ledger_id", "left")
+        .join(matcher.best_candidates(tested), "ledger_id", "left")
+        .join(by_rule.selectExpr("ledger_id", "row_id AS rule_row_id"), "ledger_id", "left")
         .agg(
             F.count("*").alias("n_tested"),
-            F.try_divide(F.count_if(linked & right), F.count_if(linked)).alias("precision"),
-            F.try_divide(F.count_if(linked & right), F.count_if("findable")).alias("recall"),
+            *figures("", F.when(F.col("probability") >= ACCEPT_FROM, F.col("row_id"))),
+            *figures("baseline_", F.col("rule_row_id")),
         )
     )
     return matcher, results
@@ -162,9 +205,14 @@ def _solved_cases(ledger: DataFrame, staged: DataFrame) -> DataFrame:
     misdated = _draw("misdated", "ledger_id") < _MISDATED
     reach = F.when(misdated, in_micros(_MISDATED_BY)).otherwise(in_micros(TOLERANCE))
     blur = (_draw("later", "ledger_id") - _draw("earlier", "ledger_id")) * reach
+
+    def dated(row: str) -> Column:
+        return _draw(f"undated {row}", row) >= _UNDATED
+
     return (
         lookup(entries, payments, "inner", payment_id=key("payment_id"))
-        .withColumn("at", F.col("at") + blur.cast("long"))
+        .withColumn("at", F.when(dated("ledger_id"), F.col("at") + blur.cast("long")))
+        .withColumn("paid", F.col("paid").withField("at", F.when(dated("row_id"), F.col("paid.at"))))
         .drop("payment_id")
     )
 
@@ -200,35 +248,56 @@ def _clues(factors: tuple[float, ...]) -> list[Column]:
     ]
 
 
+def _on_lines(rows: DataFrame, own: str, other: str) -> DataFrame:
+    """Put each row of a `block` on the lines where it meets all rows of the other side.
+
+    Dated rows meet on the block's timeline. Each side has a further, `timeless` line on which its
+    undated rows meet everybody.
+    """
+    dated, kind = F.col("at").isNotNull(), F.col("kind")
+    kinds = F.array(F.when(dated, "dated").otherwise(f"undated {own}"), F.lit(f"undated {other}"))
+    timeless = kind != "dated"
+    at = F.when(timeless, 0).otherwise(F.col("at"))
+    placed = rows.dropna(subset="block").withColumn("kind", F.explode(kinds))
+    return placed.withColumns({"line": F.xxhash64("block", kind), "at": at, "timeless": timeless})
+
+
+def _targets(items: DataFrame) -> DataFrame:
+    blocks = items.select("row_id", "at", F.explode(F.array(*_clues((1.0,)))).alias("block"))
+    return _on_lines(blocks, "items", "entries").select("row_id", "line", "at")
+
+
 def _candidates(entries: DataFrame, items: DataFrame, factors: tuple[float, ...]) -> DataFrame:
-    """Each entry's nearest items with their best `clue`, `gap`, and `room` to the next one."""
+    """Each entry's nearest items, with their best `clue`, their `gap` and how many rivals exist."""
     each_clue = F.posexplode(F.array(*_clues(factors))).alias("clue", "block")
-    probes = entries.select("ledger_id", "at", each_clue)
-    targets = items.select("row_id", "at", F.explode(F.array(*_clues((1.0,)))).alias("block"))
+    probes = _on_lines(entries.select("ledger_id", "at", each_clue), "entries", "items")
     item = F.when(F.isnotnull("row_id"), F.struct("at", "row_id"))
     swept = scan(
-        stack(probes, targets).dropna(subset=["at", "block"]),
-        ["block"],
+        stack(probes.drop("block", "kind"), _targets(items)),
+        ["line"],
         ["at", "row_id", "ledger_id", "clue"],
         earlier=previous(item),
         later=following(item),
+        n_later=sum_after(F.isnotnull("row_id").cast("int")),
     )
 
     def offer(side: str) -> Column:
         gap = F.abs(F.col(f"{side}.at") - F.col("at")).alias("gap")
         return F.when(F.isnotnull(side), F.struct(gap, f"{side}.row_id"))
 
+    timeless = F.col("timeless")
     room = F.least(F.col("later.at") - F.col("earlier.at"), F.lit(_FAR))
     nearest = (
         swept.withColumns({"nearest": F.least(offer("earlier"), offer("later")), "room": room})
         .dropna(subset=["ledger_id", "nearest"])
-        .select("ledger_id", "clue", "nearest.*", "room")
+        .withColumn("room_band", _band("room"))
+        .withColumn("crowd_band", F.when(timeless, F.rint(F.log2("n_later"))).otherwise(0.0))
     )
-    spans = ("gap", "room")
     return (
-        nearest.groupBy("ledger_id", "row_id")
-        .agg(F.min("clue").alias("clue"), *(F.min_by(span, "clue").alias(span) for span in spans))
-        .withColumns({f"{span}_band": _band(span) for span in spans})
+        nearest.groupBy("ledger_id", "nearest.row_id")
+        .agg(F.min(F.struct(*_EVIDENCE, "nearest.gap", "line", "at")).alias("best"))
+        .select("ledger_id", "row_id", "best.*")
+        .withColumn("gap_band", _band("gap"))
     )
 
 
@@ -242,13 +311,16 @@ def _features(factors: tuple[float, ...]) -> list[Column]:
     gap = F.col("gap_band")
     beyond_tolerance = F.greatest(gap - math.log1p(in_micros(TOLERANCE) / _HOUR), F.lit(0.0))
     clues = ((F.col("clue") == clue).cast("double") for clue in range(len(factors) + 3))
-    return [gap, beyond_tolerance, F.col("room_band"), *clues]
+    rivals = (F.col(name).cast("double") for name in ("room_band", "timeless", "crowd_band"))
+    return [gap, beyond_tolerance, *rivals, *clues]
 
 
 def _fit(labelled: DataFrame, factors: tuple[float, ...]) -> Matcher:
-    cases = labelled.groupBy("label", "clue", "gap_band", "room_band").agg(F.count("*").alias("n"))
+    cases = labelled.groupBy("label", "gap_band", *_EVIDENCE).agg(F.count("*").alias("n"))
     # A near exact match that is right and a far one that is wrong, so any ledger gives a model.
-    prior = labelled.sparkSession.sql("VALUES (1d, 0, 0d, 9d, 1L), (0d, 0, 9d, 9d, 1L)")
+    prior = labelled.sparkSession.sql(
+        "VALUES (1d, 0d, 0, false, 9d, 0d, 1L), (0d, 9d, 0, false, 9d, 0d, 1L)"
+    )
     features = _features(factors)
     rows = cases.union(prior).withColumn("features", array_to_vector(F.array(*features)))
     limits = [_LARGEST_WEIGHT] * len(features)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tallyline.jobs import models
-from tallyline.learning import forecast
+from tallyline.learning import entry_matching, forecast
 from tests.builders import (
     CREATED,
     CUSTOMER,
@@ -64,6 +64,16 @@ def test_forecast_ignores_the_future_and_a_mistyped_year(spark):
         assert n_rows == pytest.approx(100 if day.weekday() < 5 else 0, abs=3)
 
 
+def test_long_silence_counts_in_full(spark):
+    may = date(2024, 5, 1)
+    counts = [(may - timedelta(days=n), "link", 1000) for n in range(201, 331)]
+    table = frame(spark, "created_on date, channel string, n_rows long", counts)
+    weights = 0.5 ** (np.arange(1, 331) / 21)
+    level = 1000 * weights[200:].sum() / weights.sum()
+    expected = [row.expected_rows for row in forecast.forecast_month(table, may).collect()]
+    assert expected == pytest.approx([level] * 31, rel=0.05)
+
+
 def test_forecast_is_finite_on_odd_rows(spark, folders):
     expected = models.forecast_daily_payments(spark, folders["odd"]).collect()
     assert len(expected) == 31 * 4 and all(0 <= row.expected_rows < 700 for row in expected)
@@ -120,6 +130,24 @@ def test_entry_matching_finds_the_planted_links(spark, tmp_path, store):
     assert store.snapshot().last_note("matcher")["factors"] == [0.95]
     held_out = store.read(models.MATCHING_RESULTS).first()
     assert min(held_out.precision, held_out.recall) > 0.9
+    assert held_out.recall > held_out.baseline_recall + 0.2
+
+
+def test_losers_get_another_offer_and_undated_rows_take_part(spark):
+    # Any entry and item of one payer are likely to belong together, the nearer the likelier.
+    matcher = entry_matching.Matcher((), (-0.2, 0, 0, -1, -1, 4, 3, -9), intercept=0)
+    later, wrong = CREATED + timedelta(hours=5), {"amount": Decimal(9)}
+    entries = [entry(1, None, **wrong), entry(2, None, paid_at=CREATED + timedelta(hours=1), **wrong)]
+    items = [staged_row(1, "1"), staged_row(2, "2", created_at=later)]
+    entries += [entry(3, None, tax_id="3", paid_at=None), entry(4, None, tax_id="4")]
+    items += [staged_row(3, "3", tax_id="3"), staged_row(4, "4", tax_id="4", created_at=None)]
+    entries += [entry(n, None, tax_id="5", paid_at=CREATED + timedelta(days=n)) for n in (5, 6)]
+    items += [staged_row(5, "5", tax_id="5"), staged_row(6, "6", tax_id="5", amount=Decimal(7))]
+    entries += [entry(n, None, tax_id="agency", **wrong) for n in range(7, 500)]
+    items += [staged_row(n, str(n), tax_id="agency") for n in range(7, 500)]
+    sides = frame(spark, "ledger", entries), frame(spark, "staged", items)
+    links = entry_matching.link_entries(matcher, *sides)
+    assert set(bag(links, "ledger_id", "row_id", "accepted")) == {(n, n, True) for n in range(1, 500)}
 
 
 def test_entry_matching_accepts_no_item_twice_on_odd_rows(spark, folders):
