@@ -1,9 +1,7 @@
 """Live figures per period of creation time, corrected whenever a late row arrives."""
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +12,7 @@ from tallyline.operators.ingest import flatten_payments
 from tallyline.operators.matching import flag_recorded, ids_near
 from tallyline.plans.lookups import stack
 from tallyline.sources.store import Run, Store, Table
-from tallyline.streaming.runner import accumulate, commit_batches
+from tallyline.streaming.runner import accumulate, commit_batches, recall
 
 FEED_TOTALS = Table(
     "feed_totals",
@@ -24,6 +22,7 @@ FEED_TOTALS = Table(
     """,
     key=("period_start", "status"),
 )
+COUNTED_IDS = Table("counted_ids", "period_start timestamp_ntz, status string, payment_id string")
 SLIDING_HOURS = Table(
     "sliding_hours",
     "period_start timestamp_ntz, n_rows bigint, n_missing bigint",
@@ -46,23 +45,18 @@ def ten_minute_totals(
             "amount",
         )
     )
-    # A stream has no distinct count, so each id's first sighting is counted as a row of its own.
-    sightings = rows.select(*FEED_TOTALS.key, "payment_id").where(F.isnotnull("payment_id"))
-    first_sightings = sightings.mapInArrow(_without_repeats, sightings.schema).dropDuplicates()
-    totals = (
-        stack(rows.drop("payment_id"), first_sightings)
-        .groupBy(*FEED_TOTALS.key)
-        .agg(
-            F.count_if(F.isnull("payment_id")).alias("n_records"),
-            F.count("payment_id").alias("n_payments"),
-            total("amount").alias("total_amount"),
-        )
-    )
 
-    def handle(run: Run, changed: DataFrame) -> None:
-        run.upsert(FEED_TOTALS, changed)
+    def handle(run: Run, batch: DataFrame) -> None:
+        sums = (F.count("*").alias("n_records"), total("amount").alias("total_amount"))
+        arrived = run.keep(batch.groupBy(COUNTED_IDS.names).agg(*sums))
+        fresh = arrived.where(F.isnotnull("payment_id"))
+        if run.before.has(COUNTED_IDS):
+            counted = recall(run, COUNTED_IDS, arrived, "payment_id")
+            fresh = fresh.join(counted, COUNTED_IDS.names, "anti")
+        first_sightings = run.append(COUNTED_IDS, fresh).withColumn("n_payments", F.lit(1))
+        accumulate(run, FEED_TOTALS, run.before.read(FEED_TOTALS), stack(arrived, first_sightings))
 
-    return commit_batches(totals, store, handle, every, [FEED_TOTALS], output_mode="update")
+    return commit_batches(rows, store, handle, every, compact=(FEED_TOTALS, COUNTED_IDS))
 
 
 def missing_rate_alarm(
@@ -85,10 +79,3 @@ def missing_rate_alarm(
 
     dated = staged.where(F.isnotnull("created_at")).select("payment_id", "created_at")
     return commit_batches(dated, store, handle, every, compact=(SLIDING_HOURS, ALARMS))
-
-
-def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # A stream's dropDuplicates has no step before the shuffle, so all copies of a much repeated
-    # payment would go to one task.
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
