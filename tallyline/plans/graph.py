@@ -5,14 +5,12 @@ splits the edges of a hub too, settles what can be settled inside each partition
 answers with an aggregate. Passes go on until nothing changes, however long the chains are.
 """
 
-import heapq
-from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.plans.lookups import flag_present, lookup, only_absent, only_present, stack
@@ -69,20 +67,15 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     # Sources cut the graph into pieces. Keeping a piece together settles it in a single pass.
     inner = outward.where(~F.col("from_source")).select("a", "b")
     pieces = connected_components(inner.where(F.col("a") < F.col("b")))
-    unsettled = materialize(lookup(inner, pieces, vertex="a"))
-    while not unsettled.isEmpty():
-        known = lookup(unsettled, reached, vertex="a").fillna({"hops": 0, "source": 0})
-        offers = known.hint("rebalance", "component").mapInPandas(
-            _shortest_in_partition, "vertex long, hops int, source long"
-        )
-        best = F.min(F.struct("hops", "source")).alias("best")
-        reached = materialize(
-            stack(reached, offers).groupBy("vertex").agg(best).select("vertex", "best.*")
-        )
-        unsettled = materialize(
-            only_present(unsettled, _shortcuts(unsettled, reached), component="component")
-        )
-    return reached
+    inner = materialize(lookup(inner, pieces, vertex="a"))
+    seeded = lookup(inner, reached, vertex="a").fillna({"hops": 0, "source": 0})
+    offers = seeded.hint("rebalance", "component").mapInPandas(
+        _shortest_in_partition, "vertex long, hops int, source long"
+    )
+    reached = materialize(_nearest(stack(reached, offers)))
+    split = _improvements(inner.withColumn("length", F.lit(1)), reached, reached)
+    unsettled = materialize(only_present(inner, split, component="component"))
+    return reached if unsettled.isEmpty() else _settle_across_partitions(unsettled, reached)
 
 
 def join_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -96,12 +89,55 @@ def join_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def _shortcuts(edges: DataFrame, reached: DataFrame) -> DataFrame:
-    """The edges that would still bring their far end nearer to a source."""
-    onward = F.struct((F.col("hops") + 1).alias("hops"), "source")
-    offered = lookup(edges, reached.select("vertex", onward.alias("offer")), "inner", vertex="a")
+def _settle_across_partitions(edges: DataFrame, reached: DataFrame) -> DataFrame:
+    """Finish the pieces that were too large for one partition.
+
+    Each edge starts a jump, along which `b` hears from `a`. Every pass doubles the jumps that end
+    inside a chain, so a chain takes as many passes as its length has binary digits. Once all jumps
+    end at a fork or a tip, only the vertices that have just come nearer are joined to them.
+    """
+    n_edges = edges.count()
+    links = edges.groupBy("a").agg(F.count("*").alias("n"), F.bit_xor("b").alias("ends"))
+    jumps = materialize(
+        lookup(edges, links.where("n = 2"), a="a").selectExpr(
+            "a", "b", "a AS first_step", "ends ^ b AS next_step", "1L AS length"
+        )
+    )
+    news, growing = reached, True
+    while growing or not news.isEmpty():
+        news = materialize(_nearest(_improvements(jumps, reached if growing else news, reached)))
+        reached = materialize(_nearest(stack(reached, news)))
+        # Jumps round a ring would never end; they stop when they have surely been all the way.
+        if growing := growing and not jumps.where(_goes_on(n_edges)).isEmpty():
+            jumps = materialize(_doubled(jumps, n_edges))
+    return reached.withColumn("hops", F.col("hops").cast("int"))
+
+
+def _goes_on(n_edges: int) -> Column:
+    return F.col("next_step").isNotNull() & (F.col("length") < n_edges)
+
+
+def _doubled(jumps: DataFrame, n_edges: int) -> DataFrame:
+    sequels = jumps.select("b", "first_step", F.struct("a", "next_step", "length").alias("sequel"))
+    joined = lookup(jumps.where(_goes_on(n_edges)), sequels, b="a", first_step="next_step")
+    longer = joined.selectExpr(
+        "sequel.a", "b", "first_step", "sequel.next_step", "length + sequel.length AS length"
+    )
+    return stack(jumps.where(~_goes_on(n_edges)), longer)
+
+
+def _improvements(jumps: DataFrame, news: DataFrame, reached: DataFrame) -> DataFrame:
+    """The offers that `news` makes along the jumps and that beat what their `vertex` holds."""
+    offers = lookup(jumps, news, "inner", vertex="a").withColumns(
+        {"vertex": F.col("b"), "hops": F.col("hops") + F.col("length")}
+    )
     held = reached.select("vertex", F.struct("hops", "source").alias("held"))
-    return lookup(offered, held, vertex="b").where("held IS NULL OR offer < held")
+    return lookup(offers, held, vertex="b").where("held IS NULL OR struct(hops, source) < held")
+
+
+def _nearest(offers: DataFrame) -> DataFrame:
+    best = F.min(F.struct("hops", "source")).alias("best")
+    return offers.groupBy("vertex").agg(best).select("vertex", "best.*")
 
 
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -133,21 +169,23 @@ def _components_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Dat
 
 
 def _shortest_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Spread known distances along these edges; `hops` is 0 where `a` has no distance yet."""
-    neighbours = defaultdict(list)
-    starts = set()
-    for batch in batches:
-        for a, b, hops, source in batch[["a", "b", "hops", "source"]].itertuples(index=False):
-            neighbours[a].append(b)
-            if hops:
-                starts.add((hops, source, a))
-
-    queue, settled = sorted(starts), {}
-    while queue:
-        hops, source, vertex = heapq.heappop(queue)
-        if vertex not in settled:
-            settled[vertex] = (vertex, hops, source)
-            for neighbour in neighbours[vertex]:
-                heapq.heappush(queue, (hops + 1, source, neighbour))
-    if settled:
-        yield pd.DataFrame(settled.values(), columns=["vertex", "hops", "source"])
+    """Search these edges breadth first. `hops` is 1 where `a` is next to a source, else 0."""
+    parts = list(batches)
+    if not parts:
+        return
+    edges = pd.concat(parts).sort_values("a")
+    vertices, numbers = np.unique(np.concatenate([edges["a"], edges["b"]]), return_inverse=True)
+    a, b = np.split(numbers, 2)
+    first_edge = np.searchsorted(a, np.arange(len(vertices) + 1))
+    hops, source = np.zeros(len(vertices), np.int32), np.zeros(len(vertices), np.int64)
+    hops[a], source[a] = edges["hops"], edges["source"]
+
+    frontier = np.flatnonzero(hops)
+    while len(frontier):
+        degree = first_edge[frontier + 1] - first_edge[frontier]
+        out = np.repeat(first_edge[frontier + 1] - degree.cumsum(), degree) + np.arange(degree.sum())
+        out = out[hops[b[out]] == 0]
+        out = out[np.argsort(source[a[out]])]
+        frontier, best = np.unique(b[out], return_index=True)
+        hops[frontier], source[frontier] = hops[a[out[best]]] + 1, source[a[out[best]]]
+    yield pd.DataFrame({"vertex": vertices, "hops": hops, "source": source})[hops > 0]
