@@ -4,21 +4,29 @@ import argparse
 import inspect
 import json
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
+from pkgutil import resolve_name
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.jobs.catalog import all_jobs
 from tallyline.plans.scratch import scratch_scope
-from tallyline.service.cycle import LOOKBACK, reconcile_increment
-from tallyline.service.snapshot import checked_books, folder_sources
+from tallyline.service.accounting import (
+    read_books,
+    reconcile_with_accounting,
+    release_transfers,
+    with_folder,
+)
+from tallyline.service.cycle import LOOKBACK
 from tallyline.session import build_session
 from tallyline.settings import Settings
 from tallyline.sources.files import Files
 from tallyline.sources.landing import read_pages, stream_pages
 from tallyline.sources.locations import Folder, scan_table
+from tallyline.sources.provider import Fetch, Provider, live_provider, recorded_provider
 from tallyline.sources.store import Store
-from tallyline.sources.tables import SCHEMAS, Books, table_path
+from tallyline.sources.tables import SCHEMAS, table_path
 from tallyline.streaming.service import POLL_INTERVAL, reconcile_stream
 
 
@@ -30,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _list_jobs(args: argparse.Namespace) -> None:
     for name, job in all_jobs().items():
-        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+        print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run_job(args: argparse.Namespace) -> None:
@@ -47,31 +55,35 @@ def _run_job(args: argparse.Namespace) -> None:
 
 
 def _run_cycle(args: argparse.Namespace) -> None:
-    spark = build_session()
-    store = Store(spark, args.store)
-    reconcile_increment(
+    store = Store(build_session(), args.store)
+    reconcile_with_accounting(
         store,
-        read_pages(spark, args.pages),
-        _books(spark, args),
+        _feed(store.spark, args),
+        _completed_settings(args),
         now=args.now,
         lookback=timedelta(hours=args.lookback_hours),
         report=args.report,
         force=args.force,
-        settings=args.settings,
     )
     print(json.dumps(next(store.snapshot().records())))
 
 
+def _release(args: argparse.Namespace) -> None:
+    store = Store(build_session(), args.store)
+    release_transfers(store, _completed_settings(args), args.now)
+    print(json.dumps(next(store.snapshot().records())))
+
+
 def _serve(args: argparse.Namespace) -> None:
-    spark = build_session()
+    spark, settings = build_session(), _completed_settings(args)
     reconcile_stream(
         stream_pages(spark, args.pages, maxBytesPerTrigger=args.batch_megabytes << 20),
         Store(spark, args.store),
-        lambda: _books(spark, args),
+        lambda: read_books(spark, settings.accounting),
         every=None if args.drain else POLL_INTERVAL,
         report=args.report,
         force=args.force,
-        settings=args.settings,
+        settings=settings,
     ).awaitTermination()
 
 
@@ -93,8 +105,28 @@ def _check_tables(spark: SparkSession, folder: str) -> None:
             scan_table(spark, Folder(table_path(folder, name)), schema)
 
 
-def _books(spark: SparkSession, args: argparse.Namespace) -> Books:
-    return checked_books(spark, folder_sources(args.data, with_staged=args.staged))
+def _feed(spark: SparkSession, args: argparse.Namespace) -> DataFrame | Provider:
+    if args.fetch:
+        return live_provider(spark, args.fetch, args.settings.feed)
+    if args.recorded:
+        return recorded_provider(scan_table(spark, Folder(args.recorded), SCHEMAS["feed_pages"]))
+    return read_pages(spark, args.pages)
+
+
+def _completed_settings(args: argparse.Namespace) -> Settings:
+    accounting = args.settings.accounting
+    if args.data:
+        accounting = with_folder(accounting, args.data)
+    if not args.staged:
+        accounting = replace(accounting, staged=None)
+    return replace(args.settings, accounting=accounting)
+
+
+def _function(name: str) -> Fetch:
+    try:
+        return resolve_name(name)
+    except (ImportError, AttributeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
 
 
 def _settings(path: str) -> Settings:
@@ -123,20 +155,27 @@ def _parser() -> argparse.ArgumentParser:
 
     cycle = command("cycle", _run_cycle, "load, report and post once")
     serve = command("serve", _serve, "load, report and post every ten minutes")
+    release = command("release", _release, "stage held transfers whose account has been opened")
     switch = argparse.BooleanOptionalAction
-    for service in (cycle, serve):
-        service.add_argument("--data", required=True, help="folder of source tables")
-        service.add_argument("--pages", required=True, help="landing folder of JSON responses")
+    for service in (cycle, serve, release):
+        service.add_argument("--data", help="folder of the tables that the settings do not name")
         service.add_argument("--store", required=True, help="folder that holds the runs")
-        service.add_argument("--report", action=switch, default=True, help="report what is missing")
-        service.add_argument("--force", action=switch, default=False, help="post what is missing")
         service.add_argument(
-            "--staged", action=switch, default=True, help="carry on from the folder's staged table"
+            "--staged", action=switch, default=True, help="carry on from the outside staged table"
         )
         service.add_argument(
             "--settings", type=_settings, default=Settings(), help="TOML file of settings"
         )
-    cycle.add_argument("--now", type=datetime.fromisoformat, help="end of the time window")
+    for service in (cycle, serve):
+        service.add_argument("--report", action=switch, default=True, help="report what is missing")
+        service.add_argument("--force", action=switch, default=False, help="post what is missing")
+    for service in (cycle, release):
+        service.add_argument("--now", type=datetime.fromisoformat, help="time to take for now")
+    source = cycle.add_mutually_exclusive_group(required=True)
+    source.add_argument("--fetch", type=_function, help="module:function that requests a page")
+    source.add_argument("--recorded", help="Parquet table of responses, polled like the provider")
+    source.add_argument("--pages", help="landing folder of JSON responses")
+    serve.add_argument("--pages", required=True, help="landing folder of JSON responses")
     cycle.add_argument("--lookback-hours", type=float, default=LOOKBACK / timedelta(hours=1))
     serve.add_argument("--drain", action="store_true", help="stop when no new pages are left")
     serve.add_argument("--batch-megabytes", type=int, default=100_000, help="most input per batch")

@@ -15,11 +15,13 @@ _UP_TO_SEPARATOR = rf'\G(?:{_STRING}|[^":,]++)*+[:,]'
 # U+FDD0 is a noncharacter: Unicode sets it aside for a program's own markers.
 _NUMBER_MARK = "\ufdd0"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_UP_TO_FRACTION = rf'\G((?:{_STRING}|[^"0-9-]++|-?[0-9]++(?![.eE]))*+)({_NUMBER})(?!\s*:)'
+_SAFE_INTEGER = r"(?!-0)-?[0-9]++(?![.eE])"
+_UP_TO_FRACTION = rf'\G((?:{_STRING}|[^"0-9-]++|{_SAFE_INTEGER})*+)({_NUMBER})(?!\s*:)'
 
-# A double gives a number back as written unless it has an exponent or one of these fractions.
+# A number comes back as written unless it is -0, or has an exponent or one of these fractions.
 _FRAGILE_FRACTIONS = (r"[0-9]++(?<=0)", r"000[0-9]*+", r"[0-9]{9,}+", r"(?<=[0-9]{8}\.)[0-9]++")
-_FRAGILE_NUMBER = rf"[0-9](?:[eE][+-]?[0-9]++|\.(?:{'|'.join(_FRAGILE_FRACTIONS)}))\s*+[,}}\]]"
+_FRAGILE_END = rf"(?<=-0)|[eE][+-]?[0-9]++|\.(?:{'|'.join(_FRAGILE_FRACTIONS)})"
+_FRAGILE_NUMBER = rf"[0-9](?:{_FRAGILE_END})\s*+[,}}\]]"
 
 
 def spaced(text: ColumnOrName) -> Column:

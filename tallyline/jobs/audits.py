@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.operators import ledger_audit, lifecycle, load_audit, review
+from tallyline.operators import diagnosis, ledger_audit, lifecycle, load_audit, review
 from tallyline.operators.report import LISTED_COLUMNS
 from tallyline.service import staging
 from tallyline.sources.pages import unnest_pages
@@ -19,6 +19,20 @@ def validate_staging(spark: SparkSession, data_dir: str, store_dir: str | None =
     return load_audit.violation_summary(staged, violations)
 
 
+def verify_staging_against_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each staged row's payer, amount and time with the provider's latest good record."""
+    tables = Tables(spark, data_dir)
+    return diagnosis.compare_with_feed(tables.staged, tables.payments, tables.accounts)
+
+
+def explain_missing_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every unrecorded payment its likely cause, so that staff know what to mend."""
+    tables = Tables(spark, data_dir)
+    return diagnosis.explain_open_items(
+        tables.staged, tables.accounts, tables.account_openings, *tables.ledgers
+    )
+
+
 def deduplicate_staging(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

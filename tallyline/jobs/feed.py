@@ -6,18 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators import drift, lifecycle, polls
 from tallyline.operators.ingest import flatten_payments
+from tallyline.plans.scratch import scratch_scope
 from tallyline.service.catch_up import PAYMENT_STATES, by_month, upsert_payment_states
-from tallyline.service.layout import BAD_PAGES
+from tallyline.service.layout import BAD_PAGES, FAILED_POLLS
 from tallyline.sources import pages
 from tallyline.sources.provider import recorded_polls, recorded_source
 from tallyline.sources.store import Store, Table
 from tallyline.sources.tables import Tables
 
 PAGE_QUARANTINE = Table("page_quarantine", f"{BAD_PAGES.columns}, recovered boolean")
-FAILED_POLLS = Table(
-    "failed_polls",
-    "poll_id bigint, window_begin timestamp_ntz, window_end timestamp_ntz, resume_offset int",
-)
 STATUS_HISTORY = Table(
     "status_history",
     """
@@ -40,10 +37,13 @@ def scan_payment_feed(
     scan = polls.scan_payment_feed(
         recorded_polls(responses),
         recorded_source(responses),
-        columns=("payment_id", "amount", "created_at", "status"),
+        unwanted=("description", "metadata", "external_reference"),
     )
     Store(spark, store_dir).publish(FAILED_POLLS, scan.failed_polls)
-    return scan.payments
+    place = (*polls.REQUEST, "item_no")
+    return flatten_payments(scan.records, *place).select(
+        *place, "payment_id", "amount", "created_at", "status"
+    )
 
 
 def quarantine_pages(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -82,9 +82,11 @@ def upsert_payment_state(
     The oldest month is merged once more at the end, as a re-sent export would be, to no effect.
     """
     store = Store(spark, store_dir)
-    months = list(by_month(Tables(spark, data_dir).payments).values())
-    for deliveries in months + months[:1]:
-        upsert_payment_states(store, deliveries)
+    observed = lifecycle.observed_states(Tables(spark, data_dir).payments)
+    with scratch_scope(spark):
+        months = list(by_month(observed, "last_fetched_at").values())
+        for states in months + months[:1]:
+            upsert_payment_states(store, states)
     return store.read(PAYMENT_STATES).drop("batch_id")
 
 

@@ -3,8 +3,10 @@
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyline.operators import ingest, load_audit, resume
+from tallyline.operators import ingest, load_audit, release, resume
+from tallyline.plans.lookups import stack
 from tallyline.plans.scratch import scratch_folder
 from tallyline.service import layout, staging
 from tallyline.service.cycle import open_cycle
@@ -89,11 +91,32 @@ def ingest_feed_pages(
     with open_cycle(store, tables.books(), now, settings, batch_id) as cycle:
         landing = scratch_folder(spark)
         land_pages(for_parsing(tables.feed_pages), landing)
-        deliveries = cycle.receive(read_pages(spark, landing))
-        cycle.load(ingest.filter_window(deliveries, *cycle.window(lookback=timedelta(0))))
+        cycle.load(cycle.receive(read_pages(spark, landing), cycle.window(lookback=timedelta(0))))
     return store.read_latest(layout.STAGED).select(*ingest.PAYMENT_COLUMNS, "batch_id")
 
 
+def release_held_transfers(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    now: datetime = AS_OF + timedelta(days=31),
+) -> DataFrame:
+    """Load all payments, then stage the held transfers whose account has been opened since.
+
+    Returns every transfer that the load held, with what became of it.
+    """
+    tables, store = Tables(spark, data_dir), Store(spark, store_dir)
+    if not store.snapshot().last_note("loaded"):
+        stage_payments(spark, data_dir, store.root)
+    with open_cycle(store, tables.books(), now) as cycle:
+        cycle.release_held(tables.account_openings)
+    waiting = store.read(layout.HELD).withColumn("outcome", F.lit(release.STILL_HELD))
+    staged_by = F.when(F.col("outcome") == release.RELEASED, F.col("batch_id")).alias("batch_id")
+    return stack(store.read(layout.RELEASES), waiting).select(
+        *ingest.PAYMENT_COLUMNS[:4], "fetched_at", "opened_at", "outcome", staged_by
+    )
+
+
 def next_fetch_window(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Work out the time range that the next load asks the provider for, and its batch number."""
     return resume.next_window(Tables(spark, data_dir).staged, now)

@@ -1,5 +1,6 @@
 """Jobs that find the payments which no ledger recorded, report them and post them."""
 
+from collections.abc import Sequence
 from contextlib import suppress
 from datetime import datetime, timedelta
 
@@ -11,12 +12,17 @@ from tallyline.operators import preflight, report
 from tallyline.operators.notify import table_rows
 from tallyline.operators.report import LISTED_COLUMNS, REPORT_COLUMNS
 from tallyline.service import layout, postings, snapshot, staging
+from tallyline.service.accounting import reconcile_with_accounting
 from tallyline.service.catch_up import catch_up
 from tallyline.service.cycle import LOOKBACK, Cycle, open_cycle, read_outcomes, reconcile_increment
+from tallyline.settings import Accounting, Feed, Settings
 from tallyline.sources.locations import Folder, Location
+from tallyline.sources.provider import recorded_provider
 from tallyline.sources.store import Store
 from tallyline.sources.tables import Tables
 
+_MONTH_ENDS = (AS_OF - timedelta(days=61), AS_OF - timedelta(days=30), AS_OF)
+
 
 class _DrillStop(Exception):
     """Stops a run on purpose during the recovery drill."""
@@ -137,6 +143,29 @@ def reconcile_restart(
     return restarted.read(layout.POSTINGS).drop("origin", "origin_key")
 
 
+def reconcile_provider_to_accounting(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    runs_at: Sequence[datetime] = _MONTH_ENDS,
+) -> DataFrame:
+    """Run the whole service at three month ends, and return the postings that accounting got.
+
+    The recorded responses stand in for the provider, and a folder for accounting's own table.
+    """
+    store = Store(spark, store_dir)
+    target = Folder(f"{store.root}/accounting")
+    settings = Settings(
+        feed=Feed(list_failed_polls=True),
+        accounting=Accounting(**snapshot.folder_sources(data_dir), postings=target),
+    )
+    provider = recorded_provider(Tables(spark, data_dir).feed_pages)
+    for now in runs_at:
+        reconcile_with_accounting(store, provider, settings, now=now, force=True)
+    paid_at = F.col("created_at").alias("paid_at")
+    return target.read(spark).select("payment_id", "tax_id", "amount", paid_at, "batch_id")
+
+
 def merge_staging_flags(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

@@ -6,7 +6,7 @@ SELECT
     item ->> '$.transaction_amount' AS transaction_amount,
     item ->> '$.date_created' AS date_created,
     item ->> '$.description' AS description,
-    item ->> '$.metadata' AS metadata,
+    nullif(CAST(item -> '$.metadata' AS VARCHAR), 'null') AS metadata,
     item ->> '$.operation_type' AS operation_type,
     item ->> '$.status' AS status,
     item ->> '$.status_detail' AS status_detail,

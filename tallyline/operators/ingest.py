@@ -30,6 +30,7 @@ from tallyline.settings import (
 from tallyline.sources.landing import EXACT_TIMES
 
 ACCEPTED, DROPPED, HELD, REJECTED = "staged", "dropped", "held", "rejected"
+UNCHECKED = "unchecked"
 
 PAYMENT_COLUMNS = (
     "payment_id",
@@ -123,14 +124,19 @@ def recover_tax_id(payments: DataFrame) -> DataFrame:
     )
 
 
+def needs_account(rules: Rules) -> Column:
+    """Whether a tagged payment is a transfer that is loaded only if its payer has an account."""
+    exempt = holds(F.col("description").isin(*rules.unchecked_transfers))
+    return F.col("operation_type").eqNullSafe(TRANSFER) & ~exempt
+
+
 def route_transfers(payments: DataFrame, accounts: DataFrame, rules: Rules) -> DataFrame:
     """Add `held`: whether the payment is a transfer that no customer account can take.
 
     Only what was delivered as a transfer goes through the join, so the bulk is never shuffled.
     """
     sent_as_transfer = F.col("delivered_type").eqNullSafe(TRANSFER)
-    exempt = holds(F.col("description").isin(*rules.unchecked_transfers))
-    held = (F.col("operation_type") == TRANSFER) & ~F.col("has_account") & ~exempt
+    held = needs_account(rules) & ~F.col("has_account")
     transfers = payments.where(sent_as_transfer)
     checked = flag_known_accounts(transfers, accounts_near(transfers, accounts))
     return (
@@ -183,11 +189,25 @@ def apply_row_rules(deliveries: DataFrame, rules: Rules) -> DataFrame:
 
 def give_verdicts(payments: DataFrame, accounts: DataFrame, rules: Rules) -> DataFrame:
     """Check the transfers among the rows of `apply_row_rules`, and add every row's `verdict`."""
-    tests = {DROPPED: ~F.col("eligible"), HELD: F.col("held"), REJECTED: F.isnotnull("reason")}
+    return route_transfers(payments, accounts, rules).transform(_decide, HELD, F.col("held"))
+
+
+def first_verdicts(payments: DataFrame, rules: Rules) -> DataFrame:
+    """Like `give_verdicts`, but in a single pass: transfers stay `UNCHECKED`."""
+    return _decide(payments, UNCHECKED, needs_account(rules))
+
+
+def check_transfers(unchecked: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Give the stored transfers that `first_verdicts` left unchecked their `verdict`."""
+    checked = flag_known_accounts(unchecked, accounts_near(unchecked, accounts))
+    return _decide(checked.withColumn("eligible", F.lit(True)), HELD, ~F.col("has_account"))
+
+
+def _decide(payments: DataFrame, for_transfers: str, applies: Column) -> DataFrame:
+    tests = {DROPPED: ~F.col("eligible"), for_transfers: applies, REJECTED: F.isnotnull("reason")}
     # A filter on a plain column would be pushed to the scan with every rule pasted in, parsing
     # each field many times over. Filters stop at a generator.
-    verdict = F.explode(F.array(first_that_holds(tests, ACCEPTED)))
-    return route_transfers(payments, accounts, rules).withColumn("verdict", verdict)
+    return payments.withColumn("verdict", F.explode(F.array(first_that_holds(tests, ACCEPTED))))
 
 
 def apply_rules(deliveries: DataFrame, accounts: DataFrame, rules: Rules = Rules()) -> DataFrame:

@@ -23,6 +23,11 @@ def account_numbers(accounts: DataFrame) -> DataFrame:
     return accounts.select(keyed("account_number"))
 
 
+def first_openings(openings: DataFrame) -> DataFrame:
+    """Each account of the register with its earliest `opened_at`, null if none is known."""
+    return openings.groupBy(keyed("account_number")).agg(F.min("opened_at").alias("opened_at"))
+
+
 def ledger_entries(ledger: DataFrame, clinic_ledger: DataFrame) -> DataFrame:
     """The entries of both ledgers, each with the `book` that it stands in."""
     return stack(

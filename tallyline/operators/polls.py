@@ -9,22 +9,23 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.clock import micros, whole_millis
 from tallyline.functions.columns import total
-from tallyline.operators.ingest import PAYMENT_COLUMNS, flatten_payments
+from tallyline.functions.payment import read_time
 from tallyline.plans.lookups import flag_present, lookup, only_present, same
 from tallyline.plans.ordering import max_before, scan
 from tallyline.plans.scratch import materialize
 from tallyline.settings import PAGE_SIZE
-from tallyline.sources.pages import failure_reason, result_count, unnest_pages
+from tallyline.sources.pages import DELIVERY_COLUMNS, failure_reason, parse_pages, result_count
 from tallyline.sources.provider import PageSource, recorded_polls, time_slices
 
 REQUEST = ("poll_id", "page_offset")
 
 
 class FeedScan(NamedTuple):
-    """The records of the polls that got to their end, and the polls to fetch again."""
+    """The records of the complete polls, the polls to fetch again, and the unreadable pages."""
 
-    payments: DataFrame
+    records: DataFrame
     failed_polls: DataFrame
+    bad_pages: DataFrame
 
 
 def bad_pages(pages: DataFrame) -> DataFrame:
@@ -45,7 +46,14 @@ def answered_requests(pages: DataFrame) -> DataFrame:
     That is the earliest good one, and of equally early ones the smallest body. Bodies are shuffled
     only for the rare request that has such a tie between different bodies.
     """
-    described = pages.withColumns({"n_results": result_count(), "digest": _digest()})
+    return _choose_responses(_described(pages), pages)
+
+
+def _described(pages: DataFrame) -> DataFrame:
+    return pages.withColumns({"n_results": result_count(), "digest": _digest()})
+
+
+def _choose_responses(described: DataFrame, pages: DataFrame) -> DataFrame:
     good = F.isnotnull("n_results")
     response = F.struct("fetched_at", "digest", "n_results")
     earliest_with_last_digest = F.max(F.when(good, F.struct(-micros("fetched_at"), "digest")))
@@ -61,11 +69,7 @@ def answered_requests(pages: DataFrame) -> DataFrame:
     if not tied.isEmpty():
         smallest = F.min_by(response, F.when(good, F.struct("fetched_at", "body")))
         contenders = only_present(pages, tied, **same(*REQUEST))
-        settled = (
-            contenders.withColumns({"n_results": result_count(), "digest": _digest()})
-            .groupBy(*REQUEST)
-            .agg(smallest.alias("settled"))
-        )
+        settled = _described(contenders).groupBy(*REQUEST).agg(smallest.alias("settled"))
         requests = requests.join(settled, list(REQUEST), "left").withColumn(
             "chosen", F.coalesce("settled", "chosen")
         )
@@ -101,13 +105,6 @@ def poll_ends(requests: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     )
 
 
-def failed_polls(polls: DataFrame, requests: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """The polls that broke off or got no answer at all, with their `resume_offset`."""
-    resume_offset = F.coalesce("end_offset", F.lit(0)).cast("int").alias("resume_offset")
-    ends = polls.join(poll_ends(requests, page_size), "poll_id", "left")
-    return ends.where("complete IS NOT TRUE").select(*polls.columns, resume_offset)
-
-
 def poll_completeness(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Per poll: its responses, the records on its walk, and where to resume if it broke off."""
     requests = answered_requests(pages)
@@ -157,28 +154,38 @@ def scan_payment_feed(
     polls: DataFrame,
     source: PageSource,
     page_size: int = PAGE_SIZE,
-    columns: Sequence[str] = PAYMENT_COLUMNS,
+    unwanted: Sequence[str] = (),
 ) -> FeedScan:
-    """Fetch all polls side by side, and keep the payments of those that reached an empty page.
+    """Fetch all polls side by side, and keep the records of those that reached an empty page.
 
-    Pages are parsed where they are read, so only the flat `columns` are shuffled, never a body.
+    The bodies are read and parsed once and never shuffled. One response is chosen per request, and
+    only its records go on. The fields that are `unwanted` come out as null.
     """
     pages = source(polls, page_size)
-    requests = answered_requests(pages)
-    complete = polls.join(poll_ends(requests, page_size).where("complete"), "poll_id")
+    copy = F.monotonically_increasing_id().alias("copy")
+    parsed = parse_pages(pages.select(*REQUEST, "fetched_at", "body", _digest().alias("digest"), copy))
+    blanks = {name: F.lit(None).cast(parsed.schema[name].dataType) for name in unwanted}
+    parsed = materialize(parsed.withColumns(blanks))
+
+    responses = parsed.where("coalesce(item_no, 0) = 0")
+    requests = _choose_responses(responses, pages)
+    ends = materialize(polls.join(poll_ends(requests, page_size), "poll_id", "left"))
+    response = [*REQUEST, "fetched_at", "digest"]
     read = (
-        lookup(requests, complete, "inner", poll_id="poll_id")
+        lookup(requests, ends.where("complete"), "inner", poll_id="poll_id")
         .where(_before_end(page_size))
-        .select(*REQUEST, "fetched_at", "digest", "window_begin", "window_end")
+        .join(responses.groupBy(response).agg(F.min("copy").alias("copy")), response)
+        .select("copy", "window_begin", "window_end")
     )
-    responses = pages.select(*REQUEST, "fetched_at", _digest().alias("digest"), "body")
-    response = (*REQUEST, "fetched_at", "digest")
-    records = flatten_payments(unnest_pages(responses), *response, "item_no")
-    inside = lookup(records, read, "inner", **same(*response)).where(
-        "created_at IS NULL OR created_at BETWEEN window_begin AND window_end"
+    inside = read_time("date_created").between(F.col("window_begin"), F.col("window_end"))
+    records = lookup(parsed.where("is_record"), read, "inner", copy="copy")
+    resume_offset = F.coalesce("end_offset", F.lit(0)).cast("int").alias("resume_offset")
+    unreadable = only_present(parsed.where("reason IS NOT NULL"), ends, poll_id="poll_id")
+    return FeedScan(
+        records.where(F.coalesce(inside, F.lit(True))).select(*DELIVERY_COLUMNS),
+        ends.where("complete IS NOT TRUE").select(*polls.columns, resume_offset),
+        unreadable.select(*REQUEST, "fetched_at", "body", "reason"),
     )
-    payments = inside.select(*REQUEST, "item_no", *columns).distinct()
-    return FeedScan(payments, failed_polls(polls, requests, page_size))
 
 
 def _digest() -> Column:

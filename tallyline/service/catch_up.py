@@ -1,16 +1,19 @@
 """Working through a backlog of deliveries month by month, resuming from the store alone."""
 
 from collections.abc import Callable
-from datetime import date, datetime, time, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.clock import day, wall_clock
-from tallyline.operators.lifecycle import merge_states, observed_states
+from tallyline.functions.clock import day
+from tallyline.operators.lifecycle import merge_states
+from tallyline.operators.repeats import same_payment
 from tallyline.plans.lookups import narrowing, only_present
-from tallyline.service.cycle import Cycle, open_cycle, same_payment
+from tallyline.plans.scratch import scratch_folder, scratch_scope
+from tallyline.service.cycle import SMALLEST_ID_FIRST, Cycle, open_cycle
 from tallyline.settings import Settings
+from tallyline.sources.files import Files
 from tallyline.sources.store import Store, Table
 from tallyline.sources.tables import Books
 
@@ -24,17 +27,20 @@ PAYMENT_STATES = Table(
 )
 
 
-def by_month(deliveries: DataFrame) -> dict[date, DataFrame]:
-    """The deliveries of each calendar month of `fetched_at`, oldest first."""
-    first_days = deliveries.select(F.trunc(day("fetched_at"), "month")).distinct().collect()
-    fetched_at = F.col("fetched_at")
-    months = {}
-    for (first_day,) in sorted(first_days):
-        begin = datetime.combine(first_day, time())
-        end = (begin + timedelta(days=31)).replace(day=1)
-        inside = (fetched_at >= wall_clock(begin)) & (fetched_at < wall_clock(end))
-        months[first_day] = deliveries.where(inside)
-    return months
+def by_month(rows: DataFrame, time: str, after: date | None = None) -> dict[date, DataFrame]:
+    """The rows of each calendar month of `time` that begins `after` a day, oldest first.
+
+    The input is read once and stored month by month, so that no month scans the others.
+    """
+    spark, first_day = rows.sparkSession, F.trunc(day(time), "month")
+    wanted = rows.where(first_day > F.lit(after) if after else first_day.isNotNull())
+    folder = scratch_folder(spark)
+    wanted.withColumn("month", first_day).write.parquet(folder, partitionBy="month")
+    reader = spark.read.schema(rows.schema)
+    return {
+        date.fromisoformat(name.removeprefix("month=")): reader.parquet(f"{folder}/{name}")
+        for name in Files(spark, folder).names("")
+    }
 
 
 def catch_up(
@@ -52,20 +58,21 @@ def catch_up(
     `after_load` sees every cycle between its load and its postings, and may stop it by raising.
     """
     done = store.snapshot().last_note("month")
-    for first_day, rows in by_month(deliveries).items():
-        if done is None or first_day > date.fromisoformat(done):
+    with scratch_scope(store.spark):
+        months = by_month(deliveries, "fetched_at", done and date.fromisoformat(done))
+        for first_day, rows in months.items():
             with open_cycle(store, books, settings=settings) as cycle:
                 cycle.run.notes["month"] = first_day.isoformat()
-                cycle.load(rows, skip=same_payment)
+                cycle.load(rows, skip=same_payment())
                 after_load(cycle)
-                cycle.examine(report=report, force=force)
+                cycle.examine(report=report, force=force, ties=SMALLEST_ID_FIRST)
 
 
-def upsert_payment_states(store: Store, deliveries: DataFrame) -> None:
-    """Merge deliveries into the table of current states, writing only the payments they touch."""
-    with store.run() as run:
-        states = [observed_states(deliveries)]
+def upsert_payment_states(store: Store, observed: DataFrame) -> None:
+    """Merge stored `observed_states` into the current ones, writing only the payments touched."""
+    with store.run(compact=[PAYMENT_STATES]) as run:
+        states = [observed]
         if run.before.has(PAYMENT_STATES):
-            stored = run.before.read(PAYMENT_STATES, narrow=narrowing(states[0], "payment_id"))
-            states.append(only_present(stored, states[0], payment_id="payment_id"))
+            stored = run.before.read(PAYMENT_STATES, narrow=narrowing(observed, "payment_id"))
+            states.append(only_present(stored, observed, payment_id="payment_id"))
         run.upsert(PAYMENT_STATES, merge_states(*states))

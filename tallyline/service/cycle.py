@@ -1,36 +1,40 @@
 """One run of the service: load new payments, then report and post those that no ledger has."""
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyline.functions.clock import wall_clock
 from tallyline.functions.payment import positional_tax_id
 from tallyline.functions.text import key
-from tallyline.operators import ingest
+from tallyline.operators import ingest, release
 from tallyline.operators.matching import accounts_near, find_unreconciled, flag_recorded, ids_near
-from tallyline.operators.polls import answered_requests, failed_polls
+from tallyline.operators.polls import scan_payment_feed
 from tallyline.operators.posting import RECORDED, decide_postings, decide_requests, newest_wins
+from tallyline.operators.repeats import REPEATED, Repeats, same_payment_or_values
 from tallyline.operators.report import LISTED_COLUMNS, hidden_by, newest_first
-from tallyline.operators.resume import releasable_transfers, resume_point
-from tallyline.plans.lookups import flag_present, narrowing, stack
+from tallyline.operators.resume import resume_point
+from tallyline.plans.lookups import narrowing, only_absent, stack
 from tallyline.service import layout
 from tallyline.service.outbox import write_alerts, write_report_mail
 from tallyline.service.postings import FORCED, REQUESTED, write_postings
 from tallyline.service.staging import loaded_rows, pending_rows, read_staging
 from tallyline.settings import Settings
-from tallyline.sources.pages import split_pages
-from tallyline.sources.provider import PageSource, time_slices
+from tallyline.sources.pages import DELIVERY_COLUMNS, split_pages
+from tallyline.sources.provider import Provider
 from tallyline.sources.store import Run, Snapshot, Store, Table
 from tallyline.sources.tables import Books
 
 LOOKBACK = timedelta(days=1)
-REPEATED = "repeated"
+
+# Which of a payment's equally new rows posts. Rows of the store have no row_id, so their values
+# decide, whatever the partitioning.
+HIDDEN_FIRST = ("row_id", "tax_id", "amount", "reportable", "payment_id")
+SMALLEST_ID_FIRST = ("row_id", "tax_id", "amount", "payment_id", "reportable")
 
 _KEPT = (layout.STAGED, layout.HELD, layout.REJECTED)
 _VERDICTS = (ingest.ACCEPTED, ingest.HELD, ingest.REJECTED, ingest.DROPPED, REPEATED)
@@ -44,16 +48,6 @@ class UnbalancedLoad(RuntimeError):
     """The verdicts of a load do not add up to its input."""
 
 
-def same_payment() -> Column:
-    """A delivery is a repeat if an earlier run staged, held or rejected its payment id."""
-    return key("payment_id")
-
-
-def same_record() -> Column:
-    """A delivery is a repeat only if an earlier run gave the same values the same verdict."""
-    return F.struct("verdict", *ingest.PAYMENT_COLUMNS)
-
-
 @dataclass(frozen=True)
 class Cycle:
     """The steps of a run. Whatever they write becomes visible together, when the run commits.
@@ -71,55 +65,73 @@ class Cycle:
         staged = loaded_rows(self.run.before, self.books.staged)
         return resume_point(staged, lookback, self.settings.feed).first().begins, self.now
 
-    def fetch(self, source: PageSource, begin: datetime, end: datetime) -> DataFrame:
-        """The provider's pages for a window, fetched as many short polls side by side.
-
-        A poll that breaks off fails the run, or the resume point would move past its payments.
-        """
-        feed = self.settings.feed
-        ends = (wall_clock(begin).alias("window_begin"), wall_clock(end).alias("window_end"))
-        window = self.run.store.spark.range(1).select(*ends)
-        polls = time_slices(window, timedelta(minutes=feed.poll_minutes))
-        pages = source(polls, feed.page_size)
-        if n_failed := failed_polls(polls, answered_requests(pages), feed.page_size).count():
+    def fetch(self, provider: Provider, begin: datetime, end: datetime) -> DataFrame:
+        """The provider's records for a window, fetched as many polls side by side."""
+        feed, polls = self.settings.feed, self.run.keep(provider.polls(begin, end))
+        scan = scan_payment_feed(polls, provider.pages, feed.page_size)
+        n_failed = self.run.notes["failed_polls"] = scan.failed_polls.count()
+        if n_failed and not feed.list_failed_polls:
             raise IncompleteFetch(f"{n_failed} polls from {begin} to {end} broke off")
-        return pages
+        if n_failed or self.run.before.has(layout.FAILED_POLLS):
+            self._list_failures(polls, scan.failed_polls)
+        self._quarantine(scan.bad_pages)
+        return self.run.keep(ingest.filter_window(scan.records, begin, end))
 
-    def receive(self, pages: DataFrame) -> DataFrame:
-        """Parse raw pages once, quarantine the unreadable ones and return the records."""
-        readable = F.when(F.isnull("reason"), layout.DELIVERIES.name)
+    def receive(self, pages: DataFrame, window: tuple[datetime, datetime] | None = None) -> DataFrame:
+        """Parse raw pages once, quarantine the unreadable ones and return the window's records."""
         parts = split_pages(pages.select("poll_id", "page_offset", "fetched_at", "body"))
-        written = self.run.route(parts, readable.otherwise(layout.BAD_PAGES.name))
-        return written(layout.DELIVERIES).drop("batch_id")
-
-    def load(self, deliveries: DataFrame, skip: Callable[[], Column] | None = None) -> None:
-        """Stage, hold or reject the deliveries in one pass, and alert on those held.
-
-        `skip` is `same_payment` or `same_record`; without it, repeats are loaded again.
-        """
-        ruled = ingest.apply_rules(deliveries, self.books.accounts, self.settings.rules)
-        if skip is not None:
-            ruled = self._with_repeats_marked(ruled, deliveries, skip())
         tally = Observation()
-        counts = (F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in _VERDICTS)
-        kept = F.col("verdict").isin([table.name for table in _KEPT])
-        written = append_staged(self.run, ruled.observe(tally, *counts).where(kept), self.now)
-
-        verdicts, n_records = tally.get, deliveries.count()
-        if sum(verdicts.values()) != n_records:
+        # The observation also keeps the filter from being pushed down to parse each record again.
+        parts = parts.observe(tally, F.count("reason").alias("n_bad"))
+        parts = self.run.keep(ingest.filter_window(parts, *window) if window else parts)
+        if tally.get.get("n_bad"):
+            self._quarantine(parts.where("reason IS NOT NULL"))
+        return parts.where("reason IS NULL").select(*DELIVERY_COLUMNS)
+
+    def load(self, deliveries: DataFrame, skip: Repeats | None = None) -> None:
+        """Stage, hold or reject the deliveries, and alert on those held.
+
+        One pass writes every row to its table, except transfers, which it sets aside for the
+        account check. Without `skip`, what earlier runs loaded is loaded again.
+        """
+        rules = self.settings.rules
+        ruled = ingest.first_verdicts(ingest.apply_row_rules(deliveries, rules), rules)
+        verdicts, written = self._file(self._with_earlier_verdicts(ruled, deliveries, skip), skip)
+        if verdicts.pop(ingest.UNCHECKED, 0):
+            transfers = ingest.check_transfers(written(layout.UNCHECKED), self.books.accounts)
+            of_transfers, written = self._file(transfers, skip)
+            verdicts.update({verdict: of_transfers[verdict] for verdict in _VERDICTS})
+            self.run.discard(layout.UNCHECKED)
+
+        if verdicts.total() != (n_records := deliveries.count()):
             raise UnbalancedLoad(f"{n_records} records came in, but the verdicts are {verdicts}")
         self.run.notes.setdefault("loaded", Counter()).update(verdicts)
-        if verdicts.get(ingest.HELD):
+        if verdicts[ingest.HELD]:
             write_alerts(self.run, written(layout.HELD), self.books.recipients, self.settings.mail)
 
-    def release_held(self) -> None:
-        """Stage the transfers that earlier runs held and whose account has been opened since."""
+    def release_held(self, openings: DataFrame) -> None:
+        """Stage, or reject, the transfers that earlier runs held and whose account is open by now.
+
+        `openings` is the register of accounts. Only the other transfers stay held.
+        """
+        _require_unexamined(self.run)
+        if "released" in self.run.notes:
+            return
         before = self.run.before
         staged = stack(loaded_rows(before, self.books.staged), self.run.added(layout.STAGED))
-        released = releasable_transfers(before.read(layout.HELD), staged, self.books.accounts)
-        append_staged(self.run, released.withColumn("verdict", F.lit(ingest.ACCEPTED)), self.now)
-
-    def examine(self, *, report: bool, force: bool) -> None:
+        decided = self.run.keep(
+            release.decide_releases(before.read(layout.HELD), staged, openings, self.now)
+        )
+        outcomes = self.run.notes["released"] = dict(decided.groupBy("outcome").count().collect())
+        if outcomes.keys() - {release.STILL_HELD}:
+            outcome = F.col("outcome")
+            verdict = F.when(outcome == release.RELEASED, ingest.ACCEPTED).otherwise(outcome)
+            moving = decided.where(outcome.isin(release.RELEASED, ingest.REJECTED))
+            append_staged(self.run, moving.withColumn("verdict", verdict), self.now)
+            self.run.append(layout.RELEASES, decided.where(outcome != release.STILL_HELD))
+            self.run.replace(layout.HELD, decided.where(outcome == release.STILL_HELD))
+
+    def examine(self, *, report: bool, force: bool, ties: Sequence[str] = HIDDEN_FIRST) -> None:
         """Mark every pending row, and report or post the missing ones from that one snapshot.
 
         With both switches off, the rows stay pending.
@@ -150,7 +162,7 @@ class Cycle:
             stored = self.run.append(layout.REPORT, lines)
             write_report_mail(self.run, stored, self.books.recipients, self.settings.mail)
         if force and found.get("missing"):
-            self._post(examined.where(missing))
+            self._post(examined.where(missing), ties)
 
     def retry_refused(self) -> None:
         """Decide again on payments that earlier runs found missing and that are still unbooked.
@@ -160,7 +172,7 @@ class Cycle:
         staged = read_staging(self.run.before, self.books.staged)
         found_missing = staged.where("processed AND reported AND payment_id IS NOT NULL")
         unbooked = find_unreconciled(self._for_review(found_missing), *self._ledgers())
-        self._post(self.run.keep(unbooked).withColumn("recorded", F.lit(False)))
+        self._post(self.run.keep(unbooked).withColumn("recorded", F.lit(False)), HIDDEN_FIRST)
 
     def post_requests(self, requests: DataFrame) -> None:
         """Answer the staff requests that have no answer yet. Only the main ledger guards them."""
@@ -171,20 +183,43 @@ class Cycle:
         dated = answers.withColumnRenamed("paid_at", "created_at")
         write_postings(self.run, dated, REQUESTED, "request_id")
 
-    def _with_repeats_marked(
-        self, ruled: DataFrame, deliveries: DataFrame, identity: Column
+    def _quarantine(self, bad_pages: DataFrame) -> None:
+        if self.run.before.has(layout.BAD_PAGES):
+            response = F.struct("poll_id", "page_offset", "fetched_at", F.sha2("body", 256))
+            known = self.run.before.read(layout.BAD_PAGES, narrow=narrowing(bad_pages, "poll_id"))
+            bad_pages = only_absent(bad_pages, known.select(response.alias("seen")), seen=response)
+        self.run.route(bad_pages.select(layout.BAD_PAGES.names), F.lit(layout.BAD_PAGES.name))
+
+    def _list_failures(self, polls: DataFrame, failed: DataFrame) -> None:
+        """Add the polls that newly failed to the list, and strike those that now got through."""
+        listed = self.run.before.read(layout.FAILED_POLLS)
+        mended = listed.join(polls, polls.columns, "semi").join(failed, "poll_id", "anti")
+        changes = stack(failed.join(listed, polls.columns, "anti"), mended)
+        self.run.upsert(layout.FAILED_POLLS, changes, delete=F.isnotnull("batch_id"))
+
+    def _with_earlier_verdicts(
+        self, ruled: DataFrame, deliveries: DataFrame, skip: Repeats | None
     ) -> DataFrame:
-        before = self.run.before
-        taken = [(table.name, before.read(table)) for table in _KEPT if before.has(table)]
-        if self.books.staged is not None:
-            taken.append((ingest.ACCEPTED, self.books.staged))
-        if not taken:
-            return ruled
+        before, outside = self.run.before, self.books.staged
+        if skip is None or outside is None and not any(map(before.has, _KEPT)):
+            return ruled.withColumn("seen_as", F.lit(None).cast("int"))
+        taken = [(table.name, before.read(table)) for table in _KEPT]
+        taken += [] if outside is None else [(ingest.ACCEPTED, outside)]
         near = narrowing(deliveries.withColumnRenamed("id", "payment_id"), key("payment_id"))
         earlier = near(stack(*(rows.withColumn("verdict", F.lit(name)) for name, rows in taken)))
-        marked = flag_present(ruled, earlier.select(identity.alias("id")), REPEATED, id=identity)
-        verdict = F.when(F.col(REPEATED), REPEATED).otherwise(F.col("verdict"))
-        return marked.withColumn("verdict", verdict)
+        return skip.recall(ruled, earlier)
+
+    def _file(
+        self, ruled: DataFrame, skip: Repeats | None
+    ) -> tuple[Counter, Callable[[Table], DataFrame]]:
+        """Write the rows that are kept. Returns the count of each verdict, and a reader."""
+        if skip is not None:
+            ruled = skip.mark(ruled)
+        verdict, tally = F.col("verdict"), Observation()
+        counts = (F.count_if(verdict == name).alias(name) for name in (*_VERDICTS, ingest.UNCHECKED))
+        kept = ruled.observe(tally, *counts).where(~verdict.isin(ingest.DROPPED, REPEATED))
+        written = append_staged(self.run, kept, self.now, "seen_as")
+        return Counter(tally.get), written
 
     def _for_review(self, staged: DataFrame) -> DataFrame:
         return staged.select(
@@ -194,11 +229,9 @@ class Cycle:
             hidden_by(self.settings.rules).isNull().alias("reportable"),
         )
 
-    def _post(self, candidates: DataFrame) -> None:
-        # Rows of the store have no row_id, so their values break ties, whatever the partitioning.
-        order = newest_wins("row_id", "tax_id", "amount", "reportable", "payment_id")
+    def _post(self, candidates: DataFrame, ties: Sequence[str]) -> None:
         accounts = accounts_near(candidates, self.books.accounts)
-        decided = decide_postings(candidates, accounts, "row_key", order)
+        decided = decide_postings(candidates, accounts, "row_key", newest_wins(*ties))
         write_postings(self.run, self.run.append(layout.DECISIONS, decided), FORCED, "row_key")
 
     def _ledgers(self) -> tuple[DataFrame, ...]:
@@ -206,10 +239,13 @@ class Cycle:
         return self.books.ledger, self.books.clinic_ledger, self.run.read(layout.POSTINGS)
 
 
-def append_staged(run: Run, ruled: DataFrame, now: datetime) -> Callable[[Table], DataFrame]:
+def append_staged(
+    run: Run, ruled: DataFrame, now: datetime, *more_columns: str
+) -> Callable[[Table], DataFrame]:
     """Write each ruled payment to the table that its verdict names, with a key and load time."""
     _require_unexamined(run)
-    stamped = ingest.stamp_batch(ruled.select(*layout.REJECTED.names, "verdict"), run.batch_id, now)
+    stored = ruled.select(*layout.REJECTED.names, "verdict", *more_columns)
+    stamped = ingest.stamp_batch(stored, run.batch_id, now)
     return run.route(ingest.assign_row_keys(stamped, run.key_prefix()), F.col("verdict"))
 
 
@@ -231,7 +267,7 @@ def open_cycle(
 
 def reconcile_increment(
     store: Store,
-    feed: DataFrame | PageSource,
+    feed: DataFrame | Provider,
     books: Books,
     *,
     now: datetime | None = None,
@@ -240,15 +276,17 @@ def reconcile_increment(
     force: bool = False,
     settings: Settings = Settings(),
 ) -> int:
-    """Run one whole cycle on raw pages, or on those that a source fetches; returns the batch.
+    """Run one whole cycle on raw pages, or on those fetched from a provider; returns the batch.
 
     The lookback catches payments that were approved after newer ones had been staged. What it
-    fetches again is recognised by its id, so nothing is staged, alerted on or posted twice.
+    fetches again is recognised by its id, or else by its values, so nothing is stored, alerted on
+    or posted twice.
     """
     with open_cycle(store, books, now, settings) as cycle:
         window = cycle.window(lookback)
-        pages = feed if isinstance(feed, DataFrame) else cycle.fetch(feed, *window)
-        cycle.load(ingest.filter_window(cycle.receive(pages), *window), skip=same_payment)
+        fetching = isinstance(feed, Provider)
+        records = cycle.fetch(feed, *window) if fetching else cycle.receive(feed, window)
+        cycle.load(records, skip=same_payment_or_values())
         cycle.examine(report=report, force=force)
         return cycle.run.batch_id
 

@@ -1,7 +1,7 @@
 """The tables that reconciliation keeps in its store."""
 
 from tallyline.sources.store import Table
-from tallyline.sources.tables import PAYMENT, RECORD
+from tallyline.sources.tables import PAYMENT
 
 _PAGE = "poll_id bigint, page_offset int, fetched_at timestamp_ntz"
 _DELIVERED = "transaction_amount string, date_created string, fetched_at timestamp_ntz"
@@ -12,9 +12,13 @@ _STAGED_ROW = """
     created_at timestamp_ntz
 """
 
-# What the provider sent.
-DELIVERIES = Table("deliveries", f"{_PAGE}, item_no int, {RECORD}")
+# What the provider failed to deliver.
 BAD_PAGES = Table("bad_pages", f"{_PAGE}, body string, reason string")
+FAILED_POLLS = Table(
+    "failed_polls",
+    "poll_id bigint, window_begin timestamp_ntz, window_end timestamp_ntz, resume_offset int",
+    key=("poll_id",),
+)
 
 # What the load made of it. These three are named after the verdicts.
 STAGED = Table(
@@ -27,6 +31,12 @@ STAGED = Table(
 REJECTED = Table("rejected", f"{PAYMENT}, {_DELIVERED}, reason string, payload string")
 HELD = Table("held", REJECTED.columns)
 
+# Transfers wait here for the account check. The load removes them again before it commits.
+UNCHECKED = Table("unchecked", f"{REJECTED.columns}, seen_as int")
+
+# The transfers that have stopped waiting in HELD, and why.
+RELEASES = Table("releases", f"{HELD.columns}, opened_at timestamp_ntz, outcome string")
+
 # What became of the staged rows. A row in EXAMINED is that row's processed mark.
 EXAMINED = Table(
     "examined",
@@ -60,7 +70,7 @@ OUTBOX = Table(
     """,
 )
 
-READ_BY_EVERY_CYCLE = (STAGED, HELD, REJECTED, EXAMINED, POSTINGS)
+READ_BY_EVERY_CYCLE = (STAGED, HELD, REJECTED, EXAMINED, POSTINGS, BAD_PAGES, FAILED_POLLS)
 
 # Upkeep.
 BACKFILLED = Table("backfilled", f"{_STAGED_ROW}, fetched_at timestamp_ntz, cause string")

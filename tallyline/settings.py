@@ -5,6 +5,8 @@ from dataclasses import dataclass, replace
 from datetime import datetime, timedelta, timezone
 from typing import Any
 
+from tallyline.sources.locations import Location, named_location
+
 # Values of the provider's status, operation_type and sub_unit fields.
 APPROVED = "approved"
 DECLINED = "rejected"
@@ -62,12 +64,17 @@ class Mail:
 
 @dataclass(frozen=True)
 class Feed:
-    """The provider's clock, where a load into empty staging begins, and how polls are cut."""
+    """The provider's clock, where a load into empty staging begins, and how polls are cut.
+
+    A poll that breaks off fails its run, or the resume point would move past its payments. With
+    `list_failed_polls`, the run goes on and lists the poll to be fetched again.
+    """
 
     utc_offset_hours: float = -4
     first_start: datetime = datetime(2023, 6, 1)
     poll_minutes: float = 60
     page_size: int = PAGE_SIZE
+    list_failed_polls: bool = False
 
     @property
     def clock(self) -> timezone:
@@ -80,6 +87,19 @@ class Feed:
         return moment.astimezone(self.clock).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+@dataclass(frozen=True)
+class Accounting:
+    """Where the books lie, and the table that receives the postings, as far as they are named."""
+
+    staged: Location | None = None
+    ledger: Location | None = None
+    clinic_ledger: Location | None = None
+    accounts: Location | None = None
+    account_openings: Location | None = None
+    recipients: Location | None = None
+    postings: Location | None = None
+
+
 @dataclass(frozen=True)
 class Settings:
     """All settings of a run."""
@@ -87,6 +107,7 @@ class Settings:
     rules: Rules = Rules()
     mail: Mail = Mail()
     feed: Feed = Feed()
+    accounting: Accounting = Accounting()
 
     @classmethod
     def from_file(cls, path: str) -> "Settings":
@@ -98,6 +119,8 @@ class Settings:
 def _changed(default: Any, given: Any) -> Any:
     if not isinstance(given, dict):
         return tuple(given) if isinstance(given, list) else given
+    if default is None:
+        return named_location(given)
     if unknown := given.keys() - vars(default).keys():
         raise ValueError(f"unknown settings: {', '.join(sorted(unknown))}")
     return replace(default, **{n: _changed(getattr(default, n), new) for n, new in given.items()})

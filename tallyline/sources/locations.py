@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +74,15 @@ class RelationalTable:
         return dict(url=self.url, dbtable=self.table, preferTimestampNTZ="true", **self.options)
 
 
+def named_location(fields: Mapping[str, Any]) -> Location:
+    """The location with these fields: a folder has a `path`, a catalog table a `name`, else `url`."""
+    kind = Folder if "path" in fields else CatalogTable if "name" in fields else RelationalTable
+    try:
+        return kind(**fields)
+    except TypeError:
+        raise ValueError(f"no kind of table has the fields {sorted(fields)}") from None
+
+
 def scan_table(spark: SparkSession, location: Location, schema: str) -> DataFrame:
     """The declared columns of a source. Fails if one is absent or would lose values."""
     rows = location.read(spark)

@@ -9,6 +9,12 @@ from tallyline.functions.json_text import is_json, protect_numbers, read_object,
 from tallyline.plans.sizing import spread
 from tallyline.sources.tables import RECORD
 
+# A record as it was delivered: where it stood, and its fields.
+DELIVERY_COLUMNS = (
+    *("poll_id", "page_offset", "fetched_at", "item_no"),
+    *(line.split()[0] for line in RECORD.strip().splitlines()),
+)
+
 _STORED_BYTES_PER_TASK = 256 << 10
 
 
@@ -48,18 +54,23 @@ def record_texts() -> Column:
 def read_records(rows: DataFrame, text: str = "record") -> DataFrame:
     """Replace a column of `record_texts` by the record's fields. A misshapen field is null."""
     others = [name for name in rows.columns if name != text]
-    parsed = rows.select(*others, F.from_json(text, RECORD).alias(text))
+    parsed = rows.select(
+        *others, F.from_json(text, RECORD).alias(text), _quoted_metadata(text).alias("_quoted")
+    )
     fields = StructType.fromDDL(RECORD)
+    values = {field.name: F.col(text)[field.name] for field in fields}
+    values["metadata"] = F.coalesce("_quoted", values["metadata"])
     return parsed.select(
-        *others, *(_as_written(F.col(text)[f.name], f.dataType).alias(f.name) for f in fields)
+        *others, *(_as_written(values[f.name], f.dataType).alias(f.name) for f in fields)
     )
 
 
-def split_pages(pages: DataFrame) -> DataFrame:
-    """One row per record, and one with its `body` and a `reason` per unreadable page.
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """One row per element of each page's results, and one for a page without any.
 
-    Every page is parsed once. The pages' other columns are kept, and `item_no` is the record's
-    place in its page.
+    Every page is parsed once, and its other columns are kept. `n_results` counts the elements,
+    `item_no` is the place of one, and `is_record` tells whether it is an object. Only an unreadable
+    page keeps its `body`, with a `reason`.
     """
     others = [name for name in pages.columns if name != "body"]
     parsed = for_parsing(pages).withColumn("_texts", record_texts())
@@ -67,13 +78,17 @@ def split_pages(pages: DataFrame) -> DataFrame:
     judged = parsed.select(
         *others,
         "_texts",
+        F.array_size("_texts").alias("n_results"),
         F.when(unreadable, F.col("body")).alias("body"),
         F.when(unreadable, failure_reason()).alias("reason"),
     )
-    items = judged.select(
-        *others, "body", "reason", F.posexplode_outer("_texts").alias("item_no", "record")
-    )
-    return read_records(items.where("record IS NOT NULL OR reason IS NOT NULL"))
+    items = judged.select("*", F.posexplode_outer("_texts").alias("item_no", "record"))
+    return read_records(items.drop("_texts").withColumn("is_record", F.isnotnull("record")))
+
+
+def split_pages(pages: DataFrame) -> DataFrame:
+    """The rows of `parse_pages` that are a record or an unreadable page."""
+    return parse_pages(pages).where("is_record OR reason IS NOT NULL").drop("n_results", "is_record")
 
 
 def unnest_pages(pages: DataFrame) -> DataFrame:
@@ -92,6 +107,12 @@ def _is_string(value: Column) -> Column:
     return F.schema_of_variant(value) == "STRING"
 
 
+def _quoted_metadata(record: str) -> Column:
+    """The JSON text of metadata that is a string. Read as text, it would lose its quotes."""
+    value = F.from_json(record, "metadata variant")["metadata"]
+    return F.when(F.col(record).contains('"metadata":"') & _is_string(value), F.to_json(value))
+
+
 def _as_written(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return F.struct(*(_as_written(value[f.name], f.dataType).alias(f.name) for f in kind))

@@ -7,14 +7,16 @@ import json
 import logging
 import time
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from itertools import count
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.clock import floor_div, in_micros, micros
+from tallyline.functions.clock import floor_div, in_micros, micros, wall_clock
+from tallyline.plans.lookups import narrowing
 from tallyline.plans.scratch import materialize
 from tallyline.settings import Feed
 from tallyline.sources.tables import SCHEMAS
@@ -23,6 +25,36 @@ PageSource = Callable[[DataFrame, int], DataFrame]
 Fetch = Callable[[datetime, datetime, int, int], str]
 
 
+@dataclass(frozen=True)
+class Provider:
+    """What a run fetches from: the `polls` that cover a window, and the source of their `pages`."""
+
+    polls: Callable[[datetime, datetime], DataFrame]
+    pages: PageSource
+
+
+def live_provider(
+    spark: SparkSession, fetch: Fetch, feed: Feed = Feed(), attempts: int = 3, pause: float = 1.0
+) -> Provider:
+    """Cut each window into short polls, which a `live_source` fetches side by side."""
+
+    def polls(begin: datetime, end: datetime) -> DataFrame:
+        ends = (wall_clock(begin).alias("window_begin"), wall_clock(end).alias("window_end"))
+        return time_slices(spark.range(1).select(*ends), timedelta(minutes=feed.poll_minutes))
+
+    return Provider(polls, live_source(fetch, attempts, pause, feed))
+
+
+def recorded_provider(pages: DataFrame) -> Provider:
+    """Answer each window from stored responses, with the recorded polls that overlap it."""
+
+    def polls(begin: datetime, end: datetime) -> DataFrame:
+        late_enough = F.col("window_end") >= wall_clock(begin)
+        return recorded_polls(pages).where(late_enough & (F.col("window_begin") <= wall_clock(end)))
+
+    return Provider(polls, lambda asked, page_size: narrowing(asked, "poll_id")(pages))
+
+
 def time_slices(windows: DataFrame, width: timedelta) -> DataFrame:
     """Cut disjoint windows into polls of at most `width` that neither overlap nor leave gaps.
 

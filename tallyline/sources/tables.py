@@ -42,6 +42,7 @@ SCHEMAS = {
     """,
     "clinic_ledger": "payment_id string, amount decimal(19,4), recorded_at timestamp_ntz",
     "accounts": "account_number string",
+    "account_openings": "account_number string, opened_at timestamp_ntz",
     "force_requests": """
         request_id bigint, payment_id string, tax_id string, amount decimal(19,4),
         paid_at timestamp_ntz

@@ -24,21 +24,24 @@ def commit_batches(
     every: timedelta | None,
     compact: Sequence[Table] = (),
     output_mode: str = "append",
+    afterwards: Callable[[], None] = lambda: None,
 ) -> StreamingQuery:
     """Start `handle` on a micro-batch `every` so often; None drains what is there and stops.
 
     The commit record names the micro-batch, so one that Spark replays after a stop adds nothing.
-    `compact` names the tables that later batches read.
+    `compact` names the tables that later batches read. `afterwards` follows every commit and
+    every replay, so it must be safe to repeat.
     """
 
     def commit(batch: DataFrame, number: int) -> None:
         if store.snapshot().last_note("micro_batch") == number:
             # Stateful operators save their state only when their output is read to the end.
             batch.write.format("noop").mode("append").save()
-            return
-        with store.run(compact=compact) as run:
-            run.notes["micro_batch"] = number
-            handle(run, batch)
+        else:
+            with store.run(compact=compact) as run:
+                run.notes["micro_batch"] = number
+                handle(run, batch)
+        afterwards()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit)
     if every is None:

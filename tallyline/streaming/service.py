@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyline.functions.columns import first_that_holds
 from tallyline.functions.text import keyed
 from tallyline.operators.posting import NO_ACCOUNT, POST, RECORDED
+from tallyline.operators.repeats import same_record
 from tallyline.plans.lookups import stack
-from tallyline.service.cycle import Cycle, same_record
+from tallyline.service.accounting import hand_over
+from tallyline.service.cycle import Cycle
 from tallyline.service.layout import EXAMINED, POSTINGS, READ_BY_EVERY_CYCLE
 from tallyline.settings import Settings
 from tallyline.sources.store import Run, Snapshot, Store
@@ -39,10 +42,11 @@ def reconcile_stream(
 
     def handle(run: Run, batch: DataFrame) -> None:
         cycle = Cycle(run, current_books(), settings.feed.wall_time(), settings)
-        cycle.load(cycle.receive(batch), skip=same_record)
+        cycle.load(cycle.receive(batch), skip=same_record())
         cycle.examine(report=report, force=force)
 
-    return commit_batches(pages, store, handle, every, compact=READ_BY_EVERY_CYCLE)
+    export = partial(hand_over, store, settings.accounting)
+    return commit_batches(pages, store, handle, every, READ_BY_EVERY_CYCLE, afterwards=export)
 
 
 def payment_outcomes(snapshot: Snapshot) -> DataFrame:

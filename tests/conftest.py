@@ -9,6 +9,8 @@ from tallyline.sources.store import Store
 from tests.builders import write_tables
 from tests.odd_tables import odd_rows
 
+_SAMPLES = {"small": "sf0.001", "medium": "sf0.01"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -47,13 +49,19 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
+class _Folders(dict):
+    """Only a test that asks for sample data needs to know where it lies."""
+
+    def __missing__(self, size: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
+        return os.path.join(os.environ["TEST_DATA_DIR"], _SAMPLES[size])
+
+
 @pytest.fixture(scope="session")
 def folders(spark, tmp_path_factory):
-    """Folders of tables: two sizes of sample data, rows built to be awkward, and no rows at all."""
-    samples = os.environ["TEST_DATA_DIR"]
-    return {
-        "small": f"{samples}/sf0.001",
-        "medium": f"{samples}/sf0.01",
-        "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd_rows(seed=1)),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+    """Folders of tables: `small` and `medium` sample data, `odd` rows, and `empty` tables."""
+    return _Folders(
+        odd=write_tables(tmp_path_factory.mktemp("odd"), **odd_rows(seed=1)),
+        empty=write_tables(tmp_path_factory.mktemp("empty")),
+    )

@@ -12,6 +12,7 @@ from tests.builders import body, delivery
 
 # The tests' time zone skips the hour in which this time lies.
 _START = datetime(2024, 3, 10, 2, 20)
+_AROUND_RELEASE = [datetime(2024, 10, 31, 12, microsecond=n) for n in (0, 0, 1)]
 
 _ACCOUNTS = [f"2000000{n:03d}1" for n in range(0, 36, 3)] + ["00000000120", "27000000031"]
 _TAX_IDS = [f"2000000{n:03d}1" for n in range(36)] + [
@@ -52,7 +53,7 @@ _BAD_BODIES = [
 
 
 def odd_rows(seed: int) -> dict[str, list]:
-    """The rows of all eight tables."""
+    """The rows of all nine tables."""
     rng = random.Random(seed)
     pick = rng.choice
 
@@ -153,4 +154,7 @@ def odd_rows(seed: int) -> dict[str, list]:
             (None, "OPERACIONES", "Zed@example.com"),
             (2, None, "nobody@example.com"),
         ],
+        "account_openings": repeated(
+            [(pick(_TAX_IDS), mostly(maybe_moment(), _AROUND_RELEASE, 0.5)) for _ in range(45)]
+        ),
     }

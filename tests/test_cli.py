@@ -1,6 +1,9 @@
 """The command line and the settings file."""
 
 import json
+import sys
+from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,9 +13,21 @@ from tallyline.jobs.catalog import all_jobs
 from tallyline.service import layout
 from tallyline.settings import Limits, Mail, Rules, Settings
 from tallyline.sources.landing import land_pages
-from tallyline.sources.locations import SchemaMismatch
+from tallyline.sources.locations import CatalogTable, SchemaMismatch
 from tallyline.sources.tables import table_path
-from tests.builders import arrow_table, bag, default_books, delivery, frame, page, write_tables
+from tests.builders import (
+    CREATED,
+    CUSTOMER,
+    NOW,
+    arrow_table,
+    bag,
+    body,
+    default_books,
+    delivery,
+    frame,
+    page,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -65,6 +80,41 @@ def test_service_takes_over_a_store_from_single_cycles(service_options, store, c
     assert [(run["batch_id"], run["loaded"]["staged"]) for run in runs] == [(2, 0), (1, 2)]
 
 
+def test_cycle_between_a_fetch_function_and_catalog_tables(spark, store, tmp_path, monkeypatch):
+    answers = {0: body(delivery("1"), delivery("booked")), 1000: body()}
+
+    def fetch(begin, end, offset, limit):
+        return answers[offset if begin <= CREATED <= end else 1000]
+
+    monkeypatch.setitem(sys.modules, "provider_client", SimpleNamespace(fetch=fetch))
+    tables = default_books() | {"clinic_ledger": [("booked",)]}
+    for name, rows in tables.items():
+        frame(spark, name, rows).write.saveAsTable(f"own_{name}")
+    places = "".join(f'{name}.name = "own_{name}"\n' for name in [*tables, "postings"])
+    file = tmp_path / "settings.toml"
+    file.write_text(f"[feed]\nfirst_start = 2024-01-10T20:00:00\n[accounting]\n{places}")
+    command = ["cycle", "--fetch", "provider_client:fetch", "--settings", str(file), "--force"]
+    command += ["--store", store.root, "--now", "2024-01-11T01:00:00"]
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(CatalogTable, "append", Mock(side_effect=OSError("stopped by the test")))
+        main(command)
+    for _ in range(2):
+        main(command)
+        assert bag(spark.table("own_postings"), "payment_id", "batch_id") == {("1", 1): 1}
+
+
+def test_release_command_stages_a_held_transfer(spark, store, tmp_path, capsys):
+    transfer = page(delivery(operation_type="money_transfer"))
+    tables = {"feed_pages": [transfer, page(page_offset=1000)], "account_openings": [(CUSTOMER, NOW)]}
+    options = ["--data", write_tables(tmp_path / "tables", **tables), "--store", store.root]
+    main(["cycle", *options, "--recorded", table_path(options[1], "feed_pages")])
+    main(["release", *options])
+    assert json.loads(capsys.readouterr().out.splitlines()[-1])["released"] == {"released": 1}
+    with pytest.raises(ValueError, match="do not say where"):
+        main(["release", "--store", store.root])
+
+
 def test_settings_file_changes_only_what_it_names(tmp_path):
     file = tmp_path / "settings.toml"
     file.write_text('[mail]\ncopy_recipients = ["a@example.com"]\n[rules.limits]\npayment_id = 12')

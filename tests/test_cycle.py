@@ -17,8 +17,9 @@ from tallyline.service.cycle import (
     reconcile_increment,
 )
 from tallyline.service.staging import read_staging
-from tallyline.settings import Mail, Settings
-from tallyline.sources.provider import live_source
+from tallyline.settings import Feed, Mail, Settings
+from tallyline.sources.provider import live_provider, recorded_provider
+from tallyline.sources.store import Table
 from tests.builders import (
     CREATED,
     CUSTOMER,
@@ -56,6 +57,13 @@ def examine(store, some_books, *, report=True, force=False, **options):
         cycle.examine(report=report, force=force)
 
 
+def assert_newest_run_added_nothing(store):
+    for table in vars(layout).values():
+        assert not isinstance(table, Table) or store.read_latest(table).isEmpty(), table.name
+    stored = {name.removeprefix("table=") for name in store.files.names("") if "=" in name}
+    assert stored <= {table.name for table in vars(layout).values() if isinstance(table, Table)}
+
+
 def test_cycle_writes_every_table_and_the_next_one_repeats_nothing(spark, store, pages):
     known = books(spark, clinic_ledger=[("booked  ",), (None,)])
     settings = Settings(mail=Mail(copy_recipients=("a@example.com", "b@example.com")))
@@ -92,8 +100,36 @@ def test_cycle_writes_every_table_and_the_next_one_repeats_nothing(spark, store,
     assert store.snapshot().last_note("loaded") == loaded
 
     assert reconcile_increment(store, pages, known, now=NOW, force=True) == 2
-    for table in (layout.STAGED, layout.HELD, layout.REJECTED, layout.POSTINGS, layout.OUTBOX):
-        assert store.read_latest(table).isEmpty()
+    assert_newest_run_added_nothing(store)
+
+
+def test_record_without_an_id_is_taken_once_however_often_it_is_fetched(spark, store):
+    held = delivery(None, STRANGER, operation_type="money_transfer")
+    pages = frame(spark, "feed_pages", [page(delivery(None), held, delivery(None, date_created="x"))])
+    for _ in range(3):
+        reconcile_increment(store, pages, books(spark), now=NOW, force=True)
+    for table in (layout.STAGED, layout.POSTINGS, layout.HELD, layout.REJECTED):
+        assert bag(store.read(table), "batch_id") == {1: 1}
+    assert bag(store.read(layout.OUTBOX), "body_format") == {"HTML": 1, "TEXT": 1}
+
+
+def test_failed_poll_is_listed_until_it_gets_through(spark, store):
+    def run(*responses):
+        provider = recorded_provider(frame(spark, "feed_pages", responses))
+        settings = Settings(feed=Feed(list_failed_polls=True))
+        reconcile_increment(store, provider, books(spark), now=NOW, settings=settings)
+
+    good = [page(delivery("1")), page(page_offset=1000)]
+    broken = [page(delivery("2"), poll_id=2), page(poll_id=2, page_offset=1000, body="<html>")]
+    unasked = page(poll_id=3, body="", window_begin=NOW + timedelta(seconds=1))
+    for _ in range(2):
+        run(*good, *broken, unasked)
+    assert_newest_run_added_nothing(store)
+    assert bag(store.read(layout.FAILED_POLLS), "poll_id", "resume_offset") == {(2, 1000): 1}
+    run(*good, *broken, page(poll_id=2, page_offset=1000))
+    assert store.read(layout.FAILED_POLLS).isEmpty()
+    assert bag(store.read(layout.BAD_PAGES), "poll_id") == {2: 1}
+    assert bag(store.read(layout.STAGED), "payment_id", "batch_id") == {("1", 1): 1, ("2", 3): 1}
 
 
 def test_cycle_fetches_its_own_window_and_fails_whole_if_a_poll_breaks_off(spark, store):
@@ -109,8 +145,8 @@ def test_cycle_fetches_its_own_window_and_fails_whole_if_a_poll_breaks_off(spark
 
     now = CREATED + timedelta(hours=3)
     with pytest.raises(IncompleteFetch, match="1 polls"):
-        reconcile_increment(store, live_source(failing, pause=0), history, now=now)
-    assert reconcile_increment(store, live_source(fetch), history, now=now) == 8
+        reconcile_increment(store, live_provider(spark, failing, pause=0), history, now=now)
+    assert reconcile_increment(store, live_provider(spark, fetch), history, now=now) == 8
     assert bag(store.read(layout.STAGED), "payment_id") == {"1": 1, "2": 1}
 
 
@@ -192,10 +228,27 @@ def test_held_transfer_is_released_once_its_account_exists(spark, store):
     others = [transfer | {"id": None}, transfer | {"id": "misfit", "transaction_amount": "N/D"}]
     with open_cycle(store, books(spark)) as cycle:
         cycle.load(frame(spark, "payments", [transfer, transfer, *others]))
-    for accounts, staged in (([], {}), ([(STRANGER,)], {"held": 1}), ([(STRANGER,)], {"held": 1})):
-        with open_cycle(store, books(spark, accounts=accounts)) as cycle:
-            cycle.release_held()
+    openings = frame(spark, "account_openings", [(f"{STRANGER} ", NOW), (STRANGER, None)])
+    released = {"held": 1, None: 1}
+    for now, staged, n_held in (NOW - timedelta(seconds=1), {}, 4), *[(NOW, released, 0)] * 2:
+        with open_cycle(store, books(spark), now) as cycle:
+            cycle.release_held(openings)
         assert bag(store.read(layout.STAGED).where("NOT processed"), "payment_id") == staged
+        assert store.read(layout.HELD).count() == n_held
+    assert_newest_run_added_nothing(store)
+    assert bag(store.read(layout.REJECTED), "payment_id", "reason") == {("misfit", "bad_amount"): 1}
+    outcomes = bag(store.read(layout.RELEASES), "outcome")
+    assert outcomes == {"released": 2, "already_staged": 1, "rejected": 1}
+
+
+def test_transfer_without_an_id_is_not_released_after_a_cycle_has_staged_it(spark, store):
+    pages = frame(spark, "feed_pages", [page(delivery(None, operation_type="money_transfer"))])
+    for known in books(spark, accounts=[]), books(spark):
+        reconcile_increment(store, pages, known, now=NOW, report=False)
+    with open_cycle(store, books(spark), NOW) as cycle:
+        cycle.release_held(frame(spark, "account_openings", [(CUSTOMER, NOW)]))
+    assert bag(store.read(layout.RELEASES), "outcome") == {"already_staged": 1}
+    assert bag(store.read(layout.STAGED), "batch_id") == {2: 1}
 
 
 def test_requests_are_answered_once_and_only_the_main_ledger_guards(spark, store):
@@ -223,15 +276,15 @@ def test_steps_of_one_cycle_know_of_each_other(spark, store):
         cycle.post_requests(requests)
         cycle.post_requests(requests)
         with pytest.raises(RuntimeError, match="examined already"):
-            cycle.release_held()
+            cycle.release_held(frame(spark, "account_openings"))
     assert len(bag(store.read(layout.STAGED), "row_key")) == 2
     assert list(bag(store.read(layout.OUTBOX), "message_key").values()) == [1, 1]
     assert bag(store.read(layout.POSTINGS), "payment_id") == {"a": 1, "b": 1, None: 1}
 
 
 def test_load_that_loses_rows_is_not_committed(spark, store, monkeypatch):
-    route = ingest.route_transfers
-    monkeypatch.setattr(ingest, "route_transfers", lambda *given: route(*given).where("NOT held"))
+    check = ingest.check_transfers
+    monkeypatch.setattr(ingest, "check_transfers", lambda *given: check(*given).where("has_account"))
     with pytest.raises(UnbalancedLoad), open_cycle(store, books(spark)) as cycle:
         cycle.load(frame(spark, "payments", FEED))
     assert store.snapshot().last_batch() is None
@@ -253,3 +306,9 @@ def test_stopped_catch_up_shows_nothing_and_resumes_from_the_store(spark, store)
     for table in (layout.STAGED, layout.POSTINGS):
         written = bag(store.read(table), "payment_id", "batch_id")
         assert written == {("january", 1): 1, ("february", 2): 1}
+
+
+def test_catch_up_breaks_a_tie_by_the_smaller_id(spark, store):
+    records = [delivery("7 ", operation_type="money_transfer"), delivery("7")]
+    catch_up(store, frame(spark, "payments", records), books(spark), force=True)
+    assert bag(store.read(layout.POSTINGS), "payment_id") == {"7": 1}

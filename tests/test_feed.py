@@ -44,6 +44,7 @@ def test_unreadable_pages_give_a_reason_and_no_records(spark):
 
 def test_numbers_and_key_order_stay_as_written(spark):
     numbers = ["12345678.9", "1.50", "1e3", "-2.5E+3", "0.0001", "0.12345678901234567891", "7.25"]
+    numbers += ["-0", "-0.5", "-10", "0"]
     bodies = (
         f'{{"results":[{{"transaction_amount":{n},"metadata":{{"z":[{n} ,"{n}"],"a":1}}}}]}}'
         for n in numbers
@@ -54,6 +55,12 @@ def test_numbers_and_key_order_stay_as_written(spark):
     )
 
 
+def test_metadata_that_is_no_object_keeps_its_json_text(spark):
+    texts = ['"a b"', '"{}"', '""', '"say \\"1.50\\""', "1.50", "true", '{"metadata":"x"}']
+    bodies = (f'{{"results":[{{"metadata" : {text}}}]}}' for text in [*texts, "null"])
+    assert bag(unnest_pages(pages_with(spark, *bodies)), "metadata") == Counter([*texts, None])
+
+
 def test_misshapen_elements_and_fields_do_not_spoil_the_page(spark):
     text = '{"results":[5,"{\\"id\\":0}",null,{"payer":[1],"id":1},[],{"id":"2","payer":"x"}]}'
     records = unnest_pages(pages_with(spark, text))
@@ -101,8 +108,8 @@ def test_live_scan_pages_retries_and_lists_failed_polls(spark):
     source = live_source(fetch, pause=0)
     scan = polls.scan_payment_feed(hourly, source, page_size=4)
 
-    assert bag(scan.payments, "created_at") == Counter(time for time in times if time.hour < 3)
-    assert set(bag(scan.payments, "page_offset")) == {0, 4, 8}
+    assert bag(scan.records, "date_created") == Counter(t.isoformat() for t in times if t.hour < 3)
+    assert set(bag(scan.records, "page_offset")) == {0, 4, 8}
     failed = bag(scan.failed_polls, "window_begin", "resume_offset")
     assert failed == {(START.replace(hour=3), 4): 1}
     assert token not in str(source(hourly, 4).collect())

@@ -2,18 +2,20 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyline.jobs import loading, reports
+from tallyline.jobs import feed, loading, reconciliation, reports
 from tallyline.operators import ingest, matching
 from tallyline.plans import graph, lookups, ordering
 from tallyline.sources.store import Table
 from tallyline.sources.tables import Tables
 from tallyline.streaming.runner import recall
-from tests.builders import bag, frame
+from tests.builders import NOW, bag, default_books, delivery, frame, page, write_tables
 
 
 def session_with(spark, **settings):
@@ -109,6 +111,31 @@ def test_load_shuffles_only_transfers_and_pushes_its_filter_to_the_scan(spark, f
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize(
+    "job, table, wide_column, n_scans",
+    [
+        (loading.stage_payments, "payments", "metadata", 1),
+        (feed.upsert_payment_state, "payments", "transaction_amount", 1),
+        (feed.scan_payment_feed, "feed_pages", "body", 1),
+        (reconciliation.reconcile_cycle, "feed_pages", "body", 1),
+        # Once before the stop and once after it, however many months there are.
+        (reconciliation.reconcile_restart, "payments", "metadata", 2),
+    ],
+)
+def test_large_input_is_read_in_full_width_once(spark, tmp_path, job, table, wide_column, n_scans):
+    records = [delivery("1"), delivery("2", operation_type="money_transfer", fetched_at=NOW)]
+    pages = [page(*records), page(page_offset=1000)]
+    folder = write_tables(tmp_path, payments=records, feed_pages=pages, **default_books())
+    session = session_with(spark, maxMetadataStringLength=5000, ui_explainMode="simple")
+    assert job(session, folder).collect()
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = session._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (executions.apply(n).physicalPlanDescription() for n in range(executions.size()))
+    lines = [line for plan in plans for line in plan.split("== Initial Plan ==")[0].splitlines()]
+    scans = [line for line in lines if f"{folder}/{table}.parquet" in line]
+    assert sum(f"{wide_column}:" in scan.partition("ReadSchema")[2] for scan in scans) == n_scans
+
+
 def test_jobs_read_only_the_columns_that_they_need(spark, folders):
     plan = final_plan(loading.next_fetch_window(spark, folders["small"]))
     assert "struct<created_at:timestamp_ntz,batch_id:bigint>" in plan
@@ -155,3 +182,17 @@ def test_nearest_sources(tangle):
     found = graph.nearest_sources(table, frame(table.sparkSession, "vertex long", zip(sources)))
     expected = distances_from(edges, sources)
     assert bag(found) == Counter((v, *best) for v, best in expected.items() if v not in sources)
+
+
+def test_long_chain_and_ring_over_many_partitions_take_few_passes(spark, monkeypatch):
+    order = random.Random(6).sample(range(1, 1001), 1000)
+    chain, ring = [0, *order[:700]], order[700:]
+    edges = [*pairwise(chain), *pairwise([0, *ring, ring[0]])]
+    session = session_with(spark, adaptive_advisoryPartitionSizeInBytes="2k")
+    passes = Mock(wraps=graph._improvements)
+    monkeypatch.setattr(graph, "_improvements", passes)
+    sides = frame(session, "a long, b long", sorted(edges)), frame(session, "vertex long", [(0,)])
+    expected = {vertex: hops for hops, vertex in enumerate(chain) if hops}
+    expected |= {vertex: 1 + min(n, len(ring) - n) for n, vertex in enumerate(ring)}
+    assert dict(graph.nearest_sources(*sides).drop("source").collect()) == expected
+    assert 2 < passes.call_count <= 15

@@ -1,5 +1,6 @@
 """Streaming jobs between their batches, across crashes, and where SQL leaves a choice open."""
 
+import re
 from collections import defaultdict
 from datetime import timedelta
 from decimal import Decimal
@@ -109,6 +110,21 @@ def test_service_sees_current_books_and_earlier_postings(spark, store, inbox):
     assert store.read(layout.BAD_PAGES).count() == 1
 
 
+def test_service_quarantines_each_unreadable_amount_once(spark, store, inbox):
+    pages = inbox("feed_pages")
+    for amounts in (["N/D"], ["N/D", "1.234,50"]):
+        stream = pages.drop(page(*(delivery(transaction_amount=text) for text in amounts)))
+        service.reconcile_stream(stream, store, lambda: books(spark), every=None).awaitTermination()
+    assert bag(store.read(layout.REJECTED), "transaction_amount") == {"N/D": 1, "1.234,50": 1}
+
+
+def test_totals_need_neither_python_nor_stream_state(store, inbox):
+    query = monitors.ten_minute_totals(inbox("payments").drop(delivery(), delivery("1 ")), store)
+    query.awaitTermination()
+    assert not re.search("Python|Arrow|State", query._jsq.explainInternal(False))
+    assert bag(store.read(monitors.FEED_TOTALS), "n_records", "n_payments") == {(2, 1): 1}
+
+
 @pytest.mark.parametrize("committed", [False, True])
 def test_crash_around_a_commit_loses_and_doubles_nothing(store, inbox, monkeypatch, committed):
     deliveries, publish = inbox("payments"), Files.publish_text
