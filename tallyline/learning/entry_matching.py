@@ -106,8 +106,8 @@ class Matcher:
             .where(F.col("probability") >= ACCEPT_FROM)
         )
         claim = F.max(F.struct("probability", -F.col("gap"), "ledger_id")).alias("claim")
-        claimed = scored.groupBy("row_id").agg(claim)
-        return claimed.selectExpr("claim.ledger_id", "row_id", "claim.probability", "true AS accepted")
+        claimed = scored.groupBy("row_id").agg(claim, F.lit(True).alias("accepted"))
+        return claimed.select("claim.ledger_id", "row_id", "claim.probability", "accepted")
 
 
 def link_entries(matcher: Matcher, entries: DataFrame, items: DataFrame) -> DataFrame:
@@ -206,13 +206,13 @@ def _solved_cases(ledger: DataFrame, staged: DataFrame) -> DataFrame:
     reach = F.when(misdated, in_micros(_MISDATED_BY)).otherwise(in_micros(TOLERANCE))
     blur = (_draw("later", "ledger_id") - _draw("earlier", "ledger_id")) * reach
 
-    def dated(row: str) -> Column:
-        return _draw(f"undated {row}", row) >= _UNDATED
+    def mostly(row: str, time: Column) -> Column:
+        return F.when(_draw(f"undated {row}", row) >= _UNDATED, time)
 
     return (
         lookup(entries, payments, "inner", payment_id=key("payment_id"))
-        .withColumn("at", F.when(dated("ledger_id"), F.col("at") + blur.cast("long")))
-        .withColumn("paid", F.col("paid").withField("at", F.when(dated("row_id"), F.col("paid.at"))))
+        .withColumn("at", mostly("ledger_id", F.col("at") + blur.cast("long")))
+        .withColumn("paid", F.col("paid").withField("at", mostly("row_id", F.col("paid.at"))))
         .drop("payment_id")
     )
 

@@ -98,7 +98,8 @@ def _calendar(history: DataFrame, start: Column) -> DataFrame:
         .withColumns({"n_days": F.datediff(next_day, this_day), "channels": channels})
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("n_days") - 1)))
         .withColumn("channel", F.explode("channels"))
-        .select(F.date_add(this_day, "step").alias("created_on"), "channel", telling.alias("telling"))
+        .withColumn("telling", telling)
+        .select(F.date_add(this_day, "step").alias("created_on"), "channel", "telling")
         .join(history, ["created_on", "channel"], "left")
         .fillna(0, ["n_rows"])
     )

@@ -74,7 +74,8 @@ def pair_on_lines(rows: DataFrame, reach: int, slice_rows: int = SLICE_ROWS) ->
         if (longer := lines.where("n_slices > 1")).isEmpty():
             return stack(*pairs).select(PAIR_COLUMNS)
 
-        settled = materialize(_settle_slices(_cut(lookup(free, longer, "inner", line="line")), reach))
+        sliced = _cut(lookup(free, longer, "inner", line="line"))
+        settled = materialize(_settle_slices(sliced, reach))
         pairs.append(settled.where("gap IS NOT NULL"))
         undecided = settled.where("gap IS NULL").selectExpr(
             "line", "row_id IS NULL AS is_entry", "coalesce(ledger_id, row_id) AS id"
@@ -101,8 +102,9 @@ def _settle_slices(rows: DataFrame, reach: int) -> DataFrame:
         found: list[tuple] = []
         for (line, _), members in groupby(values, key=lambda row: row[:2]):
             own = list(members)
-            pairs, undecided = pair_sorted((row[2:5] for row in own), reach, own[0][5:7], own[-1][7:])
-            halves = ((id, None, None) if is_entry else (None, id, None) for is_entry, id in undecided)
+            earlier, later = own[0][-4:-2], own[-1][-2:]
+            pairs, undecided = pair_sorted((row[2:-4] for row in own), reach, earlier, later)
+            halves = ((id, None, None) if entry else (None, id, None) for entry, id in undecided)
             found += ((line, *pair) for pair in chain(pairs, halves))
             if len(found) >= 10_000:
                 yield pa.record_batch(list(zip(*found)), schema=schema)

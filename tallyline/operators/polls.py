@@ -162,8 +162,8 @@ def scan_payment_feed(
     only its records go on. The fields that are `unwanted` come out as null.
     """
     pages = source(polls, page_size)
-    copy = F.monotonically_increasing_id().alias("copy")
-    parsed = parse_pages(pages.select(*REQUEST, "fetched_at", "body", _digest().alias("digest"), copy))
+    marks = _digest().alias("digest"), F.monotonically_increasing_id().alias("copy")
+    parsed = parse_pages(pages.select(*REQUEST, "fetched_at", "body", *marks))
     blanks = {name: F.lit(None).cast(parsed.schema[name].dataType) for name in unwanted}
     parsed = materialize(parsed.withColumns(blanks))
 

@@ -28,13 +28,13 @@ def decide_releases(
     delivery of each payment id that staging lacks is released. So is every transfer without an id,
     unless a run after the one that held it has staged its values.
     """
-    numbered = materialize(held.withColumn("number", F.monotonically_increasing_id()))
+    numbered = materialize(held.withColumn("place", F.monotonically_increasing_id()))
     register = accounts_near(numbered, openings).where(F.col("opened_at") <= wall_clock(now))
     dated = lookup(numbered, first_openings(register), account_number=key("tax_id"))
 
     fitting = dated.where("opened_at IS NOT NULL AND reason IS NULL")
-    order = nulls_last("fetched_at", *_VALUES, "payment_id")
-    firsts = first_posting_wins(find_unreconciled(fitting, ids_near(numbered, staged)), "number", order)
+    unstaged = find_unreconciled(fitting, ids_near(numbered, staged))
+    firsts = first_posting_wins(unstaged, "place", nulls_last("fetched_at", *_VALUES, "payment_id"))
     anonymous = staged.where("payment_id IS NULL").groupBy(*_VALUES)
     last_staged = anonymous.agg(F.max("batch_id").alias("staged_by"))
     new_values = F.isnull("payment_id") & ~holds(F.col("staged_by") > F.col("batch_id"))
@@ -45,6 +45,7 @@ def decide_releases(
     }
     return (
         lookup(dated, last_staged, nulls_match=True, **same(*_VALUES))
-        .join(firsts.withColumn("first", F.lit(True)), "number", "left")
-        .select(*held.columns, "opened_at", first_that_holds(tests, ALREADY_STAGED).alias("outcome"))
+        .join(firsts.withColumn("first", F.lit(True)), "place", "left")
+        .withColumn("outcome", first_that_holds(tests, ALREADY_STAGED))
+        .select(*held.columns, "opened_at", "outcome")
     )

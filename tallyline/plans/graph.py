@@ -182,8 +182,9 @@ def _shortest_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataF
 
     frontier = np.flatnonzero(hops)
     while len(frontier):
-        degree = first_edge[frontier + 1] - first_edge[frontier]
-        out = np.repeat(first_edge[frontier + 1] - degree.cumsum(), degree) + np.arange(degree.sum())
+        stop = first_edge[frontier + 1]
+        degree = stop - first_edge[frontier]
+        out = np.repeat(stop - degree.cumsum(), degree) + np.arange(degree.sum())
         out = out[hops[b[out]] == 0]
         out = out[np.argsort(source[a[out]])]
         frontier, best = np.unique(b[out], return_index=True)

@@ -40,9 +40,8 @@ def reconcile_with_accounting(
 ) -> int:
     """Read the books afresh, run one cycle and hand its postings over; returns the batch."""
     books = read_books(store.spark, settings.accounting)
-    batch_id = reconcile_increment(
-        store, feed, books, now=now, lookback=lookback, report=report, force=force, settings=settings
-    )
+    options = {"now": now, "lookback": lookback, "report": report, "force": force}
+    batch_id = reconcile_increment(store, feed, books, settings=settings, **options)
     hand_over(store, settings.accounting)
     return batch_id
 

@@ -216,7 +216,7 @@ class Cycle:
         if skip is not None:
             ruled = skip.mark(ruled)
         verdict, tally = F.col("verdict"), Observation()
-        counts = (F.count_if(verdict == name).alias(name) for name in (*_VERDICTS, ingest.UNCHECKED))
+        counts = (F.count_if(verdict == one).alias(one) for one in (*_VERDICTS, ingest.UNCHECKED))
         kept = ruled.observe(tally, *counts).where(~verdict.isin(ingest.DROPPED, REPEATED))
         written = append_staged(self.run, kept, self.now, "seen_as")
         return Counter(tally.get), written

@@ -68,8 +68,8 @@ class Files:
     def _take_name(self, draft: str, target: str) -> None:
         if self._system.getUri().getScheme() == "file":
             # A local rename would replace the target, where a link refuses to.
-            local = (self._system.pathToFile(self._path(name)).getPath() for name in (draft, target))
-            os.link(*local)
+            local = (self._system.pathToFile(self._path(name)) for name in (draft, target))
+            os.link(*(file.getPath() for file in local))
         elif self.exists(target) or not self._system.rename(self._path(draft), self._path(target)):
             raise FileExistsError(f"{self.root}/{target}")
 

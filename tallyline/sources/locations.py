@@ -75,7 +75,7 @@ class RelationalTable:
 
 
 def named_location(fields: Mapping[str, Any]) -> Location:
-    """The location with these fields: a folder has a `path`, a catalog table a `name`, else `url`."""
+    """A folder if the fields have a `path`, a catalog table if a `name`, else a JDBC table."""
     kind = Folder if "path" in fields else CatalogTable if "name" in fields else RelationalTable
     try:
         return kind(**fields)

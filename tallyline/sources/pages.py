@@ -88,7 +88,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 def split_pages(pages: DataFrame) -> DataFrame:
     """The rows of `parse_pages` that are a record or an unreadable page."""
-    return parse_pages(pages).where("is_record OR reason IS NOT NULL").drop("n_results", "is_record")
+    parsed = parse_pages(pages)
+    return parsed.where("is_record OR reason IS NOT NULL").drop("n_results", "is_record")
 
 
 def unnest_pages(pages: DataFrame) -> DataFrame:

@@ -105,8 +105,8 @@ def test_cycle_between_a_fetch_function_and_catalog_tables(spark, store, tmp_pat
 
 
 def test_release_command_stages_a_held_transfer(spark, store, tmp_path, capsys):
-    transfer = page(delivery(operation_type="money_transfer"))
-    tables = {"feed_pages": [transfer, page(page_offset=1000)], "account_openings": [(CUSTOMER, NOW)]}
+    pages = [page(delivery(operation_type="money_transfer")), page(page_offset=1000)]
+    tables = {"feed_pages": pages, "account_openings": [(CUSTOMER, NOW)]}
     options = ["--data", write_tables(tmp_path / "tables", **tables), "--store", store.root]
     main(["cycle", *options, "--recorded", table_path(options[1], "feed_pages")])
     main(["release", *options])

@@ -105,7 +105,8 @@ def test_cycle_writes_every_table_and_the_next_one_repeats_nothing(spark, store,
 
 def test_record_without_an_id_is_taken_once_however_often_it_is_fetched(spark, store):
     held = delivery(None, STRANGER, operation_type="money_transfer")
-    pages = frame(spark, "feed_pages", [page(delivery(None), held, delivery(None, date_created="x"))])
+    rejected = delivery(None, date_created="ayer")
+    pages = frame(spark, "feed_pages", [page(delivery(None), held, rejected)])
     for _ in range(3):
         reconcile_increment(store, pages, books(spark), now=NOW, force=True)
     for table in (layout.STAGED, layout.POSTINGS, layout.HELD, layout.REJECTED):
@@ -284,7 +285,7 @@ def test_steps_of_one_cycle_know_of_each_other(spark, store):
 
 def test_load_that_loses_rows_is_not_committed(spark, store, monkeypatch):
     check = ingest.check_transfers
-    monkeypatch.setattr(ingest, "check_transfers", lambda *given: check(*given).where("has_account"))
+    monkeypatch.setattr(ingest, "check_transfers", lambda *given: check(*given).limit(1))
     with pytest.raises(UnbalancedLoad), open_cycle(store, books(spark)) as cycle:
         cycle.load(frame(spark, "payments", FEED))
     assert store.snapshot().last_batch() is None

@@ -136,8 +136,9 @@ def test_entry_matching_finds_the_planted_links(spark, tmp_path, store):
 def test_losers_get_another_offer_and_undated_rows_take_part(spark):
     # Any entry and item of one payer are likely to belong together, the nearer the likelier.
     matcher = entry_matching.Matcher((), (-0.2, 0, 0, -1, -1, 4, 3, -9), intercept=0)
-    later, wrong = CREATED + timedelta(hours=5), {"amount": Decimal(9)}
-    entries = [entry(1, None, **wrong), entry(2, None, paid_at=CREATED + timedelta(hours=1), **wrong)]
+    soon, later = (CREATED + timedelta(hours=n) for n in (1, 5))
+    wrong = {"amount": Decimal(9)}
+    entries = [entry(1, None, **wrong), entry(2, None, paid_at=soon, **wrong)]
     items = [staged_row(1, "1"), staged_row(2, "2", created_at=later)]
     entries += [entry(3, None, tax_id="3", paid_at=None), entry(4, None, tax_id="4")]
     items += [staged_row(3, "3", tax_id="3"), staged_row(4, "4", tax_id="4", created_at=None)]
@@ -147,7 +148,7 @@ def test_losers_get_another_offer_and_undated_rows_take_part(spark):
     items += [staged_row(n, str(n), tax_id="agency") for n in range(7, 500)]
     sides = frame(spark, "ledger", entries), frame(spark, "staged", items)
     links = entry_matching.link_entries(matcher, *sides)
-    assert set(bag(links, "ledger_id", "row_id", "accepted")) == {(n, n, True) for n in range(1, 500)}
+    assert bag(links.where("accepted"), "ledger_id", "row_id") == {(n, n): 1 for n in range(1, 500)}
 
 
 def test_entry_matching_accepts_no_item_twice_on_odd_rows(spark, folders):

@@ -34,11 +34,15 @@ def expected_pairs(folder: str) -> Counter:
 def all_pairs(rows, reach: int) -> list[tuple[int, int, int]]:
     """Every `(gap, entry, item)` among one group's `(at, is_entry, id)` rows."""
     items = sorted((created, item) for created, is_entry, item in rows if not is_entry)
+
+    def first_from(time: int) -> int:
+        return bisect(items, (time,))
+
     return [
         (abs(paid - created), entry, item)
         for paid, is_entry, entry in rows
         if is_entry
-        for created, item in items[bisect(items, (paid - reach,)) : bisect(items, (paid + reach + 1,))]
+        for created, item in items[first_from(paid - reach) : first_from(paid + reach + 1)]
     ]
 
 
@@ -76,7 +80,7 @@ def test_one_group_full_of_ties():
 
 def test_a_slice_decides_nothing_that_the_whole_line_decides_otherwise():
     def nearest(rows) -> tuple:
-        return tuple(next((at for at, side, _ in rows if side == own), None) for own in (False, True))
+        return tuple(next((at for at, side, _ in rows if side == own), None) for own in (0, 1))
 
     rng = random.Random(10)
     for _ in range(20_000):
@@ -85,7 +89,8 @@ def test_a_slice_decides_nothing_that_the_whole_line_decides_otherwise():
         beyond = nearest(rows[:first][::-1]), nearest(rows[stop:])
         pairs, undecided = pairing.pair_sorted(rows[first:stop], reach, *beyond)
         rest = [*rows[:first], *(row for row in rows if row[1:] in undecided), *rows[stop:]]
-        assert sorted(pairs + greedy(all_pairs(rest, reach))) == sorted(greedy(all_pairs(rows, reach)))
+        pairs += greedy(all_pairs(rest, reach))
+        assert sorted(pairs) == sorted(greedy(all_pairs(rows, reach)))
 
 
 @pytest.mark.parametrize("slice_rows", [1, 8])

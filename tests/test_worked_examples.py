@@ -81,8 +81,8 @@ def collections_by_plan():
 def open_item_aging():
     ages = {30: 1, 31: 2, 90: 4, 91: 8}
     staged = [row(n, str(n), created_at=after(days=-n), amount=D(a)) for n, a in ages.items()]
-    staged += [row(1, "booked", created_at=after(hours=-23)), row(99, "30", amount=D(99), created_at=None)]
-    staged += [row(2, "x", tax_id=None, created_at=None)]
+    staged += [row(1, "booked", created_at=after(hours=-23))]
+    staged += [row(99, "30", created_at=None), row(2, "x", tax_id=None, created_at=None)]
     tables = {"staged": staged, "ledger": [entry(1, "booked")], "accounts": ACCOUNTS}
     return tables, [(CUSTOMER, True, 4, 91, 1, 6, 8, 0), (None, False, 1, None, 0, 0, 0, 10)]
 
@@ -131,9 +131,11 @@ def recording_delay_percentiles():
 
 @example
 def bookkeeping_outages():
-    staged = [row(n, str(n), created_at=after(hours=h)) for n, h in enumerate([0, 1, 5, 6, 6, 7, 8])]
+    hours = [0, 1, 5, 6, 6, 7, 8]
+    staged = [row(n, str(n), created_at=after(hours=hour)) for n, hour in enumerate(hours)]
     staged += [row(9, "undated", created_at=None)]
-    ledger = [entry(1, "3", recorded_at=after(hours=7)), entry(2, "0", recorded_at=after(hours=1) + TICK)]
+    ledger = [entry(1, "3", recorded_at=after(hours=7))]
+    ledger += [entry(2, "0", recorded_at=after(hours=1) + TICK)]
     expected = (datetime(2024, 1, 10, 23), datetime(2024, 1, 11, 4), 3, 3, 3)
     return {"staged": staged, "ledger": ledger}, [expected]
 
@@ -155,7 +157,8 @@ def validate_staging():
 
 @example
 def batch_audit():
-    staged = [row(1, "a", batch_id=2), row(2, "a", batch_id=2), row(3, "", batch_id=2, processed=True)]
+    staged = [row(1, "a", batch_id=2), row(2, "a", batch_id=2)]
+    staged += [row(3, "", batch_id=2, processed=True)]
     later = {"batch_id": 9, "ingested_at": NOW}
     staged += [row(4, "a ", **later), row(5, "", created_at=T + TICK, **later)]
     staged += [row(6, None, created_at=None, **later)]
@@ -167,7 +170,8 @@ def report_tax_id_audit():
     staged = [row(1, "a", tax_id=f"{CUSTOMER} "), row(2, "b", tax_id=None, amount=None)]
     texts = [None, f'{{"cuit_rp":"{CUSTOMER}"}}', f'{{"cuit_rp": "{STRANGER}9"}}']
     staged += [row(3 + n, "c", metadata=text) for n, text in enumerate(texts)]
-    verdicts = [("same", 1, 10), ("other_account", 1, 0), ("unusable", 2, 20), ("unknown_account", 1, 10)]
+    verdicts = [("same", 1, 10), ("other_account", 1, 0), ("unusable", 2, 20)]
+    verdicts += [("unknown_account", 1, 10)]
     return {"staged": staged, "accounts": ACCOUNTS}, [("checkout", *found) for found in verdicts]
 
 
@@ -239,7 +243,8 @@ def suspected_double_charges():
     staged = [row(2, "b"), row(1, "a"), row(3, "a"), row(4, "c", created_at=limit)]
     staged += [row(5, "d", created_at=after(seconds=1200) + TICK), row(6, "e", created_at=None)]
     staged += [row(7, "f", amount=D(0)), row(8, "g", amount=D(0))]
-    return {"staged": staged}, [("b", "a", CUSTOMER, 10, T, 0), ("c", "b", CUSTOMER, 10, limit, 600_000)]
+    expected = [("b", "a", CUSTOMER, 10, T, 0), ("c", "b", CUSTOMER, 10, limit, 600_000)]
+    return {"staged": staged}, expected
 
 
 @example
@@ -257,13 +262,15 @@ def audit_sample():
     amounts = [D("0.01"), D("0.01"), None, D(-5), D("0.03"), D("9.95")]
     staged = [row(n, str(n), amount=amount) for n, amount in enumerate(amounts)]
     expected = [(0, "0", D("0.01"), 1, True), (4, "4", D("0.03"), 2, False)]
-    return {"staged": staged, "ledger": [entry(1, "0")]}, [*expected, (5, "5", D("9.95"), 497, False)]
+    expected += [(5, "5", D("9.95"), 497, False)]
+    return {"staged": staged, "ledger": [entry(1, "0")]}, expected
 
 
 @example
 def verify_staging_against_feed():
     def sent(name, amount, time=T, **more):
-        return delivery(name, None, metadata=None, transaction_amount=amount, fetched_at=time, **more)
+        values = {"metadata": None, "transaction_amount": amount, "fetched_at": time}
+        return delivery(name, None, **values, **more)
 
     payments = [sent("a", "1", T - TICK), sent("a", "11"), sent("a ", "10"), sent("b", "N/D")]
     payments += [sent("a", "5", NOW, status="refunded"), sent("", "10")]
@@ -289,7 +296,7 @@ def explain_missing_payments():
         (CUSTOMER, None, None, "unexplained"),
     ]
     tables = {
-        "staged": [row(n, str(n), tax_id=case[0], created_at=case[1]) for n, case in enumerate(cases)],
+        "staged": [row(n, str(n), tax_id=c[0], created_at=c[1]) for n, c in enumerate(cases)],
         "accounts": ACCOUNTS,
         "account_openings": [("late ", T + TICK), ("late", NOW), ("prompt", T), ("20000000021",)],
     }
@@ -299,7 +306,8 @@ def explain_missing_payments():
 @example
 def next_fetch_window():
     newest = T + 999_999 * TICK
-    staged = [row(1, "a", created_at=newest, processed=True), row(2, "b", created_at=None, batch_id=9)]
+    staged = [row(1, "a", created_at=newest, processed=True)]
+    staged += [row(2, "b", created_at=None, batch_id=9)]
     window = "2024-01-10T23:30:01.999-04:00", "2024-09-30T12:00:00.000-04:00"
     return {"staged": staged}, [(newest, *window, 10)]
 
@@ -334,7 +342,10 @@ def drop_rule_impact():
     payments += [delivery(payer="", date_created=None), delivery(transaction_amount="")]
     payments += [delivery(metadata="{}", external_reference="1", operation_type="pos_payment")]
     return {"payments": payments}, [
-        *[("status", 2, 2, D("1500.5")), ("tax_id", 1, 0, 0), ("date", 1, 0, 0), ("amount", 1, 1, 0)],
+        ("status", 2, 2, D("1500.5")),
+        ("tax_id", 1, 0, 0),
+        ("date", 1, 0, 0),
+        ("amount", 1, 1, 0),
         *((rule, 0, 0, 0) for rule in ("metadata", "operation_type", "description")),
     ]
 
@@ -349,7 +360,8 @@ def count_unreconciled():
 @example
 def posting_candidates():
     staged = [row(1, None, created_at=None, tax_id=None, status=None), row(5, "", created_at=NOW)]
-    staged += [row(2, "a", description="VENTA presencial", **TRANSFER), row(3, "a", status="APPROVED ")]
+    staged += [row(2, "a", description="VENTA presencial", **TRANSFER)]
+    staged += [row(3, "a", status="APPROVED ")]
     return {"staged": staged, "ledger": [entry(1, " "), entry(2, None)], "accounts": ACCOUNTS}, [
         (2, 1, "a", CUSTOMER, 10, T, True, "description"),
         (3, 2, "a", CUSTOMER, 10, T, True, None),
@@ -371,8 +383,8 @@ def poll_completeness():
 @example
 def feed_coverage_gaps():
     hour = [after(hours=n) for n in range(10)]
-    windows = [(hour[0], hour[3]), (hour[1], hour[2]), (hour[3], hour[4]), (hour[4] + TICK, hour[5])]
-    windows += [(hour[7], hour[6]), (hour[8], hour[9])]
+    windows = [(hour[0], hour[3]), (hour[1], hour[2]), (hour[3], hour[4])]
+    windows += [(hour[4] + TICK, hour[5]), (hour[7], hour[6]), (hour[8], hour[9])]
     pages = [page(poll_id=-n, window_begin=a, window_end=b) for n, (a, b) in enumerate(windows)]
     expected = [(hour[4], hour[4] + TICK, 0), (hour[5], hour[8], 10_800_000)]
     return {"feed_pages": [*pages, page(body=None)]}, expected
@@ -392,7 +404,7 @@ def feed_field_profile():
 @example
 def payment_status_history():
     seen = [("pending", 0), ("pending", 1), ("rejected", 2), ("", 2), (None, 3), ("pending", 4)]
-    payments = [delivery("a" + " " * h, status=status, fetched_at=after(hours=h)) for status, h in seen]
+    payments = [delivery("a" + " " * h, status=s, fetched_at=after(hours=h)) for s, h in seen]
     return {"payments": [*payments, delivery(None)]}, [
         ("a", 1, "pending", T, after(hours=2)),
         ("a", 2, "", after(hours=2), after(hours=4)),
@@ -423,7 +435,8 @@ def repair_ledger_ids():
     staged = [row(1, "70"), row(2, "70"), row(3, "8"), row(4, "08"), row(5, "0")]
     ledger = [entry(1, "OP 0070 x 8"), entry(2, "08"), entry(3, "000"), entry(4, None)]
     tables = {"staged": staged, "ledger": ledger, "clinic_ledger": [(" 8",)] * 2}
-    return tables, [("main", 1, "OP 0070 x 8", "70", 1, True), *[("clinic", None, " 8", "8", 3, False)] * 2]
+    twice = [("clinic", None, " 8", "8", 3, False)] * 2
+    return tables, [("main", 1, "OP 0070 x 8", "70", 1, True), *twice]
 
 
 @example
