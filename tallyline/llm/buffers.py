@@ -64,7 +64,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
 
 
 def cut_points(data: np.ndarray, offsets: np.ndarray, may_cut: np.ndarray) -> np.ndarray:
-    """A mask over 0 to `len(data)`: the offsets, and wherever `may_cut[byte before, byte after]`."""
+    """A mask over 0 to `len(data)`: the offsets, and where `may_cut[byte before, byte after]`."""
     cuts = np.zeros(len(data) + 1, bool)
     for start in range(0, len(data), _CHUNK_BYTES):
         chunk = data[start : start + _CHUNK_BYTES + 1].astype(np.uint16)

@@ -71,7 +71,9 @@ class _BlindTries:
     and has its children in the slots `2i` and `2i + 1` of `child`. The roots' slots come last.
     """
 
-    def __init__(self, text: np.ndarray, starts: np.ndarray, lengths: np.ndarray, opens: np.ndarray):
+    def __init__(
+        self, text: np.ndarray, starts: np.ndarray, lengths: np.ndarray, opens: np.ndarray
+    ):
         self.text, self.starts, self.lengths = text, starts, lengths
         n = len(starts)
         self.root = 2 * n + np.cumsum(opens) - 1
@@ -111,7 +113,7 @@ class _BlindTries:
         return np.delete(suffixes, first)
 
     def _descend(self, suffixes: np.ndarray, before_bit: np.ndarray) -> np.ndarray:
-        """The slot that each suffix reaches, looking only at branching bits before the given one."""
+        """The slot that each suffix reaches, by the branching bits before the given one alone."""
         slots, going = self.root[suffixes], np.arange(len(suffixes))
         while len(going):
             nodes = self.child[slots[going]]
@@ -124,7 +126,7 @@ class _BlindTries:
         return self.text[self.starts[suffixes] + (place >> 3)] >> (7 - (place & 7)) & 1
 
     def _first_mismatch(self, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-        """The first bit at which each pair differs; one past its length or more if there is none."""
+        """The first bit at which each pair differs; beyond its length if there is none."""
         width = self.lengths.max()
         strings = sliding_window_view(self.text, width)
         bits = np.zeros(len(ours), np.int64)

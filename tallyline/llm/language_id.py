@@ -57,8 +57,8 @@ class ContextTree:
                 below = np.searchsorted(self.levels[-1].grams, _last_bytes(grams, length))
                 excluded = np.add.reduceat(shorter[below], first)
             shorter = seen / np.repeat(weight, variety)
-            escape = variety / weight / (1 - excluded)
-            self.levels.append(_Level(grams[first] >> 8, -np.log2(escape), grams, -np.log2(shorter)))
+            escape_bits = -np.log2(variety / weight / (1 - excluded))
+            self.levels.append(_Level(grams[first] >> 8, escape_bits, grams, -np.log2(shorter)))
 
     def code_bits(self, grams: np.ndarray) -> np.ndarray:
         """The bits that the last byte of each gram costs after the bytes before it."""

@@ -36,13 +36,11 @@ class Pattern:
     group: int = 0
 
 
+# A value that is assigned to a telling name, a cloud access key id, and a long hexadecimal number.
+_TELLING_NAME = "(?i:(password|passwd|secret|token|api_?key))"
+_ASSIGNED_VALUE = r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 PATTERNS = (
-    Pattern(
-        "assign",
-        r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-        min_length=12,
-        group=2,
-    ),
+    Pattern("assign", _TELLING_NAME + _ASSIGNED_VALUE, min_length=12, group=2),
     Pattern("access", "AKIA[A-Z0-9]{14,}", min_length=18),
     Pattern("hex", "[0-9a-f]{16,}", min_length=16),
 )

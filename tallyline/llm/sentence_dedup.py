@@ -78,7 +78,7 @@ def remove_repeated_sentences(
 
 
 def _hash_spans(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[pa.RecordBatch]:
-    """The shortest span from each sentence and the shortest up to it; they cover all longer ones."""
+    """The shortest span from each sentence and the shortest up to it; they cover the others."""
     for batch in text_batches(batches, _BATCH_BYTES):
         data, offsets = byte_view(batch["text"])
         start, end, n_words, hashes = _sentences(data.tobytes(), offsets.tolist())

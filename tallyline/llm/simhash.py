@@ -92,8 +92,8 @@ def hamming_components(prints: DataFrame, max_distance: int, slice_size: int = 2
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
-    masks = F.lit(_bucket_masks(prints.count(), max_distance))
-    buckets = F.transform(masks, lambda mask: F.xxhash64(mask, mask.bitwiseAND(F.col("fingerprint"))))
+    masks, bits = F.lit(_bucket_masks(prints.count(), max_distance)), F.col("fingerprint")
+    buckets = F.transform(masks, lambda mask: F.xxhash64(mask, mask.bitwiseAND(bits)))
     placed = prints.select("fingerprint", F.explode(buckets).alias("bucket"))
     sizes = placed.groupBy("bucket").agg(F.ceil(F.count("*") / slice_size).alias("n_slices"))
     placed = lookup(placed, materialize(sizes.where("n_slices > 2")), bucket="bucket")

@@ -1,4 +1,4 @@
-"""Canonical words: numbers, names and units become typed placeholders, and windows become hashes."""
+"""Canonical words: numbers, names and units become typed placeholders; windows become hashes."""
 
 import unicodedata
 from collections.abc import Iterator

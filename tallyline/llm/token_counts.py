@@ -42,7 +42,7 @@ def count_tokens(
     the submitting machine needs it. Nothing is added, cut or padded, and special strings in a text
     count as the library counts them by default. Null and empty texts have 0 tokens, and invalid
     UTF-8 is read as U+FFFD. Rows are counted independently, so repeats and empty tables are
-    nothing special. Only byte-level BPE has known safe boundaries; other tokenizers get whole texts.
+    nothing special. Only byte-level BPE has known safe boundaries; other kinds get whole texts.
     """
     suffix = Path(tokenizer_path).suffix
     if suffix not in _LOADERS:

@@ -26,7 +26,7 @@ _LARGEST_SCORE = 2.0**61
 
 
 def quantize(vector: Column, scale: int = 256) -> Column:
-    """`floor(scale * x)` per component; null if the vector or any component is null or not finite."""
+    """`floor(scale * x)` per component; null unless all components are finite numbers."""
     values = vector.cast("array<double>")
     finite = F.forall(values, lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     return F.when(finite, F.transform(values, lambda x: F.floor(x * scale)))
@@ -140,7 +140,7 @@ def _over_tiles(
 
 
 def _score(queries: pa.Table, candidates: pa.Table, skip_own_id: bool) -> Iterator[tuple]:
-    """Lots of (queries, ascending candidate ids, how far each score lies above its query's `low`)."""
+    """Lots of (queries, ascending candidate ids, each score's excess over its query's `low`)."""
     candidates = candidates.sort_by("id")
     ids, left, right = candidates["id"].to_numpy(), _matrix(queries), _matrix(candidates)
     width = min(left.shape[1], right.shape[1])
