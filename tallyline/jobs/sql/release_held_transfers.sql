@@ -24,4 +24,4 @@ WITH loaded AS MATERIALIZED {{ruled_payments}}, dated AS (
         END AS outcome
     FROM dated
 )
-SELECT *, if(outcome = 'released', {{next_batch}}, NULL) AS batch_id FROM decided
+SELECT *, if(outcome = 'released', {{next_batch}} + 1, NULL) AS batch_id FROM decided
