@@ -8,7 +8,7 @@ from dataclasses import replace
 from datetime import datetime, timedelta
 from pkgutil import resolve_name
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tallyline.jobs.catalog import all_jobs
 from tallyline.plans.scratch import scratch_scope
@@ -18,13 +18,13 @@ from tallyline.service.accounting import (
     release_transfers,
     with_folder,
 )
-from tallyline.service.cycle import LOOKBACK
+from tallyline.service.cycle import LOOKBACK, Pages
 from tallyline.session import build_session
 from tallyline.settings import Settings
 from tallyline.sources.files import Files
-from tallyline.sources.landing import read_pages, stream_pages
+from tallyline.sources.landing import LandingFolder, stream_pages
 from tallyline.sources.locations import Folder, scan_table
-from tallyline.sources.provider import Fetch, Provider, live_provider, recorded_provider
+from tallyline.sources.provider import Fetch, live_provider, recorded_provider
 from tallyline.sources.store import Store
 from tallyline.sources.tables import SCHEMAS, table_path
 from tallyline.streaming.service import POLL_INTERVAL, reconcile_stream
@@ -105,12 +105,12 @@ def _check_tables(spark: SparkSession, folder: str) -> None:
             scan_table(spark, Folder(table_path(folder, name)), schema)
 
 
-def _feed(spark: SparkSession, args: argparse.Namespace) -> DataFrame | Provider:
+def _feed(spark: SparkSession, args: argparse.Namespace) -> Pages:
     if args.fetch:
         return live_provider(spark, args.fetch, args.settings.feed)
     if args.recorded:
         return recorded_provider(scan_table(spark, Folder(args.recorded), SCHEMAS["feed_pages"]))
-    return read_pages(spark, args.pages)
+    return LandingFolder(args.pages)
 
 
 def _completed_settings(args: argparse.Namespace) -> Settings:

@@ -5,13 +5,12 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.service.cycle import LOOKBACK, open_cycle, reconcile_increment
+from tallyline.service.cycle import LOOKBACK, Pages, open_cycle, reconcile_increment
 from tallyline.service.layout import POSTINGS
 from tallyline.service.postings import export_postings
 from tallyline.service.snapshot import LOOKUP_KEYS
 from tallyline.settings import Accounting, Settings
 from tallyline.sources.locations import Folder, scan_table
-from tallyline.sources.provider import Provider
 from tallyline.sources.store import Store
 from tallyline.sources.tables import SCHEMAS, Books, table_path
 
@@ -30,7 +29,7 @@ def read_books(spark: SparkSession, accounting: Accounting) -> Books:
 
 def reconcile_with_accounting(
     store: Store,
-    feed: DataFrame | Provider,
+    feed: Pages,
     settings: Settings,
     *,
     now: datetime | None = None,

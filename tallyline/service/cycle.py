@@ -9,7 +9,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyline.functions.payment import positional_tax_id
+from tallyline.functions.clock import wall_clock
+from tallyline.functions.columns import holds
+from tallyline.functions.payment import positional_tax_id, read_time
 from tallyline.functions.text import key
 from tallyline.operators import ingest, release
 from tallyline.operators.matching import accounts_near, find_unreconciled, flag_recorded, ids_near
@@ -24,11 +26,15 @@ from tallyline.service.outbox import write_alerts, write_report_mail
 from tallyline.service.postings import FORCED, REQUESTED, write_postings
 from tallyline.service.staging import loaded_rows, pending_rows, read_staging
 from tallyline.settings import Settings
-from tallyline.sources.pages import DELIVERY_COLUMNS, split_pages
+from tallyline.sources.landing import LandingFolder
+from tallyline.sources.pages import split_pages
 from tallyline.sources.provider import Provider
 from tallyline.sources.store import Run, Snapshot, Store, Table
 from tallyline.sources.tables import Books
 
+Pages = DataFrame | LandingFolder | Provider
+Window = tuple[datetime, datetime]
+
 LOOKBACK = timedelta(days=1)
 
 # Which of a payment's equally new rows posts. Rows of the store have no row_id, so their values
@@ -77,16 +83,32 @@ class Cycle:
         self._quarantine(scan.bad_pages)
         return self.run.keep(ingest.filter_window(scan.records, begin, end))
 
-    def receive(self, pages: DataFrame, window: tuple[datetime, datetime] | None = None) -> DataFrame:
+    def receive(self, pages: DataFrame, window: Window | None = None) -> DataFrame:
         """Parse raw pages once, quarantine the unreadable ones and return the window's records."""
-        parts = split_pages(pages.select("poll_id", "page_offset", "fetched_at", "body"))
         tally = Observation()
         # The observation also keeps the filter from being pushed down to parse each record again.
-        parts = parts.observe(tally, F.count("reason").alias("n_bad"))
+        parts = split_pages(pages.drop("window_begin", "window_end")).observe(
+            tally, F.count("reason").alias("n_bad")
+        )
         parts = self.run.keep(ingest.filter_window(parts, *window) if window else parts)
         if tally.get.get("n_bad"):
             self._quarantine(parts.where("reason IS NOT NULL"))
-        return parts.where("reason IS NULL").select(*DELIVERY_COLUMNS)
+        return parts.where("reason IS NULL").drop("body", "reason")
+
+    def receive_landed(self, folder: LandingFolder, begin: datetime, end: datetime) -> DataFrame:
+        """`receive` a landing folder, without the files known to end before the window begins."""
+        spark, file = self.run.store.spark, ["file", "n_bytes"]
+        known = self.run.before.read(layout.LANDED_FILES)
+        outlived = holds(F.col("newest") < wall_clock(begin))
+        wanted = self.run.keep(folder.files(spark).join(known, file, "left").where(~outlived))
+        pages = folder.read(spark, [row.file for row in wanted.select("file").collect()])
+        records = self.receive(pages, (begin, datetime.max))
+
+        floor = wall_clock(begin - timedelta(microseconds=1))
+        newest = F.greatest(F.max(read_time("date_created")), floor).alias("newest")
+        read = stack(wanted.select(file), records).groupBy(file).agg(newest)
+        self.run.append(layout.LANDED_FILES, read.join(wanted.dropna(), file, "anti"))
+        return ingest.filter_window(records, begin, end).drop(*file)
 
     def load(self, deliveries: DataFrame, skip: Repeats | None = None) -> None:
         """Stage, hold or reject the deliveries, and alert on those held.
@@ -267,7 +289,7 @@ def open_cycle(
 
 def reconcile_increment(
     store: Store,
-    feed: DataFrame | Provider,
+    feed: Pages,
     books: Books,
     *,
     now: datetime | None = None,
@@ -276,7 +298,7 @@ def reconcile_increment(
     force: bool = False,
     settings: Settings = Settings(),
 ) -> int:
-    """Run one whole cycle on raw pages, or on those fetched from a provider; returns the batch.
+    """Run one whole cycle on given, landed or freshly fetched pages; returns the batch.
 
     The lookback catches payments that were approved after newer ones had been staged. What it
     fetches again is recognised by its id, or else by its values, so nothing is stored, alerted on
@@ -284,8 +306,12 @@ def reconcile_increment(
     """
     with open_cycle(store, books, now, settings) as cycle:
         window = cycle.window(lookback)
-        fetching = isinstance(feed, Provider)
-        records = cycle.fetch(feed, *window) if fetching else cycle.receive(feed, window)
+        if isinstance(feed, Provider):
+            records = cycle.fetch(feed, *window)
+        elif isinstance(feed, LandingFolder):
+            records = cycle.receive_landed(feed, *window)
+        else:
+            records = cycle.receive(feed, window)
         cycle.load(records, skip=same_payment_or_values())
         cycle.examine(report=report, force=force)
         return cycle.run.batch_id

@@ -12,6 +12,9 @@ _STAGED_ROW = """
     created_at timestamp_ntz
 """
 
+# The files that cycles have read, each with a time that none of its records was created after.
+LANDED_FILES = Table("landed_files", "file string, n_bytes bigint, newest timestamp_ntz")
+
 # What the provider failed to deliver.
 BAD_PAGES = Table("bad_pages", f"{_PAGE}, body string, reason string")
 FAILED_POLLS = Table(
@@ -70,7 +73,10 @@ OUTBOX = Table(
     """,
 )
 
-READ_BY_EVERY_CYCLE = (STAGED, HELD, REJECTED, EXAMINED, POSTINGS, BAD_PAGES, FAILED_POLLS)
+READ_BY_EVERY_CYCLE = (
+    *(LANDED_FILES, BAD_PAGES, FAILED_POLLS),
+    *(STAGED, HELD, REJECTED, EXAMINED, POSTINGS),
+)
 
 # Upkeep.
 BACKFILLED = Table("backfilled", f"{_STAGED_ROW}, fetched_at timestamp_ntz, cause string")

@@ -1,6 +1,10 @@
 """Landing folders: provider responses as JSON files, one response per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from dataclasses import dataclass
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.sources.tables import SCHEMAS
@@ -8,11 +12,30 @@ from tallyline.sources.tables import SCHEMAS
 _DAMAGED = "_damaged_line"
 _SCHEMA = f"{SCHEMAS['feed_pages']}, {_DAMAGED} string"
 _READ_OPTIONS = {"columnNameOfCorruptRecord": _DAMAGED, "recursiveFileLookup": "true"}
+_FILE_FIELDS = {"file": "file_path", "n_bytes": "file_size"}
 
 # Spark's default pattern stops at milliseconds.
 EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+@dataclass(frozen=True)
+class LandingFolder:
+    """A folder of responses that only grows, so that a run can skip the files it has outlived."""
+
+    path: str
+
+    def files(self, spark: SparkSession) -> DataFrame:
+        """Each `file` with its size `n_bytes`. None is opened."""
+        listing = spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return listing.select(*_file_columns())
+
+    def read(self, spark: SparkSession, files: list[str]) -> DataFrame:
+        """The responses in some of the `files`, each with the columns that name its file."""
+        paths = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(file)) for file in files]
+        lines = spark.read.schema(_SCHEMA).options(**_READ_OPTIONS).json(paths)
+        return _with_damaged_lines(lines.select("*", *_file_columns()))
+
+
 def land_pages(pages: DataFrame, folder: str) -> None:
     """Add responses to a landing folder."""
     pages.write.options(**EXACT_TIMES).json(folder, mode="append")
@@ -29,6 +52,10 @@ def stream_pages(spark: SparkSession, folder: str, **options: str | int) -> Data
     return _with_damaged_lines(reader.json(folder))
 
 
+def _file_columns() -> list[Column]:
+    return [F.col(f"_metadata.{field}").alias(name) for name, field in _FILE_FIELDS.items()]
+
+
 def _with_damaged_lines(lines: DataFrame) -> DataFrame:
     # A line that is no response at all becomes a body, so that quarantine keeps its text.
     return lines.withColumn("body", F.coalesce("body", _DAMAGED)).drop(_DAMAGED)

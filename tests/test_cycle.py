@@ -1,5 +1,6 @@
 """Runs of the service, one after another on the same store."""
 
+import json
 from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
@@ -18,6 +19,7 @@ from tallyline.service.cycle import (
 )
 from tallyline.service.staging import read_staging
 from tallyline.settings import Feed, Mail, Settings
+from tallyline.sources.landing import LandingFolder
 from tallyline.sources.provider import live_provider, recorded_provider
 from tallyline.sources.store import Table
 from tests.builders import (
@@ -114,6 +116,32 @@ def test_record_without_an_id_is_taken_once_however_often_it_is_fetched(spark, s
     assert bag(store.read(layout.OUTBOX), "body_format") == {"HTML": 1, "TEXT": 1}
 
 
+def test_landed_file_is_read_only_while_it_can_reach_into_the_window(spark, store, tmp_path):
+    folder, opened = tmp_path / "landed pages", []
+
+    class Watched(LandingFolder):
+        def read(self, spark, files):
+            opened.append(sorted(file[-1] for file in files))
+            return super().read(spark, files)
+
+    def run(now):
+        reconcile_increment(store, Watched(str(folder)), books(spark), now=now, report=False)
+
+    folder.mkdir()
+    run(NOW)
+    for name, days in {"a": 0, "b": 5, "c": 60}.items():
+        record = delivery(name, date_created=(CREATED + timedelta(days)).isoformat())
+        (folder / f"[100%+] {name}").write_text(json.dumps({"body": body(record)}))
+    for now in NOW, NOW:
+        run(now)
+    assert_newest_run_added_nothing(store)
+    for _ in range(2):
+        run(NOW + timedelta(days=60))
+    assert opened == [[], ["a", "b", "c"], ["b", "c"], ["b", "c"], ["c"]]
+    staged = bag(store.read(layout.STAGED), "payment_id", "batch_id")
+    assert staged == {("a", 2): 1, ("b", 2): 1, ("c", 4): 1}
+
+
 def test_failed_poll_is_listed_until_it_gets_through(spark, store):
     def run(*responses):
         provider = recorded_provider(frame(spark, "feed_pages", responses))
