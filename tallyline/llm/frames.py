@@ -5,10 +5,14 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.plans.scratch import materialize
+
 KEY = ("id", "digest")
 NO_ID = (1 << 63) - 1
 MAX_BROADCAST_KEYS = 1_000_000
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def document_key(id_col: str, text_col: str) -> dict[str, Column]:
     """What tells documents apart and orders them: the integer id, then a hash of the text.
@@ -55,3 +59,17 @@ def attach(rows: DataFrame, table: DataFrame, how: str = "left", **keys: Column)
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Have a stored table of fixed-width keys broadcast if it is short, and else shuffled."""
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """`materialize`, after which Spark frees the step's shuffle files at once.
+
+    Otherwise they fill the executors' disks until some later garbage collection.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)

@@ -33,17 +33,9 @@ from tallyline.llm.buffers import (
     whole_groups,
 )
 from tallyline.llm.deep_shallow import sort_suffixes
-from tallyline.llm.frames import (
-    KEY,
-    attach,
-    broadcast_if_few,
-    document_key,
-    keyed_texts,
-    unused_name,
-)
+from tallyline.llm.frames import KEY, broadcast_if_few, keyed_texts, materialize_and_release
 from tallyline.llm.spans import remove_spans
-from tallyline.plans.lookups import lookup
-from tallyline.plans.scratch import materialize
+from tallyline.plans.lookups import lookup, stack
 
 _BATCH_BYTES = 8 << 20
 _HASHED_AT_ONCE = 1 << 15
@@ -55,6 +47,7 @@ _SIGHTING = np.dtype(
 )
 # The bytes from `start` to `end` of a document. A row without `text` is a repeat, already found.
 _FRAGMENT = "id long, digest long, start int, end int, anchor long, text binary"
+_FRAGMENT_COLUMNS = [column.split()[0] for column in _FRAGMENT.split(",")]
 
 
 def remove_repeated_bytes(
@@ -77,22 +70,33 @@ def remove_repeated_bytes(
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
-    suspects = materialize(_suspects(keyed_texts(docs, id_col, text_col), min_bytes, crowd_size))
-    starts = unused_name()
-    listed = suspects.groupBy(*KEY).agg(F.collect_set("start").alias(starts))
-    marked = attach(docs, listed, **document_key(id_col, text_col))
-    fragments = keyed_texts(marked, id_col, text_col, starts=F.col(starts)).mapInArrow(
-        partial(_cut_fragments, width=min_bytes), _FRAGMENT
-    )
+    texts = keyed_texts(docs, id_col, text_col)
+    suspects = materialize_and_release(_suspects(texts, min_bytes, crowd_size))
+    listed = suspects.groupBy(*KEY).agg(F.collect_set("start").alias("starts"))
+    cut = partial(_cut_fragments, width=min_bytes)
+    fragments = texts.join(listed, list(KEY)).mapInArrow(cut, _FRAGMENT)
 
     crowds = suspects.where("crowd IS NOT NULL").select("crowd", F.lit(True).alias("crowded"))
     flagged = lookup(fragments, broadcast_if_few(crowds), crowd="anchor")
     bucket = F.when(F.col("crowded"), F.xxhash64("text")).otherwise(F.col("anchor"))
-    found = _sort_buckets(flagged, bucket, min_bytes)
-    if not crowds.isEmpty():
-        last = found.withColumn("crowded", F.lit(False))
-        found = _sort_buckets(last, F.xxhash64("text"), min_bytes)
-    return remove_spans(docs, found, id_col, text_col)
+    found = materialize_and_release(_sort_buckets(flagged, bucket, min_bytes))
+    undecided = _single_windows(found.where("text IS NOT NULL"), min_bytes)
+    in_crowds = _sort_buckets(undecided, F.col("anchor"), min_bytes)
+    return remove_spans(docs, stack(found.where("text IS NULL"), in_crowds), id_col, text_col)
+
+
+def _single_windows(fragments: DataFrame, width: int) -> DataFrame:
+    """Each window as a fragment of its own, anchored by all its bytes."""
+    start = F.explode(F.sequence("start", F.col("end") - width)).alias("own_start")
+    text = F.substring("text", F.col("own_start") - F.col("start") + 1, width)
+    return fragments.select("*", start).select(
+        *KEY,
+        F.col("own_start").alias("start"),
+        (F.col("own_start") + width).alias("end"),
+        F.xxhash64(text).alias("anchor"),
+        text.alias("text"),
+        F.lit(False).alias("crowded"),
+    )
 
 
 def _suspects(texts: DataFrame, width: int, crowd_size: int) -> DataFrame:
@@ -202,9 +206,8 @@ def _words(data: np.ndarray) -> np.ndarray:
 
 
 def _cut_fragments(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The fragments at the listed `starts`. Copies within a batch are settled before the shuffle."""
+    """The fragments at the listed `starts`. A batch settles its own copies at once."""
     for batch in text_batches(batches, _BATCH_BYTES // 4):
-        batch = batch.filter(batch["starts"].is_valid())
         data, offsets = byte_view(batch["text"])
         row, start, n_windows, anchor = _fragments(data, offsets, width)
         text_start = np.repeat(offsets[:-1], batch["starts"].value_lengths().to_numpy())
@@ -228,7 +231,7 @@ def _sort_buckets(rows: DataFrame, bucket: Column, width: int) -> DataFrame:
             copies, distinct = _drop_copies(batch.filter(batch["text"].is_valid()))
             earlier = batch.filter(batch["text"].is_null())
             for part in (earlier, copies, *_drop_repeated_windows(distinct, width)):
-                yield part.drop_columns(["bucket", "crowded"])
+                yield pa.record_batch({name: part[name] for name in _FRAGMENT_COLUMNS})
 
     anywhere = F.when(F.col("text").isNull(), F.xxhash64(*KEY, "start")).otherwise(bucket)
     bucketed = rows.withColumn("bucket", anywhere).repartition("bucket")
@@ -251,7 +254,7 @@ def _drop_copies(fragments: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBa
 
 
 def _drop_repeated_windows(fragments: pa.RecordBatch, width: int) -> tuple[pa.RecordBatch, ...]:
-    """The runs of windows that repeat an earlier one, and each other window of a crowded anchor."""
+    """The runs of windows that repeat an earlier one, and the other runs of crowded anchors."""
     anchor = fragments["anchor"].to_numpy()
     crowded = fragments["crowded"].fill_null(False).to_numpy(zero_copy_only=False)
     data, offsets = byte_view(fragments["text"])
@@ -264,17 +267,17 @@ def _drop_repeated_windows(fragments: pa.RecordBatch, width: int) -> tuple[pa.Re
     owner = np.repeat(np.arange(len(anchor)), n_windows * contested)
     repeat = _later_among_equals(data, starts, np.full(len(starts), width), anchor[owner])
 
-    def stretches(first: np.ndarray, last: np.ndarray) -> pa.RecordBatch:
-        rows = fragments.take(owner[first])
-        shift = rows["start"].to_numpy() - offsets[owner[first]]
-        start, end = shift + starts[first], shift + starts[last] + width
-        return _replace(rows, start=start.astype(np.int32), end=end.astype(np.int32))
-
-    opens = run_starts(owner, repeat)
-    runs = stretches(np.flatnonzero(repeat & opens), np.flatnonzero(repeat & np.roll(opens, -1)))
-    undecided = np.flatnonzero(~repeat & crowded[owner])
-    windows = _substrings(data, starts[undecided], np.full(len(undecided), width))
-    return _as_repeats(runs), _replace(stretches(undecided, undecided), text=windows)
+    opens, wanted = run_starts(owner, repeat), repeat | crowded[owner]
+    first, last = np.flatnonzero(wanted & opens), np.flatnonzero(wanted & np.roll(opens, -1))
+    runs, size = fragments.take(owner[first]), last - first + width
+    start = runs["start"].to_numpy() + starts[first] - offsets[owner[first]]
+    runs = _replace(
+        runs,
+        start=start.astype(np.int32),
+        end=(start + size).astype(np.int32),
+        text=_substrings(data, starts[first], size),
+    )
+    return _as_repeats(runs.filter(repeat[first])), runs.filter(~repeat[first])
 
 
 def _later_among_equals(
