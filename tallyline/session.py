@@ -1,6 +1,7 @@
 """A Spark session with the settings that the jobs are designed for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,11 +12,6 @@ RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The right side of a lookup has one row per key, so hashing it beats sorting both sides.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Streams accept rows however late they come, so their state outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A cycle has more generated classes than the default cache holds, and runs again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per expression takes longer than a small micro-batch.
@@ -23,8 +19,27 @@ RECOMMENDED = {
     "spark.ui.enabled": "false",
 }
 
+# Streams accept rows however late they come, so their state outgrows the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partition counts are the launcher's to set."""
-    settings = {**RECOMMENDED, **(options or {})}
+    settings = {**RECOMMENDED, **STATE_ON_DISK, **(options or {})}
     return SparkSession.builder.appName("tallyline").config(map=settings).getOrCreate()
+
+
+@contextmanager
+def unless_chosen(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Inside the block, apply those settings for which the session has no value of its own."""
+    with ExitStack() as undo:
+        for name, value in settings.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                undo.callback(spark.conf.unset, name)
+        yield

@@ -1,14 +1,14 @@
 """Running a streaming job over stored tables, to rebuild its results or to rehearse a restart."""
 
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.plans.scratch import scratch_folder, scratch_scope
+from tallyline.session import unless_chosen
 from tallyline.sources.files import Files
 from tallyline.sources.landing import EXACT_TIMES, stream_pages
 
@@ -50,11 +50,13 @@ def _replay(
         inboxes = [_deal(table, file_format) for table in tables]
         sizes = [max(len(inbox.names("waiting/part=0")), 1) for inbox in inboxes]
         streams = list(map(read, tables, (f"{inbox.root}/landed" for inbox in inboxes), sizes))
+        # A stream keeps the number that it starts with, and pays for each one in every batch.
+        n_partitions = max(sum(sizes), spark.sparkContext.defaultParallelism)
         for parts in _PARTS_PER_START:
             for inbox, part in product(inboxes, parts):
                 if f"part={part}" in inbox.names("waiting"):
                     inbox.move(f"waiting/part={part}", f"landed/{part}")
-            with _state_partitions(spark, max(sum(sizes), spark.sparkContext.defaultParallelism)):
+            with unless_chosen(spark, {"spark.sql.shuffle.partitions": n_partitions}):
                 query = start(*streams)
             try:
                 query.awaitTermination()
@@ -62,20 +64,6 @@ def _replay(
                 query.stop()
 
 
-@contextmanager
-def _state_partitions(spark: SparkSession, number: int) -> Iterator[None]:
-    """Size the state of streams started inside the block, unless the session has chosen a size.
-
-    A stream keeps the number that it starts with, and pays for each partition in every batch.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    with ExitStack() as undo:
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, number)
-            undo.callback(spark.conf.unset, setting)
-        yield
-
-
 def _deal(table: DataFrame, file_format: str) -> Files:
     """A scratch folder with the table's parts `waiting`, and nothing `landed` yet."""
     inbox = Files(table.sparkSession, scratch_folder(table.sparkSession))

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.functions.columns import ColumnOrName, total
 from tallyline.plans.lookups import narrowing, stack
+from tallyline.session import STATE_ON_DISK, unless_chosen
 from tallyline.sources.store import Run, Store, Table
 
 
@@ -48,7 +49,8 @@ def commit_batches(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
-    return writer.start(checkpointLocation=f"{store.root}/checkpoint")
+    with unless_chosen(stream.sparkSession, STATE_ON_DISK):
+        return writer.start(checkpointLocation=f"{store.root}/checkpoint")
 
 
 def recall(run: Run, table: Table, batch: DataFrame, *keys: ColumnOrName) -> DataFrame:
