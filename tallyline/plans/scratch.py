@@ -49,11 +49,14 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Write `rows` once and read them back, through `spark` if given.
 
     This cuts the lineage, pins values that depend on partitioning, and tells the planner the
-    true size of the rows.
+    true size of the rows. Outside a `scratch_scope`, the table lasts as long as the application.
     """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.parquet(folder)
+    if _written_in_scope.get() is None:
+        parent, _, name = folder.rpartition("/")
+        Files(spark, parent).remove_at_exit(name)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -65,6 +65,10 @@ class Files:
         """Delete a file, or a folder with its content. Only for what the caller has just made."""
         self._system.delete(self._path(folder), True)
 
+    def remove_at_exit(self, folder: str) -> None:
+        """Have a folder that the caller has just made deleted when the application ends."""
+        self._system.deleteOnExit(self._path(folder))
+
     def _take_name(self, draft: str, target: str) -> None:
         if self._system.getUri().getScheme() == "file":
             # A local rename would replace the target, where a link refuses to.
