@@ -13,7 +13,6 @@ from tallyline.operators.matching import (
     MAIN,
     account_numbers,
     by_payment,
-    flag_known_accounts,
     flag_recorded,
     ledger_entries,
     open_items,
@@ -149,8 +148,10 @@ def open_item_aging(staged: DataFrame, accounts: DataFrame, *ledgers: DataFrame)
             total("amount", age.isNull()).alias("amount_undated"),
         )
     )
-    flagged = flag_known_accounts(payers, accounts)
-    return flagged.select("tax_id", "has_account", *payers.columns[1:])
+    known = account_numbers(accounts).distinct()
+    flagged = payers.join(known, F.col("tax_id") == F.col("account_number"), "left")
+    has_account = F.isnotnull("account_number").alias("has_account")
+    return flagged.select("tax_id", has_account, *payers.columns[1:])
 
 
 def top_missing_payers(staged: DataFrame, *ledgers: DataFrame, places: int = 10) -> DataFrame:
