@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.decontamination import flag_contamination
 from tallyline.llm.language_id import identify_language, train_language_model
-from tallyline.llm.piece_sampling import PieceVocabulary, decode_pieces, sample_pieces
+from tallyline.llm.piece_sampling import PieceVocabulary, sample_pieces
 from tallyline.llm.secret_samples import labelled_tokens
 from tallyline.llm.secret_scan import PATTERNS, RANDOM, find_secrets, train_randomness_model
 from tallyline.llm.sentence_dedup import remove_repeated_sentences
@@ -155,12 +155,8 @@ def sampled_pieces(
 def encode_checked(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Add `piece_ids`, their number `n_pieces`, and `lossless`: whether they decode to the text."""
     vocabulary = PieceVocabulary(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    decoded = decode_pieces(sample_pieces(docs, vocabulary), vocabulary)
-    figures = {
-        "n_pieces": F.coalesce(F.array_size("piece_ids"), F.lit(0)).cast("long"),
-        "lossless": F.col("decoded").eqNullSafe(F.col("text")),
-    }
-    return decoded.withColumns(figures).drop("decoded")
+    n_pieces = F.coalesce(F.array_size("piece_ids"), F.lit(0)).cast("long")
+    return sample_pieces(docs, vocabulary, verify=True).withColumn("n_pieces", n_pieces)
 
 
 def _n_bytes() -> Column:

@@ -11,6 +11,7 @@ from itertools import count
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -25,6 +26,7 @@ from tallyline.llm.buffers import (
     ranges,
     text_slices,
 )
+from tallyline.llm.frames import with_fields
 
 LONGEST_STRETCH = 1024
 
@@ -93,6 +95,7 @@ def sample_pieces(
     seed: int = 0,
     key_col: str = "doc_id",
     text_col: str = "text",
+    verify: bool = False,
 ) -> DataFrame:
     """Add `piece_ids`, a sampled segmentation of each whole text, without begin or end marks.
 
@@ -101,17 +104,25 @@ def sample_pieces(
     The text is not normalised and what the vocabulary lacks is spelt in bytes, so `decode_pieces`
     restores it exactly. An unbroken run has a piece boundary at least every `LONGEST_STRETCH`
     bytes. A null text gives null, an empty one no ids, and an empty table stays empty.
+
+    With `verify`, the same task decodes the ids again and adds `lossless`: whether that gave the
+    text's very bytes.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.arrow_udf("array<int>")
-    def sampled_ids(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    @F.arrow_udf("piece_ids array<int>, lossless boolean")
+    def sampled(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, seeds in batches:
             for rows in text_slices(texts, _BATCH_BYTES):
-                yield _encode(shared.value, alpha, texts[rows], seeds[rows].to_numpy())
-
-    row_seed = F.xxhash64(F.lit(seed).cast("long"), key_col)
-    return docs.withColumn("piece_ids", sampled_ids(F.col(text_col).cast("string"), row_seed))
+                ids = _encode(shared.value, alpha, texts[rows], seeds[rows].to_numpy())
+                lossless = pa.nulls(len(ids), pa.bool_())
+                if verify:
+                    same = pc.equal(_decode(shared.value, ids), texts[rows].cast(pa.binary()))
+                    lossless = same.fill_null(True)
+                yield pa.StructArray.from_arrays([ids, lossless], ["piece_ids", "lossless"])
+
+    result = sampled(F.col(text_col).cast("string"), F.xxhash64(F.lit(seed).cast("long"), key_col))
+    return with_fields(docs, result if verify else result.dropFields("lossless"))
 
 
 def decode_pieces(
