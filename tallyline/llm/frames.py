@@ -50,10 +50,13 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 def attach(rows: DataFrame, table: DataFrame, how: str = "left", **keys: Column) -> DataFrame:
     """Add the other columns of a `table` with one row per key; `keys` computes its key columns."""
     hidden = {name: unused_name() for name in table.columns}
-    matches = [value == F.col(hidden[name]) for name, value in keys.items()]
+    # Computed ahead of the shuffle, a key spares it any text that is needed for nothing else.
+    ours = {name: unused_name() for name in keys}
+    rows = rows.withColumns({ours[name]: value for name, value in keys.items()})
+    matches = [F.col(ours[name]) == F.col(hidden[name]) for name in keys]
     joined = rows.join(table.withColumnsRenamed(hidden), matches, how)
     added = {name: F.col(hidden[name]) for name in table.columns if name not in keys}
-    return joined.withColumns(added).drop(*hidden.values())
+    return joined.withColumns(added).drop(*ours.values(), *hidden.values())
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
