@@ -39,9 +39,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 NEAREST_VECTORS_SQL = """
     WITH usable AS (
-        SELECT vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)) AS vector
+        SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
         FROM embeddings
-        WHERE len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+        WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
     ), scored AS (
         SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
         FROM usable q JOIN usable c ON q.vec_id <> c.vec_id
