@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.buffers import (
+    balanced_slices,
     binary_array,
     byte_view,
     in_longer_run,
@@ -38,13 +39,14 @@ from tallyline.llm.spans import remove_spans
 from tallyline.plans.lookups import lookup, stack
 
 _BATCH_BYTES = 8 << 20
-_HASHED_AT_ONCE = 1 << 15
+_BYTES_AT_ONCE = 1 << 15
 _MAX_WINDOWS = 128
 _BUCKETS_PER_PARTITION = 8
 
 _SIGHTING = np.dtype(
     [("anchor", "i8"), ("id", "i8"), ("digest", "i8"), ("count", "i4"), ("start", "i4")]
 )
+_SUSPECT = "id long, digest long, start int, crowd long"
 # The bytes from `start` to `end` of a document. A row without `text` is a repeat, already found.
 _FRAGMENT = "id long, digest long, start int, end int, anchor long, text binary"
 _FRAGMENT_COLUMNS = [column.split()[0] for column in _FRAGMENT.split(",")]
@@ -74,7 +76,7 @@ def remove_repeated_bytes(
     suspects = materialize_and_release(_suspects(texts, min_bytes, crowd_size))
     listed = suspects.groupBy(*KEY).agg(F.collect_set("start").alias("starts"))
     cut = partial(_cut_fragments, width=min_bytes)
-    fragments = texts.join(listed, list(KEY)).mapInArrow(cut, _FRAGMENT)
+    fragments = _in_fixed_order(texts.join(listed, list(KEY))).mapInArrow(cut, _FRAGMENT)
 
     crowds = suspects.where("crowd IS NOT NULL").select("crowd", F.lit(True).alias("crowded"))
     flagged = lookup(fragments, broadcast_if_few(crowds), crowd="anchor")
@@ -115,8 +117,13 @@ def _suspects(texts: DataFrame, width: int, crowd_size: int) -> DataFrame:
         crowd = pa.array(seen["anchor"][again], mask=~names_crowd[again])
         return pa.table({**columns, "crowd": crowd})
 
-    buckets = texts.mapInArrow(sight, "bucket long, sightings binary").groupBy("bucket")
-    return buckets.applyInArrow(repeated, "id long, digest long, start int, crowd long")
+    sightings = _in_fixed_order(texts).mapInArrow(sight, "bucket long, sightings binary")
+    return sightings.groupBy("bucket").applyInArrow(repeated, _SUSPECT)
+
+
+def _in_fixed_order(texts: DataFrame) -> DataFrame:
+    """Where a fragment is sent depends on its batch, so a retried task must form the same ones."""
+    return texts.sortWithinPartitions(*KEY)
 
 
 def _sight_anchors(
@@ -149,8 +156,8 @@ def _sight_anchors(
 def _fragments(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     """Each fragment's text number, start in `data`, number of windows and anchor."""
     changes, values = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for first in range(0, len(data) - width + 1, _HASHED_AT_ONCE):
-        anchors = _anchors(data[first : first + _HASHED_AT_ONCE + width - 1], width)
+    for first in range(0, len(data) - width + 1, _BYTES_AT_ONCE):
+        anchors = _anchors(data[first : first + _BYTES_AT_ONCE + width - 1], width)
         changed = np.flatnonzero(run_starts(anchors))
         changes.append(first + changed)
         values.append(anchors[changed])
@@ -191,8 +198,8 @@ def _may_overlap_itself(
     those bytes occur again as far on as the two are apart.
     """
     doubtful = n_windows + 7 > width
-    tested = np.flatnonzero(~doubtful)
-    if len(tested):
+    for first, stop in balanced_slices(offsets_of(n_windows), _BYTES_AT_ONCE):
+        tested = first + np.flatnonzero(~doubtful[first:stop])
         words, n_later = _words(data), n_windows[tested] - 1
         last = start[tested] + n_later
         again = np.flatnonzero(words[ranges(last + 1, n_later)] == np.repeat(words[last], n_later))
@@ -291,7 +298,12 @@ def _later_among_equals(
 
 
 def _substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    return binary_array(data[ranges(starts, lengths)], offsets_of(lengths)).cast(pa.binary())
+    offsets = offsets_of(lengths)
+    copied = np.empty(offsets[-1], np.uint8)
+    for first, stop in balanced_slices(offsets, _BYTES_AT_ONCE):
+        lot = slice(first, stop)
+        copied[offsets[first] : offsets[stop]] = data[ranges(starts[lot], lengths[lot])]
+    return binary_array(copied, offsets).cast(pa.binary())
 
 
 def _as_repeats(rows: pa.RecordBatch) -> pa.RecordBatch:
