@@ -1,7 +1,10 @@
-"""Identifying documents, and adding results to rows whose other columns may have any name."""
+"""DataFrame helpers that the operators share: document keys, added columns and broadcasts."""
 
+from collections.abc import Callable
+from typing import TypeVar
 from uuid import uuid4
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +16,8 @@ MAX_BROADCAST_KEYS = 1_000_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+Model = TypeVar("Model")
+
 
 def document_key(id_col: str, text_col: str) -> dict[str, Column]:
     """What tells documents apart and orders them: the integer id, then a hash of the text.
@@ -64,6 +69,15 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
+def broadcast_model(rows: DataFrame, model: Model) -> Callable[[], Model]:
+    """Broadcast a model of bounded size together with its class; a task calls the result for it.
+
+    Executors therefore need no install of this package.
+    """
+    pickled = rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
+    return lambda: cloudpickle.loads(pickled.value)
+
+
 def materialize_and_release(rows: DataFrame) -> DataFrame:
     """`materialize`, after which Spark frees the step's shuffle files at once.
 

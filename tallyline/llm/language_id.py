@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.llm.buffers import byte_view, offsets_of, run_starts
-from tallyline.llm.frames import with_fields
+from tallyline.llm.frames import broadcast_model, with_fields
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
@@ -143,11 +143,13 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     or has no letter, and any text under a model without languages, gets `und`, 0 and null. Rows
     are judged independently, so repeats and empty tables are nothing special.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    load = broadcast_model(docs, model)
 
     @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
-    def language(texts: pa.Array, lettered: pa.Array) -> pa.Array:
-        return _judge(shared.value, texts, lettered.to_numpy(zero_copy_only=False))
+    def language(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        trained = load()
+        for texts, lettered in batches:
+            yield _judge(trained, texts, lettered.to_numpy(zero_copy_only=False))
 
     text = F.col(text_col).cast("string")
     return with_fields(docs, language(text, has_letter(text)))

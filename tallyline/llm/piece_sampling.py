@@ -26,7 +26,7 @@ from tallyline.llm.buffers import (
     ranges,
     text_slices,
 )
-from tallyline.llm.frames import with_fields
+from tallyline.llm.frames import broadcast_model, with_fields
 
 LONGEST_STRETCH = 1024
 
@@ -108,16 +108,17 @@ def sample_pieces(
     With `verify`, the same task decodes the ids again and adds `lossless`: whether that gave the
     text's very bytes.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    load = broadcast_model(docs, vocabulary)
 
     @F.arrow_udf("piece_ids array<int>, lossless boolean")
     def sampled(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        pieces = load()
         for texts, seeds in batches:
             for rows in text_slices(texts, _BATCH_BYTES):
-                ids = _encode(shared.value, alpha, texts[rows], seeds[rows].to_numpy())
+                ids = _encode(pieces, alpha, texts[rows], seeds[rows].to_numpy())
                 lossless = pa.nulls(len(ids), pa.bool_())
                 if verify:
-                    same = pc.equal(_decode(shared.value, ids), texts[rows].cast(pa.binary()))
+                    same = pc.equal(_decode(pieces, ids), texts[rows].cast(pa.binary()))
                     lossless = same.fill_null(True)
                 yield pa.StructArray.from_arrays([ids, lossless], ["piece_ids", "lossless"])
 
@@ -133,14 +134,15 @@ def decode_pieces(
     Null gives null and control pieces give nothing. An id that is null or unknown, and bytes that
     are no UTF-8, give U+FFFD.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    load = broadcast_model(rows, vocabulary)
 
     @F.arrow_udf("binary")
     def spelt_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces = load()
         for lists in batches:
             bounds = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
             for first, stop in balanced_slices(bounds, _DECODED_AT_ONCE):
-                yield _decode(shared.value, lists[first:stop])
+                yield _decode(pieces, lists[first:stop])
 
     return rows.withColumn("decoded", F.make_valid_utf8(spelt_bytes(ids_col).cast("string")))
 

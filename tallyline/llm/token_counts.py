@@ -56,7 +56,8 @@ def count_tokens(
             for rows in text_slices(texts, batch_bytes):
                 yield pa.array(_count(texts[rows], lengths, may_cut, batch_bytes))
 
-    return docs.withColumn("n_tokens", token_count(F.make_valid_utf8(text_col)))
+    text = F.make_valid_utf8(F.col(text_col).cast("string"))
+    return docs.withColumn("n_tokens", token_count(text))
 
 
 def _count(texts: pa.Array, lengths: Lengths, may_cut: np.ndarray, batch_bytes: int) -> np.ndarray:
