@@ -55,7 +55,11 @@ class RandomnessModel:
     def log_ratio(self, token: Column) -> Column:
         """The log-likelihood ratio of a token in bits; positive if it looks random."""
         table = F.split(F.lit(" ".join(map(repr, self.step_bits))), " ").cast("array<double>")
-        return F.aggregate(_steps(token), F.lit(0.0), lambda bits, step: bits + table[step])
+
+        def add_up(step_bits: Column) -> Column:
+            return F.aggregate(_steps(token), F.lit(0.0), lambda bits, step: bits + step_bits[step])
+
+        return let(table, add_up)
 
 
 def train_randomness_model(
