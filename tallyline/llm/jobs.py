@@ -133,7 +133,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     flagged = flag_contamination(docs, benchmark)
     n_items = F.size("item_ids").cast("long").alias("n_items")
-    return flagged.select("doc_id", "contaminated", n_items, "n_reparameterised", "item_ids")
+    listed = F.array_join(F.col("item_ids").cast("array<string>"), ",").alias("items")
+    return flagged.select("doc_id", "contaminated", n_items, "n_reparameterised", listed)
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
