@@ -31,11 +31,14 @@ UNIT_WORDS = """
 
 # Words that often open a sentence, and are no names although they then have a capital.
 OPENING_WORDS = """
-    a an the this that these those each every all some there i you he she it we they his her their
+    a an the this that these those each every all some there i you it we they their
     what which who when where why how if then and but or so as at by for from in of on to with after
     before is are was were do does did can find calculate compute solve suppose given let
 """.split()
 
+# Pronouns change along with a name, so they all count as one word.
+PRONOUNS = "he she him his her hers himself herself".split()
+
 _GAP, _LETTER, _DIGIT, _IDEOGRAPH, _UNSEEN = range(5)
 _BASE = 0x9E3779B97F4A7C15
 _PLACEHOLDERS = mix(np.arange(4, dtype=np.uint64))
@@ -67,7 +70,7 @@ class Canonicaliser:
         kinds = {
             **{unit + ending: UNIT for unit in UNIT_WORDS for ending in ("", "s")},
             **dict.fromkeys(NUMBER_WORDS, NUMBER),
-            **dict.fromkeys(OPENING_WORDS, PLAIN),
+            **dict.fromkeys([*OPENING_WORDS, *PRONOUNS], PLAIN),
         }
         self._listed = pd.Index(self._split(" ".join(kinds))[2])
         self._listed_kind = np.array(list(kinds.values()), np.uint8)
@@ -87,6 +90,7 @@ class Canonicaliser:
         kind[listed[listed_kind != UNIT]] = listed_kind[listed_kind != UNIT]
         units = listed[(listed_kind == UNIT) & (listed > offsets[row[listed]])]
         kind[units[kind[units - 1] == NUMBER]] = UNIT
+        value[entry >= len(self._listed) - len(PRONOUNS)] = self._listed[-1]
         return Words(row, value, kind, offsets)
 
     def windows(self, words: Words, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -43,6 +43,13 @@ def test_other_values_count_only_if_they_are_used_consistently(spark):
     assert [row.doc_id for row in by_id(drop_contaminated(docs, benchmark))] == [5, 6, 7, 8, 9]
 
 
+def test_pronouns_may_follow_the_name(spark):
+    question = "{} has {} marbles in {} bag and {} gives away {} of them. How many does {} keep?"
+    item = question.format("Tom", 9, "his", "he", 4, "he")
+    docs = documents(spark, [question.format("Ann", 12, "her", "she", 5, "she")])
+    assert flag_contamination(docs, frame(spark, ITEMS, [(1, item)])).first().n_reparameterised == 1
+
+
 def test_parts_short_items_and_very_long_texts(spark):
     rng = random.Random(1)
     long, short, tiny = words(rng, 40), words(rng, 5), words(rng, 3)
