@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.plans.scratch import materialize
+from tallyline.session import unless_chosen
 
 KEY = ("id", "digest")
 NO_ID = (1 << 63) - 1
@@ -83,10 +84,5 @@ def materialize_and_release(rows: DataFrame) -> DataFrame:
 
     Otherwise they fill the executors' disks until some later garbage collection.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with unless_chosen(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
         return materialize(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
