@@ -188,6 +188,25 @@ def scan_payment_feed(
     )
 
 
+def failure_changes(listed: DataFrame, polls: DataFrame, failed: DataFrame) -> DataFrame:
+    """What a scan of `polls`, of which some `failed`, changes in the list of failed polls.
+
+    A failure is added, or widens the listed window. A poll that got through and covers all of its
+    listed window comes without a `resume_offset`, to be struck off.
+    """
+    begin, end = F.col("window_begin"), F.col("window_end")
+    known = listed.select("poll_id", begin.alias("old_begin"), end.alias("old_end"))
+    wider = F.isnull("old_begin") | (begin < F.col("old_begin")) | (end > F.col("old_end"))
+    covers = (begin <= F.col("old_begin")) & (end >= F.col("old_end"))
+    merged = {"window_begin": F.least(begin, "old_begin"), "window_end": F.greatest(end, "old_end")}
+    return (
+        polls.join(failed.select("poll_id", "resume_offset"), "poll_id", "left")
+        .join(known, "poll_id", "left")
+        .where(F.when(F.isnull("resume_offset"), covers).otherwise(wider))
+        .withColumns(merged)
+    )
+
+
 def _digest() -> Column:
     return F.xxhash64("body")
 

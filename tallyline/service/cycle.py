@@ -15,7 +15,7 @@ from tallyline.functions.payment import positional_tax_id, read_time
 from tallyline.functions.text import key
 from tallyline.operators import ingest, release
 from tallyline.operators.matching import accounts_near, find_unreconciled, flag_recorded, ids_near
-from tallyline.operators.polls import scan_payment_feed
+from tallyline.operators.polls import failure_changes, scan_payment_feed
 from tallyline.operators.posting import RECORDED, decide_postings, decide_requests, newest_wins
 from tallyline.operators.repeats import REPEATED, Repeats, same_payment_or_values
 from tallyline.operators.report import LISTED_COLUMNS, hidden_by, newest_first
@@ -66,7 +66,7 @@ class Cycle:
     now: datetime
     settings: Settings = Settings()
 
-    def window(self, lookback: timedelta) -> tuple[datetime, datetime]:
+    def window(self, lookback: timedelta) -> Window:
         """The creation times to load: from the resume point, less the lookback, up to now."""
         staged = loaded_rows(self.run.before, self.books.staged)
         return resume_point(staged, lookback, self.settings.feed).first().begins, self.now
@@ -79,7 +79,9 @@ class Cycle:
         if n_failed and not feed.list_failed_polls:
             raise IncompleteFetch(f"{n_failed} polls from {begin} to {end} broke off")
         if n_failed or self.run.before.has(layout.FAILED_POLLS):
-            self._list_failures(polls, scan.failed_polls)
+            listed = self.run.before.read(layout.FAILED_POLLS)
+            changes = failure_changes(listed, polls, scan.failed_polls)
+            self.run.upsert(layout.FAILED_POLLS, changes, delete=F.isnull("resume_offset"))
         self._quarantine(scan.bad_pages)
         return self.run.keep(ingest.filter_window(scan.records, begin, end))
 
@@ -206,19 +208,13 @@ class Cycle:
         write_postings(self.run, dated, REQUESTED, "request_id")
 
     def _quarantine(self, bad_pages: DataFrame) -> None:
+        """Store the unreadable answers that no earlier run got to the same request."""
         if self.run.before.has(layout.BAD_PAGES):
-            response = F.struct("poll_id", "page_offset", "fetched_at", F.sha2("body", 256))
+            response = F.struct("poll_id", "page_offset", F.sha2("body", 256))
             known = self.run.before.read(layout.BAD_PAGES, narrow=narrowing(bad_pages, "poll_id"))
             bad_pages = only_absent(bad_pages, known.select(response.alias("seen")), seen=response)
         self.run.route(bad_pages.select(layout.BAD_PAGES.names), F.lit(layout.BAD_PAGES.name))
 
-    def _list_failures(self, polls: DataFrame, failed: DataFrame) -> None:
-        """Add the polls that newly failed to the list, and strike those that now got through."""
-        listed = self.run.before.read(layout.FAILED_POLLS)
-        mended = listed.join(polls, polls.columns, "semi").join(failed, "poll_id", "anti")
-        changes = stack(failed.join(listed, polls.columns, "anti"), mended)
-        self.run.upsert(layout.FAILED_POLLS, changes, delete=F.isnotnull("batch_id"))
-
     def _with_earlier_verdicts(
         self, ruled: DataFrame, deliveries: DataFrame, skip: Repeats | None
     ) -> DataFrame:

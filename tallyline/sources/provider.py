@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.clock import floor_div, in_micros, micros, wall_clock
+from tallyline.functions.clock import floor_div, in_micros, micros, slot, slot_start, wall_clock
 from tallyline.plans.lookups import narrowing
 from tallyline.plans.scratch import materialize
 from tallyline.settings import Feed
@@ -36,11 +36,18 @@ class Provider:
 def live_provider(
     spark: SparkSession, fetch: Fetch, feed: Feed = Feed(), attempts: int = 3, pause: float = 1.0
 ) -> Provider:
-    """Cut each window into short polls, which a `live_source` fetches side by side."""
+    """Cut each window into short polls, which a `live_source` fetches side by side.
+
+    The cuts follow the clock, so windows that overlap share the ids of their polls.
+    """
+    width = timedelta(minutes=feed.poll_minutes)
 
     def polls(begin: datetime, end: datetime) -> DataFrame:
-        ends = (wall_clock(begin).alias("window_begin"), wall_clock(end).alias("window_end"))
-        return time_slices(spark.range(1).select(*ends), timedelta(minutes=feed.poll_minutes))
+        first_cut = slot_start(slot(wall_clock(begin), width), width)
+        window = spark.range(1).select(first_cut, wall_clock(end))
+        slices = time_slices(window.toDF("window_begin", "window_end"), width)
+        trimmed = slices.withColumn("window_begin", F.greatest("window_begin", wall_clock(begin)))
+        return trimmed.where("window_begin <= window_end")
 
     return Provider(polls, live_source(fetch, attempts, pause, feed))
 

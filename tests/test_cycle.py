@@ -179,6 +179,22 @@ def test_cycle_fetches_its_own_window_and_fails_whole_if_a_poll_breaks_off(spark
     assert bag(store.read(layout.STAGED), "payment_id") == {"1": 1, "2": 1}
 
 
+def test_overlapping_windows_list_a_live_failure_once(spark, store):
+    answers = {0: body(delivery()), 1000: body()}
+
+    def fetch(begin, end, offset, limit):
+        return "<html>" if begin.hour == 0 else answers[offset if begin <= CREATED <= end else 1000]
+
+    feed = Feed(first_start=CREATED - timedelta(minutes=100), list_failed_polls=True)
+    provider = live_provider(spark, fetch, feed, attempts=1)
+    options = {"now": CREATED + timedelta(hours=2), "lookback": timedelta(0), "report": False}
+    for _ in range(2):
+        reconcile_increment(store, provider, books(spark), settings=Settings(feed=feed), **options)
+    assert_newest_run_added_nothing(store)
+    midnight = CREATED + timedelta(minutes=30)
+    assert bag(store.read(layout.FAILED_POLLS), "window_begin") == {midnight: 1}
+
+
 def test_lookback_catches_a_late_approval(spark, store):
     history = books(spark, staged=[staged_row(1, "newer", created_at=CREATED + timedelta(hours=1))])
     late = frame(spark, "feed_pages", [page(delivery("late"))])
