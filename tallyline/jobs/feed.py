@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyline.operators import drift, lifecycle, polls
 from tallyline.operators.ingest import flatten_payments
 from tallyline.plans.scratch import scratch_scope
-from tallyline.service.catch_up import PAYMENT_STATES, by_month, upsert_payment_states
+from tallyline.service.catch_up import PAYMENT_STATES, by_month, upsert_observed_states
 from tallyline.service.layout import BAD_PAGES, FAILED_POLLS
 from tallyline.sources import pages
 from tallyline.sources.provider import recorded_polls, recorded_source
@@ -86,7 +86,7 @@ def upsert_payment_state(
     with scratch_scope(spark):
         months = list(by_month(observed, "last_fetched_at").values())
         for states in months + months[:1]:
-            upsert_payment_states(store, states)
+            upsert_observed_states(store, states)
     return store.read(PAYMENT_STATES).drop("batch_id")
 
 

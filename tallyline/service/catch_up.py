@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.clock import day
-from tallyline.operators.lifecycle import merge_states
+from tallyline.operators.lifecycle import merge_states, observed_states
 from tallyline.operators.repeats import same_payment
 from tallyline.plans.lookups import narrowing, only_present
-from tallyline.plans.scratch import scratch_folder, scratch_scope
+from tallyline.plans.scratch import materialize, scratch_folder, scratch_scope
 from tallyline.service.cycle import SMALLEST_ID_FIRST, Cycle, open_cycle
 from tallyline.settings import Settings
 from tallyline.sources.files import Files
@@ -68,8 +68,14 @@ def catch_up(
                 cycle.examine(report=report, force=force, ties=SMALLEST_ID_FIRST)
 
 
-def upsert_payment_states(store: Store, observed: DataFrame) -> None:
-    """Merge stored `observed_states` into the current ones, writing only the payments touched."""
+def upsert_payment_states(store: Store, deliveries: DataFrame) -> None:
+    """Merge deliveries into the table of current states, writing only the payments they touch."""
+    with scratch_scope(store.spark):
+        upsert_observed_states(store, materialize(observed_states(deliveries)))
+
+
+def upsert_observed_states(store: Store, observed: DataFrame) -> None:
+    """`upsert_payment_states` for deliveries that are already stored as `observed_states`."""
     with store.run(compact=[PAYMENT_STATES]) as run:
         states = [observed]
         if run.before.has(PAYMENT_STATES):
