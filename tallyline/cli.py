@@ -64,6 +64,7 @@ def _run_cycle(args: argparse.Namespace) -> None:
         lookback=timedelta(hours=args.lookback_hours),
         report=args.report,
         force=args.force,
+        refetch=args.refetch,
     )
     print(json.dumps(next(store.snapshot().records())))
 
@@ -176,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--recorded", help="Parquet table of responses, polled like the provider")
     source.add_argument("--pages", help="landing folder of JSON responses")
     serve.add_argument("--pages", required=True, help="landing folder of JSON responses")
+    cycle.add_argument("--refetch", action="store_true", help="fetch the polls listed as failed")
     cycle.add_argument("--lookback-hours", type=float, default=LOOKBACK / timedelta(hours=1))
     serve.add_argument("--drain", action="store_true", help="stop when no new pages are left")
     serve.add_argument("--batch-megabytes", type=int, default=100_000, help="most input per batch")

@@ -1,11 +1,12 @@
 """The service between the provider and accounting's own tables, as the settings name them."""
 
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.service.cycle import LOOKBACK, Pages, open_cycle, reconcile_increment
+from tallyline.service.cycle import Pages, open_cycle, reconcile_increment
 from tallyline.service.layout import POSTINGS
 from tallyline.service.postings import export_postings
 from tallyline.service.snapshot import LOOKUP_KEYS
@@ -27,19 +28,12 @@ def read_books(spark: SparkSession, accounting: Accounting) -> Books:
     return Books(**{name: _read(spark, accounting, name) for name in names})
 
 
-def reconcile_with_accounting(
-    store: Store,
-    feed: Pages,
-    settings: Settings,
-    *,
-    now: datetime | None = None,
-    lookback: timedelta = LOOKBACK,
-    report: bool = True,
-    force: bool = False,
-) -> int:
-    """Read the books afresh, run one cycle and hand its postings over; returns the batch."""
+def reconcile_with_accounting(store: Store, feed: Pages, settings: Settings, **options: Any) -> int:
+    """Read the books afresh, run one cycle and hand its postings over; returns the batch.
+
+    `options` are those of `reconcile_increment`.
+    """
     books = read_books(store.spark, settings.accounting)
-    options = {"now": now, "lookback": lookback, "report": report, "force": force}
     batch_id = reconcile_increment(store, feed, books, settings=settings, **options)
     hand_over(store, settings.accounting)
     return batch_id

@@ -73,17 +73,13 @@ class Cycle:
 
     def fetch(self, provider: Provider, begin: datetime, end: datetime) -> DataFrame:
         """The provider's records for a window, fetched as many polls side by side."""
-        feed, polls = self.settings.feed, self.run.keep(provider.polls(begin, end))
-        scan = scan_payment_feed(polls, provider.pages, feed.page_size)
-        n_failed = self.run.notes["failed_polls"] = scan.failed_polls.count()
-        if n_failed and not feed.list_failed_polls:
-            raise IncompleteFetch(f"{n_failed} polls from {begin} to {end} broke off")
-        if n_failed or self.run.before.has(layout.FAILED_POLLS):
-            listed = self.run.before.read(layout.FAILED_POLLS)
-            changes = failure_changes(listed, polls, scan.failed_polls)
-            self.run.upsert(layout.FAILED_POLLS, changes, delete=F.isnull("resume_offset"))
-        self._quarantine(scan.bad_pages)
-        return self.run.keep(ingest.filter_window(scan.records, begin, end))
+        records = self._scan(provider, provider.polls(begin, end))
+        return self.run.keep(ingest.filter_window(records, begin, end))
+
+    def refetch(self, provider: Provider) -> DataFrame:
+        """In place of `fetch`: the records of the listed failed polls that get through now."""
+        listed = self.run.before.read(layout.FAILED_POLLS)
+        return self.run.keep(self._scan(provider, listed.drop("resume_offset", "batch_id")))
 
     def receive(self, pages: DataFrame, window: Window | None = None) -> DataFrame:
         """Parse raw pages once, quarantine the unreadable ones and return the window's records."""
@@ -207,6 +203,19 @@ class Cycle:
         dated = answers.withColumnRenamed("paid_at", "created_at")
         write_postings(self.run, dated, REQUESTED, "request_id")
 
+    def _scan(self, provider: Provider, polls: DataFrame) -> DataFrame:
+        feed, polls = self.settings.feed, self.run.keep(polls)
+        scan = scan_payment_feed(polls, provider.pages, feed.page_size)
+        n_failed = self.run.notes["failed_polls"] = scan.failed_polls.count()
+        if n_failed and not feed.list_failed_polls:
+            raise IncompleteFetch(f"{n_failed} polls of batch {self.run.batch_id} broke off")
+        if n_failed or self.run.before.has(layout.FAILED_POLLS):
+            listed = self.run.before.read(layout.FAILED_POLLS)
+            changes = failure_changes(listed, polls, scan.failed_polls)
+            self.run.upsert(layout.FAILED_POLLS, changes, delete=F.isnull("resume_offset"))
+        self._quarantine(scan.bad_pages)
+        return scan.records
+
     def _quarantine(self, bad_pages: DataFrame) -> None:
         """Store the unreadable answers that no earlier run got to the same request."""
         if self.run.before.has(layout.BAD_PAGES):
@@ -292,18 +301,22 @@ def reconcile_increment(
     lookback: timedelta = LOOKBACK,
     report: bool = True,
     force: bool = False,
+    refetch: bool = False,
     settings: Settings = Settings(),
 ) -> int:
     """Run one whole cycle on given, landed or freshly fetched pages; returns the batch.
 
     The lookback catches payments that were approved after newer ones had been staged. What it
     fetches again is recognised by its id, or else by its values, so nothing is stored, alerted on
-    or posted twice.
+    or posted twice. With `refetch`, the cycle asks a provider for the polls that are listed as
+    failed, however old, instead of for its own window.
     """
+    if refetch and not isinstance(feed, Provider):
+        raise ValueError("only a provider can be asked for the failed polls")
     with open_cycle(store, books, now, settings) as cycle:
         window = cycle.window(lookback)
         if isinstance(feed, Provider):
-            records = cycle.fetch(feed, *window)
+            records = cycle.refetch(feed) if refetch else cycle.fetch(feed, *window)
         elif isinstance(feed, LandingFolder):
             records = cycle.receive_landed(feed, *window)
         else:

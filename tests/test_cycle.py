@@ -179,7 +179,7 @@ def test_cycle_fetches_its_own_window_and_fails_whole_if_a_poll_breaks_off(spark
     assert bag(store.read(layout.STAGED), "payment_id") == {"1": 1, "2": 1}
 
 
-def test_overlapping_windows_list_a_live_failure_once(spark, store):
+def test_live_failure_is_listed_once_and_can_be_fetched_again(spark, store):
     answers = {0: body(delivery()), 1000: body()}
 
     def fetch(begin, end, offset, limit):
@@ -194,6 +194,12 @@ def test_overlapping_windows_list_a_live_failure_once(spark, store):
     midnight = CREATED + timedelta(minutes=30)
     assert bag(store.read(layout.FAILED_POLLS), "window_begin") == {midnight: 1}
 
+    found = {0: body(delivery("2", date_created=midnight.isoformat())), 1000: body()}
+    mended = live_provider(spark, lambda begin, end, offset, limit: found[offset])
+    reconcile_increment(store, mended, books(spark), report=False, refetch=True)
+    assert store.read(layout.FAILED_POLLS).isEmpty()
+    assert bag(store.read_latest(layout.STAGED), "payment_id") == {"2": 1}
+
 
 def test_lookback_catches_a_late_approval(spark, store):
     history = books(spark, staged=[staged_row(1, "newer", created_at=CREATED + timedelta(hours=1))])
