@@ -111,6 +111,25 @@ def test_load_shuffles_only_transfers_and_pushes_its_filter_to_the_scan(spark, f
     assert "Python" not in plan
 
 
+@pytest.fixture
+def plan_lines(spark, monkeypatch):
+    """The lines of the physical plans of all that is written, counted or fetched from now on."""
+    lines, rows = [], spark.range(0)
+
+    def recording(action):
+        def record(self, *arguments, **options):
+            query = getattr(self, "_df", self)._jdf.queryExecution()
+            lines.extend(query.sparkPlan().toString().splitlines())
+            return action(self, *arguments, **options)
+
+        return record
+
+    for owner, names in (rows, ["collect", "count", "isEmpty"]), (rows.write, ["parquet", "save"]):
+        for name in names:
+            monkeypatch.setattr(type(owner), name, recording(getattr(type(owner), name)))
+    return lines
+
+
 @pytest.mark.parametrize(
     "job, table, wide_column, n_scans",
     [
@@ -122,17 +141,14 @@ def test_load_shuffles_only_transfers_and_pushes_its_filter_to_the_scan(spark, f
         (reconciliation.reconcile_restart, "payments", "metadata", 2),
     ],
 )
-def test_large_input_is_read_in_full_width_once(spark, tmp_path, job, table, wide_column, n_scans):
+def test_large_input_is_read_in_full_width_once(
+    spark, tmp_path, plan_lines, job, table, wide_column, n_scans
+):
     records = [delivery("1"), delivery("2", operation_type="money_transfer", fetched_at=NOW)]
     pages = [page(*records), page(page_offset=1000)]
     folder = write_tables(tmp_path, payments=records, feed_pages=pages, **default_books())
-    session = session_with(spark, maxMetadataStringLength=5000, ui_explainMode="simple")
-    assert job(session, folder).collect()
-    spark._jsc.sc().listenerBus().waitUntilEmpty()
-    executions = session._jsparkSession.sharedState().statusStore().executionsList()
-    plans = (executions.apply(n).physicalPlanDescription() for n in range(executions.size()))
-    lines = [line for plan in plans for line in plan.split("== Initial Plan ==")[0].splitlines()]
-    scans = [line for line in lines if f"{folder}/{table}.parquet" in line]
+    assert job(session_with(spark, maxMetadataStringLength=5000), folder).collect()
+    scans = [line for line in plan_lines if f"{folder}/{table}.parquet" in line]
     assert sum(f"{wide_column}:" in scan.partition("ReadSchema")[2] for scan in scans) == n_scans
 
 
