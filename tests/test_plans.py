@@ -118,8 +118,10 @@ def plan_lines(spark, monkeypatch):
 
     def recording(action):
         def record(self, *arguments, **options):
-            query = getattr(self, "_df", self)._jdf.queryExecution()
-            lines.extend(query.sparkPlan().toString().splitlines())
+            run = getattr(self, "_df", self)
+            if action.__name__ in ("count", "isEmpty"):
+                run = run.groupBy().count()
+            lines.extend(run._jdf.queryExecution().sparkPlan().toString().splitlines())
             return action(self, *arguments, **options)
 
         return record
