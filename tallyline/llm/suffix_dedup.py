@@ -10,7 +10,8 @@ fragment is a run of windows with one anchor: it carries some 35 suffixes in 135
 3. The fragments of a crowded anchor are dealt out by their content instead. The suffixes that
    survive there meet in one more shuffle, by their own content, and are sorted again.
 
-Hashes only decide where a suffix is sorted. Every removal rests on a comparison of bytes.
+Hashes only decide where a suffix is sorted. Every removal rests on a comparison of bytes. A task
+holds the anchors of an eighth of a shuffle partition at a time, so size those to the corpus.
 """
 
 from collections.abc import Iterator
