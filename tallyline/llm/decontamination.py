@@ -6,6 +6,7 @@ lined up, and a line-up counts only if the document fills the item's slots consi
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ _BATCH_BYTES = 1 << 19
 _SIEVE_BITS_PER_WINDOW = 1 << 10
 _MAX_SIEVE_BITS = 1 << 28
 _WINDOW = """
-    id long, digest long, n_words long, position long, hash long,
+    id long, digest long, n_words long, position long, begin long, end long, hash long,
     words array<long>, kinds array<tinyint>
 """
 
@@ -122,27 +123,24 @@ def _leaks(
 
     wanted = wanted.toDF(*(name if name == "hash" else f"item_{name}" for name in wanted.columns))
     item = ("item_id", "item_digest", "item_n_words")
-    places = F.sequence("item_position", F.col("item_position") + F.size("words") - 1)
+    places = F.sequence("item_begin", F.col("item_end") - 1)
     filled = F.arrays_zip(*(F.col(name) for name in ("item_kinds", "item_words", "words")))
+    shift, is_template = F.col("position") - F.col("item_position"), F.array_max("item_kinds") > 0
     line_ups = (
         seen.drop("kinds")
         .join(wanted, "hash")
-        .groupBy(*KEY, *item, F.col("position") - F.col("item_position"))
+        .groupBy(*KEY, *item, shift, is_template)
         .agg(
             _union(places).alias("matched"),
-            _union(F.when(F.col("words") == F.col("item_words"), places)).alias("verbatim"),
             _union(F.filter(filled, lambda slot: slot["item_kinds"] != PLAIN)).alias("slots"),
         )
-        .withColumn("consistent", _is_consistent(F.col("slots")))
+        .where(_is_consistent(F.col("slots")))
     )
-    trusted = F.when(F.col("consistent"), F.col("matched")).otherwise(F.col("verbatim"))
+    covered = F.size(_union(F.col("matched")))
     replaced = F.exists("slots", lambda slot: slot["words"] != slot["item_words"])
     return (
         line_ups.groupBy(*KEY, *item)
-        .agg(
-            F.size(_union(trusted)).alias("covered"),
-            F.bool_or(F.col("consistent") & replaced).alias("changed"),
-        )
+        .agg(covered.alias("covered"), F.bool_or(replaced).alias("changed"))
         .where(rule.is_met(F.col("covered"), F.col("item_n_words")))
     )
 
@@ -190,12 +188,10 @@ def _windows(texts: DataFrame, widths: list[int], choose: _Choice) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         canonicaliser = Canonicaliser()
         for batch in text_batches(batches, _BATCH_BYTES):
-            words = canonicaliser.words(batch["text"].to_pylist())
-            for width in widths:
-                for hashes, counted in canonicaliser.windows(words, width):
-                    first = np.flatnonzero(counted & choose(words, width, hashes))
-                    if len(first):
-                        yield _window_rows(batch, words, first, width, hashes[first])
+            for words, width in product(canonicaliser.read(batch["text"].to_pylist()), widths):
+                hashes, counted = canonicaliser.windows(words, width)
+                if len(first := np.flatnonzero(counted & choose(words, width, hashes))):
+                    yield _window_rows(batch, words, first, width, hashes[first])
 
     return texts.withColumn("text", F.make_valid_utf8("text")).mapInArrow(cut, _WINDOW)
 
@@ -205,11 +201,14 @@ def _window_rows(
 ) -> pa.RecordBatch:
     row, inside = words.row[first], (first[:, None] + np.arange(width)).ravel()
     bounds = np.arange(len(first) + 1, dtype=np.int32) * width
+    text_bounds = words.written[words.offsets]
     return pa.record_batch(
         {
             **{name: batch[name].take(row) for name in KEY},
-            "n_words": np.diff(words.offsets)[row],
+            "n_words": np.diff(text_bounds)[row],
             "position": first - words.offsets[row],
+            "begin": words.written[first] - text_bounds[row],
+            "end": words.written[first + width] - text_bounds[row],
             "hash": hashes.view(np.int64),
             "words": pa.ListArray.from_arrays(bounds, words.value[inside].view(np.int64)),
             "kinds": pa.ListArray.from_arrays(bounds, words.kind[inside].view(np.int8)),

@@ -1,13 +1,12 @@
 """Canonical words: numbers, names and units become typed placeholders; windows become hashes."""
 
 import unicodedata
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 
-from tallyline.llm.buffers import mix, offsets_of
+from tallyline.llm.buffers import mix, offsets_of, run_starts
 
 PLAIN, NUMBER, NAME, UNIT = range(4)
 
@@ -46,12 +45,18 @@ _PLACEHOLDERS = mix(np.arange(4, dtype=np.uint64))
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts, end to end: each one's text, case-blind hash and kind."""
+    """The words of some texts, end to end: each one's text, case-blind hash and kind.
+
+    In a template, a name or number of several words is a single word. `written` counts the words
+    as written that come before each one, and before the end.
+    """
 
     row: np.ndarray
     value: np.ndarray
     kind: np.ndarray
     offsets: np.ndarray
+    written: np.ndarray
+    is_template: bool
 
 
 class Canonicaliser:
@@ -75,10 +80,10 @@ class Canonicaliser:
         self._listed = pd.Index(self._split(" ".join(kinds))[2])
         self._listed_kind = np.array(list(kinds.values()), np.uint8)
 
-    def words(self, texts: list[str | None]) -> Words:
-        """The words of these texts."""
+    def read(self, texts: list[str | None]) -> tuple[Words, Words]:
+        """These texts as written, where every word is plain, and as templates."""
         texts = [text or "" for text in texts]
-        starts, initial, value = self._split("\n".join(texts))
+        starts, initial, value, attached = self._split("\n".join(texts))
         offsets = np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts]))
         row = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(offsets))
 
@@ -91,29 +96,33 @@ class Canonicaliser:
         units = listed[(listed_kind == UNIT) & (listed > offsets[row[listed]])]
         kind[units[kind[units - 1] == NUMBER]] = UNIT
         value[entry >= len(self._listed) - len(PRONOUNS)] = self._listed[-1]
-        return Words(row, value, kind, offsets)
 
-    def windows(self, words: Words, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        as_written = Words(row, value, np.zeros_like(kind), offsets, np.arange(len(row) + 1), False)
+        goes_on = attached & ((kind == NAME) | (kind == NUMBER)) & ~run_starts(kind)
+        first = np.flatnonzero(~goes_on)
+        merged = row[first], np.add.reduceat(value, first), kind[first]
+        bounds = np.searchsorted(first, offsets), np.append(first, len(row))
+        return as_written, Words(*merged, *bounds, True)
+
+    def windows(self, words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The hash of the `width` words from each position, and a mask of those that count.
 
-        They come twice: as written, and as a template. A template counts only if it has a
-        placeholder and at least as many plain words, since a list of names would match any other.
+        A template's window counts only if it has a placeholder and at least as many plain words,
+        since a list of names would match any other.
         """
-        n = len(words.row) - width + 1
-        if n <= 0:
-            return
-        in_one_text = words.row[:n] == words.row[width - 1 :]
-        is_slot = words.kind != PLAIN
-        n_slots = sum(is_slot[shift : shift + n].astype(np.int16) for shift in range(width))
-        template = np.where(is_slot, _PLACEHOLDERS[words.kind], words.value)
-        telling = in_one_text & (n_slots > 0) & (2 * n_slots <= width)
-        for symbols, counted in (words.value, in_one_text), (template, telling):
-            sums = np.zeros(len(symbols) + 1, np.uint64)
-            np.cumsum(symbols * self._powers[: len(symbols)], out=sums[1:])
-            yield (sums[width:] - sums[:n]) * self._inverse_powers[:n], counted
-
-    def _split(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's position, first character and hash."""
+        n = max(len(words.row) - width + 1, 0)
+        symbols, counted = words.value, words.row[:n] == words.row[width - 1 :]
+        if words.is_template:
+            is_slot = words.kind != PLAIN
+            symbols = np.where(is_slot, _PLACEHOLDERS[words.kind], symbols)
+            n_slots = sum(is_slot[shift : shift + n].astype(np.int16) for shift in range(width))
+            counted &= (n_slots > 0) & (2 * n_slots <= width)
+        sums = np.zeros(len(symbols) + 1, np.uint64)
+        np.cumsum(symbols * self._powers[: len(symbols)], out=sums[1:])
+        return (sums[width:] - sums[:n]) * self._inverse_powers[:n], counted
+
+    def _split(self, text: str) -> tuple[np.ndarray, ...]:
+        """Each word's position, first character, hash, and whether one space or hyphen precedes."""
         codes = np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32).astype(np.intp)
         classes = self._class.take(codes)
         if (unseen := classes == _UNSEEN).any():
@@ -133,7 +142,9 @@ class Canonicaliser:
             )
         folded *= self._powers[: len(codes)]
         value = mix(np.add.reduceat(folded, starts) * self._inverse_powers[starts])
-        return starts - 1, codes[starts], value
+        before = codes[starts - 1]
+        attached = ((before == ord(" ")) | (before == ord("-"))) & (classes[starts - 2] != _GAP)
+        return starts - 1, codes[starts], value, attached
 
     def _classify(self, codes: list[int]) -> None:
         for code in codes:

@@ -18,7 +18,7 @@ QUESTION = WALK.format("Tom", "Ann", "Tom", 3, 12, "miles", 5)
 
 
 def test_words_get_their_kinds():
-    found = Canonicaliser().words(["If Émile buys 1,250.5kg, two Miles of pound", None, "km 漢字"])
+    _, found = Canonicaliser().read(["If Émile buys 1,250.5kg, two Miles of pound", None, "km 漢字"])
     assert list(found.offsets) == [0, 9, 9, 12]
     assert list(found.kind) == [PLAIN, NAME, PLAIN, NUMBER, UNIT, NUMBER, UNIT, *[PLAIN] * 5]
 
@@ -29,6 +29,7 @@ def test_other_values_count_only_if_they_are_used_consistently(spark):
         QUESTION.upper().replace(" ", " |\n"): (True, 0),
         QUESTION.lower(): (True, 0),
         WALK.format("Zoë", "Raúl", "Zoë", 4.5, "twenty", "km", "1,000"): (True, 1),
+        WALK.format("Mary Jo", "Li", "Mary Jo", "twenty-five", 8, "km", "one hundred"): (True, 1),
         WALK.format("Ann", "Tom", "Ann", 7, 7, "miles", 7): (True, 1),
         WALK.format("Zoë", "Raúl", "Bob", 4, 20, "km", 9): (False, 0),
         WALK.format("Zoë", "Zoë", "Zoë", 4, 20, "km", 9): (False, 0),
@@ -39,8 +40,8 @@ def test_other_values_count_only_if_they_are_used_consistently(spark):
     docs, benchmark = documents(spark, cases), frame(spark, ITEMS, [(7, QUESTION)])
     rows = by_id(flag_contamination(docs, benchmark))
     assert [(row.contaminated, row.n_reparameterised) for row in rows] == list(cases.values())
-    assert [row.item_ids for row in rows] == [[7]] * 5 + [[]] * 5
-    assert [row.doc_id for row in by_id(drop_contaminated(docs, benchmark))] == [5, 6, 7, 8, 9]
+    assert [row.item_ids for row in rows] == [[7]] * 6 + [[]] * 5
+    assert [row.doc_id for row in by_id(drop_contaminated(docs, benchmark))] == [6, 7, 8, 9, 10]
 
 
 def test_pronouns_may_follow_the_name(spark):
