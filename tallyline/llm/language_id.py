@@ -19,7 +19,8 @@ from tallyline.llm.frames import broadcast_model, with_fields
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
 
-_CHUNK_BYTES = 4 << 20
+# Scoring needs some 60 bytes of scratch arrays per byte of a chunk.
+_CHUNK_BYTES = 1 << 20
 # Code lengths are added up as integers, so that no result depends on how texts are batched.
 _UNITS_PER_BIT = 1 << 24
 _DRAWS = 1 << 40
