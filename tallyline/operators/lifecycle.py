@@ -9,7 +9,7 @@ from tallyline.functions.text import key, keyed
 from tallyline.operators.ingest import flatten_payments
 from tallyline.operators.matching import by_payment, ledger_entries
 from tallyline.plans.lookups import stack
-from tallyline.plans.ordering import following, previous, scan, sum_before
+from tallyline.plans.ordering import following, scan_changes, sum_before
 from tallyline.settings import APPROVED, REVERSED
 
 _STATE = ("status", "amount", "tax_id", "created_at")
@@ -47,12 +47,8 @@ def status_history(deliveries: DataFrame) -> DataFrame:
         .groupBy(key("id").alias("payment_id"), F.col("fetched_at").alias("valid_from"))
         .agg(F.min("status").alias("status"))
     )
-    timeline = (["payment_id"], ["valid_from"])
-    compared = scan(observations, *timeline, before=previous("status"))
-    changes = compared.where(~F.col("status").eqNullSafe(F.col("before"))).drop("before")
-    periods = scan(
-        changes, *timeline, n_before=sum_before(F.lit(1)), valid_to=following("valid_from")
-    )
+    running = {"n_before": sum_before(F.lit(1)), "valid_to": following("valid_from")}
+    periods = scan_changes(observations, ["payment_id"], ["valid_from"], "status", **running)
     version = (F.col("n_before") + 1).cast("int").alias("version")
     return periods.select("payment_id", version, "status", "valid_from", "valid_to")
 

@@ -81,17 +81,30 @@ def scan(
 ) -> DataFrame:
     """Add running `columns` to each group `by`. `order` must leave no ties within a group."""
     sliced, n_slices = _sorted_slices(rows, [*by, *order])
-    within = Window.partitionBy("_slice", *by)
-    inside = sliced.repartitionById(n_slices, "_slice").withColumns(
-        {f"_inside_{name}": r.over(r.value, within, "_place") for name, r in columns.items()}
-    )
-    return _with_carried(inside, _spanning(sliced, n_slices, by), by, columns).select(
-        *rows.columns,
-        *(
-            running.combine(F.col(f"_inside_{name}"), F.col(f"_carried_{name}")).alias(name)
-            for name, running in columns.items()
-        ),
-    )
+    placed = sliced.repartitionById(n_slices, "_slice")
+    return _fold(placed, _spanning(sliced, n_slices, by), by, columns).drop("_slice", "_place")
+
+
+def scan_changes(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[ColumnOrName],
+    value: str,
+    **columns: Running,
+) -> DataFrame:
+    """`scan` only the rows that open a run of equal `value`s, with one sort for both steps.
+
+    Null is a value like any other.
+    """
+    sliced, n_slices = _sorted_slices(rows, [*by, *order])
+    spanning, own = _spanning(sliced, n_slices, by), F.struct(value)
+
+    def changes(part: DataFrame) -> DataFrame:
+        placed = part.repartitionById(n_slices, "_slice")
+        compared = _fold(placed, spanning, by, {"_before": previous(own)})
+        return compared.where(~own.eqNullSafe(F.col("_before"))).drop("_before")
+
+    return _fold(changes(sliced), changes(spanning), by, columns).drop("_slice", "_place")
 
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
@@ -139,6 +152,23 @@ def _spanning(sliced: DataFrame, n_slices: int, by: Sequence[str]) -> DataFrame:
     return sliced.join(F.broadcast(one_per_slice), F.struct(*by) == F.col("_group"), "semi")
 
 
+def _fold(
+    placed: DataFrame, spanning: DataFrame, by: Sequence[str], columns: Mapping[str, Running]
+) -> DataFrame:
+    """Add the running `columns` to rows that are partitioned by their slice."""
+    within = Window.partitionBy("_slice", *by)
+    inside = placed.withColumns(
+        {f"_inside_{name}": r.over(r.value, within, "_place") for name, r in columns.items()}
+    )
+    return _with_carried(inside, spanning, by, columns).select(
+        *placed.columns,
+        *(
+            running.combine(F.col(f"_inside_{name}"), F.col(f"_carried_{name}")).alias(name)
+            for name, running in columns.items()
+        ),
+    )
+
+
 def _with_carried(
     sliced: DataFrame, spanning: DataFrame, by: Sequence[str], columns: Mapping[str, Running]
 ) -> DataFrame:

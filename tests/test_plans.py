@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import pairwise
+from itertools import groupby, pairwise
 from unittest.mock import Mock
 
 import pytest
@@ -66,6 +66,26 @@ def test_scan_equals_a_plain_window_when_groups_span_slices(spark, by):
     assert bag(numbered, "n", "line") == Counter((n, 600 - n) for n in range(600))
 
 
+def test_changes_are_scanned_in_one_sort_although_runs_span_slices(spark, monkeypatch):
+    timelines = {
+        "hot": ["a"] * 150 + [None] * 70 + ["a", "b"] * 40 + ["b"] * 100,
+        None: [None, None, "a"],
+        **{str(n): ["a", "a", "b", "a"][: n % 5] for n in range(60)},
+    }
+    values = [(name, n, v) for name, line in timelines.items() for n, v in enumerate(line)]
+    expected = Counter()
+    for name, line in timelines.items():
+        starts = [next(run) for _, run in groupby(range(len(line)), line.__getitem__)]
+        for number, (start, end) in enumerate(pairwise([*starts, None])):
+            expected[name, start, line[start], number, end] += 1
+
+    monkeypatch.setattr(ordering, "materialize", stored := Mock(wraps=ordering.materialize))
+    rows = frame(session_with(spark, shuffle_partitions=23), "grp string, n int, v string", values)
+    running = {"number": ordering.sum_before(F.lit(1)), "end": ordering.following("n")}
+    assert bag(ordering.scan_changes(rows, ["grp"], ["n"], "v", **running)) == expected
+    assert stored.call_count == 1
+
+
 def test_hot_key_of_a_lookup_is_split_even_between_aggregates(spark):
     session = session_with(
         spark,
