@@ -74,16 +74,18 @@ def flag_contamination(
     have one replacement throughout, and different names must stay different.
 
     Null and empty texts match nothing, on either side, and long ones are read whole. A null item
-    id is listed as null. Rows are judged by their text alone, so repeated rows and repeated or null
-    ids do no harm. An empty benchmark flags nothing, and an empty table stays empty.
+    id is listed as null, and texts that share an item id count as one item. Rows are judged by
+    their text alone, so repeated rows and repeated or null ids do no harm. An empty benchmark flags
+    nothing, and an empty table stays empty.
     """
     item = given_id("item_id")
+    changed_items = F.collect_set(F.when(F.col("changed"), F.col("item_id")))
     found = (
         _leaks(docs, benchmark, rule, id_col, text_col)
         .groupBy(*KEY)
         .agg(
             F.array_sort(F.collect_set(F.struct(item.alias("item"))))["item"].alias("item_ids"),
-            F.count_if("changed").alias("n_reparameterised"),
+            F.size(changed_items).cast("long").alias("n_reparameterised"),
         )
     )
     return attach(docs, found, **document_key(id_col, text_col)).withColumns(
@@ -157,7 +159,8 @@ def _is_consistent(slots: Column) -> Column:
 
 
 def _union(arrays: Column) -> Column:
-    return F.array_distinct(F.flatten(F.collect_list(arrays)))
+    """The distinct elements of a group's arrays. Repeated rows add nothing to its memory."""
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
 
 def _sieve(wanted: DataFrame, n_windows: int) -> _Choice:

@@ -71,6 +71,13 @@ def test_odd_items_and_repeated_rows(spark):
     assert bag(drop_contaminated(docs, frame(spark, ITEMS))) == bag(docs)
 
 
+def test_two_wordings_of_one_item_count_once_in_every_repeated_row(spark):
+    benchmark = frame(spark, ITEMS, [(1, QUESTION), (1, f"{QUESTION} Show your work.")])
+    docs = identified(spark, [(None, WALK.format("Zoë", "Raúl", "Zoë", 4, 20, "km", 9))] * 500)
+    rows = flag_contamination(docs, benchmark).collect()
+    assert [(row.item_ids, row.n_reparameterised) for row in rows] == [([1], 1)] * 500
+
+
 def test_full_sieve_and_shuffled_keys_change_nothing(spark, monkeypatch):
     monkeypatch.setattr("tallyline.llm.decontamination._MAX_SIEVE_BITS", 64)
     monkeypatch.setattr("tallyline.llm.frames.MAX_BROADCAST_KEYS", 0)
