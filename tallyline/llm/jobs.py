@@ -101,7 +101,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the secrets of each document, with a digest of those that the fixed patterns find."""
     docs = read_table(spark, data_dir, "documents")
-    scanned = find_secrets(docs, train_randomness_model(labelled_tokens(docs)))
+    scanned = find_secrets(docs, train_randomness_model(labelled_tokens(docs)), whole_matches=True)
 
     def listing(spans: Column) -> Column:
         each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))

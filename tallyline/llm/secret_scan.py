@@ -85,6 +85,7 @@ def find_secrets(
     min_length: int = 16,
     min_bits: float = 12.0,
     text_col: str = "text",
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add `secrets`: every `(kind, start, end)` in the whole text, in code points, end exclusive.
 
@@ -93,10 +94,16 @@ def find_secrets(
     `min_bits`. Spans of different kinds may overlap; they are ordered by start, then by kind in
     that order. Null and empty texts have none. Rows are scanned independently, so repeats and
     empty tables are nothing special.
+
+    The span of an assignment is its value, which is what redaction hides. With `whole_matches` it
+    starts at the name instead; it is still the value that must be long enough.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     token = f"(?<!{_TOKEN_CHARACTER}){_TOKEN_CHARACTER}{{{min_length},}}={{0,2}}"
-    found = [_spans(text, pattern, rank) for rank, pattern in enumerate(PATTERNS)]
+    found = [
+        _spans(text, pattern, rank, whole_matches=whole_matches)
+        for rank, pattern in enumerate(PATTERNS)
+    ]
     found.append(_spans(text, Pattern(RANDOM, token, min_length), len(found), model, min_bits))
     ordered = F.sort_array(F.concat(*found))
     secrets = F.transform(
@@ -139,6 +146,7 @@ def _spans(
     rank: int,
     model: RandomnessModel | None = None,
     min_bits: float = 0.0,
+    whole_matches: bool = False,
 ) -> Column:
     """The spans of one kind. The lengths of the matches and of the gaps between give offsets."""
 
@@ -147,7 +155,7 @@ def _spans(
         passes = F.length(value) >= pattern.min_length
         if model:
             passes &= model.log_ratio(value) >= min_bits
-        return F.when(passes, F.length(value)).otherwise(0)
+        return F.when(passes, F.length(match if whole_matches else value)).otherwise(0)
 
     def span(end: Column, length: Column) -> Column:
         return F.struct(end - length, F.lit(rank), end, F.lit(pattern.kind))

@@ -22,9 +22,9 @@ ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z
 RULES = [("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
 
 
-def brute_force(text: str | None) -> list[tuple[str, int, int]]:
+def brute_force(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     found = sorted(
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(0 if whole_matches else group), rank, kind, match.end(group))
         for rank, (kind, regex, group, length) in enumerate(RULES)
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= length
@@ -87,12 +87,28 @@ def test_labels_decide_and_odd_samples_are_ignored(spark):
     assert ratios([]) == [0, 0, 0]
 
 
+def test_job_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    listed = {
+        '😀 Token = "0123456789abcdef"': "assign:2:27,hex:11:27",
+        "api_key:AKIAXXXXXXXXXXXXXX": "assign:0:26,access:8:26",
+        "0123456789abcdeapikey=wxyz-wxyz.wx": "hex:0:16,assign:15:34",
+        "password = wxyz-wxyz.w": "",
+        None: "",
+    }
+    documents(spark, list(listed)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = by_id(jobs.secret_scan(spark, str(tmp_path)))
+    for base, row in zip(listed.values(), rows, strict=True):
+        assert ",".join(s for s in row.spans.split(",") if not s.startswith("random")) == base
+        assert row.base_sha256 == sha256(base.encode()).hexdigest()
+        assert row[1:4] == tuple(base.count(rule[0]) for rule in RULES)
+
+
 def test_job_equals_brute_force_and_runs_no_python(spark, folders):
     scanned = jobs.secret_scan(spark, folders["medium"])
     assert not re.search("Python|Arrow|Exchange", plan(scanned))
     docs = by_id(jobs.read_table(spark, folders["medium"], "documents"))
     for doc, row in zip(docs, by_id(scanned), strict=True):
-        spans = [":".join(map(str, span)) for span in brute_force(doc.text)]
+        spans = [":".join(map(str, span)) for span in brute_force(doc.text, whole_matches=True)]
         assert row.base_sha256 == sha256(",".join(spans).encode()).hexdigest()
         assert row[1:4] == tuple(sum(s.startswith(rule[0]) for s in spans) for rule in RULES)
         assert set(spans) <= set(row.spans.split(",")) and (spans or not row.n_random)
