@@ -8,16 +8,20 @@ best clue, the distance in time and how crowded that stretch of time is. The sco
 the distance, so only the nearest item under each clue is in the running, and one sorted sweep finds
 those without forming pairs. Where either side has no time, the number of items that fit the clue
 takes the place of the distance.
+
+However many clues there are, the sweep shuffles a row only twice: with its payer and with its
+amount. It is laid on the lines of its clues inside the task that it reaches.
 """
 
 import math
 from dataclasses import dataclass
 from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Matrices
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.clock import in_micros, micros, whole_millis
@@ -26,8 +30,7 @@ from tallyline.functions.text import key, keyed
 from tallyline.operators.loose_entries import TOLERANCE
 from tallyline.operators.matching import first_copies
 from tallyline.operators.pairing import pair_closest_first, pair_on_lines
-from tallyline.plans.lookups import lookup, only_present, stack
-from tallyline.plans.ordering import following, previous, scan, sum_after
+from tallyline.plans.lookups import lookup, narrowing, only_present, stack
 from tallyline.plans.scratch import materialize
 
 ACCEPT_FROM = 0.5
@@ -48,6 +51,10 @@ _FAR = in_micros(timedelta(days=730))
 _ANY_GAP = 1 << 62
 _EVIDENCE = ("clue", "timeless", "room_band", "crowd_band")
 
+# The mean number of rows in a slice of a frequent payer or amount, and of rows per sweeping task.
+_SLICE_ROWS = 25_000
+_TASK_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class Matcher:
@@ -65,7 +72,8 @@ class Matcher:
     def best_candidates(self, candidates: DataFrame) -> DataFrame:
         """Each entry's candidate with the highest `probability`."""
         nearness = (-F.col("gap")).alias("nearness")
-        best = F.max(F.struct(self.probability(), nearness, "row_id", "line", "at", *_EVIDENCE))
+        met = (name for name in ("line", "at") if name in candidates.columns)
+        best = F.max(F.struct(self.probability(), nearness, "row_id", *met, *_EVIDENCE))
         return candidates.groupBy("ledger_id").agg(best.alias("best")).select("ledger_id", "best.*")
 
     def propose(self, entries: DataFrame, items: DataFrame) -> DataFrame:
@@ -95,7 +103,8 @@ class Matcher:
         clues goes to the likeliest entry.
         """
         asking = likely.selectExpr("line", "at", "true AS is_entry", "ledger_id AS id")
-        offered = only_present(_targets(items), likely, line="line").selectExpr(
+        targets = narrowing(likely, "line")(_targets(items))
+        offered = only_present(targets, likely, line="line").selectExpr(
             "line", "at", "false AS is_entry", "row_id AS id"
         )
         scored = (
@@ -152,8 +161,8 @@ def learn_matcher(ledger: DataFrame, staged: DataFrame, n_items: int) -> tuple[M
     n_pools = max(round(solved.count() * (1 - _ORPHANED) / max(n_items, 1)), 1)
     pool = F.floor(_draw("pool", "row_id") * n_pools).alias("pool")
     findable = _draw("orphan", "row_id") >= _ORPHANED
-    payments = solved.where(findable).select("row_id", "paid.*", pool)
-    found = _candidates(solved.select("*", pool), payments.distinct(), factors)
+    payments = materialize(solved.where(findable).select("row_id", "paid.*", pool).distinct())
+    found = _candidates(solved.select("*", pool), payments, factors).drop("line", "at")
 
     truth = solved.select(
         "ledger_id",
@@ -162,7 +171,10 @@ def learn_matcher(ledger: DataFrame, staged: DataFrame, n_items: int) -> tuple[M
         (_draw("test", "row_id") < _HELD_OUT).alias("held_out"),
     )
     right = F.col("row_id") == F.col("true_row_id")
-    labelled = materialize(found.join(truth, "ledger_id").withColumn("label", right.cast("double")))
+    # The fit only counts alike candidates, so only held-out ones are stored with their ids and gap.
+    own = (F.when(F.col("held_out"), F.col(n)).alias(n) for n in ("ledger_id", "row_id", "gap"))
+    stored = [right.cast("double").alias("label"), "held_out", "gap_band", *_EVIDENCE, *own]
+    labelled = materialize(found.join(truth, "ledger_id").select(stored))
     matcher = _fit(labelled.where(~F.col("held_out")), factors)
 
     def figures(prefix: str, chosen: Column) -> list[Column]:
@@ -248,38 +260,41 @@ def _clues(factors: tuple[float, ...]) -> list[Column]:
     ]
 
 
-def _on_lines(rows: DataFrame, own: str, other: str) -> DataFrame:
-    """Put each row of a `block` on the lines where it meets all rows of the other side.
+def _kinds(own: str, other: str) -> Column:
+    """The kinds of line on which a row meets all rows of the other side that share a block.
 
-    Dated rows meet on the block's timeline. Each side has a further, `timeless` line on which its
+    Dated rows meet on the block's timeline. Each side has a further, timeless line on which its
     undated rows meet everybody.
     """
-    dated, kind = F.col("at").isNotNull(), F.col("kind")
-    kinds = F.array(F.when(dated, "dated").otherwise(f"undated {own}"), F.lit(f"undated {other}"))
-    timeless = kind != "dated"
+    first = F.when(F.isnotnull("at"), "dated").otherwise(f"undated {own}")
+    return F.array(first, F.lit(f"undated {other}"))
+
+
+def _on_lines(rows: DataFrame, blocks: Column, kinds: Column) -> DataFrame:
+    """Put each row on a `line` of each of its `kinds` in each of its `blocks`, one per `clue`."""
+    timeless = F.col("kind") != "dated"
     at = F.when(timeless, 0).otherwise(F.col("at"))
-    placed = rows.dropna(subset="block").withColumn("kind", F.explode(kinds))
-    return placed.withColumns({"line": F.xxhash64("block", kind), "at": at, "timeless": timeless})
+    return (
+        rows.select("*", F.posexplode(blocks).alias("clue", "block"))
+        .dropna(subset="block")
+        .withColumn("kind", F.explode(kinds))
+        .withColumns({"line": F.xxhash64("block", "kind"), "at": at, "timeless": timeless})
+    )
 
 
 def _targets(items: DataFrame) -> DataFrame:
-    blocks = items.select("row_id", "at", F.explode(F.array(*_clues((1.0,)))).alias("block"))
-    return _on_lines(blocks, "items", "entries").select("row_id", "line", "at")
+    lined = _on_lines(items, F.array(*_clues((1.0,))), _kinds("items", "entries"))
+    return lined.select("row_id", "line", "at")
 
 
 def _candidates(entries: DataFrame, items: DataFrame, factors: tuple[float, ...]) -> DataFrame:
-    """Each entry's nearest items, with their best `clue`, their `gap` and how many rivals exist."""
-    each_clue = F.posexplode(F.array(*_clues(factors))).alias("clue", "block")
-    probes = _on_lines(entries.select("ledger_id", "at", each_clue), "entries", "items")
-    item = F.when(F.isnotnull("row_id"), F.struct("at", "row_id"))
-    swept = scan(
-        stack(probes.drop("block", "kind"), _targets(items)),
-        ["line"],
-        ["at", "row_id", "ledger_id", "clue"],
-        earlier=previous(item),
-        later=following(item),
-        n_later=sum_after(F.isnotnull("row_id").cast("int")),
-    )
+    """Each entry's nearest items, with their best `clue`, their `gap` and how many rivals exist.
+
+    Both sides are read several times, so they should be stored ones.
+    """
+    values = ["pool", "tax_id", F.col("amount").cast("double"), "at"]
+    rows = stack(entries.select("ledger_id", *values), items.select("row_id", *values))
+    n_tasks = max(rows.count() // _TASK_ROWS, rows.sparkSession.sparkContext.defaultParallelism)
 
     def offer(side: str) -> Column:
         gap = F.abs(F.col(f"{side}.at") - F.col("at")).alias("gap")
@@ -288,16 +303,108 @@ def _candidates(entries: DataFrame, items: DataFrame, factors: tuple[float, ...]
     timeless = F.col("timeless")
     room = F.least(F.col("later.at") - F.col("earlier.at"), F.lit(_FAR))
     nearest = (
-        swept.withColumns({"nearest": F.least(offer("earlier"), offer("later")), "room": room})
+        _sweep(rows, factors, n_tasks)
+        .withColumns({"nearest": F.least(offer("earlier"), offer("later")), "room": room})
         .dropna(subset=["ledger_id", "nearest"])
         .withColumn("room_band", _band("room"))
-        .withColumn("crowd_band", F.when(timeless, F.rint(F.log2("n_later"))).otherwise(0.0))
+        .withColumn("crowd_band", F.when(timeless, F.rint(F.log2("n_items"))).otherwise(0.0))
+        .select("ledger_id", "nearest.*", *_EVIDENCE, "line", "at", "task")
+    )
+    # Most clues lead to the same item, so each task merges its own finds before they are shuffled.
+    found = _best_clue(nearest, "task").repartition(n_tasks, "ledger_id")
+    return _best_clue(found).withColumn("gap_band", _band("gap"))
+
+
+def _best_clue(found: DataFrame, *within: str) -> DataFrame:
+    """One row per entry and item. `line` and `at` are picked apart, so they cost only if used."""
+    best = F.min(F.struct(*_EVIDENCE, "gap")).alias("best")
+    met = F.min_by(F.struct("line", "at"), F.struct(*_EVIDENCE, "gap", "line", "at")).alias("met")
+    merged = found.groupBy("ledger_id", "row_id", *within).agg(best, met)
+    return merged.select("ledger_id", "row_id", "best.*", "met.*")
+
+
+def _sweep(rows: DataFrame, factors: tuple[float, ...], n_tasks: int) -> DataFrame:
+    """The rows on their lines, with the `earlier` and the `later` item and the line's `n_items`."""
+
+    def blocks_of(clues: list[Column]) -> Column:
+        *of_payer, of_amount = clues
+        return F.array(*of_payer, F.when(F.isnull("tax_id"), of_amount))
+
+    is_item = F.isnotnull("row_id")
+    blocks = F.when(is_item, blocks_of(_clues((1.0,)))).otherwise(blocks_of(_clues(factors)))
+    kinds = F.when(is_item, _kinds("items", "entries")).otherwise(_kinds("entries", "items"))
+    dealt = _deal(rows, n_tasks)
+    borrowed = _borrowed_items(_on_lines(dealt.dropna(subset="slice"), blocks, kinds))
+    gathered = stack(dealt, borrowed).repartitionById(n_tasks, "task")
+    lined = _on_lines(gathered, F.coalesce("blocks", blocks), F.coalesce("kinds", kinds))
+
+    along = Window.partitionBy("line", "task").orderBy("at", "row_id")
+    whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return lined.withColumn("item", F.when(is_item, F.struct("at", "row_id"))).withColumns(
+        {
+            "earlier": F.expr("lag(item) IGNORE NULLS").over(along),
+            "later": F.expr("lead(item) IGNORE NULLS").over(along),
+            "n_items": F.coalesce(F.max("n_items").over(whole), F.count("row_id").over(whole)),
+        }
+    )
+
+
+def _deal(rows: DataFrame, n_tasks: int) -> DataFrame:
+    """Give each row the `task` of its payer, and a copy without a payer that of its amount.
+
+    A payer or an amount is cut at every row that a hash picks, so even a crowd at one instant
+    spreads over the tasks. Its parts are numbered in time order as `slice`, null if it is uncut.
+    """
+    payers = F.array_distinct(F.array("tax_id", F.lit(None)))
+    copies = (
+        rows.withColumn("tax_id", F.explode(payers))
+        .dropna(how="all", subset=["tax_id", "amount"])
+        .withColumn("home", F.hash("pool", "tax_id", F.when(F.isnull("tax_id"), F.col("amount"))))
+    )
+    place = F.struct("at", "row_id", "ledger_id")
+    picked = copies.where(F.xxhash64(place) % _SLICE_ROWS == 0)
+    cuts = picked.groupBy("home").agg(F.sort_array(F.collect_set(place)).alias("cuts"))
+
+    def bisect(passed: Column, level: Column) -> Column:
+        further = passed + F.pow(2, level).cast("int")
+        return F.when(F.get("cuts", further - 1) <= place, further).otherwise(passed)
+
+    levels = F.sequence(F.floor(F.log2(F.array_size("cuts"))), F.lit(0))
+    task = F.pmod(F.col("home").cast("long") + F.coalesce("slice", F.lit(0)), F.lit(n_tasks))
+    return (
+        copies.join(F.broadcast(cuts), "home", "left")
+        .withColumn("slice", F.aggregate(levels, F.lit(0), bisect))
+        .select(*rows.columns, "slice", task.cast("int").alias("task"))
+    )
+
+
+def _borrowed_items(lined: DataFrame) -> DataFrame:
+    """What the entries of a slice need from the rest of their line, with its whole `n_items`.
+
+    On a timeline that is the next item beyond either end, and on a timeless line the first item.
+    """
+    # One number in place of a struct lets the ends be found by hashing, without a sort.
+    time = F.when(F.isnotnull("row_id"), F.col("at"))
+    order = time * F.lit(Decimal(1 << 64)) + F.col("row_id")
+    ends = lined.groupBy("block", "kind", "slice", "task").agg(
+        F.struct(F.min(time).alias("at"), F.min_by("row_id", order).alias("row_id")).alias("first"),
+        F.struct(F.max(time).alias("at"), F.max_by("row_id", order).alias("row_id")).alias("last"),
+        F.count("row_id").alias("n_own"),
+        F.count("ledger_id").alias("n_entries"),
     )
+    first, last = (F.when(F.col("n_own") > 0, F.col(end)) for end in ("first", "last"))
+    line = Window.partitionBy("block", "kind")
+    passed = line.rowsBetween(Window.unboundedPreceding, -1)
+    before = F.max(last).over(passed.orderBy("slice"))
+    after = F.min(first).over(passed.orderBy(F.desc("slice")))
+    dated = F.col("kind") == "dated"
+    needed = F.when(dated, F.array(before, after)).otherwise(F.array(F.min(first).over(line)))
     return (
-        nearest.groupBy("ledger_id", "nearest.row_id")
-        .agg(F.min(F.struct(*_EVIDENCE, "nearest.gap", "line", "at")).alias("best"))
-        .select("ledger_id", "row_id", "best.*")
-        .withColumn("gap_band", _band("gap"))
+        ends.withColumns({"needed": needed, "n_items": F.sum("n_own").over(line)})
+        .where("n_entries > 0")
+        .withColumns({"blocks": F.array("block"), "kinds": F.array("kind")})
+        .select("task", "blocks", "kinds", "n_items", F.inline("needed"))
+        .dropna(subset="row_id")
     )
 
 
