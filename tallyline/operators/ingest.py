@@ -197,9 +197,11 @@ def first_verdicts(payments: DataFrame, rules: Rules) -> DataFrame:
     return _decide(payments, UNCHECKED, needs_account(rules))
 
 
-def check_transfers(unchecked: DataFrame, accounts: DataFrame) -> DataFrame:
+def check_transfers(
+    unchecked: DataFrame, accounts: DataFrame, n_rows: int | None = None
+) -> DataFrame:
     """Give the stored transfers that `first_verdicts` left unchecked their `verdict`."""
-    checked = flag_known_accounts(unchecked, accounts_near(unchecked, accounts))
+    checked = flag_known_accounts(unchecked, accounts_near(unchecked, accounts, n_rows))
     return _decide(checked.withColumn("eligible", F.lit(True)), HELD, ~F.col("has_account"))
 
 

@@ -48,6 +48,17 @@ def loaded_rows(snapshot: Snapshot, outside: DataFrame | None = None) -> DataFra
     return stack(snapshot.read(STAGED), with_row_keys(outside))
 
 
+def high_water_marks(outside: DataFrame) -> tuple[int | None, DataFrame]:
+    """From one scan of `outside`: its highest batch, and one row with its newest creation time."""
+    # The time travels as text, since Python's datetime does not reach every year that Spark's does.
+    as_text = F.col("latest_created_at").cast("string")
+    created_at, batch_id = latest_staged(outside).select(as_text, "last_batch_id").first()
+    return batch_id, outside.sparkSession.range(1, numPartitions=1).select(
+        F.lit(None).cast("long").alias("row_id"),
+        F.lit(created_at).cast("timestamp_ntz").alias("created_at"),
+    )
+
+
 def pending_rows(snapshot: Snapshot, outside: DataFrame | None = None) -> DataFrame:
     """The staged rows that no run has examined.
 

@@ -23,7 +23,7 @@ from itertools import count
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
@@ -271,6 +271,12 @@ class Run:
         """Compute rows once for use until the run ends."""
         return materialize(rows, self.store.spark)
 
+    def keep_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """`keep` rows, and count them in the same pass."""
+        tally = Observation()
+        kept = self.keep(rows.observe(tally, F.count("*").alias("n_rows")))
+        return kept, tally.get.get("n_rows", 0)
+
     def key_prefix(self) -> str:
         """A text that no other call, in this or any other batch, returns."""
         return f"{self.batch_id}-{next(self._steps)}-"

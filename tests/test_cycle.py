@@ -2,10 +2,12 @@
 
 import json
 from collections import Counter
-from datetime import timedelta
+from dataclasses import replace
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyline.operators import ingest
 from tallyline.service import layout
@@ -240,6 +242,40 @@ def test_later_runs_skip_marked_rows_and_count_postings_as_booked(spark, store):
     assert bag(store.read(layout.POSTINGS), "payment_id") == {"a": 1, "b": 1}
 
 
+def test_later_run_examines_null_and_repeated_ids_once_and_then_finds_nothing(spark, store):
+    rows = [staged_row(1, None)]
+    examine(store, books(spark, staged=rows), report=False, force=True)
+    rows += [staged_row(2, None), staged_row(3, "a"), staged_row(4, "a ", created_at=None)]
+    rows += [staged_row(5, "", tax_id=None)]
+    for _ in range(2):
+        examine(store, books(spark, staged=rows), force=True)
+    assert store.snapshot().last_note("examined") == {"pending": 0, "missing": 0, "in_report": 0}
+    assert bag(store.read(layout.REPORT), "row_id") == Counter([2, 3, 4, 5])
+    assert bag(store.read(layout.DECISIONS), "row_id", "outcome") == Counter(
+        enumerate(["post", "post", "post", "already_posted", "no_account"], 1)
+    )
+
+
+def test_window_begins_after_the_newest_outside_row_if_one_is_dated(spark, store):
+    in_skipped_hour = datetime(2024, 3, 10, 2, 30, 0, 123456)
+    cases = {
+        (): Feed().first_start,
+        (None,): Feed().first_start,
+        (None, in_skipped_hour, CREATED): in_skipped_hour + timedelta(seconds=1),
+    }
+    for times, begin in cases.items():
+        rows = [staged_row(n, "a", created_at=time) for n, time in enumerate(times)]
+        with open_cycle(store, books(spark, staged=rows), NOW) as cycle:
+            assert cycle.window(timedelta(0)) == (begin, NOW)
+
+
+def test_cycle_opens_although_an_outside_row_has_a_five_digit_year(spark, store):
+    mistyped = F.lit("+20240-01-10").cast("timestamp_ntz")  # Made up for the test.
+    staged = frame(spark, "staged", [staged_row(1, "a")]).withColumn("created_at", mistyped)
+    with open_cycle(store, replace(books(spark), staged=staged)) as cycle:
+        assert cycle.run.batch_id == 8
+
+
 def test_nothing_missing_means_no_message_but_rows_are_processed(spark, store):
     known = books(spark, staged=[staged_row(1, "a")], ledger=[entry(1, "a", amount=Decimal(1))])
     examine(store, known)

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tallyline.jobs import feed, loading, reconciliation, reports
 from tallyline.operators import ingest, matching
 from tallyline.plans import graph, lookups, ordering
-from tallyline.sources.store import Table
+from tallyline.service.cycle import open_cycle, reconcile_increment
+from tallyline.sources.store import Store, Table
 from tallyline.sources.tables import Tables
 from tallyline.streaming.runner import recall
-from tests.builders import NOW, bag, default_books, delivery, frame, page, write_tables
+from tests.builders import NOW, bag, default_books, delivery, frame, page, staged_row, write_tables
 
 
 def session_with(spark, **settings):
@@ -174,6 +175,34 @@ def test_large_input_is_read_in_full_width_once(
     assert sum(f"{wide_column}:" in scan.partition("ReadSchema")[2] for scan in scans) == n_scans
 
 
+def test_later_cycle_reads_staging_once_per_step_and_its_marks_once(spark, tmp_path, plan_lines):
+    session = session_with(spark, maxMetadataStringLength=5000)
+    given = {"staged": [staged_row(1, "old")], "feed_pages": [page(delivery("new"))]}
+    folder = write_tables(tmp_path, **given, **default_books())
+    tables, store = Tables(session, folder), Store(session, str(tmp_path / "store"))
+    with open_cycle(store, tables.books()) as first:
+        first.examine(report=False, force=True)
+    plan_lines.clear()
+    batch_id = reconcile_increment(store, tables.feed_pages, tables.books(), now=NOW, force=True)
+
+    def n_scans(path: str) -> int:
+        return sum(path in line for line in plan_lines)
+
+    # For the resume point, the known ids and the pending rows.
+    assert n_scans(f"{folder}/staged.parquet") == 3
+    assert n_scans(f"table=examined/run={first.run.name}") == 1
+    assert n_scans(f"table=examined/run={batch_id}_") == 1
+
+
+def test_narrowing_does_not_count_a_batch_of_known_size(spark, plan_lines):
+    history, batch = spark.range(100), spark.range(3, 6)
+    narrowed = lookups.narrowing(batch, "id", n_rows=3)(history)
+    too_many = lookups.MAX_BROADCAST_HASHES + 1
+    assert lookups.narrowing(batch, "id", n_rows=too_many)(history) is history
+    assert not plan_lines
+    assert set(bag(narrowed, "id")) == {3, 4, 5}
+
+
 def test_jobs_read_only_the_columns_that_they_need(spark, folders):
     plan = final_plan(loading.next_fetch_window(spark, folders["small"]))
     assert "struct<created_at:timestamp_ntz,batch_id:bigint>" in plan
