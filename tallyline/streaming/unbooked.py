@@ -42,6 +42,9 @@ def track_deadlines(
     Entries are reduced to the earliest and latest of each id and day, which between them cover
     all that the others cover. A row meets only those of its own week, so a much repeated id is
     never joined to itself.
+
+    New rows that no earlier entry books wait with the listed ones, and all of them meet the
+    batch's own entries in one join.
     """
     deadline = F.lit(BOOKING_DEADLINE)
 
@@ -58,15 +61,21 @@ def track_deadlines(
         return lookup(rows, bookings.withColumn("week", weeks), how, where=in_time, **keys)
 
     def handle(run: Run, batch: DataFrame) -> None:
-        arrived = run.keep(batch)
-        near = narrowing(arrived, "payment")
-        recorded = arrived.selectExpr("payment", "recorded_at AS earliest", "recorded_at AS latest")
+        arrived, n_arrived = run.keep_counted(batch)
+        near = narrowing(arrived, "payment", n_rows=n_arrived)
+        # The scan can skip the staged rows by their row id, but not by a zoneless time.
+        recorded = arrived.where(F.isnull("row_id")).selectExpr(
+            "payment", "recorded_at AS earliest", "recorded_at AS latest"
+        )
         booked = run.append(BOOKINGS, per_day(recorded.dropna()))
-        ever_booked = per_day(stack(booked, run.before.read(BOOKINGS, narrow=near)))
-        opened = matched(arrived.where(F.isnotnull("row_id")), ever_booked, "anti")
-        closed = matched(run.before.read(UNBOOKED, narrow=near), booked, "semi")
-        changes = stack(opened, closed.withColumn("closed", F.lit(True)))
-        run.upsert(UNBOOKED, changes, delete=F.isnotnull("closed"))
+        booked_before = per_day(run.before.read(BOOKINGS, narrow=near))
+        opened = matched(arrived.where(F.isnotnull("row_id")), booked_before, "anti")
+        listed = run.before.read(UNBOOKED, narrow=near).withColumn("listed", F.lit(True))
+        judged = matched(stack(opened, listed), booked.drop("batch_id"), "left")
+        closed = F.isnotnull("earliest")
+        # Up to three days' entries can close a row. Deleting it more than once does no harm.
+        changes = judged.where(F.when(F.col("listed"), closed).otherwise(~closed))
+        run.upsert(UNBOOKED, changes, delete=closed)
 
     rows = staged.where(F.isnotnull("created_at")).select(
         *LISTED_COLUMNS, (F.col("created_at") + deadline).alias("due_at")

@@ -9,14 +9,24 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyline.jobs import feed, loading, reconciliation, reports
+from tallyline.jobs import feed, loading, reconciliation, reports, streams
 from tallyline.operators import ingest, matching
 from tallyline.plans import graph, lookups, ordering
 from tallyline.service.cycle import open_cycle, reconcile_increment
 from tallyline.sources.store import Store, Table
 from tallyline.sources.tables import Tables
 from tallyline.streaming.runner import recall
-from tests.builders import NOW, bag, default_books, delivery, frame, page, staged_row, write_tables
+from tests.builders import (
+    NOW,
+    bag,
+    default_books,
+    delivery,
+    entry,
+    frame,
+    page,
+    staged_row,
+    write_tables,
+)
 
 
 def session_with(spark, **settings):
@@ -194,6 +204,18 @@ def test_later_cycle_reads_staging_once_per_step_and_its_marks_once(spark, tmp_p
     assert n_scans(f"table=examined/run={batch_id}_") == 1
 
 
+def test_deadline_batches_are_not_counted_and_read_their_bookings_once(spark, tmp_path, plan_lines):
+    staged = [staged_row(n, name) for n, name in enumerate("abc")]
+    ledger = [entry(n, name) for n, name in enumerate("cda")]
+    folder = write_tables(tmp_path, staged=staged, ledger=ledger)
+    session = session_with(spark, maxMetadataStringLength=5000)
+    assert bag(streams.stream_overdue_payments(session, folder), "payment_id") == {"b": 1}
+    # Each of the three batches reads its own, and all but the first also read the earlier ones.
+    assert sum("table=bookings" in line for line in plan_lines) == 5
+    assert not any("ReadSchema: struct<>" in line for line in plan_lines)
+    assert sum("PushedFilters: [IsNull(row_id)]" in line for line in plan_lines) == 3
+
+
 def test_narrowing_does_not_count_a_batch_of_known_size(spark, plan_lines):
     history, batch = spark.range(100), spark.range(3, 6)
     narrowed = lookups.narrowing(batch, "id", n_rows=3)(history)

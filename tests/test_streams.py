@@ -213,3 +213,23 @@ def test_payment_is_overdue_from_its_deadline_until_a_timely_entry_turns_up(stor
     just_in_time = ledger.drop(entry(2, "a", recorded_at=due))
     unbooked.track_deadlines(staged, store, just_in_time).awaitTermination()
     assert unbooked.overdue_payments(store).isEmpty()
+
+
+def test_repeated_ids_are_overdue_row_by_row_and_nulls_book_nothing(store, inbox):
+    staged, ledger = inbox("staged"), inbox("ledger")
+
+    def drain(rows=(), entries=()):
+        query = unbooked.track_deadlines(staged.drop(*rows), store, ledger.drop(*entries))
+        query.awaitTermination()
+        return bag(unbooked.overdue_payments(store), "row_id")
+
+    def on_three_days(name):
+        return [entry(n, name, recorded_at=CREATED + timedelta(n)) for n in (-1, 0, 1)]
+
+    rows = [staged_row(1, "a"), staged_row(2, "a ", created_at=CREATED + timedelta(9))]
+    skipped = [staged_row(3, None), staged_row(4, " "), staged_row(5, "c", created_at=None)]
+    void = [entry(2, None), entry(3, "a", recorded_at=None)]
+    first = drain([*rows, *skipped, staged_row(6, "b")], [*void, *on_three_days("b")])
+    assert first == drain() == {1: 1, 2: 1}
+    rows = [staged_row(7, "a"), staged_row(8, "b"), staged_row(9, "c", tax_id=None, amount=None)]
+    assert drain(rows, on_three_days("a ") * 2) == {2: 1, 9: 1}
