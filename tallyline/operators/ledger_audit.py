Look for misapplied entries only in disputed payments

Symptom: misapplied_payments sent every staged row through five shuffles, although few payments are booked to another tax id.
Evidence: On 0.08 GB it wrote and read 196 MB of shuffle for 7,087 result rows, with up to 84 MB in a task and 235 CPU seconds a GB.
Fix: One aggregate over payment id and tax id finds the payments that name more than one tax id. Only their rows go on to the payer and account joins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 394 -> 286 s, shuffle 1.77 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.60 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 1510 -> 903 s, shuffle 12.50 -> 4.09 GB, spill 0.10 -> 0.00 GB, read 2.76 -> 3.59 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 1779 -> 268 MB; with hot keys, at 1 GB of input CPU 406 -> 501 s, shuffle 1.79 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.71 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -14,7 +14,8 @@ from tallyline.operators.matching import (
     ledger_entries,
     payment_ids,
 )
-from tallyline.plans.lookups import lookup, only_absent, only_present, same
+from tallyline.plans.lookups import lookup, narrowing, only_absent, only_present, same, stack
+from tallyline.plans.scratch import materialize
 
 
 def unbacked_entries(ledger: DataFrame, clinic_ledger: DataFrame, *known: DataFrame) -> DataFrame:
@@ -61,6 +62,7 @@ def misapplied_entries(ledger: DataFrame, staged: DataFrame, accounts: DataFrame
     identified = is_filled("payment_id") & F.isnotnull("tax_id")
     payers = staged.where(identified).select(*ids, "row_id")
     entries = ledger.where(identified).select("ledger_id", *ids, "amount")
+    payers, entries = _only_disputed(payers, entries)
     strangers = only_absent(entries, payers, **same("payment_id", "tax_id"))
     expected = (
         only_present(payers, account_numbers(accounts), account_number="tax_id")
@@ -77,6 +79,25 @@ def misapplied_entries(ledger: DataFrame, staged: DataFrame, accounts: DataFrame
     )
 
 
+def _only_disputed(payers: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The payers and entries of the payments for which the two name more than one tax id in all.
+
+    No other payment can be misapplied, so one narrow aggregate spares the bulk every later step.
+    """
+    disputed = materialize(
+        stack(payers, entries)
+        .groupBy("payment_id")
+        .agg((F.min("tax_id") != F.max("tax_id")).alias("disputed"))
+        .where("disputed")
+        .select("payment_id")
+    )
+    near = narrowing(disputed, "payment_id")
+    payers, entries = (
+        only_present(near(rows), disputed, payment_id="payment_id") for rows in (payers, entries)
+    )
+    return materialize(payers), entries
+
+
 def repairable_ids(
     ledger: DataFrame, clinic_ledger: DataFrame, staged: DataFrame, items: DataFrame
 ) -> DataFrame:
